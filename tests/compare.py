@@ -17,7 +17,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def stated_rows(data_dir: str, name: str) -> list[dict]:

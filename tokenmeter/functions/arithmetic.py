@@ -15,6 +15,11 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def add_skipping_nulls(first: Column, second: Column) -> Column:
+    """Two partial sums combined as ``sum`` would: null only if both are."""
+    return F.coalesce(first + second, first, second)
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, which Spark orders above every number; null for null."""
     return F.abs(value) < float("inf")

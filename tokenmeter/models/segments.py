@@ -44,7 +44,7 @@ def usage_segments(profiles: DataFrame, count: int = 5, seed: int = 1) -> DataFr
     Segments are numbered from the fewest requests to the most, so that they read as tiers.
     """
     profiles = checkpointed(profiles)
-    if profiles.isEmpty():
+    if profiles.select(*PROFILE_COLUMNS).distinct().limit(2).count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     positions = profiles.withColumn("logs", array_to_vector(F.array(*map(F.log1p, PROFILE_COLUMNS))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)

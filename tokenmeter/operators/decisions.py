@@ -30,26 +30,25 @@ def budget_status(budgets: DataFrame, snapshots: DataFrame) -> DataFrame:
 def check_budget(
     users: DataFrame, snapshots: DataFrame, configs: DataFrame, defaults: DataFrame
 ) -> DataFrame:
-    """Whether each ``email`` of ``users`` may send the next prompt, by their stored snapshot.
+    """``snapshot_decisions`` for each ``email`` of ``users``; without a snapshot one is allowed."""
+    decisions = snapshot_decisions(snapshots, configs, defaults)
+    return users.select("email").join(decisions, "email", "left").fillna(True, ["allowed"])
+
+
+def snapshot_decisions(snapshots: DataFrame, configs: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Whether the user of each snapshot may send the next prompt.
 
     A denial shows the first broken limit. An approval shows the longest period that has a limit,
-    or the monthly spend with a limit of 0 if none has. A user without a budget or without a
-    snapshot is allowed and shown nothing.
+    or the monthly spend with a limit of 0 if none has. A user without a budget is shown nothing.
     """
-    stored = snapshots.select(
-        F.col("user_id").alias("email"), *COST_COLUMNS, F.lit(True).alias("has_snapshot")
-    )
-    status = (
-        with_budget(users.select("email"), "email", configs, defaults)
-        .join(stored, "email", "left")
-        .select("*", *(f"budget.{name}" for name in LIMIT_COLUMNS))
-    )
+    spend = snapshots.select(F.col("user_id").alias("email"), *COST_COLUMNS)
+    limits = (f"budget.{name}" for name in LIMIT_COLUMNS)
+    status = with_budget(spend, "email", configs, defaults).select("*", *limits)
     approval = F.coalesce(
         *(F.when(F.isnotnull(period.limit_column), standing(period)) for period in PERIODS[::-1]),
         standing(MONTHLY).withField("dollar_limit", F.lit(0).cast(MONEY)),
     ).withField("reason", F.lit(None).cast("string"))
-    is_checked = F.col("budget").isNotNull() & F.col("has_snapshot")
-    decision = F.when(is_checked, F.coalesce(first_violation(), approval))
+    decision = F.when(F.isnotnull("budget"), F.coalesce(first_violation(), approval))
     return status.withColumn("decision", decision).select(
         "email",
         F.col("decision.reason").isNull().alias("allowed"),

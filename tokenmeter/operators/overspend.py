@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tokenmeter.functions.arithmetic import sum_or_zero
+from tokenmeter.functions.arithmetic import add_skipping_nulls, sum_or_zero
 from tokenmeter.functions.limits import is_broken
 from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY, token_cost
 from tokenmeter.functions.periods import DAILY
@@ -108,8 +108,7 @@ def _replayed(requests: DataFrame, slices: DataFrame, dollar_rate: Decimal) -> D
     all_endpoints = Window.partitionBy(*_SLICE).orderBy("event_time")
 
     def tokens_so_far(side: str) -> Column:
-        opening, since = F.col(f"opening_{side}"), F.sum(f"{side}_tokens").over(endpoint)
-        return F.coalesce(opening + since, opening, since)
+        return add_skipping_nulls(F.col(f"opening_{side}"), F.sum(f"{side}_tokens").over(endpoint))
 
     opening_cost = token_cost(*(F.col(f"opening_{side}") for side in _SIDES), dollar_rate)
     return (

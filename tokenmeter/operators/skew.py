@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenmeter.functions.arithmetic import add_skipping_nulls
 from tokenmeter.sources.folders import checkpointed
 
 # A key with more than this share of the rows is salted. Adaptive execution splits milder skew.
@@ -101,12 +102,13 @@ def ordered_scan(
         *(F.lead(_boxed(value)).over(run).alias(name) for name, value in following.items()),
     )
     # Only the first and last run of a slice can continue elsewhere: two rows per slice at most.
-    carried = F.broadcast(_carried_between_runs(sliced, keys, running, totals, following))
-    return scanned.join(carried, _RUN, "left").select(
+    summaries = F.broadcast(_carried_between_runs(sliced, keys, running, totals, following))
+    carried = F.col("carried")
+    return scanned.join(summaries, _RUN, "left").select(
         *rows.columns,
-        *((F.col(name) + F.coalesce(f"carried.{name}", F.lit(0))).alias(name) for name in running),
-        *(F.coalesce(f"carried.{name}", name).alias(name) for name in totals),
-        *(F.coalesce(name, f"carried.{name}")["value"].alias(name) for name in following),
+        *(add_skipping_nulls(carried[name], F.col(name)).alias(name) for name in running),
+        *(F.coalesce(carried[name], name).alias(name) for name in totals),
+        *(F.coalesce(name, carried[name])["value"].alias(name) for name in following),
     )
 
 

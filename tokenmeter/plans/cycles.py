@@ -54,8 +54,7 @@ def refresh_snapshots(
     """Store each user's costs at ``as_of`` in the snapshot table, without warning anyone."""
     with store.step() as step:
         costs = fresh_costs(step, store.inputs.read(GATEWAY_USAGE), as_of, dollar_rate)
-        snapshots = merge_snapshots(step.read(USAGE_SNAPSHOTS), costs, as_of, reset_absent)
-        step.replace(USAGE_SNAPSHOTS, snapshots)
+        stage_snapshots(step, costs, as_of, reset_absent)
 
 
 def run_user_sync(store: StateStore, as_of: datetime) -> None:
@@ -76,8 +75,6 @@ def run_evaluation(
     A time that has been evaluated already is skipped. Evaluating it again would warn the users
     whose warnings have just expired, and so a restart would not end with the same tables.
     """
-    if _is_evaluated(store, as_of):
-        return
     with store.step() as step:
         _stage_cycles(step, store.inputs.read(GATEWAY_USAGE), as_of, dollar_rate, sync_users)
 
@@ -121,12 +118,20 @@ def stage_user_sync(step: Step, users: DataFrame, as_of: datetime) -> DataFrame:
     return audit.assignment_entries(added)
 
 
-def stage_evaluation(step: Step, costs: DataFrame, as_of: datetime) -> DataFrame:
-    """Stage the snapshots and warnings for ``fresh_costs``, and return the audit entries due."""
+def stage_snapshots(
+    step: Step, costs: DataFrame, as_of: datetime, reset_absent: bool = False
+) -> DataFrame:
+    """Stage and return the snapshot table with ``fresh_costs`` merged in."""
+    snapshots = merge_snapshots(step.read(USAGE_SNAPSHOTS), costs, as_of, reset_absent)
+    step.replace(USAGE_SNAPSHOTS, snapshots)
+    return snapshots
+
+
+def stage_warnings(step: Step, costs: DataFrame, as_of: datetime) -> DataFrame:
+    """Stage the raised and expired warnings, and return the audit entries due."""
     warnings = step.read(BUDGET_WARNINGS)
     configs, defaults = step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS)
     raised = step.keep(new_warnings(costs, configs, defaults, warnings, as_of))
-    step.replace(USAGE_SNAPSHOTS, merge_snapshots(step.read(USAGE_SNAPSHOTS), costs, as_of))
     step.replace(BUDGET_WARNINGS, merge_warnings(expire_warnings(warnings, as_of), raised))
     expiries = audit.expiry_entries(expired_warnings(warnings, as_of), as_of)
     return audit.warning_entries(raised).unionByName(expiries)
@@ -141,8 +146,11 @@ def _stage_cycles(
     step: Step, usage: DataFrame, as_of: datetime, dollar_rate: Decimal, sync_users: bool
 ) -> None:
     """A synced user gets the limits that they followed anyway, so the cycles are independent."""
+    if _is_evaluated(step.store, as_of):
+        return
     costs = fresh_costs(step, usage, as_of, dollar_rate)
-    entries = [stage_evaluation(step, costs, as_of)]
+    stage_snapshots(step, costs, as_of)
+    entries = [stage_warnings(step, costs, as_of)]
     if sync_users:
         entries.append(stage_user_sync(step, costs.where(is_named(F.col("requester"))), as_of))
     append_audit(step, *entries)

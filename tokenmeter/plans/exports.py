@@ -35,13 +35,12 @@ BUDGET_DECISIONS = Table(
 def publish_decisions(store: StateStore) -> None:
     """Store whether each directory user may go on, for a gateway to look up before each prompt."""
     with store.step() as step:
-        stage_decisions(step, store.inputs.read(IDENTITIES), step.read(USAGE_SNAPSHOTS))
+        state = map(step.read, (USAGE_SNAPSHOTS, BUDGET_CONFIGS, DEFAULT_BUDGETS))
+        stage_decisions(step, check_budget(store.inputs.read(IDENTITIES), *state))
 
 
-def stage_decisions(step: Step, users: DataFrame, snapshots: DataFrame) -> None:
+def stage_decisions(step: Step, decisions: DataFrame) -> None:
     """Stage the decision table, sorted so that a lookup by email reads a single row group."""
-    configs, defaults = step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS)
-    decisions = check_budget(users, snapshots, configs, defaults)
     step.replace(BUDGET_DECISIONS, decisions.orderBy("email"))
 
 

@@ -26,16 +26,16 @@ def load_daily_rollup(store: StateStore, until: datetime | None = None) -> None:
     Without ``until`` everything that has arrived is loaded. A late row is added to the day of its
     event. Repeating a load does nothing.
     """
-    usage = store.inputs.read(GATEWAY_USAGE)
-    loaded_until = store.time_reached(LOADED_UNTIL)
-    if loaded_until:
-        usage = usage.where(F.col("ingested_at") >= loaded_until)
-    until = as_utc(until) if until else _just_after_last_arrival(usage)
-    if until is None or (loaded_until and until <= loaded_until):
-        return
-    load = int(store.progress(LOAD_COUNT) or 0) + 1
-
     with store.step() as step:
+        usage = store.inputs.read(GATEWAY_USAGE)
+        loaded_until = store.time_reached(LOADED_UNTIL)
+        if loaded_until:
+            usage = usage.where(F.col("ingested_at") >= loaded_until)
+        until = as_utc(until) if until else _just_after_last_arrival(usage)
+        if until is None or (loaded_until and until <= loaded_until):
+            return
+
+        load = int(store.progress(LOAD_COUNT) or 0) + 1
         increment = daily_rollup(usage.where(F.col("ingested_at") < until))
         increment = step.keep(increment.withColumn("last_load", F.lit(load)))
         merge_by_date(step, DAILY_ROLLUP, increment, F.col("usage_date"), _add_increment)

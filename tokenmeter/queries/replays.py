@@ -1,16 +1,15 @@
 """The streaming jobs, fed with stored tables in several batches. Each returns its final table."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenmeter.functions.utc import as_utc
+from tokenmeter.functions.utc import as_utc, start_of_day
 from tokenmeter.operators.costs import COST_MEASURES
 from tokenmeter.plans.cycles import CYCLE_INTERVAL
 from tokenmeter.plans.exports import BUDGET_DECISIONS
 from tokenmeter.queries.common import AS_OF, new_store
-from tokenmeter.queries.maintenance import LAST_TICK
 from tokenmeter.sources.schemas import (
     AUDIT_LOG,
     BUDGET_CONFIGS,
@@ -23,7 +22,7 @@ from tokenmeter.sources.schemas import (
     Table,
 )
 from tokenmeter.sources.state import StateStore
-from tokenmeter.sources.streams import REPLAY_BATCHES, replay
+from tokenmeter.sources.streams import replay
 from tokenmeter.streaming import changes, clocks, enforcement, request_log, telemetry, totals
 
 
@@ -39,19 +38,18 @@ def stream_budget_enforcement(
     return standings.select("user_id", *COST_MEASURES, "allowed", "reason")
 
 
-def stream_live_warnings(
-    spark: SparkSession, data_dir: str, last_tick: datetime = LAST_TICK
-) -> DataFrame:
-    """Enforce budgets on a moving clock, on through a spell without requests; return the warnings.
+def stream_live_warnings(spark: SparkSession, data_dir: str, start: datetime = AS_OF) -> DataFrame:
+    """Enforce budgets on a moving clock and on through an idle midnight; return the warnings.
 
-    The clock moves one cycle per batch, and the log is used up two ticks before ``last_tick``. So
-    by default midnight passes on heartbeats alone: daily warnings expire at 00:00, and users who
-    are still over a limit are warned again at 00:05.
+    While requests come in, the clock moves one cycle per batch from ``start``. When the log is used
+    up it moves on to midnight, where a heartbeat alone rolls the windows over and expires the daily
+    warnings. The command line runs the same job on the real clock.
     """
     store = new_store(spark, data_dir)
     usage = clocks.with_heartbeat(_replayed(store, GATEWAY_USAGE))
-    clock = clocks.ticking_clock(last_tick - CYCLE_INTERVAL * (REPLAY_BATCHES + 1), CYCLE_INTERVAL)
-    while clock(store.time_reached(enforcement.ENFORCED_UNTIL)) <= as_utc(last_tick):
+    midnight = start_of_day(as_utc(start).date() + timedelta(days=1))
+    for moment in (start, midnight):
+        clock = clocks.ticking_clock(moment, CYCLE_INTERVAL)
         enforcement.enforce_budgets(usage, store, clock).awaitTermination()
     return store.read(BUDGET_WARNINGS)
 

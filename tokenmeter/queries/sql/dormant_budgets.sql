@@ -1,4 +1,6 @@
-WITH active AS {distinct_users}, spellings AS (
+WITH active AS (
+    SELECT DISTINCT requester FROM {recent_usage} WHERE requester IS NOT NULL
+), spellings AS (
     SELECT requester AS name,
            translate(trim(requester, ' '),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose

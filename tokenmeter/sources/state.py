@@ -15,10 +15,11 @@ previous tables, and the step is simply run again.
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import cache
 from threading import RLock
 from uuid import uuid4
 
@@ -59,6 +60,7 @@ class StateStore:
         self.folder = folder
         self._manifests = Folder(self.spark, f"{folder}/manifests")
         self._manifest = _Manifest()
+        self._read_seed = cache(inputs.read)
         self._turn = RLock()
         self.refresh()
 
@@ -75,11 +77,11 @@ class StateStore:
         parts = self.parts(table)
         if only_parts is not None:
             parts = {name: parts[name] for name in only_parts if name in parts}
-        rows = self.inputs.read(table) if _SEED in parts else empty_table(self.spark, table)
         paths = [f"{self.folder}/{path}" for name, path in parts.items() if name != _SEED]
-        if paths:
-            rows = rows.unionByName(self.spark.read.schema(table.schema).parquet(*paths))
-        return rows
+        if not paths:
+            return self._read_seed(table) if parts else empty_table(self.spark, table)
+        written = self.spark.read.schema(table.schema).parquet(*paths)
+        return self._read_seed(table).unionByName(written) if _SEED in parts else written
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows of ``table`` that steps wrote, without those still read from the input."""
@@ -102,15 +104,18 @@ class StateStore:
     @contextmanager
     def step(self) -> Iterator["Step"]:
         """Collect changes in a block and publish all of them at its end, or none on an error."""
-        with self._turn, scratch_space(self.spark) as scratch:
+        with self._turn, scratch_space(self.spark) as scratch, ThreadPoolExecutor() as writers:
+            self.refresh()
             before = self._manifest
-            step = Step(self, before.version + 1, scratch)
+            step = Step(self, before.version + 1, scratch, writers)
             yield step
-            after = _Manifest(
-                step.version, before.tables | step.write_tables(), before.progress | step.progress
-            )
-            self._manifests.publish_text(_manifest_name(after.version), json.dumps(asdict(after)))
-            self._manifest = after
+            tables, progress = before.tables | step.written(), before.progress | step.progress
+            if (tables, progress) != (before.tables, before.progress):
+                self._publish(_Manifest(step.version, tables, progress))
+
+    def _publish(self, manifest: _Manifest) -> None:
+        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        self._manifest = manifest
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing them all."""
@@ -125,14 +130,20 @@ class StateStore:
 
 
 class Step:
-    """The changes of one step. Reads see the state as it was when the step began."""
+    """The changes of one step. Reads see the state as it was when the step began.
+
+    A staged table is written at once, as a Spark job in the background, while the step goes on.
+    """
 
-    def __init__(self, store: StateStore, version: int, scratch: Scratch) -> None:
+    def __init__(
+        self, store: StateStore, version: int, scratch: Scratch, writers: ThreadPoolExecutor
+    ) -> None:
         self.store = store
         self.version = version
         self.progress: dict[str, str] = {}
         self._scratch = scratch
-        self._writers: dict[str, Callable[[], Parts]] = {}
+        self._writers = writers
+        self._writes: dict[str, Future[Parts]] = {}
 
     def read(self, table: Table, only_parts: Collection[str] | None = None) -> DataFrame:
         """The rows of ``table``, or of some of its parts, before this step."""
@@ -165,19 +176,15 @@ class Step:
         """Record that ``job`` has reached ``moment`` once this step is published."""
         self.record(job, as_utc(moment).isoformat())
 
-    def write_tables(self) -> dict[str, Parts]:
-        """Run the staged writes as concurrent Spark jobs and return each table's next parts."""
-        with ThreadPoolExecutor() as pool:
-            running = {
-                name: pool.submit(inheritable_thread_target(self.store.spark)(writer))
-                for name, writer in self._writers.items()
-            }
-        return {name: job.result() for name, job in running.items()}
-
-    def _stage(self, table: Table, writer: Callable[[], Parts]) -> None:
-        if table.name in self._writers:
+    def written(self) -> dict[str, Parts]:
+        """Wait for the staged writes, and return the next parts of each changed table."""
+        return {name: write.result() for name, write in self._writes.items()}
+
+    def _stage(self, table: Table, write: Callable[[], Parts]) -> None:
+        if table.name in self._writes:
             raise ValueError(f"{table.name} can be changed only once in a step")
-        self._writers[table.name] = writer
+        in_same_job_group = inheritable_thread_target(self.store.spark)
+        self._writes[table.name] = self._writers.submit(in_same_job_group(write))
 
     def _write(self, table: Table, rows: DataFrame) -> Parts:
         path = self._new_path(table)

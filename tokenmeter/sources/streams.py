@@ -3,9 +3,7 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tokenmeter.functions.arithmetic import floor_div
 from tokenmeter.sources.folders import Folder
 from tokenmeter.sources.schemas import Table
 from tokenmeter.sources.tables import Tables
@@ -24,26 +22,20 @@ def read_stream(
 
 
 def replay(inputs: Tables, table: Table, staging: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches, to build state from history.
+    """A stored Parquet table as a stream of up to ``batches`` batches, to build state from history.
 
-    A file is never split between batches. So a table with too few files is first copied into the
-    folder ``staging`` in consecutive pieces; a restart finds the finished pieces and reuses them.
+    A file is never split between batches. So a table with too few files is first copied, in one
+    pass, into smaller ones in the folder ``staging``. A restart reuses a finished copy.
     """
-    rows = inputs.read(table)
-    folder, files = inputs.location(table), len(rows.inputFiles())
-    if files < max(batches, 2):
-        folder = f"{staging}/{table.name}"
-        _write_pieces(rows, Folder(inputs.spark, folder), batches)
-        pieces = inputs.spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True)
-        files = len(pieces.inputFiles())
-    return read_stream(inputs.spark, table, folder, ceil(files / batches))
-
-
-def _write_pieces(rows: DataFrame, target: Folder, count: int) -> None:
-    row_index = F.col("_metadata.row_index")
-    longest_file = (rows.agg(F.max(row_index)).first()[0] or 0) + 1
-    piece = floor_div(row_index * count, longest_file)
-    for number in range(count):
-        if not target.has(f"piece-{number}"):
-            with target.publishing_subfolder(f"piece-{number}") as draft:
-                rows.where(piece == number).write.parquet(draft)
+    rows, folder = inputs.read(table), inputs.location(table)
+    if len(rows.inputFiles()) < max(batches, 2):
+        folder = _split_copy(rows, Folder(inputs.spark, staging), table.name, 2 * batches)
+        rows = inputs.spark.read.schema(table.schema).parquet(folder)
+    return read_stream(inputs.spark, table, folder, ceil(len(rows.inputFiles()) / batches))
+
+
+def _split_copy(rows: DataFrame, staging: Folder, name: str, files: int) -> str:
+    if not staging.has(name):
+        with staging.publishing_subfolder(name) as draft:
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / files)).parquet(draft)
+    return f"{staging.path}/{name}"

@@ -33,7 +33,8 @@ def held_clock(moment: datetime) -> Clock:
 
 def ticking_clock(start: datetime, interval: timedelta) -> Clock:
     """A clock that begins at ``start`` and moves on by ``interval`` with every batch."""
-    return lambda previous: previous + interval if previous else as_utc(start)
+    start = as_utc(start)
+    return lambda previous: max(start, previous + interval) if previous else start
 
 
 def recent_requests(usage: DataFrame, as_of: datetime | None) -> DataFrame:

@@ -11,13 +11,13 @@ from tokenmeter.functions.money import DOLLARS_PER_UNIT
 from tokenmeter.functions.periods import lookback_start
 from tokenmeter.functions.text import is_named
 from tokenmeter.functions.utc import utc_date, utc_midnight
-from tokenmeter.operators.snapshots import merge_snapshots
+from tokenmeter.operators.decisions import snapshot_decisions
 from tokenmeter.operators.usage import usage_totals
-from tokenmeter.plans.cycles import append_audit, fresh_costs, stage_evaluation, stage_user_sync
+from tokenmeter.plans import cycles
 from tokenmeter.plans.exports import stage_decisions
-from tokenmeter.sources.schemas import TOTALS_DDL, USAGE_SNAPSHOTS, Table
+from tokenmeter.sources.schemas import BUDGET_CONFIGS, DEFAULT_BUDGETS, TOTALS_DDL, Table
 from tokenmeter.sources.state import StateStore, Step
-from tokenmeter.streaming.clocks import Clock, recent_requests, wall_clock
+from tokenmeter.streaming.clocks import Clock, recent_requests, wall_clock, with_heartbeat
 from tokenmeter.streaming.runner import start_stream
 
 # Token totals that stand in for the request log. They are priced afresh for every evaluation,
@@ -34,27 +34,34 @@ _MOST_LEDGER_PARTS = 24
 def enforce_budgets(
     usage: DataFrame,
     store: StateStore,
-    clock: Clock = wall_clock,
+    clock: Clock,
     every: timedelta | None = None,
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
 ) -> StreamingQuery:
-    """After each batch of requests, update snapshots, decisions, warnings and the audit log.
-
-    Pass ``with_heartbeat(usage)`` to have windows roll over and warnings expire at midnight even
-    when no request comes in.
-    """
+    """After each batch of requests, update snapshots, decisions, warnings and the audit log."""
 
     def stage_batch(step: Step, batch: DataFrame) -> None:
         now = clock(store.time_reached(ENFORCED_UNTIL))
-        costs = fresh_costs(step, _stage_ledger(step, batch, now), now, dollar_rate)
-        append_audit(step, stage_evaluation(step, costs, now))
-        snapshots = merge_snapshots(step.read(USAGE_SNAPSHOTS), costs, now)
-        stage_decisions(step, snapshots.select(F.col("user_id").alias("email")), snapshots)
+        costs = cycles.fresh_costs(step, _stage_ledger(step, batch, now), now, dollar_rate)
+        snapshots = cycles.stage_snapshots(step, costs, now)
+        configs, defaults = step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS)
+        stage_decisions(step, snapshot_decisions(snapshots, configs, defaults))
+        cycles.append_audit(step, cycles.stage_warnings(step, costs, now))
         step.record_time(ENFORCED_UNTIL, now)
 
     return start_stream("budget_enforcement", usage, store, stage_batch, every)
 
 
+def enforce_live(
+    usage: DataFrame,
+    store: StateStore,
+    every: timedelta | None = None,
+    dollar_rate: Decimal = DOLLARS_PER_UNIT,
+) -> StreamingQuery:
+    """Enforce budgets on the real clock, rolling over at midnight even if no request comes in."""
+    return enforce_budgets(with_heartbeat(usage), store, wall_clock, every, dollar_rate)
+
+
 def sync_users(
     usage: DataFrame,
     store: StateStore,
@@ -68,7 +75,8 @@ def sync_users(
     """
 
     def stage_batch(step: Step, batch: DataFrame) -> None:
-        append_audit(step, stage_user_sync(step, batch.distinct(), as_of or wall_clock(None)))
+        entries = cycles.stage_user_sync(step, batch.distinct(), as_of or wall_clock(None))
+        cycles.append_audit(step, entries)
 
     users = recent_requests(usage, as_of).where(is_named(F.col("requester"))).select("requester")
     return start_stream("user_sync", users, store, stage_batch, every)

@@ -30,13 +30,13 @@ def start_stream(
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        if number <= int(store.progress(name) or -1):
-            # Stateful operators advance only if their output is read.
-            batch.write.format("noop").mode("append").save()
-            return
         with store.step() as step:
-            stage_batch(step, batch)
-            step.record(name, str(number))
+            if number > int(store.progress(name) or -1):
+                stage_batch(step, batch)
+                step.record(name, str(number))
+            else:
+                # Stateful operators advance only if their output is read.
+                batch.write.format("noop").mode("append").save()
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -48,7 +48,9 @@ def price(endpoint: str, input_rate: Amount, output_rate: Amount) -> dict:
 FLAT_PRICE = price("flat", 1, 0)
 
 
-def request(user: str | None, tokens: int | None = 100, time: datetime | None = NOW, **other) -> dict:
+def request(
+    user: str | None, tokens: int | None = 100, time: datetime | None = NOW, **other
+) -> dict:
     """A row of the request log, with ``tokens`` of input to the flat-priced endpoint."""
     return {
         "request_id": 1,

@@ -30,7 +30,9 @@ def window_costs(requests: list[dict], prices: list[dict], now: datetime) -> dic
 def evaluate(tables: dict[str, list[dict]], warnings: dict[tuple, dict], now: datetime) -> None:
     """Raise and expire ``warnings``, keyed by user and reason, on what had arrived by ``now``."""
     arrived = [row for row in tables["gateway_usage"] if row["ingested_at"] <= now]
-    own = {row["entity_id"]: row for row in tables["budget_configs"] if row["entity_type"] == "user"}
+    own = {
+        row["entity_id"]: row for row in tables["budget_configs"] if row["entity_type"] == "user"
+    }
     default = max(tables["default_budgets"], key=lambda row: row["id"])
     warned = {user for (user, _), row in warnings.items() if row["is_active"]}
     for user, costs in window_costs(arrived, tables["endpoint_prices"], now).items():
@@ -51,7 +53,9 @@ def apply_budget_changes(stored: list[dict], changes: Iterable[dict]) -> list[di
     """The budget table after each distinct request in ``seq`` order."""
     table = {(row["entity_type"], row["entity_id"]): dict(row) for row in stored}
     for _, change in sorted({change["seq"]: change for change in changes}.items()):
-        edit = {name: change[name] for name in LIMIT_COLUMNS} | {"updated_at": change["received_at"]}
+        edit = {name: change[name] for name in LIMIT_COLUMNS} | {
+            "updated_at": change["received_at"]
+        }
         user, doomed = change.get("entity_id"), change.get("budget_id")
         if change["operation"] == "save_budget" and user is not None:
             blank = {"entity_type": "user", "entity_id": user, "created_at": change["received_at"]}

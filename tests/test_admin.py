@@ -49,9 +49,8 @@ def test_every_save_is_audited_and_the_last_one_stands(run):
         change(3, "save_budget", 9),
     ]
     store = run(admin.apply_budget_saves, saves)
-    assert rows_of(store.read(BUDGET_CONFIGS), "daily_dollar_limit", "created_at", "updated_at") == [
-        (None, received(1), received(2))
-    ]
+    saved = rows_of(store.read(BUDGET_CONFIGS), "daily_dollar_limit", "created_at", "updated_at")
+    assert saved == [(None, received(1), received(2))]
     assert audit_trail(store) == [
         ("save_budget", "ann", {"daily": 1, "weekly": 2, "monthly": 3}),
         ("save_budget", "ann", {"daily": None, "weekly": 0, "monthly": -1.5}),
@@ -65,7 +64,11 @@ def test_each_deletion_is_either_audited_or_rejected(run):
     store = run(admin.apply_budget_deletions, deletions, budget_configs=stored)
     assert rows_of(store.read(BUDGET_CONFIGS), "id") == [(2,)]
     assert audit_trail(store) == [("delete_budget", "ann", None)]
-    assert rejects(store) == [(1, "already_deleted"), (2, "unknown_budget"), (3, "missing_budget_id")]
+    assert rejects(store) == [
+        (1, "already_deleted"),
+        (2, "unknown_budget"),
+        (3, "missing_budget_id"),
+    ]
 
 
 def test_defaults_are_recorded_in_order_and_reach_only_copies(run):
@@ -73,16 +76,24 @@ def test_defaults_are_recorded_in_order_and_reach_only_copies(run):
     stored = [budget(1, "ann", 1), budget(2, "bob", 1, is_custom=False)]
     tables = {"budget_configs": stored, "default_budgets": [default(5, 1)]}
     store = run(admin.apply_default_budgets, requests, **tables)
-    assert rows_of(store.read(DEFAULT_BUDGETS), "id", "daily_dollar_limit") == [(5, 1), (6, 2), (7, 8)]
+    assert rows_of(store.read(DEFAULT_BUDGETS), "id", "daily_dollar_limit") == [
+        (5, 1),
+        (6, 2),
+        (7, 8),
+    ]
     assert rows_of(store.read(BUDGET_CONFIGS), "id", "daily_dollar_limit") == [(1, 1), (2, 8)]
     unset = {"weekly": None, "monthly": None, "propagated_count": 1}
-    assert audit_trail(store) == [("save_default_budget", None, {"daily": n} | unset) for n in (2, 8)]
+    assert audit_trail(store) == [
+        ("save_default_budget", None, {"daily": n} | unset) for n in (2, 8)
+    ]
 
 
 def test_resolutions_are_audited_even_for_unknown_warnings(run):
     requests = [change(n, "resolve_warning", warning_id=id_) for n, id_ in enumerate([1, 7, None])]
     store = run(admin.apply_warning_resolutions, requests, budget_warnings=[warning(1, "ann", NOW)])
-    assert rows_of(store.read(BUDGET_WARNINGS), "is_active", "resolved_at") == [(False, received(0))]
+    assert rows_of(store.read(BUDGET_WARNINGS), "is_active", "resolved_at") == [
+        (False, received(0))
+    ]
     assert audit_trail(store) == [("resolve_warning", None, {"warning_id": n}) for n in (1, 7)]
     assert rejects(store) == [(2, "missing_warning_id")]
 
@@ -94,5 +105,7 @@ def test_the_last_caller_owns_a_session_from_its_first_registration(run):
         for n, (session, caller) in enumerate(claims)
     ]
     store = run(admin.apply_session_registrations, requests)
-    assert rows_of(store.read(SESSION_MAPPINGS), "user_email", "created_at") == [("bob", received(0))]
+    assert rows_of(store.read(SESSION_MAPPINGS), "user_email", "created_at") == [
+        ("bob", received(0))
+    ]
     assert rejects(store) == [(2, "missing_caller"), (3, "missing_session_id")]

@@ -46,7 +46,8 @@ def test_a_stream_catches_up_and_stops(run, spark, frame, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command", ["report nothing", "job evaluate", "report user_costs --data-dir . --dollar-rate lots"]
+    "command",
+    ["report nothing", "job evaluate", "report user_costs --data-dir . --dollar-rate lots"],
 )
 def test_wrong_usage_ends_with_an_error(run, command):
     with pytest.raises(SystemExit, match="2"):

@@ -139,7 +139,11 @@ def test_an_unknown_period_is_refused(spark):
 
 
 def test_history_of_given_users_averages_over_their_active_days(frame):
-    days = [request("ann", 3), request("ann", 4, at("2024-01-20")), request("ann", 9, at("2024-01-19"))]
+    days = [
+        request("ann", 3),
+        request("ann", 4, at("2024-01-20")),
+        request("ann", 9, at("2024-01-19")),
+    ]
     users = frame(IDENTITIES, {"email": "ann"}, {"email": "idle"})
     daily = daily_usage(frame(GATEWAY_USAGE, *days, request("bob")), NOW, days=5, users=users)
     history = usage_history(daily, users)

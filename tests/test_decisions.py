@@ -4,7 +4,18 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import FLAT_PRICE, NOW, at, budget, default, price, request, snapshot, usd, warning
+from tests.builders import (
+    FLAT_PRICE,
+    NOW,
+    at,
+    budget,
+    default,
+    price,
+    request,
+    snapshot,
+    usd,
+    warning,
+)
 from tests.compare import rows_of
 from tokenmeter.operators.budgets import effective_budgets
 from tokenmeter.operators.costs import user_costs

@@ -12,7 +12,12 @@ from tokenmeter.plans import exports, landing, rollups
 from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE
 from tokenmeter.sources.tables import read_table
 
-LOG = [request("ann"), request("ann"), request("bob", time=at("2023-11-01")), request("cy", time=None)]
+LOG = [
+    request("ann"),
+    request("ann"),
+    request("bob", time=at("2023-11-01")),
+    request("cy", time=None),
+]
 
 
 @pytest.fixture
@@ -42,7 +47,10 @@ def test_costs_from_the_landed_log_never_open_older_days(spark, inputs, tmp_path
 
 
 def test_metric_rows_without_a_point_are_set_aside(spark, store_of, tmp_path):
-    metrics = [{"name": "kept", "gauge": {"value": 1.0}}, {"name": "hollow", "metric_type": "gauge"}]
+    metrics = [
+        {"name": "kept", "gauge": {"value": 1.0}},
+        {"name": "hollow", "metric_type": "gauge"},
+    ]
     points = landing.read_points(store_of(otel_metrics=metrics).inputs, f"{tmp_path}/aside")
     assert rows_of(points, "name") == [("kept",)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/aside"), "name") == [("hollow",)]
@@ -81,7 +89,8 @@ def test_a_late_row_changes_only_its_own_date_and_only_once(store_of, stop_befor
     store = reopened(store)
     for until in (NOW, None, None):
         rollups.load_daily_rollup(store, until)
-    assert rows_of(store.read(rollups.DAILY_ROLLUP), "usage_date", "request_count", "last_load") == [
+    rollup = store.read(rollups.DAILY_ROLLUP)
+    assert rows_of(rollup, "usage_date", "request_count", "last_load") == [
         (date(2024, 1, 1), 2, 2),
         (date(2024, 1, 2), 1, 1),
     ]

@@ -32,11 +32,13 @@ LEARNED = PREDICTIONS | {
 
 @pytest.fixture
 def checked(spark, sample_dir):
-    """Runs a model on the largest sample, compares its fixed columns with SQL, and returns it all."""
+    """Runs a model on the largest sample and compares its fixed columns with SQL."""
 
     def run(query, facts: str) -> pd.DataFrame:
         result = query(spark, sample_dir("sf0.1"))
-        assert_same_rows(result.drop(LEARNED[query]), run_sql(sample_dir("sf0.1"), statement(facts)))
+        assert_same_rows(
+            result.drop(LEARNED[query]), run_sql(sample_dir("sf0.1"), statement(facts))
+        )
         return result.toArrow().to_pandas()
 
     return run
@@ -74,7 +76,8 @@ def test_imputed_output_is_closer_than_the_overall_mean(checked, sample_dir):
     past = f"FROM gateway_usage WHERE output_tokens >= 0 AND event_time < '{CUTOFF}'"
     mean = run_sql(sample_dir("sf0.1"), f"SELECT avg(ln(1 + output_tokens)) {past}")[0][0].as_py()
     truth = np.log1p(known.output_tokens)
-    assert np.linalg.norm(np.log1p(known.estimated_output) - truth) <= 0.8 * np.linalg.norm(mean - truth)
+    error = np.linalg.norm(np.log1p(known.estimated_output) - truth)
+    assert error <= 0.8 * np.linalg.norm(mean - truth)
 
 
 @pytest.mark.parametrize("query", PREDICTIONS)
@@ -111,14 +114,21 @@ def test_a_night_of_strange_requests_gets_the_highest_misuse_score(frame):
         for day in range(14):
             start = CUTOFF + timedelta(days=day, hours=2 if user == "night-owl" else 9)
             if (user, day) == ("bob", 12):
-                requests += [request(user, 90_000, start - timedelta(hours=7), endpoint_name="rare")] * 60
+                night = start - timedelta(hours=7)
+                requests += [request(user, 90_000, night, endpoint_name="rare")] * 60
                 continue
             sessions.append({"user_email": user, "created_at": start})
             for _ in range(random.randrange(4, 9)):
                 time = start + timedelta(minutes=random.randrange(240))
                 requests.append(request(user, random.randrange(100, 900), time))
-    odd = [request(None), request("ann", None, endpoint_name=None, time=CUTOFF), request("ann", time=None)]
-    scores = account_misuse_scores(frame(GATEWAY_USAGE, *requests, *odd), frame(SESSION_MAPPINGS, *sessions))
+    odd = [
+        request(None),
+        request("ann", None, endpoint_name=None, time=CUTOFF),
+        request("ann", time=None),
+    ]
+    scores = account_misuse_scores(
+        frame(GATEWAY_USAGE, *requests, *odd), frame(SESSION_MAPPINGS, *sessions)
+    )
     first, second, *rest = sorted(scores.collect(), key=lambda day: -day.misuse_score)
     assert (first.requester, first.usage_date) == ("bob", date(2024, 1, 27))
     assert first.misuse_score > 3 * second.misuse_score

@@ -35,7 +35,13 @@ def test_the_log_is_scanned_once_for_only_the_needed_times_and_columns(plan_of,
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("user_costs", 2), ("endpoint_costs", 1), ("top_users", 1), ("recent_audit", 0), ("otel_points", 0)],
+    [
+        ("user_costs", 2),
+        ("endpoint_costs", 1),
+        ("top_users", 1),
+        ("recent_audit", 0),
+        ("otel_points", 0),
+    ],
 )
 def test_reports_shuffle_no_more_than_they_must(plan_of, name, shuffles):
     assert shuffle_count(plan_of(name)) == shuffles

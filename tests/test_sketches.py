@@ -27,7 +27,9 @@ def is_close_count(estimate: int, exact: int) -> bool:
 
 def is_percentile(estimate, percent: int, ordered: list) -> bool:
     below, through = bisect_left(ordered, estimate), bisect_right(ordered, estimate)
-    lowest, highest = ((percent / 100 + error) * len(ordered) for error in (-RANK_ERROR, RANK_ERROR))
+    lowest, highest = (
+        (percent / 100 + error) * len(ordered) for error in (-RANK_ERROR, RANK_ERROR)
+    )
     return below < through and below <= highest and through >= lowest
 
 
@@ -56,7 +58,9 @@ def test_metric_cardinality(spark, data_dir):
     exact = by_key(stated_rows(data_dir, "metric_cardinality"), *key)
     found = by_key(metrics.approx_metric_cardinality(spark, data_dir).collect(), *key)
     assert found.keys() == exact.keys()
-    assert all(is_close_count(found[k]["approx_values"], exact[k]["distinct_values"]) for k in exact)
+    assert all(
+        is_close_count(found[k]["approx_values"], exact[k]["distinct_values"]) for k in exact
+    )
 
 
 def test_request_size_quantiles(spark, data_dir):

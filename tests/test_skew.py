@@ -15,25 +15,38 @@ from tokenmeter.operators.upserts import upsert, with_new_ids
 
 ROWS = 6000
 
+KEYED_VALUES = st.dictionaries(
+    st.text("aA ", max_size=2), st.none() | st.integers(0, 9), min_size=3
+)
+
 
 @pytest.fixture(scope="module")
 def skewed(scattered) -> DataFrame:
     """Half the rows have key 0, a sixth the null key, and the rest small groups."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 3 != 0, F.col("id") % 500)
     value = F.when(F.col("id") % 7 != 0, F.col("id") % 11)
-    return scattered.range(ROWS, numPartitions=16).select("id", key.alias("key"), value.alias("value"))
+    return scattered.range(ROWS, numPartitions=16).select(
+        "id", key.alias("key"), value.alias("value")
+    )
 
 
 def busiest_task_share(rows: DataFrame) -> float:
     """The largest share of the hot key's rows that any one task produced."""
-    tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.key == 0]
+    tasks = [
+        row.task
+        for row in rows.withColumn("task", F.spark_partition_id()).collect()
+        if row.key == 0
+    ]
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(scattered, skewed, how):
-    lookup = scattered.range(0, 500, 3).select(F.col("id").alias("key"), (-F.col("id")).alias("label"))
-    assert rows_of(salted_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
+    lookup = scattered.range(0, 500, 3).select(
+        F.col("id").alias("key"), (-F.col("id")).alias("label")
+    )
+    salted = salted_join(skewed, lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_the_hot_key(scattered, skewed):
@@ -71,11 +84,13 @@ def test_new_ids_are_unique_and_do_not_depend_on_partitioning(scattered, skewed)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(*[st.dictionaries(st.text("aA ", max_size=2), st.none() | st.integers(0, 9), min_size=3)] * 2)
+@given(stored=KEYED_VALUES, changes=KEYED_VALUES)
 def test_an_upsert_acts_like_updating_a_dict(spark, stored, changes):
     numbered = [(n, *item) for n, item in enumerate(stored.items())]
     table = spark.createDataFrame(numbered, "id long, name string, value long")
-    merged = upsert(table, spark.createDataFrame(changes.items(), "name string, value long"), ["name"])
+    merged = upsert(
+        table, spark.createDataFrame(changes.items(), "name string, value long"), ["name"]
+    )
     rows = merged.collect()
     assert {row.name: row.value for row in rows} == stored | changes
     assert len({row.id for row in rows}) == len(rows) == len(stored | changes)

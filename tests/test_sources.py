@@ -70,7 +70,9 @@ def test_costs_can_use_a_price_list_of_the_callers_own(spark, store_of, tmp_path
     store_of(gateway_usage=[request("ann")], endpoint_prices=[FLAT_PRICE])
     own = tmp_path / "own.csv"
     own.write_text("endpoint_name,dbu_per_input_token,dbu_per_output_token\nflat,0.5,0\n")
-    costs = spend.user_costs(spark, f"{tmp_path}/tables", dollar_rate=Decimal(2), price_table=str(own))
+    costs = spend.user_costs(
+        spark, f"{tmp_path}/tables", dollar_rate=Decimal(2), price_table=str(own)
+    )
     assert rows_of(costs, "dollar_cost_1d") == [(100,)]
 
 

@@ -34,6 +34,18 @@ def test_appending_keeps_the_input_and_replacing_does_not(store, frame):
     assert rows_of(store.inputs.read(BUDGET_CONFIGS), "id") == [(1,)]
 
 
+def test_many_appends_are_merged_into_few_parts_and_empty_ones_leave_none(
+    store, spark, monkeypatch
+):
+    monkeypatch.setattr("tokenmeter.sources.state._PARTS_PER_TIER", 2)
+    for rows in [*(spark.range(number, number + 1) for number in range(6)), spark.range(0)]:
+        with store.step() as step:
+            step.append(NUMBERS, rows)
+    assert len(store.parts(NUMBERS)) == 2
+    assert rows_of(store.read(NUMBERS)) == [(number,) for number in range(6)]
+    assert rows_of(reopened(store).read_last_part(NUMBERS)) == [(4,), (5,)]
+
+
 def test_replacing_parts_leaves_the_others_and_drops_emptied_ones(store, spark):
     tens = (F.col("id") / 10).cast("int")
     with store.step() as step:
@@ -47,7 +59,9 @@ def test_replacing_parts_leaves_the_others_and_drops_emptied_ones(store, spark):
 def test_one_failed_write_publishes_nothing_of_the_step(store, spark, frame):
     with pytest.raises(PySparkException, match="disk full"), store.step() as step:
         step.replace(BUDGET_CONFIGS, frame(BUDGET_CONFIGS))
-        step.append(NUMBERS, spark.range(1).select(F.raise_error("disk full").cast("long").alias("id")))
+        step.append(
+            NUMBERS, spark.range(1).select(F.raise_error("disk full").cast("long").alias("id"))
+        )
         step.record("job", "done")
     for reader in (store, reopened(store)):
         assert rows_of(reader.read(BUDGET_CONFIGS), "id") == [(1,)]

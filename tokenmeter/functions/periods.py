@@ -37,6 +37,11 @@ class Period:
         """The cost column that this period's limit applies to."""
         return f"dollar_cost_{self.window}"
 
+    def window_start(self, as_of: datetime) -> datetime:
+        """The UTC midnight from which spend counts against this period's limit at ``as_of``."""
+        days_back = {DAILY: 0, WEEKLY: as_utc(as_of).weekday(), MONTHLY: LOOKBACK_DAYS}
+        return lookback_start(as_of, days_back[self])
+
     def start(self, day: Column) -> Column:
         """The first date of the calendar period around ``day``. Weeks start on Monday."""
         if self == DAILY:

@@ -76,7 +76,7 @@ def _habit_surprises(usage: DataFrame) -> DataFrame:
 
 
 def _daily_mixes(usage: DataFrame) -> DataFrame:
-    """The share of a day's requests per hour, endpoint and size class, and its sum on earlier days."""
+    """A day's share of requests per hour, endpoint and size class, and its sum on earlier days."""
     size_class = F.floor(F.log2(F.greatest("total_tokens", F.lit(1))))
     values = [utc_hour("event_time"), F.xxhash64("endpoint_name"), size_class]
     habits = F.map_from_arrays(F.lit(list(_HABITS)), F.array(*values))
@@ -103,9 +103,8 @@ def _with_day_signals(days: DataFrame, mappings: DataFrame) -> DataFrame:
     session_days = mappings.groupBy(
         F.col("user_email").alias("requester"), utc_date("created_at").alias("usage_date")
     ).agg(F.lit(True).alias("has_session"))
-    earlier = (
-        Window.partitionBy("requester").orderBy("usage_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    account = Window.partitionBy("requester").orderBy("usage_date")
+    earlier = account.rowsBetween(Window.unboundedPreceding, -1)
     volume = F.log("request_count")
     lacks_session = F.isnull("has_session")
     usually_lacks = (F.count_if(lacks_session).over(earlier) + 1) / (F.col("history_days") + 1)

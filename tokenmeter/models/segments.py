@@ -46,9 +46,11 @@ def usage_segments(profiles: DataFrame, count: int = 5, seed: int = 1) -> DataFr
     profiles = checkpointed(profiles)
     if profiles.select(*PROFILE_COLUMNS).distinct().limit(2).count() < 2:
         return profiles.withColumn("segment", F.lit(0))
-    positions = profiles.withColumn("logs", array_to_vector(F.array(*map(F.log1p, PROFILE_COLUMNS))))
+    logs = F.array(*map(F.log1p, PROFILE_COLUMNS))
+    positions = profiles.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
-    model = Pipeline(stages=[scaler, KMeans(k=count, seed=seed, maxIter=100, tol=0.01)]).fit(positions)
+    k_means = KMeans(k=count, seed=seed, maxIter=100, tol=0.01)
+    model = Pipeline(stages=[scaler, k_means]).fit(positions)
     requests = [center[0] for center in model.stages[-1].clusterCenters()]
     tiers = sorted(range(len(requests)), key=requests.__getitem__)
     segment = F.array_position(F.lit(tiers), F.col("prediction")).cast("int") - 1

@@ -34,7 +34,8 @@ def token_estimator_fit(serving: DataFrame) -> DataFrame:
         for side, text in PAYLOAD_COLUMNS.items()
     ]
     length, tokens = F.col("length"), F.col("tokens")
-    samples = checkpointed(serving.select(F.inline(F.array(*sides))).where((length > 0) & (tokens > 0)))
+    measured = serving.select(F.inline(F.array(*sides)))
+    samples = checkpointed(measured.where((length > 0) & (tokens > 0)))
     lines = (
         samples.groupBy("side")
         .agg(

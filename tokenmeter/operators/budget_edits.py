@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenmeter.functions.periods import LIMIT_COLUMNS
 from tokenmeter.functions.utc import as_utc
 from tokenmeter.operators.budgets import BUDGET_KEY, USER, current_default, unbudgeted_users
-from tokenmeter.operators.requests import DELETE_BUDGET, SAVE_BUDGET, applied, of_operation
+from tokenmeter.operators.requests import DELETE_BUDGET, SAVE_BUDGET, of_operation
 from tokenmeter.operators.skew import ordered_scan, salted_join
 from tokenmeter.operators.upserts import highest_id, upsert, with_new_ids
 

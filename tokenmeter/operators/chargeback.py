@@ -61,7 +61,8 @@ def spend_cube(
         F.sum("request_count").alias("request_count"),
         F.count_distinct("requester").alias("requester_count"),
     )
-    return cube.select("total_level", *dimensions, "dollar_cost", "request_count", "requester_count")
+    measures = ["dollar_cost", "request_count", "requester_count"]
+    return cube.select("total_level", *dimensions, *measures)
 
 
 def spend_concentration(costs: DataFrame) -> DataFrame:

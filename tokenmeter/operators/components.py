@@ -40,7 +40,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those neighbours."""
     moved = F.when(F.col("peer") == F.col("least_peer"), F.col("node")).otherwise(F.col("peer"))
-    relinked = _with_least_peer(links).select(moved.alias("node"), F.col("least_peer").alias("peer"))
+    relinked = _with_least_peer(links).select(moved, "least_peer").toDF("node", "peer")
     return relinked.distinct()
 
 

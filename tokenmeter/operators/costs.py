@@ -9,28 +9,16 @@ No join here is hinted: Spark broadcasts the price table when its measured size
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.arithmetic import sum_or_zero
 from tokenmeter.functions.money import DOLLARS_PER_UNIT, sum_dollars, token_cost
-from tokenmeter.functions.periods import (
-    COST_COLUMNS,
-    DAILY,
-    LOOKBACK_DAYS,
-    MONTHLY,
-    PERIODS,
-    WEEKLY,
-    lookback_start,
-    per_window,
-)
-from tokenmeter.functions.utc import as_utc, end_of_day
+from tokenmeter.functions.periods import COST_COLUMNS, PERIODS, per_window
 from tokenmeter.operators.usage import (
-    between,
-    daily_rollup,
     dated,
     in_lookback,
     requests_per_row,
@@ -44,9 +32,20 @@ COST_MEASURES = tuple(per_window("dollar_cost", "total_tokens", "request_count")
 
 
 def windowed_usage(usage: DataFrame, as_of: datetime) -> DataFrame:
-    """Tokens and requests per requester and endpoint in the three cost windows, from one scan."""
-    today = F.lit(as_utc(as_of).date())
-    return _window_totals(dated(in_lookback(usage, as_of)), today, ["requester", "endpoint_name"])
+    """Tokens and requests per requester and endpoint in the three cost windows, from one scan.
+
+    A request of the lookback that lies outside a shorter window adds 0 there. So a sum is null
+    only if all of the pair's requests lie in that window and none of them has the count.
+    """
+    amounts = {name: F.col(name) for name in TOKEN_COLUMNS}
+    amounts["request_count"] = requests_per_row(usage)
+    inside = {period: F.col("event_time") >= period.window_start(as_of) for period in PERIODS}
+    sums = [
+        F.sum(F.when(inside[period], amount).otherwise(0)).alias(f"{name}_{period.window}")
+        for name, amount in amounts.items()
+        for period in PERIODS
+    ]
+    return in_lookback(usage, as_of).groupBy("requester", "endpoint_name").agg(*sums)
 
 
 def endpoint_costs(
@@ -64,12 +63,20 @@ def endpoint_costs(
     return windowed.join(prices, "endpoint_name", "left").select(*windowed.columns, *costs)
 
 
+def add_up_endpoints(itemized: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``COST_MEASURES`` of ``endpoint_costs``, added up per group."""
+    return itemized.groupBy(*keys).agg(
+        *(sum_dollars(name).alias(name) for name in COST_COLUMNS),
+        *(F.sum(name).alias(name) for name in per_window("total_tokens", "request_count")),
+    )
+
+
 def user_costs(
     usage: DataFrame, prices: DataFrame, as_of: datetime, dollar_rate: Decimal = DOLLARS_PER_UNIT
 ) -> DataFrame:
     """Each requester's dollars, tokens and requests for today, this week and the last 30 days."""
     itemized = endpoint_costs(windowed_usage(usage, as_of), prices, dollar_rate)
-    return _add_up_endpoints(itemized, ["requester"])
+    return add_up_endpoints(itemized, ["requester"])
 
 
 def overview_metrics(costs: DataFrame) -> DataFrame:
@@ -81,36 +88,6 @@ def overview_metrics(costs: DataFrame) -> DataFrame:
     )
 
 
-def cost_history(
-    usage: DataFrame,
-    prices: DataFrame,
-    first_date: date,
-    last_date: date,
-    dollar_rate: Decimal = DOLLARS_PER_UNIT,
-) -> DataFrame:
-    """``user_costs`` as it stood at the end of each ``snapshot_date``, without the null requester.
-
-    The log is read once. A day's totals count in 31 snapshots, so they are brought together by
-    requester before they are repeated, and the repeated rows are never shuffled.
-    """
-    if first_date > last_date:
-        raise ValueError(f"the first date {first_date} is after the last date {last_date}")
-    relevant = between(usage, lookback_start(end_of_day(first_date)), end_of_day(last_date))
-    snapshot_dates = F.sequence(
-        F.unix_date(F.greatest("usage_date", F.lit(first_date))),
-        F.unix_date(F.least(F.date_add("usage_date", LOOKBACK_DAYS), F.lit(last_date))),
-    )
-    repeated = (
-        daily_rollup(with_requester(relevant))
-        .repartition("requester")
-        .withColumn("snapshot_date", F.explode(snapshot_dates))
-        .withColumn("snapshot_date", F.date_from_unix_date("snapshot_date"))
-    )
-    keys = ["snapshot_date", "requester"]
-    windowed = _window_totals(repeated, F.col("snapshot_date"), [*keys, "endpoint_name"])
-    return _add_up_endpoints(endpoint_costs(windowed, prices, dollar_rate), keys)
-
-
 def priced(
     totals: DataFrame, prices: DataFrame, dollar_rate: Decimal = DOLLARS_PER_UNIT
 ) -> DataFrame:
@@ -140,24 +117,3 @@ def daily_costs(
 ) -> DataFrame:
     """Requests, tokens and dollars per non-null requester and active day."""
     return spend_by(dated(with_requester(usage)), prices, ["requester", "usage_date"], dollar_rate)
-
-
-def _window_totals(rows: DataFrame, today: Column, keys: Sequence[str]) -> DataFrame:
-    """Sum dated rows of the lookback per window. A row outside a shorter window adds 0 there."""
-    day = F.col("usage_date")
-    inside = {DAILY: day == today, WEEKLY: day >= WEEKLY.start(today), MONTHLY: F.lit(True)}
-    amounts = {name: F.col(name) for name in TOKEN_COLUMNS}
-    amounts["request_count"] = requests_per_row(rows)
-    sums = [
-        F.sum(F.when(inside[period], amount).otherwise(0)).alias(f"{name}_{period.window}")
-        for name, amount in amounts.items()
-        for period in PERIODS
-    ]
-    return rows.groupBy(*keys).agg(*sums)
-
-
-def _add_up_endpoints(itemized: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return itemized.groupBy(*keys).agg(
-        *(sum_dollars(name).alias(name) for name in COST_COLUMNS),
-        *(F.sum(name).alias(name) for name in per_window("total_tokens", "request_count")),
-    )

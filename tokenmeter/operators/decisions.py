@@ -74,7 +74,8 @@ def budget_violations(costs: DataFrame, configs: DataFrame, defaults: DataFrame)
 
 def has_used(percent: Column | int, usage: Column, limit: Column) -> Column:
     """Whether ``usage`` is at least ``percent`` percent of a non-zero ``limit``, exactly."""
-    return F.when(limit > 0, usage * 100 >= limit * percent).otherwise(usage * 100 <= limit * percent)
+    excess = usage * 100 - limit * percent
+    return F.when(limit > 0, excess >= 0).otherwise(excess <= 0)
 
 
 def budget_utilization(status: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def budget_utilization(status: DataFrame) -> DataFrame:
 
 
 def reached_thresholds(daily: DataFrame, configs: DataFrame, defaults: DataFrame) -> DataFrame:
-    """One row per day of ``daily_costs`` and dashboard threshold of a positive limit that it met."""
+    """One row per day of ``daily_costs`` and threshold of a positive daily limit that it met."""
     limit = F.col(DAILY.limit_column)
     return (
         with_limits(daily, "requester", configs, defaults)
@@ -151,8 +152,8 @@ def snapshot_drift(
 def default_budget_impact(costs: DataFrame, configs: DataFrame, defaults: DataFrame) -> DataFrame:
     """Per row of ``defaults``, how many users without a custom budget it would stop, and why.
 
-    Users with equal costs are counted together. Candidates are tried a fixed number at a time, so
-    no plan grows with the history of defaults.
+    Users with equal costs are counted together. The candidates become constants in a scan of those
+    counts, a fixed number per scan, so nothing is joined and no task holds all the defaults.
     """
     followers = checkpointed(
         unbudgeted_users(with_requester(costs), configs.where("is_custom"))

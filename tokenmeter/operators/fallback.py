@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tokenmeter.functions.arithmetic import sum_or_zero
 from tokenmeter.functions.text import rule_of_thumb_tokens
 from tokenmeter.operators.skew import salted_join
+from tokenmeter.sources.folders import checkpointed
 from tokenmeter.sources.schemas import REQUEST_COLUMNS
 
 # The logged text of each side of a request. Its count is in ``<side>_token_count``.
@@ -29,9 +30,9 @@ def normalize_serving_usage(serving: DataFrame) -> DataFrame:
 
 
 def combine_logs(gateway: DataFrame, serving: DataFrame) -> DataFrame:
-    """All gateway rows and the fallback rows of requests that it never saw, with their ``source``."""
-    seen = gateway.select("request_id").distinct()
-    unseen = salted_join(normalize_serving_usage(serving), seen, ["request_id"], "left_anti")
+    """All gateway rows, and the fallback rows of requests it never saw, with their ``source``."""
+    unseen_ids = _request_ids(serving).join(_request_ids(gateway), "request_id", "left_anti")
+    unseen = salted_join(normalize_serving_usage(serving), unseen_ids, ["request_id"], "left_semi")
     metered = gateway.select(*REQUEST_COLUMNS, F.lit("gateway").alias("source"))
     return metered.unionByName(unseen.withColumn("source", F.lit("serving")))
 
@@ -50,11 +51,13 @@ def estimate_tokens(serving: DataFrame) -> DataFrame:
 def fallback_log_reconciliation(serving: DataFrame, gateway: DataFrame) -> DataFrame:
     """Per requester, the distinct fallback records that the gateway confirms, disputes or lacks.
 
-    Both lookups are unique on their join key, so copies and retries never multiply a record.
+    The much larger gateway log is shuffled once, to keep only the ids that both logs have. The
+    lookups made from those are unique on their key, so copies and retries never multiply a record.
     """
     counts = F.struct("input_tokens", "output_tokens").alias("counts")
-    metered = gateway.select("request_id", counts).distinct()
-    known_ids = gateway.select("request_id").distinct().withColumn("is_known", F.lit(True))
+    in_both_logs = salted_join(gateway, _request_ids(serving), ["request_id"], "left_semi")
+    metered = checkpointed(in_both_logs.select("request_id", counts).distinct())
+    known_ids = _request_ids(metered).withColumn("is_known", F.lit(True))
     logged = normalize_serving_usage(serving).select("request_id", "requester", counts)
     records = (
         salted_join(logged, known_ids, ["request_id"], "left")
@@ -69,3 +72,7 @@ def fallback_log_reconciliation(serving: DataFrame, gateway: DataFrame) -> DataF
         F.count_if(is_bypassed).alias("bypassed_count"),
         sum_or_zero(F.when(is_bypassed, tokens)).alias("bypassed_tokens"),
     )
+
+
+def _request_ids(log: DataFrame) -> DataFrame:
+    return log.select("request_id").distinct()

@@ -42,7 +42,8 @@ def member_costs(identities: DataFrame, costs: DataFrame) -> DataFrame:
 def group_budget_status(members: DataFrame, configs: DataFrame) -> DataFrame:
     """Each group budget held against the sum of its ``member_costs``; members count in full."""
     spend = members.groupBy("group_name").agg(
-        F.count("*").alias("member_count"), *(sum_dollars(name).alias(name) for name in COST_COLUMNS)
+        F.count("*").alias("member_count"),
+        *(sum_dollars(name).alias(name) for name in COST_COLUMNS),
     )
     measures = ["member_count", *COST_COLUMNS]
     status = _group_limits(configs).join(spend, "group_name", "left").fillna(0, measures)
@@ -58,7 +59,9 @@ def fair_share_limits(members: DataFrame, configs: DataFrame) -> DataFrame:
     budget = to_cents(F.col(MONTHLY.limit_column))
     budgets = _group_limits(configs).where(budget >= 0).select("group_name", budget.alias("budget"))
     demand = F.greatest(to_cents(F.col(MONTHLY.cost_column)), F.lit(0))
-    demands = members.groupBy("group_name", demand.alias("demand")).agg(F.count("*").alias("members"))
+    demands = members.groupBy("group_name", demand.alias("demand")).agg(
+        F.count("*").alias("members")
+    )
 
     # The budget rides along as one more row of its group, which spares a join on a hot group.
     levels = demands.unionByName(budgets, allowMissingColumns=True).fillna(0, ["members"])

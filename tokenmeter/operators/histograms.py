@@ -84,7 +84,8 @@ def exponential_histogram_merge(points: DataFrame, mappings: DataFrame) -> DataF
     halvings = F.least(F.col("scale").cast("long") - F.col("merged_scale"), F.lit(_LONGEST_SHIFT))
     merged_index = F.call_function("shiftright", F.col("index"), halvings.cast("int"))
     return (
-        scaled.groupBy(*_OWNER_AND_METRIC, "side", merged_index.alias("bucket_index"), "merged_scale")
+        scaled.withColumn("bucket_index", merged_index)
+        .groupBy(*_OWNER_AND_METRIC, "side", "bucket_index", "merged_scale")
         .agg(F.sum("count").alias("observations"))
         .where(F.col("observations") > 0)
     )

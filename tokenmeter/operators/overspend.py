@@ -19,8 +19,10 @@ from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY, token_cost
 from tokenmeter.functions.periods import DAILY
 from tokenmeter.functions.utc import time_slice
 from tokenmeter.operators.budgets import with_limits
+from tokenmeter.operators.skew import salted_join
 from tokenmeter.operators.upserts import join_nulls_equal
 from tokenmeter.operators.usage import dated, usage_totals, with_requester
+from tokenmeter.sources.folders import checkpointed
 
 _DAY = ("requester", "usage_date")
 _SLICE = (*_DAY, "slice")
@@ -39,7 +41,8 @@ def daily_limit_overspend(
     ``later_requests`` and ``later_cost`` show what instant enforcement would have stopped.
     """
     requests = dated(with_requester(usage)).withColumn("slice", time_slice("event_time"))
-    slices = with_limits(_priced_slices(requests, prices, dollar_rate), "requester", configs, defaults)
+    priced = _priced_slices(requests, prices, dollar_rate)
+    slices = with_limits(priced, "requester", configs, defaults)
     limit = F.col(DAILY.limit_column)
     crossed_earlier = (F.col("opening_requests") > 0) & is_broken(F.col("opening_cost"), limit)
     suspects = slices.where(is_broken(F.col("cost_ceiling"), limit) & ~crossed_earlier)
@@ -49,7 +52,7 @@ def daily_limit_overspend(
 
     cost = F.col("running_cost")
     return (
-        _replayed(requests, suspects, dollar_rate)
+        _replayed(requests, checkpointed(suspects), dollar_rate)
         .where(is_broken(cost, limit))
         .groupBy(*_DAY, limit.alias("dollar_limit"))
         .agg(
@@ -80,46 +83,49 @@ def _priced_slices(requests: DataFrame, prices: DataFrame, dollar_rate: Decimal)
         gross = F.sum(f"gross_{side}").over(endpoint)
         return F.when(F.col(f"dbu_per_{side}_token") < 0, -gross).otherwise(gross)
 
+    tokens = [F.sum(side).over(endpoint) for side in _SIDES]
     per_endpoint = (
         totals.join(prices, "endpoint_name", "left")
         .repartition(*_DAY)
         .withColumns({f"opening_{side}": _sum_before(side, endpoint) for side in _SIDES})
-        .withColumn("cost", token_cost(*(F.sum(side).over(endpoint) for side in _SIDES), dollar_rate))
+        .withColumn("cost", token_cost(*tokens, dollar_rate))
         .withColumn("ceiling", token_cost(*map(as_charge, _SIDES), dollar_rate))
-        .withColumns({name: _rise(name, F.lit(0), endpoint) for name in ("cost", "ceiling")})
+        .withColumn("cost_rise", _rise("cost", F.lit(0), endpoint))
+        .withColumn("ceiling_rise", _rise("ceiling", F.lit(0), endpoint))
     )
     return per_endpoint.select(
         *_SLICE,
         "endpoint_name",
         *(f"dbu_per_{side}_token" for side in _SIDES),
         *(f"opening_{side}" for side in _SIDES),
-        F.coalesce(_sum_before("cost", day), F.lit(0)).alias("opening_cost"),
+        F.coalesce(_sum_before("cost_rise", day), F.lit(0)).alias("opening_cost"),
         F.coalesce(_sum_before("requests", day), F.lit(0)).alias("opening_requests"),
-        F.sum("ceiling").over(day).alias("cost_ceiling"),
-        F.sum("cost").over(whole_day).alias("day_cost"),
+        F.sum("ceiling_rise").over(day).alias("cost_ceiling"),
+        F.sum("cost_rise").over(whole_day).alias("day_cost"),
         F.sum("requests").over(whole_day).alias("day_requests"),
     )
 
 
 def _replayed(requests: DataFrame, slices: DataFrame, dollar_rate: Decimal) -> DataFrame:
     """Each instant of the given slices with the day's ``running_cost`` and ``running_requests``."""
-    instants = usage_totals(requests, *_SLICE, "endpoint_name", "event_time")
+    wanted = slices.select("requester", "slice").distinct()
+    inside = salted_join(requests, wanted, wanted.columns, "left_semi")
+    instants = usage_totals(inside, *_SLICE, "endpoint_name", "event_time")
     endpoint = Window.partitionBy(*_SLICE, "endpoint_name").orderBy("event_time")
-    all_endpoints = Window.partitionBy(*_SLICE).orderBy("event_time")
+    in_slice = Window.partitionBy(*_SLICE).orderBy("event_time")
 
-    def tokens_so_far(side: str) -> Column:
-        return add_skipping_nulls(F.col(f"opening_{side}"), F.sum(f"{side}_tokens").over(endpoint))
+    def so_far(opening: str, amount: str, steps: WindowSpec) -> Column:
+        return add_skipping_nulls(F.col(opening), F.sum(amount).over(steps))
 
+    tokens = [so_far(f"opening_{side}", f"{side}_tokens", endpoint) for side in _SIDES]
     opening_cost = token_cost(*(F.col(f"opening_{side}") for side in _SIDES), dollar_rate)
     return (
         join_nulls_equal(instants, slices, [*_SLICE, "endpoint_name"], "inner")
         .repartition(*_SLICE)
-        .withColumn("cost", token_cost(*map(tokens_so_far, _SIDES), dollar_rate))
-        .withColumn("cost", _rise("cost", opening_cost, endpoint))
-        .withColumn("running_cost", F.col("opening_cost") + F.sum("cost").over(all_endpoints))
-        .withColumn(
-            "running_requests", F.col("opening_requests") + F.sum("request_count").over(all_endpoints)
-        )
+        .withColumn("cost", token_cost(*tokens, dollar_rate))
+        .withColumn("cost_rise", _rise("cost", opening_cost, endpoint))
+        .withColumn("running_cost", so_far("opening_cost", "cost_rise", in_slice))
+        .withColumn("running_requests", so_far("opening_requests", "request_count", in_slice))
     )
 
 

@@ -51,7 +51,9 @@ def otel_points(metrics: DataFrame, session_attribute: str = SESSION_ATTRIBUTE)
     """
     value = _of_point({kind: "value" if kind in _NUMBERS else "sum" for kind in KINDS})
     stated = _field("aggregation_temporality", _WITH_TEMPORALITY)
-    temporality = F.coalesce(*(F.when(stated == long, short) for long, short in _TEMPORALITIES.items()))
+    temporality = F.coalesce(
+        *(F.when(stated == spelling, name) for spelling, name in _TEMPORALITIES.items())
+    )
     points = metrics.where(_kind().isNotNull()).select(
         "name",
         "unit",

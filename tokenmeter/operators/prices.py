@@ -35,7 +35,8 @@ def price_table(prices: DataFrame, overrides: Sequence[Price] = ()) -> DataFrame
     repeated = sorted(name for name, count in names.items() if count > 1)
     if repeated:
         raise ValueError(f"more than one override for {', '.join(repeated)}")
-    stored = prices.where(~F.col("endpoint_name").isin(*names)).withColumn("overridden", F.lit(False))
+    kept = prices.where(~F.col("endpoint_name").isin(*names))
+    stored = kept.withColumn("overridden", F.lit(False))
     if not overrides:
         return stored
     rows = (struct_literal(price, ENDPOINT_PRICES.schema) for price in overrides)

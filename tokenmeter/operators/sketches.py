@@ -1,4 +1,4 @@
-"""Approximate reports from small mergeable summaries, for questions too costly to answer exactly."""
+"""Approximate reports from small mergeable summaries, where exact answers would cost too much."""
 
 from collections.abc import Sequence
 from decimal import Decimal

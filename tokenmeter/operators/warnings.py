@@ -36,7 +36,8 @@ def new_warnings(
     """
     warned = warnings.where("is_active").select("user_id")
     spenders = with_requester(costs).withColumnRenamed("requester", "user_id")
-    status = with_limits(spenders.join(warned, "user_id", "left_anti"), "user_id", configs, defaults)
+    unwarned = spenders.join(warned, "user_id", "left_anti")
+    status = with_limits(unwarned, "user_id", configs, defaults)
     today = F.lit(as_utc(as_of).date())
     period_end = F.coalesce(
         *(F.when(F.col("violation.period") == period.name, period.end(today)) for period in PERIODS)
@@ -72,7 +73,7 @@ def expire_warnings(warnings: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def resolve_warnings(warnings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Resolve each ``warning_id`` at the time of the last request for it, even if it is inactive."""
+    """Resolve each ``warning_id`` at the time of its last request, even if it is inactive."""
     resolutions = requests.groupBy(F.col("warning_id").alias("id")).agg(
         F.max_by("received_at", "seq").alias("resolved_at"), F.lit(False).alias("is_active")
     )

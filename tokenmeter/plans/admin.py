@@ -6,7 +6,6 @@ that has grown, without applying or auditing anything twice.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tokenmeter.operators import audit, budget_edits
 from tokenmeter.operators.requests import (
@@ -59,7 +58,7 @@ def apply_budget_deletions(store: StateStore) -> None:
 
 
 def apply_default_budgets(store: StateStore) -> None:
-    """Record the defaults of ``save_default_budget`` requests, propagate the last, and audit each."""
+    """Record and audit the defaults of ``save_default_budget`` requests; propagate the last."""
     with store.step() as step:
         configs = step.read(BUDGET_CONFIGS)
         requests = new_requests(step, store.inputs.read(CHANGE_REQUESTS), SAVE_DEFAULT_BUDGET)

@@ -86,7 +86,7 @@ def run_schedule(
     interval: timedelta = CYCLE_INTERVAL,
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
 ) -> None:
-    """Sync users and evaluate at every tick not yet completed, on the log as it had arrived by then.
+    """Sync users and evaluate at each tick not yet completed, on the rows that had arrived by then.
 
     The log is scanned once for all the ticks.
     """
@@ -98,7 +98,8 @@ def run_schedule(
     if not pending:
         return
     with scratch_space(store.spark) as scratch:
-        arrivals = scratch.keep(_totals_by_tick(store.inputs.read(GATEWAY_USAGE), pending, interval))
+        usage = store.inputs.read(GATEWAY_USAGE)
+        arrivals = scratch.keep(_totals_by_tick(usage, pending, interval))
         for number, tick in enumerate(pending):
             with store.step() as step:
                 visible = arrivals.where(F.col("tick") <= number)
@@ -138,8 +139,8 @@ def stage_warnings(step: Step, costs: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def append_audit(step: Step, *entries: DataFrame) -> None:
-    """Stage all the audit entries of a step."""
-    step.append(AUDIT_LOG, audit.numbered_entries(step.read(AUDIT_LOG), *entries))
+    """Stage all the audit entries of a step. Ids only rise, so the last part holds the highest."""
+    step.append(AUDIT_LOG, audit.numbered_entries(step.store.read_last_part(AUDIT_LOG), *entries))
 
 
 def _stage_cycles(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY
 from tokenmeter.operators.chargeback import monthly_chargeback
-from tokenmeter.operators.costs import cost_history
+from tokenmeter.operators.cost_history import cost_history
 from tokenmeter.operators.decisions import check_budget
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,

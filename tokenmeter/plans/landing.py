@@ -19,7 +19,8 @@ def ingest_usage_log(inputs: Tables, target: str, quarantine: str) -> DataFrame:
     location of ``gateway_usage``, and jobs read only the days that they need.
     """
     usage = inputs.read(GATEWAY_USAGE)
-    timeless = usage.where(F.isnull("event_time")).withColumn("ingest_date", utc_date("ingested_at"))
+    ingest_date = utc_date("ingested_at")
+    timeless = usage.where(F.isnull("event_time")).withColumn("ingest_date", ingest_date)
     write_partitions(timeless, quarantine, "ingest_date")
     return write_partitions(dated(usage), target, "usage_date")
 

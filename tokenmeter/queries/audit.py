@@ -20,7 +20,8 @@ def budget_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past days that broke the daily limit then in force, and whether the user was warned."""
     daily = read_daily_costs(spark, data_dir)
-    return history.historical_limit_breaches(daily, *read(spark, data_dir, AUDIT_LOG, DEFAULT_BUDGETS))
+    audit, defaults = read(spark, data_dir, AUDIT_LOG, DEFAULT_BUDGETS)
+    return history.historical_limit_breaches(daily, audit, defaults)
 
 
 def warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

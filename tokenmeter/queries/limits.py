@@ -82,7 +82,8 @@ def lookup_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each user's stored snapshot still gives the decision that fresh costs would."""
     stored, configs, defaults = read(spark, data_dir, USAGE_SNAPSHOTS, *_BUDGETS)
-    return decisions.snapshot_drift(stored, read_user_costs(spark, data_dir, as_of), configs, defaults)
+    fresh = read_user_costs(spark, data_dir, as_of)
+    return decisions.snapshot_drift(stored, fresh, configs, defaults)
 
 
 def default_budget_impact(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

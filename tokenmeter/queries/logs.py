@@ -48,4 +48,5 @@ def estimate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the fallback records that agree with the gateway, disagree, or bypassed it."""
-    return fallback.fallback_log_reconciliation(*read(spark, data_dir, SERVING_USAGE, GATEWAY_USAGE))
+    serving, gateway = read(spark, data_dir, SERVING_USAGE, GATEWAY_USAGE)
+    return fallback.fallback_log_reconciliation(serving, gateway)

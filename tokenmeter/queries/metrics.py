@@ -76,7 +76,8 @@ def top_exemplars(spark: SparkSession, data_dir: str, count: int = 3) -> DataFra
 
 def approx_metric_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many values each attribute takes, to find those that multiply series."""
-    return sketches.approx_metric_cardinality(points.otel_points(*read(spark, data_dir, OTEL_METRICS)))
+    (metrics,) = read(spark, data_dir, OTEL_METRICS)
+    return sketches.approx_metric_cardinality(points.otel_points(metrics))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

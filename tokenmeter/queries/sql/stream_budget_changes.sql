@@ -1,7 +1,9 @@
 WITH stored AS (
     SELECT *,
-           (SELECT min(seq) FROM change_requests WHERE operation = 'delete_budget' AND budget_id = id)
-               AS deleted_seq
+           (
+               SELECT min(seq) FROM change_requests
+               WHERE operation = 'delete_budget' AND budget_id = id
+           ) AS deleted_seq
     FROM {set_default_budget}
 ), saves AS (
     SELECT 'user' AS entity_type, c.entity_id, c.daily_dollar_limit, c.weekly_dollar_limit,

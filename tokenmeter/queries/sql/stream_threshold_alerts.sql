@@ -7,7 +7,8 @@ WITH itemized AS (
     GROUP BY requester, usage_date, endpoint_name
 )
 SELECT requester, usage_date, threshold_percent, daily_dollar_limit AS dollar_limit
-FROM itemized JOIN {budgets_in_force} ON email = requester, (VALUES (75), (100)) t(threshold_percent)
+FROM itemized JOIN {budgets_in_force} ON email = requester,
+     (VALUES (75), (100)) thresholds(threshold_percent)
 WHERE daily_dollar_limit > 0
 GROUP BY requester, usage_date, threshold_percent, daily_dollar_limit
 HAVING 100 * sum(cost) >= threshold_percent * daily_dollar_limit

@@ -38,6 +38,9 @@ Parts = dict[str, str]
 _SEED = "seed"
 _PART_COLUMN = "part"
 
+# This many appended parts of one tier are merged into one part of the next tier.
+_PARTS_PER_TIER = 16
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -77,18 +80,22 @@ class StateStore:
         parts = self.parts(table)
         if only_parts is not None:
             parts = {name: parts[name] for name in only_parts if name in parts}
-        paths = [f"{self.folder}/{path}" for name, path in parts.items() if name != _SEED]
+        paths = [path for name, path in parts.items() if name != _SEED]
         if not paths:
             return self._read_seed(table) if parts else empty_table(self.spark, table)
-        written = self.spark.read.schema(table.schema).parquet(*paths)
+        written = _read_paths(self, table, paths)
         return self._read_seed(table).unionByName(written) if _SEED in parts else written
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows of ``table`` that steps wrote, without those still read from the input."""
         return self.read(table, self.parts(table).keys() - {_SEED})
 
+    def read_last_part(self, table: Table) -> DataFrame:
+        """The part of ``table`` that holds the rows appended last."""
+        return self.read(table, list(self.parts(table))[-1:])
+
     def parts(self, table: Table) -> Parts:
-        """The parts that ``table`` consists of now."""
+        """The parts that ``table`` consists of now, in the order in which they were written."""
         initial = {_SEED: ""} if table.name in self.inputs.locations else {}
         return self._manifest.tables.get(table.name, initial)
 
@@ -155,18 +162,29 @@ class Step:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._stage(table, lambda: self._write(table, rows))
+        self._stage(table, self.store.parts(table), lambda: {"all": self._write(table, rows)})
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table without rewriting what it holds."""
-        self._stage(table, lambda: self.store.parts(table) | self._write(table, rows))
+        """Add ``rows`` to the table as a new part.
+
+        Recent parts are merged as they pile up, like the carry of a counter, so that n appends
+        leave about log n parts to list and have rewritten each row about log n times.
+        """
+        tier, merged = _parts_to_merge(self.store.parts(table))
+        rows = self.read(table, merged).unionByName(_conformed(rows, table))
+
+        def write() -> Parts:
+            path = self._write(table, rows)
+            is_empty = _read_paths(self.store, table, [path]).isEmpty()
+            return {} if is_empty else {f"tier{tier}-{self.version}": path}
+
+        self._stage(table, merged, write)
 
     def replace_parts(
         self, table: Table, rows: DataFrame, part: Column, replaced: Collection[str]
     ) -> None:
         """Swap the parts named in ``replaced`` for ``rows``, one part per value of ``part``."""
-        kept = {name: path for name, path in self.store.parts(table).items() if name not in replaced}
-        self._stage(table, lambda: kept | self._write_parts(table, rows, part))
+        self._stage(table, replaced, lambda: self._write_parts(table, rows, part))
 
     def record(self, job: str, progress: str) -> None:
         """Record how far ``job`` has come once this step is published."""
@@ -180,22 +198,25 @@ class Step:
         """Wait for the staged writes, and return the next parts of each changed table."""
         return {name: write.result() for name, write in self._writes.items()}
 
-    def _stage(self, table: Table, write: Callable[[], Parts]) -> None:
+    def _stage(self, table: Table, replaced: Collection[str], write: Callable[[], Parts]) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} can be changed only once in a step")
+        parts = self.store.parts(table)
+        kept = {name: path for name, path in parts.items() if name not in replaced}
         in_same_job_group = inheritable_thread_target(self.store.spark)
-        self._writes[table.name] = self._writers.submit(in_same_job_group(write))
+        self._writes[table.name] = self._writers.submit(in_same_job_group(lambda: kept | write()))
 
-    def _write(self, table: Table, rows: DataFrame) -> Parts:
+    def _write(self, table: Table, rows: DataFrame) -> str:
         path = self._new_path(table)
         _conformed(rows, table).write.parquet(f"{self.store.folder}/{path}")
-        return {f"step-{self.version}": path}
+        return path
 
     def _write_parts(self, table: Table, rows: DataFrame, part: Column) -> Parts:
         path = self._new_path(table)
         target = Folder(self.store.spark, f"{self.store.folder}/{path}")
         labelled = _conformed(rows, table).withColumn(_PART_COLUMN, part)
-        labelled.hint("rebalance", _PART_COLUMN).write.parquet(target.path, partitionBy=_PART_COLUMN)
+        balanced = labelled.hint("rebalance", _PART_COLUMN)
+        balanced.write.parquet(target.path, partitionBy=_PART_COLUMN)
         prefix = f"{_PART_COLUMN}="
         written = (name for name in target.names() if name.startswith(prefix))
         return {name.removeprefix(prefix): f"{path}/{name}" for name in written}
@@ -204,6 +225,21 @@ class Step:
         return f"{table.name}/{self.version:09d}-{uuid4().hex[:8]}"
 
 
+def _parts_to_merge(parts: Parts) -> tuple[int, list[str]]:
+    """The tier of the next appended part, and the parts of the full tiers below it."""
+    tier, merged = 0, []
+    while True:
+        members = [name for name in parts if name.startswith(f"tier{tier}-")]
+        if len(members) + 1 < _PARTS_PER_TIER:
+            return tier, merged
+        tier, merged = tier + 1, merged + members
+
+
+def _read_paths(store: StateStore, table: Table, paths: Collection[str]) -> DataFrame:
+    folders = (f"{store.folder}/{path}" for path in paths)
+    return store.spark.read.schema(table.schema).parquet(*folders)
+
+
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     return declared_columns(rows, table).to(table.schema)
 

@@ -89,7 +89,9 @@ def declared_columns(source: DataFrame, table: Table) -> DataFrame:
     if present == table.schema.names:
         return source
     expected = {*present, *table.required.names}
-    columns = [field.name if field.name in expected else _null_column(field) for field in table.schema]
+    columns = [
+        field.name if field.name in expected else _null_column(field) for field in table.schema
+    ]
     if table.date_partition in present:
         columns.append(table.date_partition)
     return source.select(*columns)

@@ -48,9 +48,10 @@ def _stage_budget_changes(step: Step, changes: DataFrame) -> None:
 
     # A late request can change which earlier saves count, so the filed ones are weighed again.
     history = admin.filed_requests(step).unionByName(requests)
-    surviving = budget_edits.surviving_saves(history, requests)
-    remaining = budget_edits.delete_budgets(admin.stage_defaults(step, defaults, configs), deletions)
-    step.replace(BUDGET_CONFIGS, budget_edits.merge_budgets(remaining, step.keep(surviving), BUDGET_FEED))
+    surviving = step.keep(budget_edits.surviving_saves(history, requests))
+    following_default = admin.stage_defaults(step, defaults, configs)
+    remaining = budget_edits.delete_budgets(following_default, deletions)
+    step.replace(BUDGET_CONFIGS, budget_edits.merge_budgets(remaining, surviving, BUDGET_FEED))
 
     append_audit(
         step,

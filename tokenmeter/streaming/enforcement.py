@@ -27,9 +27,6 @@ USAGE_LEDGER = Table("usage_ledger", f"event_time timestamp, {TOTALS_DDL}")
 # The name under which the time of the last enforced batch is recorded.
 ENFORCED_UNTIL = "budget_enforcement.time"
 
-# Batches are appended to the ledger until it has this many parts, and then folded into one.
-_MOST_LEDGER_PARTS = 24
-
 
 def enforce_budgets(
     usage: DataFrame,
@@ -83,10 +80,11 @@ def sync_users(
 
 
 def _stage_ledger(step: Step, batch: DataFrame, now: datetime) -> DataFrame:
-    """Stage and return the ledger with a batch of requests added."""
+    """Stage and return the ledger with a batch added. A day's first batch drops the oldest day."""
     arrived = step.keep(_condensed(batch, now))
     ledger = step.read(USAGE_LEDGER).unionByName(arrived)
-    if len(step.store.parts(USAGE_LEDGER)) < _MOST_LEDGER_PARTS:
+    previous = step.store.time_reached(ENFORCED_UNTIL)
+    if previous and previous.date() == now.date():
         step.append(USAGE_LEDGER, arrived)
     else:
         step.replace(USAGE_LEDGER, _condensed(ledger, now))

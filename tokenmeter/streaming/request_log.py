@@ -73,7 +73,8 @@ def track_activity_bursts(
     def stage_batch(step: Step, batch: DataFrame) -> None:
         spans = step.keep(activity_spans(batch, gap))
         stored = step.read(ACTIVITY_BURSTS, [_OPEN_PART])
-        merged = activity_bursts(stored.join(spans, "requester", "left_semi").unionByName(spans), gap)
+        affected = stored.join(spans, "requester", "left_semi")
+        merged = activity_bursts(affected.unionByName(spans), gap)
         bursts = stored.join(spans, "requester", "left_anti").unionByName(merged)
         is_open = F.col("last_request") >= lookback_start(as_of or wall_clock(None)) - gap
         part = F.when(is_open, _OPEN_PART).otherwise(f"closed-{step.version}")

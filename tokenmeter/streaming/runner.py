@@ -1,13 +1,17 @@
 """Runs a stream so that each micro-batch becomes exactly one step of the state store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tokenmeter.session import is_local
 from tokenmeter.sources.state import StateStore, Step
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def start_stream(
     name: str,
@@ -43,6 +47,24 @@ def start_stream(
         .option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
         .foreachBatch(run_batch)
     )
-    if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+    with _state_sized_for_one_machine(stream.sparkSession):
+        if every is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+
+
+@contextmanager
+def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in an untuned local session one state partition per core.
+
+    Adaptive execution cannot shrink stream state, so Spark's default would write hundreds of tiny
+    state files in every batch.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)

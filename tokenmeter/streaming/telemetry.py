@@ -46,30 +46,33 @@ def attribute_metrics(
     """Keep ``USER_METRIC_TOTALS`` and the session table current from both streams."""
     point = F.struct(*SERIES_COLUMNS, "point_time", "point_value").alias("point")
     points = otel_points(metrics, session_attribute).select(point)
-    both = points.unionByName(changes.select(F.struct("*").alias("change")), allowMissingColumns=True)
+    requests = changes.select(F.struct("*").alias("change"))
+    both = points.unionByName(requests, allowMissingColumns=True)
     return start_stream(USER_METRIC_TOTALS.name, both, store, _stage_batch, every)
 
 
 def _stage_batch(step: Step, batch: DataFrame) -> None:
     rows = step.keep(batch)
     mappings = stage_registrations(step, rows.select("change.*"))
-    news = step.keep(_uncounted(rows.select("point.*"), step.read(COUNTED_READINGS)))
+    arrived = step.keep(readings(rows.select("point.*")))
+    news = step.keep(_uncounted(arrived, step.read(COUNTED_READINGS)))
     series = _with_readings_added(step.read(SERIES_TOTALS), news)
     step.append(COUNTED_READINGS, news)
     step.replace(SERIES_TOTALS, series)
     step.replace(USER_METRIC_TOTALS, totals_by_owner(series, mappings))
 
 
-def _uncounted(points: DataFrame, counted: DataFrame) -> DataFrame:
+def _uncounted(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     """The readings that are new, or greater than the ``counted_value`` at the same time."""
     reading = ["series_id", "point_time"]
     earlier = (
-        counted.where(F.col("point_time") >= points.agg(F.min("point_time")).scalar())
+        counted.where(F.col("point_time") >= arrived.agg(F.min("point_time")).scalar())
+        .join(arrived, reading, "left_semi")
         .groupBy(*reading)
         .agg(F.max("point_value").alias("counted_value"))
     )
     is_news = F.isnull("counted_value") | (F.col("point_value") > F.col("counted_value"))
-    return readings(points).join(earlier, reading, "left").where(is_news)
+    return arrived.join(earlier, reading, "left").where(is_news)
 
 
 def _with_readings_added(series: DataFrame, news: DataFrame) -> DataFrame:

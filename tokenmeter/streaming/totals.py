@@ -97,7 +97,7 @@ def alert_on_thresholds(
     every: timedelta | None = None,
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
 ) -> StreamingQuery:
-    """Append to ``THRESHOLD_ALERTS`` once when a day's spend nears, and once when it meets, the limit."""
+    """Append to ``THRESHOLD_ALERTS`` once as a day's spend nears the limit, and once at it."""
     day = ["requester", "usage_date"]
     charges = with_requester(usage).where(F.least("input_tokens", "output_tokens", F.lit(0)) == 0)
 
@@ -123,7 +123,7 @@ def _daily_totals(usage: DataFrame, as_of: datetime | None) -> DataFrame:
 def _stage_changed(
     step: Step, table: Table, changed: DataFrame, key: Sequence[str], day: Column
 ) -> DataFrame:
-    """Stage and return the dates of ``table`` that ``changed`` touches, with its rows swapped in."""
+    """Stage and return the dates of ``table`` that ``changed`` touches, with its rows put in."""
 
     def swap_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
         return join_nulls_equal(stored, rows, key, "left_anti").unionByName(rows)

@@ -111,6 +111,14 @@ def change(seq: int, operation: str | None, *amounts: Amount, **arguments) -> di
     return header | limits(*amounts) | arguments
 
 
+# Tables in which one user has spent seven dollars today against a default limit of five.
+OVER_BUDGET = {
+    "gateway_usage": [request("ann")],
+    "endpoint_prices": [FLAT_PRICE],
+    "default_budgets": [default(1, 5)],
+}
+
+
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     """``rows`` with the declared schema of ``table``."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))

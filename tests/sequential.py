@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 from tokenmeter.functions.periods import LIMIT_COLUMNS
 
@@ -27,23 +28,29 @@ def window_costs(requests: list[dict], prices: list[dict], now: datetime) -> dic
     return costs
 
 
+def violations(tables: dict[str, list[dict]], user: str, costs: list) -> list[tuple]:
+    """The reason, cost and limit of each limit that ``costs`` break for ``user``."""
+    configs = {(row["entity_type"], row["entity_id"]): row for row in tables["budget_configs"]}
+    budget = configs.get(("user", user)) or max(tables["default_budgets"], key=itemgetter("id"))
+    return [
+        (reason, cost, limit)
+        for reason, cost, limit in zip(REASONS, costs, itemgetter(*LIMIT_COLUMNS)(budget))
+        if limit is not None and (limit == 0 or limit < cost)
+    ]
+
+
 def evaluate(tables: dict[str, list[dict]], warnings: dict[tuple, dict], now: datetime) -> None:
     """Raise and expire ``warnings``, keyed by user and reason, on what had arrived by ``now``."""
     arrived = [row for row in tables["gateway_usage"] if row["ingested_at"] <= now]
-    own = {
-        row["entity_id"]: row for row in tables["budget_configs"] if row["entity_type"] == "user"
-    }
-    default = max(tables["default_budgets"], key=lambda row: row["id"])
     warned = {user for (user, _), row in warnings.items() if row["is_active"]}
+    period_ends = dict(zip(REASONS, _period_ends(now)))
     for user, costs in window_costs(arrived, tables["endpoint_prices"], now).items():
-        limits = [own.get(user, default)[name] for name in LIMIT_COLUMNS]
-        for reason, cost, limit, end in zip(REASONS, costs, limits, _period_ends(now)):
-            if user not in warned and limit is not None and (limit == 0 or limit < cost):
-                warned.add(user)
-                blank = {"user_id": user, "reason": reason, "resolved_at": None}
-                row = warnings.setdefault((user, reason), blank)
-                row.update(dollar_usage=cost, dollar_limit=limit)
-                row.update(enforced_at=now, expires_at=end, is_active=True)
+        broken = violations(tables, user, costs)
+        if broken and user not in warned:
+            reason, cost, limit = broken[0]
+            row = warnings.setdefault((user, reason), {"user_id": user, "reason": reason})
+            row.update(dollar_usage=cost, dollar_limit=limit)
+            row.update(enforced_at=now, expires_at=period_ends[reason], is_active=True)
     for row in warnings.values():
         if row["is_active"] and row["expires_at"] <= now:
             row.update(is_active=False, resolved_at=now)

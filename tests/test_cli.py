@@ -2,24 +2,23 @@
 
 import pytest
 
-from tests.builders import FLAT_PRICE, NOW, request, write_tables
+from tests.builders import NOW, OVER_BUDGET, request, write_tables
 from tests.compare import rows_of
 from tokenmeter import cli
 from tokenmeter.sources.schemas import GATEWAY_USAGE, USAGE_SNAPSHOTS
 from tokenmeter.sources.state import StateStore
-from tokenmeter.sources.tables import Tables
 from tokenmeter.streaming.request_log import CLEAN_USAGE
 
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    write_tables(tmp_path, {"gateway_usage": [request("ann")], "endpoint_prices": [FLAT_PRICE]})
+    write_tables(tmp_path, OVER_BUDGET)
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     return lambda command: cli.main([*command.split(), "--as-of", NOW.isoformat()])
 
 
 def stored(spark, folder, table):
-    return StateStore(Tables(spark, {}), f"{folder}/state").read(table)
+    return StateStore.open(spark, f"{folder}/state").read(table)
 
 
 def test_a_report_is_printed(run, tmp_path, capsys):
@@ -39,6 +38,19 @@ def test_a_first_evaluation_needs_only_the_log_and_prices(run, spark, tmp_path):
     assert rows_of(stored(spark, tmp_path, USAGE_SNAPSHOTS), "dollar_cost_1d") == [(7,)]
 
 
+def test_reports_and_exports_see_what_a_job_has_published(run, spark, tmp_path):
+    run(f"job evaluate --data-dir {tmp_path} --state {tmp_path}/state")
+    run(f"report active_warnings --data-dir {tmp_path}/state --output {tmp_path}/report")
+    cli.main(f"table budget_warnings --state {tmp_path}/state --output {tmp_path}/export".split())
+    for folder in ("report", "export"):
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{folder}"), "user_id") == [("ann",)]
+
+
+def test_a_folder_without_state_is_not_taken_for_empty_tables(run, tmp_path):
+    with pytest.raises(SystemExit, match="no job has published anything"):
+        cli.main(f"table budget_decisions --state {tmp_path}".split())
+
+
 def test_a_stream_catches_up_and_stops(run, spark, frame, tmp_path):
     frame(GATEWAY_USAGE, request("ann"), request("ann")).write.parquet(f"{tmp_path}/feed")
     run(f"stream deduplicate --table gateway_usage {tmp_path}/feed --state {tmp_path}/state")

@@ -9,8 +9,8 @@ from pyspark.errors import AnalysisException
 from tests import sequential
 from tests.awkward_tables import awkward_tables
 from tests.builders import (
-    FLAT_PRICE,
     NOW,
+    OVER_BUDGET,
     arrow_table,
     at,
     budget,
@@ -29,12 +29,6 @@ from tokenmeter.sources.tables import Tables
 
 TICK = timedelta(minutes=5)
 
-OVER_BUDGET = {
-    "gateway_usage": [request("ann")],
-    "endpoint_prices": [FLAT_PRICE],
-    "default_budgets": [default(1, 5)],
-}
-
 
 def audit_trail(store: StateStore) -> list[tuple]:
     entries = rows_of(store.read(AUDIT_LOG), "created_at", "action", "user_id", "details", "id")
@@ -81,6 +75,14 @@ def test_an_unreadable_table_fails_the_cycle_and_changes_nothing(spark, store_of
     assert reopened(intact).read(USAGE_SNAPSHOTS).isEmpty()
 
 
+def test_a_trial_run_on_a_state_folder_starts_from_it_and_leaves_it_alone(spark, store_of):
+    store = store_of(**OVER_BUDGET)
+    cycles.run_user_sync(store, NOW)
+    trial = maintenance.user_sync_cycle(spark, store.folder, NOW + TICK)
+    assert rows_of(trial, "entity_id", "created_at") == [("ann", NOW)]
+    assert len(audit_trail(reopened(store))) == 1
+
+
 def test_a_default_without_limits_is_not_handed_out(store_of):
     store = store_of(gateway_usage=[request("ann")], default_budgets=[default(1, 5), default(2)])
     cycles.run_user_sync(store, NOW)

@@ -4,6 +4,8 @@ from datetime import timedelta
 
 import pytest
 
+from tests import sequential
+from tests.awkward_tables import awkward_tables
 from tests.builders import (
     FLAT_PRICE,
     NOW,
@@ -15,6 +17,7 @@ from tests.builders import (
     snapshot,
     usd,
     warning,
+    write_tables,
 )
 from tests.compare import rows_of
 from tokenmeter.operators.budgets import effective_budgets
@@ -28,6 +31,7 @@ from tokenmeter.operators.decisions import (
 from tokenmeter.operators.groups import fair_share_limits, member_costs, parse_group_list
 from tokenmeter.operators.overspend import daily_limit_overspend
 from tokenmeter.operators.warnings import active_warnings
+from tokenmeter.queries.limits import blocked_until
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,
     BUDGET_WARNINGS,
@@ -131,5 +135,22 @@ def test_a_crossing_counts_even_if_a_credit_undoes_it_within_the_hour(frame, cre
     assert rows_of(crossings, *columns) == [(times[1], 14, 1, -14)]
 
 
+def test_a_block_ends_on_the_first_day_without_a_violation(spark, tmp_path):
+    tables = awkward_tables(5)
+    sent = [
+        row for row in tables["gateway_usage"] if row["event_time"] and row["event_time"] <= NOW
+    ]
+    days = [NOW + timedelta(days=number) for number in range(32)]
+    costs = {day: sequential.window_costs(sent, tables["endpoint_prices"], day) for day in days}
+    expected = []
+    for user in sorted(costs[NOW]):
+        broken = [sequential.violations(tables, user, costs[day][user]) for day in days]
+        if broken[0]:
+            allowed_from = None if broken[-1] else days[broken.index([])].date()
+            expected.append((user, broken[0][0][0], allowed_from))
+    assert len({allowed_from for _, _, allowed_from in expected}) > 2
+    assert rows_of(blocked_until(spark, write_tables(tmp_path, tables))) == expected
+
+
 def test_group_settings_lose_blanks_and_empty_pieces():
     assert parse_group_list(" a b,\t, c\n,") == ["a b", "c"]

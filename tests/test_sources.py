@@ -12,6 +12,7 @@ from tokenmeter.queries import spend
 from tokenmeter.sources.folders import scratch_space, shared_folder
 from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, OTEL_METRICS
 from tokenmeter.sources.sinks import write_new
+from tokenmeter.sources.streams import read_stream
 from tokenmeter.sources.tables import SchemaMismatch, Tables, read_table
 
 
@@ -33,8 +34,9 @@ from tokenmeter.sources.tables import SchemaMismatch, Tables, read_table
 )
 def test_a_source_of_the_wrong_shape_is_refused(spark, frame, tmp_path, table, damage, message):
     damage(frame(table)).write.parquet(f"{tmp_path}/damaged")
-    with pytest.raises(SchemaMismatch, match=message):
-        read_table(spark, table, f"{tmp_path}/damaged")
+    for read in (read_table, read_stream):
+        with pytest.raises(SchemaMismatch, match=message):
+            read(spark, table, f"{tmp_path}/damaged")
 
 
 def test_a_missing_source_is_an_error_and_not_an_empty_result(spark, tmp_path):

@@ -1,13 +1,17 @@
-"""The command line: ``tokenmeter report``, ``tokenmeter job`` and ``tokenmeter stream``."""
+"""The command line: ``tokenmeter report``, ``job``, ``stream`` and ``table``.
+
+A command's options and help text are the parameters and docstring of the function that it runs.
+"""
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tokenmeter.plans import admin, cycles, exports, landing, rollups
 from tokenmeter.queries import (
@@ -22,7 +26,7 @@ from tokenmeter.queries import (
     traffic,
 )
 from tokenmeter.session import build_session
-from tokenmeter.sources.schemas import CHANGE_REQUESTS, GATEWAY_USAGE, OTEL_METRICS
+from tokenmeter.sources.schemas import CHANGE_REQUESTS, GATEWAY_USAGE, OTEL_METRICS, STATE_TABLES
 from tokenmeter.sources.sinks import write_new
 from tokenmeter.sources.state import StateStore
 from tokenmeter.sources.streams import read_stream
@@ -66,18 +70,48 @@ STREAMS = {
     "metrics": telemetry.attribute_metrics,
 }
 
+# What jobs and streams publish in a state folder.
+PUBLISHED_TABLES = {
+    table.name: table
+    for table in (
+        *STATE_TABLES,
+        exports.BUDGET_DECISIONS,
+        admin.APPLIED_REQUESTS,
+        admin.REJECTED_REQUESTS,
+        rollups.DAILY_ROLLUP,
+        totals.DAILY_USAGE,
+        totals.ENDPOINT_LOAD,
+        totals.THRESHOLD_ALERTS,
+        request_log.CLEAN_USAGE,
+        request_log.ACTIVITY_BURSTS,
+        telemetry.USER_METRIC_TOTALS,
+    )
+}
+
 # The table that feeds each stream parameter.
 _STREAM_INPUTS = {"usage": GATEWAY_USAGE, "changes": CHANGE_REQUESTS, "metrics": OTEL_METRICS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one report, job or stream."""
+    """Run one command."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tokenmeter").setLevel(logging.INFO)
     arguments.run(build_session(), arguments)
 
 
 def _run_report(spark: SparkSession, arguments: Namespace) -> None:
-    rows = _call(spark, arguments)
+    _deliver(_call(spark, arguments), arguments)
+
+
+def _run_table(spark: SparkSession, arguments: Namespace) -> None:
+    store, table = StateStore.open(spark, arguments.state), PUBLISHED_TABLES[arguments.name]
+    if store.is_new:
+        raise SystemExit(f"no job has published anything in {arguments.state}")
+    _deliver(store.read(table).select(*table.required.names), arguments)
+
+
+def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         write_new(rows, arguments.output)
     else:
@@ -140,6 +174,11 @@ def _parser() -> ArgumentParser:
     _add_commands(kinds.add_parser("report", help="answer a question"), REPORTS, report)
     _add_commands(kinds.add_parser("job", help="run a batch job once"), JOBS, job)
     _add_commands(kinds.add_parser("stream", help="follow folders of new files"), STREAMS, stream)
+
+    table = kinds.add_parser("table", parents=[report], help="show or export a state table")
+    table.add_argument("name", choices=PUBLISHED_TABLES)
+    table.add_argument("--state", required=True, help="the folder of the state tables")
+    table.set_defaults(run=_run_table)
     return parser
 
 

@@ -21,6 +21,9 @@ _PRIOR_DAYS = 1.0
 # A score is halved for an account with this many earlier days, and 0 for one with none.
 _HALF_CONFIDENCE_DAYS = 3
 
+# A few odd requests say little: the surprise of a day with this many requests is halved.
+_HALF_EVIDENCE_REQUESTS = 10
+
 _DAY = ("requester", "usage_date")
 
 
@@ -55,7 +58,7 @@ def account_misuse_scores(usage: DataFrame, mappings: DataFrame) -> DataFrame:
 
 
 def _habit_surprises(usage: DataFrame) -> DataFrame:
-    """Per day and habit, the divergence in nats of the day's mix from the account's usual mix."""
+    """Per day and habit, the Kullback-Leibler divergence of the day's mix from the usual one."""
     mixes = checkpointed(_daily_mixes(usage))
     day_count = mixes.agg(F.sum("share") / len(_HABITS)).scalar()
     common = (
@@ -66,7 +69,8 @@ def _habit_surprises(usage: DataFrame) -> DataFrame:
     usual_share = (F.col("earlier_shares") + _PRIOR_DAYS * F.col("common_share")) / (
         F.col("history_days") + _PRIOR_DAYS
     )
-    divergence = F.col("share") * F.log(F.col("share") / usual_share)
+    evidence = F.col("request_count") / (F.col("request_count") + _HALF_EVIDENCE_REQUESTS)
+    divergence = evidence * F.col("share") * F.log(F.col("share") / usual_share)
     surprises = [
         F.sum(F.when(F.col("habit") == habit, divergence)).alias(f"{habit}_surprise")
         for habit in _HABITS

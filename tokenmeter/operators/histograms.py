@@ -93,14 +93,14 @@ def exponential_histogram_merge(points: DataFrame, mappings: DataFrame) -> DataF
 
 def _counted_points(points: DataFrame, payload: Sequence[str]) -> DataFrame:
     """Each distinct point of a delta series, and those at the latest time of a cumulative one."""
-    usable = points.where(F.isnotnull("point_time") & F.isnotnull("temporality"))
     latest = (
-        usable.where(F.col("temporality") == CUMULATIVE)
+        points.where(F.col("temporality") == CUMULATIVE)
         .groupBy("series_id")
         .agg(F.max("point_time").alias("point_time"), F.lit(True).alias("is_latest"))
     )
     return (
-        usable.select(*SERIES_COLUMNS, "point_time", *payload)
+        points.where(F.isnotnull("point_time"))
+        .select(*SERIES_COLUMNS, "point_time", *payload)
         .distinct()
         .join(latest, ["series_id", "point_time"], "left")
         .where((F.col("temporality") == DELTA) | F.col("is_latest"))

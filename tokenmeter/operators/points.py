@@ -1,6 +1,9 @@
 """The nested OpenTelemetry metric table, flattened to one row per data point."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +53,12 @@ def otel_points(metrics: DataFrame, session_attribute: str = SESSION_ATTRIBUTE)
     maps, so that shuffles by series carry 32 bytes however long the attributes are.
     """
     value = _of_point({kind: "value" if kind in _NUMBERS else "sum" for kind in KINDS})
-    stated = _field("aggregation_temporality", _WITH_TEMPORALITY)
-    temporality = F.coalesce(
-        *(F.when(stated == spelling, name) for spelling, name in _TEMPORALITIES.items())
-    )
-    points = metrics.where(_kind().isNotNull()).select(
+    spellings = F.create_map(*map(F.lit, chain(*_TEMPORALITIES.items())))
+    temporality = F.try_element_at(spellings, _field("aggregation_temporality", _WITH_TEMPORALITY))
+    points = metrics.where(_has_point()).select(
         "name",
         "unit",
-        _kind().alias("kind"),
+        F.coalesce(*(F.when(F.isnotnull(kind), kind) for kind in KINDS)).alias("kind"),
         from_epoch_nanos(_field("start_time_unix_nano")).alias("start_time"),
         from_epoch_nanos(_field("time_unix_nano")).alias("point_time"),
         F.when(is_finite(value), value).alias("point_value"),
@@ -91,17 +92,17 @@ def otel_points(metrics: DataFrame, session_attribute: str = SESSION_ATTRIBUTE)
 
 def rows_without_point(metrics: DataFrame) -> DataFrame:
     """The metric rows that ``otel_points`` leaves out."""
-    return metrics.where(_kind().isNull())
+    return metrics.where(~_has_point())
 
 
-def _kind() -> Column:
-    return F.coalesce(*(F.when(F.col(kind).isNotNull(), kind) for kind in KINDS))
+def _has_point() -> Column:
+    return reduce(or_, map(F.isnotnull, KINDS))
 
 
 def _of_point(fields: Mapping[str, str]) -> Column:
     """The field that ``fields`` names for the kind of the row's point; null for other kinds."""
     value = F.when(F.lit(False), None)
-    for kind in KINDS:
+    for kind in KINDS[: max(map(KINDS.index, fields)) + 1]:
         field = F.col(kind)[fields[kind]] if kind in fields else None
         value = value.when(F.col(kind).isNotNull(), field)
     return value

@@ -24,7 +24,8 @@ def load_daily_rollup(store: StateStore, until: datetime | None = None) -> None:
     """Add to the rollup the log rows that arrived since the last load and before ``until``.
 
     Without ``until`` everything that has arrived is loaded. A late row is added to the day of its
-    event. Repeating a load does nothing.
+    event. Repeating a load does nothing. A row that turns up with an ``ingested_at`` before the
+    last load's end is missed, so pass an earlier ``until`` if the log's writers can lag.
     """
     with store.step() as step:
         usage = store.inputs.read(GATEWAY_USAGE)

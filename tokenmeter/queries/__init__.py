@@ -1,7 +1,8 @@
-"""Ready-made reports and jobs, each a function of a session and a folder of Parquet tables.
+"""Ready-made reports and jobs, each a function of a session and a folder of tables.
 
-A report reads the tables and returns its result. A job leaves the tables untouched too: it runs
-against a new state folder under ``spark.checkpoint.dir`` and returns what it wrote there, so it
-shows what a real run would do. To keep state between runs, use ``plans`` and ``streaming`` with a
-``StateStore`` of your own, as the command line does.
+The folder holds one ``<table>.parquet`` per input table, or is a state folder that jobs have
+written to. A report reads the tables and returns its result. A job leaves them untouched too: it
+runs against a new state folder under ``spark.checkpoint.dir`` and returns what it wrote there, so
+it shows what a real run would do. To keep state between runs, use ``plans`` and ``streaming`` with
+a ``StateStore`` of your own, as the command line does.
 """

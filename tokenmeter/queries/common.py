@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenmeter.operators import costs
 from tokenmeter.sources.folders import new_run_folder
 from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, Table
-from tokenmeter.sources.state import StateStore
-from tokenmeter.sources.tables import Tables
+from tokenmeter.sources.state import StateStore, open_tables
 
 # The moment that queries report on unless given another. It is fixed so that runs are repeatable.
 AS_OF = datetime(2024, 1, 25, 18, tzinfo=UTC)
@@ -19,12 +18,12 @@ MODEL_CUTOFF = date(2024, 1, 15)
 
 def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """The given tables of ``data_dir``, checked against their declared schemas."""
-    return list(map(Tables.in_folder(spark, data_dir).read, tables))
+    return list(map(open_tables(spark, data_dir).read, tables))
 
 
 def new_store(spark: SparkSession, data_dir: str) -> StateStore:
     """A state store in a new folder, which starts from the tables of ``data_dir``."""
-    return StateStore(Tables.in_folder(spark, data_dir), new_run_folder(spark))
+    return StateStore(open_tables(spark, data_dir), new_run_folder(spark))
 
 
 def read_user_costs(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -5,7 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenmeter.operators import budgets, decisions, groups, overspend, snapshots, usage, warnings
+from tokenmeter.operators import (
+    blocks,
+    budgets,
+    decisions,
+    groups,
+    overspend,
+    snapshots,
+    usage,
+    warnings,
+)
 from tokenmeter.operators.requests import SAVE_BUDGET, of_operation
 from tokenmeter.plans import exports
 from tokenmeter.queries.common import AS_OF, new_store, read, read_user_costs
@@ -98,6 +107,18 @@ def daily_limit_overspend(spark: SparkSession, data_dir: str) -> DataFrame:
     return overspend.daily_limit_overspend(*tables)
 
 
+def blocked_until(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The date from which each blocked user may go on, if they send nothing more."""
+    tables = read(spark, data_dir, GATEWAY_USAGE, ENDPOINT_PRICES, *_BUDGETS)
+    return blocks.blocked_until(*tables, as_of)
+
+
+def duplicate_charges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What redelivered log rows cost each user, and whom they push over a limit."""
+    tables = read(spark, data_dir, GATEWAY_USAGE, ENDPOINT_PRICES, *_BUDGETS)
+    return blocks.duplicate_charges(*tables, as_of)
+
+
 def active_warnings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The active warnings, with those past their expiry marked."""
     return warnings.active_warnings(*read(spark, data_dir, BUDGET_WARNINGS), as_of)

@@ -10,7 +10,7 @@ from tokenmeter.plans import landing, rollups
 from tokenmeter.queries.common import AS_OF, new_store, read
 from tokenmeter.sources.folders import new_run_folder
 from tokenmeter.sources.schemas import GATEWAY_USAGE, SERVING_USAGE
-from tokenmeter.sources.tables import Tables
+from tokenmeter.sources.state import open_tables
 
 # The arrival times at which one load of the rollup ends and the next begins.
 LOAD_BOUNDARIES = (datetime(2024, 1, 20, tzinfo=UTC), datetime(2024, 1, 25, tzinfo=UTC))
@@ -18,7 +18,7 @@ LOAD_BOUNDARIES = (datetime(2024, 1, 20, tzinfo=UTC), datetime(2024, 1, 25, tzin
 
 def usage_log_ingest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the request log laid out by day, and read the lookback back from it."""
-    inputs, folder = Tables.in_folder(spark, data_dir), new_run_folder(spark)
+    inputs, folder = open_tables(spark, data_dir), new_run_folder(spark)
     landed = landing.ingest_usage_log(inputs, f"{folder}/usage", f"{folder}/quarantine")
     return in_lookback(landed, as_of)
 

@@ -13,14 +13,14 @@ from tokenmeter.sources.schemas import (
     OTEL_METRICS,
     SESSION_MAPPINGS,
 )
-from tokenmeter.sources.tables import Tables
+from tokenmeter.sources.state import open_tables
 
 
 def otel_points(
     spark: SparkSession, data_dir: str, session_attribute: str = SESSION_ATTRIBUTE
 ) -> DataFrame:
     """One flat row per data point of any kind; rows without a point are set aside."""
-    inputs, quarantine = Tables.in_folder(spark, data_dir), f"{new_run_folder(spark)}/quarantine"
+    inputs, quarantine = open_tables(spark, data_dir), f"{new_run_folder(spark)}/quarantine"
     return landing.read_points(inputs, quarantine, session_attribute).select(*points.FLAT_COLUMNS)
 
 

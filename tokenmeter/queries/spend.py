@@ -11,7 +11,8 @@ from tokenmeter.plans import exports
 from tokenmeter.queries.common import AS_OF, read, read_daily_costs, read_user_costs
 from tokenmeter.sources.folders import new_run_folder
 from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, IDENTITIES, SESSION_MAPPINGS
-from tokenmeter.sources.tables import Tables
+from tokenmeter.sources.state import open_tables
+from tokenmeter.sources.tables import read_table
 
 # The dates that the backfill covers unless given others.
 BACKFILL_FROM, BACKFILL_THROUGH = date(2023, 10, 1), AS_OF.date() - timedelta(days=1)
@@ -28,10 +29,9 @@ def user_costs(
 
     ``price_table`` is the location of prices to use instead of those in ``data_dir``.
     """
-    elsewhere = {ENDPOINT_PRICES.name: price_table} if price_table else {}
-    inputs = Tables.in_folder(spark, data_dir, **elsewhere)
-    usage, rates = inputs.read(GATEWAY_USAGE), inputs.read(ENDPOINT_PRICES)
-    return costs.user_costs(usage, rates, as_of, dollar_rate)
+    inputs = open_tables(spark, data_dir)
+    rates = read_table(spark, ENDPOINT_PRICES, price_table or inputs.location(ENDPOINT_PRICES))
+    return costs.user_costs(inputs.read(GATEWAY_USAGE), rates, as_of, dollar_rate)
 
 
 def windowed_usage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -62,13 +62,13 @@ def cost_window_backfill(
     last_date: date = BACKFILL_THROUGH,
 ) -> DataFrame:
     """Write each user's window costs as they stood at the end of every past day."""
-    inputs = Tables.in_folder(spark, data_dir)
+    inputs = open_tables(spark, data_dir)
     return exports.backfill_costs(inputs, new_run_folder(spark), first_date, last_date)
 
 
 def monthly_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each user's monthly statement, with the change from the month before."""
-    return exports.publish_statements(Tables.in_folder(spark, data_dir), new_run_folder(spark))
+    return exports.publish_statements(open_tables(spark, data_dir), new_run_folder(spark))
 
 
 def group_chargeback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

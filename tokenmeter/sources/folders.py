@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -19,7 +20,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._hadoop_path(path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
@@ -73,7 +75,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def _entry(self, name: str) -> JavaObject:
-        return self._root.suffix(f"/{name}")
+        return self._hadoop_path(self._root, name)
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,8 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    current = context.getCheckpointDir()
+    if current is None or urlparse(folder).path not in current:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()

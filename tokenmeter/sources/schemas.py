@@ -167,17 +167,22 @@ OTEL_METRICS = Table(
     """,
 )
 
-INPUT_TABLES = (
-    GATEWAY_USAGE,
-    SERVING_USAGE,
-    ENDPOINT_PRICES,
+# The tables that jobs change. Their inputs are only the starting point.
+STATE_TABLES = (
     DEFAULT_BUDGETS,
     BUDGET_CONFIGS,
     USAGE_SNAPSHOTS,
     BUDGET_WARNINGS,
     AUDIT_LOG,
     SESSION_MAPPINGS,
+)
+
+INPUT_TABLES = (
+    GATEWAY_USAGE,
+    SERVING_USAGE,
+    ENDPOINT_PRICES,
     IDENTITIES,
     CHANGE_REQUESTS,
     OTEL_METRICS,
+    *STATE_TABLES,
 )

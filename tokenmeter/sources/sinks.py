@@ -22,7 +22,7 @@ def write_new(rows: DataFrame, location: str) -> DataFrame:
 def write_partitions(rows: DataFrame, folder: str, partition: str) -> DataFrame:
     """Write one Parquet subfolder per value of ``partition`` and return the whole table.
 
-    The partitions that occur in ``rows`` are replaced and all others stay, so a rerun doubles
+    Only the partitions that occur in ``rows`` are replaced, so a rerun doubles nothing and loses
     nothing. Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
     (

@@ -13,24 +13,28 @@ previous tables, and the step is simply run again.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import cache
 from threading import RLock
+from typing import Self
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tokenmeter.functions.utc import as_utc
 from tokenmeter.sources.folders import Folder, Scratch, scratch_space
-from tokenmeter.sources.schemas import Table
+from tokenmeter.sources.schemas import STATE_TABLES, Table
 from tokenmeter.sources.tables import Tables, declared_columns, empty_table
 
+_log = logging.getLogger(__name__)
+
 # A table is the union of its parts. This maps the name of each to its folder in the state folder.
 Parts = dict[str, str]
 
@@ -47,25 +51,37 @@ class _Manifest:
     version: int = 0
     tables: dict[str, Parts] = field(default_factory=dict)
     progress: dict[str, str] = field(default_factory=dict)
+    inputs: dict[str, str] = field(default_factory=dict)
 
 
 class StateStore:
     """The current state tables under ``folder``.
 
     A table that no step has written yet is read from ``inputs``, which are never modified, or is
-    empty if it has no location there. Jobs that share a store object take turns; only one
-    application should write to a folder at a time.
+    empty if it has no location there. The folder remembers those locations, so later runs need
+    name only the ones that change. Jobs that share a store object take turns; only one application
+    should write to a folder at a time.
     """
 
     def __init__(self, inputs: Tables, folder: str) -> None:
-        self.inputs = inputs
         self.spark = inputs.spark
         self.folder = folder
         self._manifests = Folder(self.spark, f"{folder}/manifests")
         self._manifest = _Manifest()
-        self._read_seed = cache(inputs.read)
         self._turn = RLock()
         self.refresh()
+        self.inputs = replace(inputs, locations={**self._manifest.inputs, **inputs.locations})
+        self._read_seed = cache(self.inputs.read)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The store in ``folder``, with the inputs that its last step had."""
+        return cls(Tables(spark, {}), folder)
+
+    @property
+    def is_new(self) -> bool:
+        """Whether no step has been published in the folder yet."""
+        return self._manifest.version == 0
 
     def refresh(self) -> None:
         """Catch up with steps that another application has published."""
@@ -118,11 +134,12 @@ class StateStore:
             yield step
             tables, progress = before.tables | step.written(), before.progress | step.progress
             if (tables, progress) != (before.tables, before.progress):
-                self._publish(_Manifest(step.version, tables, progress))
+                self._publish(_Manifest(step.version, tables, progress, self.inputs.locations))
 
     def _publish(self, manifest: _Manifest) -> None:
         self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
         self._manifest = manifest
+        _log.info("Published step %d in %s: %s", manifest.version, self.folder, manifest.progress)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing them all."""
@@ -225,6 +242,23 @@ class Step:
         return f"{table.name}/{self.version:09d}-{uuid4().hex[:8]}"
 
 
+@dataclass(frozen=True)
+class _CurrentTables(Tables):
+    store: StateStore
+
+    def read(self, table: Table) -> DataFrame:
+        return self.store.read(table) if table in STATE_TABLES else super().read(table)
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in a folder of inputs, or as they stand now if it is a state folder."""
+    store = StateStore.open(spark, folder)
+    if store.is_new:
+        return Tables.in_folder(spark, folder)
+    in_state = {table.name: folder for table in STATE_TABLES}
+    return _CurrentTables(spark, {**store.inputs.locations, **in_state}, store)
+
+
 def _parts_to_merge(parts: Parts) -> tuple[int, list[str]]:
     """The tier of the next appended part, and the parts of the full tiers below it."""
     tier, merged = 0, []

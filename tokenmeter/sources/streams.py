@@ -2,11 +2,12 @@
 
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenmeter.sources.folders import Folder
 from tokenmeter.sources.schemas import Table
-from tokenmeter.sources.tables import Tables
+from tokenmeter.sources.tables import Tables, check_schema
 
 REPLAY_BATCHES = 3
 
@@ -14,7 +15,15 @@ REPLAY_BATCHES = 3
 def read_stream(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that are in ``folder`` or appear there later, with the declared schema."""
+    """The Parquet files that are in ``folder`` or appear there later, with the declared schema.
+
+    If the folder holds files already, their schema is checked first.
+    """
+    try:
+        check_schema(table, spark.read.parquet(folder, recursiveFileLookup=True).schema, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -60,10 +60,10 @@ def read_table(spark: SparkSession, table: Table, location: str) -> DataFrame:
         source = _read_csv(spark, table, location)
     elif location.startswith(CATALOG_PREFIX):
         source = spark.table(location.removeprefix(CATALOG_PREFIX))
-        _check_schema(table, source.schema, location)
+        check_schema(table, source.schema, location)
     else:
         file_format = "orc" if location.endswith(".orc") else "parquet"
-        _check_schema(table, spark.read.load(location, file_format).schema, location)
+        check_schema(table, spark.read.load(location, file_format).schema, location)
         source = spark.read.load(location, file_format, table.schema)
     return declared_columns(source, table)
 
@@ -79,7 +79,7 @@ def _read_csv(spark: SparkSession, table: Table, location: str) -> DataFrame:
     header = spark.read.options(**options).csv(location).schema
     declared = {field.name: field for field in table.schema}
     schema = StructType([declared.get(field.name, field) for field in header])
-    _check_schema(table, schema, location)
+    check_schema(table, schema, location)
     return spark.read.options(**options).csv(location, schema, enforceSchema=False)
 
 
@@ -101,7 +101,8 @@ def _null_column(field: StructField) -> Column:
     return F.lit(None).cast(field.dataType).alias(field.name)
 
 
-def _check_schema(table: Table, found: StructType, location: str) -> None:
+def check_schema(table: Table, found: StructType, location: str) -> None:
+    """Raise ``SchemaMismatch`` unless ``found`` has every required column of ``table``."""
     problems = list(_mismatches(table.required, found, table.name))
     if problems:
         raise SchemaMismatch(f"{location}: {'; '.join(problems)}")

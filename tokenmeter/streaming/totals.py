@@ -107,7 +107,8 @@ def alert_on_thresholds(
         affected = totals.join(changed, day, "left_semi")
         costs = spend_by(affected, store.inputs.read(ENDPOINT_PRICES), day, dollar_rate)
         reached = reached_thresholds(costs, step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS))
-        sent = step.read(THRESHOLD_ALERTS)
+        first_date = changed.agg(F.min("usage_date")).scalar()
+        sent = step.read(THRESHOLD_ALERTS).where(F.col("usage_date") >= first_date)
         step.append(THRESHOLD_ALERTS, reached.join(sent, [*day, "threshold_percent"], "left_anti"))
 
     totals = _daily_totals(charges, as_of)

@@ -83,16 +83,14 @@ def apply_session_registrations(store: StateStore) -> None:
         stage_registrations(step, store.inputs.read(CHANGE_REQUESTS))
 
 
-def stage_registrations(step: Step, changes: DataFrame) -> DataFrame:
-    """Stage and return the next session table.
+def stage_registrations(step: Step, changes: DataFrame) -> None:
+    """Stage the next session table.
 
     Registering again is harmless and leaves no audit entry, so only the rejects are filed.
     """
     requests = new_requests(step, changes, REGISTER_SESSION)
-    mappings = merge_sessions(step.read(SESSION_MAPPINGS), applied(requests))
-    step.replace(SESSION_MAPPINGS, mappings)
+    step.replace(SESSION_MAPPINGS, merge_sessions(step.read(SESSION_MAPPINGS), applied(requests)))
     step.append(REJECTED_REQUESTS, rejected(requests))
-    return mappings
 
 
 def stage_defaults(step: Step, requests: DataFrame, configs: DataFrame) -> DataFrame:
@@ -101,7 +99,7 @@ def stage_defaults(step: Step, requests: DataFrame, configs: DataFrame) -> DataF
         return configs
     defaults = budget_edits.append_defaults(step.read(DEFAULT_BUDGETS), requests)
     step.replace(DEFAULT_BUDGETS, defaults)
-    return budget_edits.propagate_default(configs, defaults)
+    return budget_edits.propagate_default(configs, step.read_staged(DEFAULT_BUDGETS))
 
 
 def new_requests(step: Step, changes: DataFrame, *operations: str) -> DataFrame:

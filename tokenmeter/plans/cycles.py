@@ -121,11 +121,10 @@ def stage_user_sync(step: Step, users: DataFrame, as_of: datetime) -> DataFrame:
 
 def stage_snapshots(
     step: Step, costs: DataFrame, as_of: datetime, reset_absent: bool = False
-) -> DataFrame:
-    """Stage and return the snapshot table with ``fresh_costs`` merged in."""
+) -> None:
+    """Stage the snapshot table with ``fresh_costs`` merged in."""
     snapshots = merge_snapshots(step.read(USAGE_SNAPSHOTS), costs, as_of, reset_absent)
     step.replace(USAGE_SNAPSHOTS, snapshots)
-    return snapshots
 
 
 def stage_warnings(step: Step, costs: DataFrame, as_of: datetime) -> DataFrame:

@@ -50,16 +50,15 @@ def merge_by_date(
     changes: DataFrame,
     day: Column,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Stage and return ``merge(stored, changes)`` for the values of ``day`` that ``changes`` has.
+) -> set[str]:
+    """Stage ``merge(stored, changes)`` for the values of ``day`` that ``changes`` has.
 
-    Only the list of those dates is collected.
+    Only those dates are collected, and they are returned as the names of their parts.
     """
     part = day.cast("string")
     dates = {row[0] for row in changes.select(part).distinct().collect()}
-    merged = merge(step.read(table, dates), changes)
-    step.replace_parts(table, merged, part, dates)
-    return merged
+    step.replace_parts(table, merge(step.read(table, dates), changes), part, dates)
+    return dates
 
 
 def _add_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:

@@ -93,14 +93,18 @@ class StateStore:
 
     def read(self, table: Table, only_parts: Collection[str] | None = None) -> DataFrame:
         """The published rows of ``table``, or of some of its parts."""
-        parts = self.parts(table)
-        if only_parts is not None:
-            parts = {name: parts[name] for name in only_parts if name in parts}
-        paths = [path for name, path in parts.items() if name != _SEED]
-        if not paths:
-            return self._read_seed(table) if parts else empty_table(self.spark, table)
-        written = _read_paths(self, table, paths)
-        return self._read_seed(table).unionByName(written) if _SEED in parts else written
+        return self.read_parts(table, self.parts(table), only_parts)
+
+    def read_parts(
+        self, table: Table, parts: Parts, only_parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of ``table`` if it consisted of ``parts``, or of some of them."""
+        names = [name for name in parts if only_parts is None or name in only_parts]
+        folders = [f"{self.folder}/{parts[name]}" for name in names if name != _SEED]
+        if not folders:
+            return self._read_seed(table) if names else empty_table(self.spark, table)
+        written = self.spark.read.schema(table.schema).parquet(*folders)
+        return self._read_seed(table).unionByName(written) if _SEED in names else written
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows of ``table`` that steps wrote, without those still read from the input."""
@@ -154,7 +158,7 @@ class StateStore:
 
 
 class Step:
-    """The changes of one step. Reads see the state as it was when the step began.
+    """The changes of one step.
 
     A staged table is written at once, as a Spark job in the background, while the step goes on.
     """
@@ -173,6 +177,10 @@ class Step:
         """The rows of ``table``, or of some of its parts, before this step."""
         return self.store.read(table, only_parts)
 
+    def read_staged(self, table: Table, only_parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table that this step changes, as soon as they have been written."""
+        return self.store.read_parts(table, self._writes[table.name].result(), only_parts)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, on shared storage, for use until the step ends."""
         return self._scratch.keep(rows)
@@ -191,9 +199,8 @@ class Step:
         rows = self.read(table, merged).unionByName(_conformed(rows, table))
 
         def write() -> Parts:
-            path = self._write(table, rows)
-            is_empty = _read_paths(self.store, table, [path]).isEmpty()
-            return {} if is_empty else {f"tier{tier}-{self.version}": path}
+            added = {f"tier{tier}-{self.version}": self._write(table, rows)}
+            return {} if self.store.read_parts(table, added).isEmpty() else added
 
         self._stage(table, merged, write)
 
@@ -269,11 +276,6 @@ def _parts_to_merge(parts: Parts) -> tuple[int, list[str]]:
         tier, merged = tier + 1, merged + members
 
 
-def _read_paths(store: StateStore, table: Table, paths: Collection[str]) -> DataFrame:
-    folders = (f"{store.folder}/{path}" for path in paths)
-    return store.spark.read.schema(table.schema).parquet(*folders)
-
-
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     return declared_columns(rows, table).to(table.schema)
 

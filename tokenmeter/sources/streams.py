@@ -11,6 +11,9 @@ from tokenmeter.sources.tables import Tables, check_schema
 
 REPLAY_BATCHES = 3
 
+# Small row groups let many tasks share the few files of a replayed batch.
+_ROW_GROUP_ROWS = 100_000
+
 
 def read_stream(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
@@ -46,5 +49,6 @@ def replay(inputs: Tables, table: Table, staging: str, batches: int = REPLAY_BAT
 def _split_copy(rows: DataFrame, staging: Folder, name: str, files: int) -> str:
     if not staging.has(name):
         with staging.publishing_subfolder(name) as draft:
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / files)).parquet(draft)
+            writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / files))
+            writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(draft)
     return f"{staging.path}/{name}"

@@ -15,7 +15,13 @@ from tokenmeter.operators.decisions import snapshot_decisions
 from tokenmeter.operators.usage import usage_totals
 from tokenmeter.plans import cycles
 from tokenmeter.plans.exports import stage_decisions
-from tokenmeter.sources.schemas import BUDGET_CONFIGS, DEFAULT_BUDGETS, TOTALS_DDL, Table
+from tokenmeter.sources.schemas import (
+    BUDGET_CONFIGS,
+    DEFAULT_BUDGETS,
+    TOTALS_DDL,
+    USAGE_SNAPSHOTS,
+    Table,
+)
 from tokenmeter.sources.state import StateStore, Step
 from tokenmeter.streaming.clocks import Clock, recent_requests, wall_clock, with_heartbeat
 from tokenmeter.streaming.runner import start_stream
@@ -40,10 +46,10 @@ def enforce_budgets(
     def stage_batch(step: Step, batch: DataFrame) -> None:
         now = clock(store.time_reached(ENFORCED_UNTIL))
         costs = cycles.fresh_costs(step, _stage_ledger(step, batch, now), now, dollar_rate)
-        snapshots = cycles.stage_snapshots(step, costs, now)
-        configs, defaults = step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS)
-        stage_decisions(step, snapshot_decisions(snapshots, configs, defaults))
+        cycles.stage_snapshots(step, costs, now)
         cycles.append_audit(step, cycles.stage_warnings(step, costs, now))
+        budgets = step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS)
+        stage_decisions(step, snapshot_decisions(step.read_staged(USAGE_SNAPSHOTS), *budgets))
         step.record_time(ENFORCED_UNTIL, now)
 
     return start_stream("budget_enforcement", usage, store, stage_batch, every)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tokenmeter.operators.points import SESSION_ATTRIBUTE, otel_points
 from tokenmeter.operators.telemetry import SERIES_COLUMNS, readings, totals_by_owner
 from tokenmeter.plans.admin import stage_registrations
-from tokenmeter.sources.schemas import Table
+from tokenmeter.sources.schemas import SESSION_MAPPINGS, Table
 from tokenmeter.sources.state import StateStore, Step
 from tokenmeter.streaming.runner import start_stream
 
@@ -53,12 +53,12 @@ def attribute_metrics(
 
 def _stage_batch(step: Step, batch: DataFrame) -> None:
     rows = step.keep(batch)
-    mappings = stage_registrations(step, rows.select("change.*"))
+    stage_registrations(step, rows.select("change.*"))
     arrived = step.keep(readings(rows.select("point.*")))
     news = step.keep(_uncounted(arrived, step.read(COUNTED_READINGS)))
-    series = _with_readings_added(step.read(SERIES_TOTALS), news)
     step.append(COUNTED_READINGS, news)
-    step.replace(SERIES_TOTALS, series)
+    step.replace(SERIES_TOTALS, _with_readings_added(step.read(SERIES_TOTALS), news))
+    series, mappings = step.read_staged(SERIES_TOTALS), step.read_staged(SESSION_MAPPINGS)
     step.replace(USER_METRIC_TOTALS, totals_by_owner(series, mappings))
 
 

@@ -99,12 +99,13 @@ def alert_on_thresholds(
 ) -> StreamingQuery:
     """Append to ``THRESHOLD_ALERTS`` once as a day's spend nears the limit, and once at it."""
     day = ["requester", "usage_date"]
-    charges = with_requester(usage).where(F.least("input_tokens", "output_tokens", F.lit(0)) == 0)
+    is_negative = (F.zeroifnull("input_tokens") < 0) | (F.zeroifnull("output_tokens") < 0)
+    charges = with_requester(usage).where(~is_negative)
 
     def stage_batch(step: Step, batch: DataFrame) -> None:
         changed = step.keep(batch)
-        totals = _stage_changed(step, ALERTING_USAGE, changed, ROLLUP_KEY, F.col("usage_date"))
-        affected = totals.join(changed, day, "left_semi")
+        dates = _stage_changed(step, ALERTING_USAGE, changed, ROLLUP_KEY, F.col("usage_date"))
+        affected = step.read_staged(ALERTING_USAGE, dates).join(changed, day, "left_semi")
         costs = spend_by(affected, store.inputs.read(ENDPOINT_PRICES), day, dollar_rate)
         reached = reached_thresholds(costs, step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS))
         first_date = changed.agg(F.min("usage_date")).scalar()
@@ -123,8 +124,8 @@ def _daily_totals(usage: DataFrame, as_of: datetime | None) -> DataFrame:
 
 def _stage_changed(
     step: Step, table: Table, changed: DataFrame, key: Sequence[str], day: Column
-) -> DataFrame:
-    """Stage and return the dates of ``table`` that ``changed`` touches, with its rows put in."""
+) -> set[str]:
+    """Stage ``table`` with the ``changed`` rows put in, and return the dates that they touch."""
 
     def swap_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
         return join_nulls_equal(stored, rows, key, "left_anti").unionByName(rows)

@@ -26,6 +26,11 @@ def test_a_report_is_printed(run, tmp_path, capsys):
     assert "50.00" in capsys.readouterr().out
 
 
+def test_a_report_can_be_narrowed_to_one_user(run, tmp_path, capsys):
+    run(f"report distinct_users --data-dir {tmp_path} --where requester='bob'")
+    assert "ann" not in capsys.readouterr().out
+
+
 def test_a_report_is_written(run, spark, tmp_path):
     run(f"report top_users --data-dir {tmp_path} --count 1 --output {tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, "ann", 100, 1)]

@@ -9,8 +9,8 @@ from tokenmeter.cli import REPORTS
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    def explain(name: str) -> str:
-        REPORTS[name](spark, sample_dir("sf0.001")).explain("formatted")
+    def explain(name: str, condition: str = "true") -> str:
+        REPORTS[name](spark, sample_dir("sf0.001")).where(condition).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -33,6 +33,14 @@ def test_the_log_is_scanned_once_for_only_the_needed_times_and_columns(plan_of,
     assert "destination_model" not in scan and "request_id" not in scan
 
 
+@pytest.mark.parametrize(
+    ("name", "column"), [("user_costs", "requester"), ("daily_usage", "user_email")]
+)
+def test_asking_for_one_user_filters_the_scan(plan_of, name, column):
+    (scan,) = scans(plan_of(name, f"{column} = 'ann'"), "gateway_usage")
+    assert "EqualTo(requester,ann)" in scan
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [

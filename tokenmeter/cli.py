@@ -112,6 +112,8 @@ def _run_table(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:
+    if arguments.where:
+        rows = rows.where(arguments.where)
     if arguments.output:
         write_new(rows, arguments.output)
     else:
@@ -149,6 +151,7 @@ def _call(spark: SparkSession, arguments: Namespace) -> object:
 
 def _parser() -> ArgumentParser:
     report = ArgumentParser(add_help=False)
+    report.add_argument("--where", help="a SQL condition on the result, such as one user's name")
     report.add_argument("--output", help="a new Parquet folder or table:<name> for the result")
     report.add_argument("--show", type=int, default=20, help="rows to print without --output")
     report.set_defaults(run=_run_report)

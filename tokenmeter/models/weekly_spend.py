@@ -6,7 +6,7 @@ already known. Nothing at or after the cutoff reaches a model.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from tokenmeter.functions.arithmetic import floor_div, sum_or_zero
 from tokenmeter.functions.money import sum_dollars
 from tokenmeter.functions.periods import WEEKLY
+from tokenmeter.functions.utc import end_of_day, start_of_day
 from tokenmeter.operators.budgets import with_limits
+from tokenmeter.operators.costs import daily_costs
+from tokenmeter.operators.usage import between
 from tokenmeter.sources.folders import checkpointed
 
 # How many past weeks serve as training examples.
@@ -30,14 +33,17 @@ RECENT_WEEKS, HISTORY_WEEKS = 4, 12
 _RIDGE = 1e-3
 
 
-def weekly_histories(daily: DataFrame, cutoff: date) -> DataFrame:
-    """Summaries of ``daily_costs`` per recently active user and ``origin``, in weeks before cutoff.
+def weekly_histories(usage: DataFrame, prices: DataFrame, cutoff: date) -> DataFrame:
+    """Summaries of daily costs per recently active user and ``origin``, in weeks before the cutoff.
 
     ``actual_cost`` is the spend of the week from the origin; all else lies before the origin.
     """
+    first = start_of_day(cutoff - timedelta(weeks=TRAINING_WEEKS + HISTORY_WEEKS))
+    last = end_of_day(cutoff + timedelta(days=6))
     weeks_ago = floor_div(F.datediff(F.lit(cutoff), "usage_date") - 1, 7)
     weekly = (
-        daily.where(weeks_ago.between(-1, TRAINING_WEEKS + HISTORY_WEEKS - 1))
+        daily_costs(between(usage, first, last), prices)
+        .repartition("requester")
         .groupBy("requester", weeks_ago.alias("weeks_ago"))
         .agg(F.sum("dollar_cost").alias("cost"), F.count("*").alias("days"))
     )

@@ -9,6 +9,7 @@ from tokenmeter.functions.arithmetic import is_finite
 from tokenmeter.operators.points import CUMULATIVE, DELTA
 from tokenmeter.operators.skew import ordered_scan, with_group_minimum
 from tokenmeter.operators.telemetry import SERIES_COLUMNS, with_owner
+from tokenmeter.sources.folders import checkpointed
 
 _OWNER_AND_METRIC = ("user_email", "name")
 
@@ -75,7 +76,7 @@ def exponential_histogram_merge(points: DataFrame, mappings: DataFrame) -> DataF
     )
     bucket = ["scale", "side", "index"]
     scaled = with_group_minimum(
-        _counts_by_owner(observed, mappings, bucket),
+        checkpointed(_counts_by_owner(observed, mappings, bucket)),
         keys=_OWNER_AND_METRIC,
         value="scale",
         spread_by=bucket,

@@ -12,7 +12,7 @@ from tokenmeter.functions.utc import SLICE_WIDTH, micros, time_slice
 from tokenmeter.operators.components import connected_components
 from tokenmeter.operators.costs import spend_by
 from tokenmeter.operators.requests import REGISTER_SESSION, of_operation
-from tokenmeter.operators.skew import salted_join, with_group_minimum
+from tokenmeter.operators.skew import salted_join
 from tokenmeter.operators.upserts import incoming, upsert
 from tokenmeter.operators.usage import usage_totals
 
@@ -82,11 +82,11 @@ def session_costs(
 
 
 def session_claims(mappings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each distinct ``user_email`` and ``session_id`` that is stored or asked to be registered."""
+    """Each ``user_email`` and ``session_id`` that is stored or asked to be registered."""
     asked = of_operation(changes, REGISTER_SESSION).select(
         F.col("caller").alias("user_email"), "session_id"
     )
-    return mappings.select("user_email", "session_id").unionByName(asked).dropna().distinct()
+    return mappings.select("user_email", "session_id").unionByName(asked).dropna()
 
 
 def linked_accounts(claims: DataFrame) -> DataFrame:
@@ -94,7 +94,12 @@ def linked_accounts(claims: DataFrame) -> DataFrame:
 
     Each claimant is linked only to its session's least claimant, never to all the others.
     """
-    edges = with_group_minimum(claims, ["session_id"], "user_email", ["user_email"], name="peer")
+    shared_sessions = (
+        claims.groupBy("session_id")
+        .agg(F.min("user_email").alias("peer"), F.max("user_email").alias("greatest"))
+        .where(F.col("peer") != F.col("greatest"))
+    )
+    edges = salted_join(claims, shared_sessions, ["session_id"], "inner")
     members = connected_components(edges.select(F.col("user_email").alias("node"), "peer"))
     clusters = members.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))
     linked = salted_join(members, clusters, ["root"], "inner").unionByName(

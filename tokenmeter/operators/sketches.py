@@ -61,7 +61,8 @@ def suggested_default_limits(
     usage: DataFrame, prices: DataFrame, dollar_rate: Decimal = DOLLARS_PER_UNIT
 ) -> DataFrame:
     """The 90th, 95th and 99th percentile of what a user spends in an active day, week and month."""
-    in_periods = period_bounds(daily_rollup(with_requester(usage)), "usage_date")
+    daily = daily_rollup(with_requester(usage)).repartition("requester")
+    in_periods = period_bounds(daily, "usage_date")
     observed = spend_by(in_periods, prices, ["requester", "period", "period_start"], dollar_rate)
     quantiles = _percentiles(to_cents(F.col("dollar_cost")), [90, 95, 99])
     return observed.groupBy("period").agg(

@@ -52,6 +52,7 @@ def with_group_minimum(
     """Add ``name``, the least ``value`` in the row's group of ``keys``. Null keys form groups too.
 
     A group is cut into pieces by ``spread_by``, and only the pieces' minimums meet in one task.
+    ``rows`` is read twice, so it should be cheap.
     """
     piece = F.struct(*keys, F.pmod(F.xxhash64(*spread_by), F.lit(_PIECES)).alias(_SALT))
     pieces = rows.withColumn(_PIECE, piece)

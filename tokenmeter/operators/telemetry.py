@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.arithmetic import is_finite, sum_or_zero
-from tokenmeter.functions.utc import from_epoch_nanos, time_slice, utc_date
+from tokenmeter.functions.utc import from_epoch_nanos, time_slice, utc_date, utc_midnight
 from tokenmeter.operators.points import CUMULATIVE, DELTA
 from tokenmeter.operators.skew import salted_join
 from tokenmeter.operators.usage import dated, with_requester
+from tokenmeter.sources.folders import checkpointed
 
 # The metrics that coding agents report about their own work.
 TOKENS_METRIC = "agent.token.usage"
@@ -180,7 +181,7 @@ def telemetry_reconciliation(points: DataFrame, mappings: DataFrame, usage: Data
 
     The two ``match`` if they differ by at most one percent of the metered tokens.
     """
-    reported = (
+    reported = checkpointed(
         counter_increments(points.where(F.col("name") == TOKENS_METRIC), mappings)
         .where(F.col("user_email").isNotNull())
         .select(
@@ -189,8 +190,10 @@ def telemetry_reconciliation(points: DataFrame, mappings: DataFrame, usage: Data
             F.col("increase").alias("telemetry_tokens"),
         )
     )
+    first_report = reported.agg(utc_midnight(F.min("usage_date"))).scalar()
     metered = (
         dated(with_requester(usage))
+        .where(F.col("event_time") >= first_report)
         .groupBy(F.col("requester").alias("user_email"), "usage_date")
         .agg((sum_or_zero("input_tokens") + sum_or_zero("output_tokens")).alias("gateway_tokens"))
     )

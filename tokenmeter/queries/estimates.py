@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenmeter.functions.utc import start_of_day
 from tokenmeter.models import misuse, segments, token_counts, weekly_spend
 from tokenmeter.operators import sketches
-from tokenmeter.queries.common import AS_OF, MODEL_CUTOFF, read, read_daily_costs
+from tokenmeter.queries.common import AS_OF, MODEL_CUTOFF, read
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,
     DEFAULT_BUDGETS,
@@ -40,7 +40,8 @@ def suggested_default_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Each user's forecast spend for the week from the cutoff, beside the real one."""
-    histories = weekly_spend.weekly_histories(read_daily_costs(spark, data_dir), cutoff)
+    usage, prices = read(spark, data_dir, GATEWAY_USAGE, ENDPOINT_PRICES)
+    histories = weekly_spend.weekly_histories(usage, prices, cutoff)
     return weekly_spend.spend_forecast(histories)
 
 
@@ -48,7 +49,8 @@ def budget_breach_risk(
     spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
     """How likely each user is to exceed their weekly limit in the week from the cutoff."""
-    histories = weekly_spend.weekly_histories(read_daily_costs(spark, data_dir), cutoff)
+    usage, prices = read(spark, data_dir, GATEWAY_USAGE, ENDPOINT_PRICES)
+    histories = weekly_spend.weekly_histories(usage, prices, cutoff)
     configs, defaults = read(spark, data_dir, BUDGET_CONFIGS, DEFAULT_BUDGETS)
     return weekly_spend.budget_breach_risk(histories, configs, defaults)
 

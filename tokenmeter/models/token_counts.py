@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tokenmeter.functions.text import rule_of_thumb_tokens
 from tokenmeter.functions.utc import as_utc
 from tokenmeter.operators.fallback import PAYLOAD_COLUMNS
+from tokenmeter.operators.joins import join_nulls_equal
 from tokenmeter.operators.skew import salted_join
-from tokenmeter.operators.upserts import join_nulls_equal
 from tokenmeter.sources.folders import checkpointed
 
 # Per level, from the widest to the narrowest: how many requests it takes before the level's own

@@ -94,18 +94,15 @@ def exponential_histogram_merge(points: DataFrame, mappings: DataFrame) -> DataF
 
 def _counted_points(points: DataFrame, payload: Sequence[str]) -> DataFrame:
     """Each distinct point of a delta series, and those at the latest time of a cumulative one."""
+    timed = points.where(F.isnotnull("point_time"))
+    once = checkpointed(timed.select(*SERIES_COLUMNS, "point_time", *payload).distinct())
     latest = (
-        points.where(F.col("temporality") == CUMULATIVE)
+        once.where(F.col("temporality") == CUMULATIVE)
         .groupBy("series_id")
-        .agg(F.max("point_time").alias("point_time"), F.lit(True).alias("is_latest"))
-    )
-    return (
-        points.where(F.isnotnull("point_time"))
-        .select(*SERIES_COLUMNS, "point_time", *payload)
-        .distinct()
-        .join(latest, ["series_id", "point_time"], "left")
-        .where((F.col("temporality") == DELTA) | F.col("is_latest"))
+        .agg(F.max("point_time").alias("point_time"))
     )
+    running = once.join(latest, ["series_id", "point_time"], "left_semi")
+    return once.where(F.col("temporality") == DELTA).unionByName(running)
 
 
 def _counts_by_owner(observed: DataFrame, mappings: DataFrame, bucket: Sequence[str]) -> DataFrame:

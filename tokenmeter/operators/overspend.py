@@ -19,8 +19,8 @@ from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY, token_cost
 from tokenmeter.functions.periods import DAILY
 from tokenmeter.functions.utc import time_slice
 from tokenmeter.operators.budgets import with_limits
+from tokenmeter.operators.joins import join_nulls_equal
 from tokenmeter.operators.skew import salted_join
-from tokenmeter.operators.upserts import join_nulls_equal
 from tokenmeter.operators.usage import dated, usage_totals, with_requester
 from tokenmeter.sources.folders import checkpointed
 

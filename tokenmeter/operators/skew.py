@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.arithmetic import add_skipping_nulls
+from tokenmeter.operators.joins import join_nulls_equal
 from tokenmeter.sources.folders import checkpointed
 
 # A key with more than this share of the rows is salted. Adaptive execution splits milder skew.
@@ -54,14 +55,13 @@ def with_group_minimum(
     A group is cut into pieces by ``spread_by``, and only the pieces' minimums meet in one task.
     ``rows`` is read twice, so it should be cheap.
     """
-    piece = F.struct(*keys, F.pmod(F.xxhash64(*spread_by), F.lit(_PIECES)).alias(_SALT))
-    pieces = rows.withColumn(_PIECE, piece)
+    pieces = rows.withColumn(_PIECE, F.pmod(F.xxhash64(*spread_by), F.lit(_PIECES)))
     minimums = (
         pieces.groupBy(*keys, _PIECE)
         .agg(F.min(value).alias(name))
-        .select(_PIECE, F.min(name).over(Window.partitionBy(*keys)).alias(name))
+        .withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
     )
-    return pieces.join(minimums, _PIECE).drop(_PIECE)
+    return join_nulls_equal(pieces, minimums, [_PIECE, *keys], "inner").drop(_PIECE)
 
 
 def ordered_scan(

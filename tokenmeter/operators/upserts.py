@@ -11,13 +11,6 @@ _ID_LANES = 4096
 _CHANGE = "_change"
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on ``key`` in which null matches null, as in a grouping."""
-    renamed = {name: f"_right_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 def highest_id(table: DataFrame) -> Column:
     """The greatest ``id`` of a table, 0 if it is empty, as a scalar subquery."""
     return table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()

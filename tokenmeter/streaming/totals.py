@@ -17,7 +17,7 @@ from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY
 from tokenmeter.functions.utc import utc_date
 from tokenmeter.operators.costs import spend_by
 from tokenmeter.operators.decisions import reached_thresholds
-from tokenmeter.operators.upserts import join_nulls_equal
+from tokenmeter.operators.joins import join_nulls_equal
 from tokenmeter.operators.usage import usage_totals, with_requester
 from tokenmeter.plans.rollups import ROLLUP_KEY, merge_by_date
 from tokenmeter.sources.schemas import (

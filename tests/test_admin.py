@@ -71,6 +71,18 @@ def test_each_deletion_is_either_audited_or_rejected(run):
     ]
 
 
+def test_the_id_of_a_deleted_budget_is_never_given_out_again(store_of):
+    requests = [
+        change(1, "delete_budget", budget_id=10**6),
+        change(2, "save_budget", entity_id="bob"),
+    ]
+    store = store_of(change_requests=requests, budget_configs=[budget(10**6, "ann")])
+    admin.apply_budget_deletions(store)
+    admin.apply_budget_saves(store)
+    (created,) = store.read(BUDGET_CONFIGS).collect()
+    assert created.id > 10**6
+
+
 def test_defaults_are_recorded_in_order_and_reach_only_copies(run):
     requests = [change(80, "save_default_budget", 8), change(20, "save_default_budget", 2)]
     stored = [budget(1, "ann", 1), budget(2, "bob", 1, is_custom=False)]

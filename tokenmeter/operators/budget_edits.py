@@ -1,4 +1,8 @@
-"""Changes to the budget tables. Each operator takes the current table and returns the next."""
+"""Changes to the budget tables. Each operator takes the current table and returns the next.
+
+New budgets get ids above the stored ones and above ``ids_above``, with which a caller keeps the
+ids of deleted budgets from being given out again.
+"""
 
 from datetime import datetime
 
@@ -14,7 +18,7 @@ from tokenmeter.operators.upserts import highest_id, upsert, with_new_ids
 
 
 def default_copies(
-    users: DataFrame, configs: DataFrame, defaults: DataFrame, as_of: datetime
+    users: DataFrame, configs: DataFrame, defaults: DataFrame, as_of: datetime, ids_above: int = 0
 ) -> DataFrame:
     """New budget rows that copy the current default, for each ``requester`` who has no budget.
 
@@ -32,10 +36,12 @@ def default_copies(
         F.lit(None).cast("string").alias("created_by"),
     )
     limited = copies.where(F.coalesce(*LIMIT_COLUMNS).isNotNull())
-    return with_new_ids(limited, configs, ["entity_id"]).select(*configs.columns)
+    return with_new_ids(limited, configs, ["entity_id"], ids_above).select(*configs.columns)
 
 
-def merge_budgets(configs: DataFrame, saves: DataFrame, creator: str | None = None) -> DataFrame:
+def merge_budgets(
+    configs: DataFrame, saves: DataFrame, ids_above: int = 0, creator: str | None = None
+) -> DataFrame:
     """Give each saved user the limits of their last save, nulls included, as a custom budget.
 
     A new row dates from the user's first save and is ``created_by`` the ``creator``. A stored row
@@ -52,7 +58,8 @@ def merge_budgets(configs: DataFrame, saves: DataFrame, creator: str | None = No
         author.alias("created_by"),
     )
     is_foreign = F.coalesce(F.col("created_by") != author, F.lit(True))
-    return upsert(configs, edits, BUDGET_KEY, {"created_at": is_foreign, "created_by": is_foreign})
+    keep_stored = {"created_at": is_foreign, "created_by": is_foreign}
+    return upsert(configs, edits, BUDGET_KEY, keep_stored, ids_above)
 
 
 def checked_deletions(requests: DataFrame, configs: DataFrame) -> DataFrame:

@@ -16,8 +16,10 @@ def highest_id(table: DataFrame) -> Column:
     return table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
 
 
-def with_new_ids(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each row a unique ``id`` above all those of ``table``.
+def with_new_ids(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], ids_above: int = 0
+) -> DataFrame:
+    """Give each row a unique ``id`` above ``ids_above`` and above all those of ``table``.
 
     Rows are hashed by ``key`` into lanes whose numbers interleave. That leaves gaps, but needs no
     global sort, cannot collide as a hashed id can, and gives the same ids when a task runs again.
@@ -25,7 +27,7 @@ def with_new_ids(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataF
     lane = F.pmod(F.xxhash64(*key), F.lit(_ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("long") - 1
     numbered = rows.withColumn("id", turn * _ID_LANES + lane + 1)
-    return numbered.withColumn("id", F.col("id") + highest_id(table))
+    return numbered.withColumn("id", F.col("id") + F.greatest(highest_id(table), F.lit(ids_above)))
 
 
 def incoming(name: str) -> Column:
@@ -62,8 +64,9 @@ def upsert(
     changes: DataFrame,
     key: Sequence[str],
     keep_stored: Mapping[str, Column] | None = None,
+    ids_above: int = 0,
 ) -> DataFrame:
-    """Apply ``update_rows`` and insert the changes that match no row, with new ids."""
-    inserted = with_new_ids(changes.join(table, list(key), "left_anti"), table, key)
+    """Apply ``update_rows`` and insert the changes that match no row ``with_new_ids``."""
+    inserted = with_new_ids(changes.join(table, list(key), "left_anti"), table, key, ids_above)
     updated = update_rows(table, changes, key, keep_stored)
     return updated.unionByName(inserted, allowMissingColumns=True)

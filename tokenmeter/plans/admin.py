@@ -3,6 +3,9 @@
 A job files every request that it decides, as applied or rejected, in the same step as its effects.
 Later runs pass over filed requests, so a job can be restarted, or run again on a table of requests
 that has grown, without applying or auditing anything twice.
+
+``seq`` orders the requests within one run. Where a budget change can arrive after later ones have
+been applied, use ``streaming.changes``, which weighs the filed requests again.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ from tokenmeter.operators.requests import (
 )
 from tokenmeter.operators.sessions import merge_sessions
 from tokenmeter.operators.warnings import resolve_warnings
+from tokenmeter.plans.budget_ids import last_reserved_id, reserve_ids
 from tokenmeter.plans.cycles import append_audit
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,
@@ -41,7 +45,7 @@ def apply_budget_saves(store: StateStore) -> None:
     with store.step() as step:
         requests = new_requests(step, store.inputs.read(CHANGE_REQUESTS), SAVE_BUDGET)
         saves = applied(requests)
-        step.replace(BUDGET_CONFIGS, budget_edits.merge_budgets(step.read(BUDGET_CONFIGS), saves))
+        stage_saves(step, saves, step.read(BUDGET_CONFIGS))
         append_audit(step, audit.save_entries(saves))
         file_requests(step, requests)
 
@@ -52,6 +56,7 @@ def apply_budget_deletions(store: StateStore) -> None:
         configs = step.read(BUDGET_CONFIGS)
         undecided = new_requests(step, store.inputs.read(CHANGE_REQUESTS), DELETE_BUDGET)
         requests = step.keep(budget_edits.checked_deletions(undecided, configs))
+        reserve_ids(step)
         step.replace(BUDGET_CONFIGS, budget_edits.delete_budgets(configs, applied(requests)))
         append_audit(step, audit.deletion_entries(applied(requests)))
         file_requests(step, requests)
@@ -93,6 +98,14 @@ def stage_registrations(step: Step, changes: DataFrame) -> None:
     step.append(REJECTED_REQUESTS, rejected(requests))
 
 
+def stage_saves(
+    step: Step, saves: DataFrame, configs: DataFrame, creator: str | None = None
+) -> None:
+    """Stage ``configs``, with ``saves`` merged in, as the next budget table."""
+    merged = budget_edits.merge_budgets(configs, saves, last_reserved_id(step), creator)
+    step.replace(BUDGET_CONFIGS, merged)
+
+
 def stage_defaults(step: Step, requests: DataFrame, configs: DataFrame) -> DataFrame:
     """Stage one new default per request, and return ``configs`` following the current one."""
     if requests.isEmpty():

@@ -1,0 +1,19 @@
+"""Keeps the ids of deleted budgets out of use, so that a stale request cannot hit a new budget."""
+
+from pyspark.sql import functions as F
+
+from tokenmeter.sources.schemas import BUDGET_CONFIGS
+from tokenmeter.sources.state import Step
+
+_RESERVED = "budget_configs.reserved_ids"
+
+
+def reserve_ids(step: Step) -> None:
+    """Reserve all ids given out so far. Call this in every step that deletes budgets."""
+    highest = step.read(BUDGET_CONFIGS).agg(F.max("id")).first()[0] or 0
+    step.record(_RESERVED, str(max(highest, last_reserved_id(step))))
+
+
+def last_reserved_id(step: Step) -> int:
+    """The id above which new budgets must be numbered, even if no stored budget has it."""
+    return int(step.progress.get(_RESERVED) or step.store.progress(_RESERVED) or 0)

@@ -27,6 +27,7 @@ from tokenmeter.operators.warnings import (
     merge_warnings,
     new_warnings,
 )
+from tokenmeter.plans.budget_ids import last_reserved_id
 from tokenmeter.sources.folders import scratch_space
 from tokenmeter.sources.schemas import (
     AUDIT_LOG,
@@ -113,8 +114,8 @@ def fresh_costs(step: Step, usage: DataFrame, as_of: datetime, dollar_rate: Deci
 
 def stage_user_sync(step: Step, users: DataFrame, as_of: datetime) -> DataFrame:
     """Stage budgets for those of ``users`` who have none, and return the audit entries due."""
-    copies = default_copies(users, step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS), as_of)
-    added = step.keep(copies)
+    configs, defaults = step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS)
+    added = step.keep(default_copies(users, configs, defaults, as_of, last_reserved_id(step)))
     step.append(BUDGET_CONFIGS, added)
     return audit.assignment_entries(added)
 

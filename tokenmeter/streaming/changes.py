@@ -15,6 +15,7 @@ from tokenmeter.operators.requests import (
     of_operation,
 )
 from tokenmeter.plans import admin
+from tokenmeter.plans.budget_ids import reserve_ids
 from tokenmeter.plans.cycles import append_audit
 from tokenmeter.sources.schemas import BUDGET_CONFIGS
 from tokenmeter.sources.state import StateStore, Step
@@ -51,7 +52,8 @@ def _stage_budget_changes(step: Step, changes: DataFrame) -> None:
     surviving = step.keep(budget_edits.surviving_saves(history, requests))
     following_default = admin.stage_defaults(step, defaults, configs)
     remaining = budget_edits.delete_budgets(following_default, deletions)
-    step.replace(BUDGET_CONFIGS, budget_edits.merge_budgets(remaining, surviving, BUDGET_FEED))
+    reserve_ids(step)
+    admin.stage_saves(step, surviving, remaining, BUDGET_FEED)
 
     append_audit(
         step,

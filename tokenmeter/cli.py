@@ -9,6 +9,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
+from functools import cache
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,16 +134,21 @@ def _call(spark: SparkSession, arguments: Namespace) -> object:
             return Tables.in_folder(spark, arguments.data_dir, **elsewhere)
         return Tables(spark, elsewhere)
 
+    @cache
+    def store() -> StateStore:
+        return StateStore(inputs(), arguments.state)
+
     def value(name: str) -> object:
         if name == "spark":
             return spark
         if name == "inputs":
             return inputs()
         if name == "store":
-            return StateStore(inputs(), arguments.state)
+            return store()
         if name in _STREAM_INPUTS:
             table = _STREAM_INPUTS[name]
-            return read_stream(spark, table, inputs().location(table), arguments.files_per_batch)
+            folder = store().inputs.location(table)
+            return read_stream(spark, table, folder, arguments.files_per_batch)
         return getattr(arguments, name)
 
     parameters = inspect.signature(arguments.function).parameters

@@ -4,6 +4,7 @@ Each run is one step of the state store, so its tables and audit entries appear
 all. The ``stage_*`` functions add one cycle's changes to a step; the streaming jobs use them too.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -40,6 +41,8 @@ from tokenmeter.sources.schemas import (
 )
 from tokenmeter.sources.state import StateStore, Step
 
+_log = logging.getLogger(__name__)
+
 CYCLE_INTERVAL = timedelta(minutes=5)
 
 # The name under which the time of the last completed evaluation is recorded.
@@ -148,6 +151,7 @@ def _stage_cycles(
 ) -> None:
     """A synced user gets the limits that they followed anyway, so the cycles are independent."""
     if _is_evaluated(step.store, as_of):
+        _log.info("Skipping %s, which is not after the last evaluation", as_of)
         return
     costs = fresh_costs(step, usage, as_of, dollar_rate)
     stage_snapshots(step, costs, as_of)

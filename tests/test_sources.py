@@ -1,6 +1,7 @@
 """Reading tables of the declared shape, and refusing all others."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -88,3 +89,9 @@ def test_scratch_space_lies_in_the_sessions_shared_folder_and_removes_only_itsel
         assert scratch.keep(session.range(3)).count() == 3
         assert len(list(tmp_path.iterdir())) == 2
     assert [path.name for path in tmp_path.iterdir()] == ["kept"]
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        shared_folder(Mock(conf={}, sparkContext=context))

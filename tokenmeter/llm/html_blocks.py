@@ -47,6 +47,7 @@ _ARTICLE_WORDS = _names("article articlebody content entry main post story")
 # A class such as "has-sidebar" or "tag-cookies" describes the page and not the element.
 _DESCRIPTIVE = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -92,8 +93,8 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     Missing and stray end tags are tolerated, as is a page that breaks off.
     """
     parser = _BlockParser()
-    # The standard parser rejects marked sections that it does not know; browsers skip them.
-    parser.feed(html.replace("<![", "<!-["))
+    # Unlike browsers, the standard parser fails on unknown marked sections and on huge numbers.
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
     parser.close()
     parser.end_block()
     for element in reversed(parser.elements[1:]):

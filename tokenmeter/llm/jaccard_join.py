@@ -77,7 +77,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     groups = near_duplicate_groups(documents, similarity)
     copies = checkpointed(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     kept = look_up(one_row_per_id(documents), copies, ["doc_id"], "left_anti")
-    return kept.to(documents.schema)
+    return kept.to(documents.schema.toNullable())
 
 
 def similar_pairs(

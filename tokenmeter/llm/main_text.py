@@ -105,7 +105,7 @@ def _main_text(html: str, weights: Sequence[float]) -> str:
 
 
 def _looks(block: Block) -> tuple[float, ...]:
-    doublings = min(len(block.text).bit_length(), 9) - 6
+    doublings = min(max(len(block.text).bit_length() - 6, -3), 3)
     is_sentence = block.text.endswith((".", "!", "?", '"', "”", "。"))
     return 1.0, float(doublings), round(block.link_share * 10) / 10, float(is_sentence)
 

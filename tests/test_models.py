@@ -9,12 +9,13 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.builders import FLAT_PRICE, at, default, request, write_tables
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tokenmeter.models.misuse import account_misuse_scores
 from tokenmeter.models.segments import PROFILE_COLUMNS
+from tokenmeter.models.weekly_spend import weekly_histories
 from tokenmeter.queries import estimates
 from tokenmeter.queries.sql import statement
-from tokenmeter.sources.schemas import GATEWAY_USAGE, SESSION_MAPPINGS
+from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, SESSION_MAPPINGS
 
 CUTOFF = at("2024-01-15")
 
@@ -133,3 +134,38 @@ def test_a_night_of_strange_requests_gets_the_highest_misuse_score(frame):
     assert (first.requester, first.usage_date) == ("bob", date(2024, 1, 27))
     assert first.misuse_score > 3 * second.misuse_score
     assert len(rest) == 40
+
+
+def test_each_misuse_signal_shows_alone_and_a_missing_session_counts_least(frame):
+    planted = {
+        "hour": {"hour": 2},
+        "endpoint": {"endpoint": "rare"},
+        "size": {"tokens": 90_000},
+        "volume": {"count": 400},
+        "session": {"registered": False},
+    }
+    usual = {"hour": 9, "endpoint": "flat", "tokens": 300, "count": 20, "registered": True}
+    requests, sessions = [], []
+    for user, oddity in planted.items():
+        for number, day in enumerate([*[usual] * 13, usual | oddity]):
+            time = CUTOFF + timedelta(days=number, hours=day["hour"])
+            sent = request(user, day["tokens"], time, endpoint_name=day["endpoint"])
+            requests += [sent] * day["count"]
+            sessions += [{"user_email": user, "created_at": time}] * day["registered"]
+    scores = account_misuse_scores(
+        frame(GATEWAY_USAGE, *requests), frame(SESSION_MAPPINGS, *sessions)
+    )
+    leaders = sorted(scores.collect(), key=lambda day: -day.misuse_score)[:5]
+    found = {(day.requester, day.top_signal, day.usage_date) for day in leaders}
+    assert found == {(signal, signal, date(2024, 1, 28)) for signal in planted}
+    assert leaders[-1].top_signal == "session"
+    assert leaders[-1].misuse_score < leaders[-2].misuse_score / 2
+
+
+def test_every_past_week_gives_training_examples(frame):
+    weekly = [request("ann", time=CUTOFF - timedelta(weeks=weeks)) for weeks in range(1, 41)]
+    usage, prices = frame(GATEWAY_USAGE, *weekly), frame(ENDPOINT_PRICES, FLAT_PRICE)
+    histories = weekly_histories(usage, prices, CUTOFF.date())
+    assert rows_of(histories, "origin", "logged_weeks", "history_cost") == [
+        (origin, 40 - origin, 7 * min(12, 40 - origin)) for origin in range(40)
+    ]

@@ -24,6 +24,10 @@ _HALF_CONFIDENCE_DAYS = 3
 # A few odd requests say little: the surprise of a day with this many requests is halved.
 _HALF_EVIDENCE_REQUESTS = 10
 
+# Registration is known to fail silently, so a missing session alone never makes a high score: it
+# adds at most this many standard deviations.
+_MAX_SESSION_EXCESS = 2.0
+
 _DAY = ("requester", "usage_date")
 
 
@@ -43,7 +47,8 @@ def account_misuse_scores(usage: DataFrame, mappings: DataFrame) -> DataFrame:
     def excess(signal: str) -> Column:
         norm = F.col("norms")[signal]
         deviation = F.try_divide(F.col(f"{signal}_surprise") - norm["mean"], norm["spread"])
-        return F.greatest(deviation, F.lit(0.0))
+        above = F.greatest(deviation, F.lit(0.0))
+        return F.least(above, F.lit(_MAX_SESSION_EXCESS)) if signal == "session" else above
 
     confidence = F.col("history_days") / (F.col("history_days") + _HALF_CONFIDENCE_DAYS)
     score = confidence * F.sqrt(sum(excess(signal) ** 2 for signal in SIGNALS))

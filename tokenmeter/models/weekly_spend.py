@@ -1,8 +1,9 @@
 """Looking one week ahead: what each user will spend, and whether that breaks their weekly limit.
 
 Both models learn from the same question asked at earlier dates. Each user's history is summarized
-as it stood at the cutoff and at the start of each of the weeks before it, where the answer is
-already known. Nothing at or after the cutoff reaches a model.
+as it stood at the cutoff and at the start of every week before it, where the answer is
+already known. Habits change, so an example's weight halves every ``half_life_weeks``. Nothing at
+or after the cutoff reaches a model.
 """
 
 from collections.abc import Sequence
@@ -17,18 +18,16 @@ from pyspark.sql import functions as F
 from tokenmeter.functions.arithmetic import floor_div, sum_or_zero
 from tokenmeter.functions.money import sum_dollars
 from tokenmeter.functions.periods import WEEKLY
-from tokenmeter.functions.utc import end_of_day, start_of_day
+from tokenmeter.functions.utc import end_of_day
 from tokenmeter.operators.budgets import with_limits
 from tokenmeter.operators.costs import daily_costs
-from tokenmeter.operators.usage import between
 from tokenmeter.sources.folders import checkpointed
 
-# How many past weeks serve as training examples.
-TRAINING_WEEKS = 4
-
 # A user is forecast if they made a request in this many weeks; the longer history informs it.
 RECENT_WEEKS, HISTORY_WEEKS = 4, 12
 
+HALF_LIFE_WEEKS = 2.0
+
 # Just enough of a penalty to keep a fit well defined when features coincide or separate perfectly.
 _RIDGE = 1e-3
 
@@ -37,13 +36,12 @@ def weekly_histories(usage: DataFrame, prices: DataFrame, cutoff: date) -> DataF
     """Summaries of daily costs per recently active user and ``origin``, in weeks before the cutoff.
 
     ``actual_cost`` is the spend of the week from the origin; all else lies before the origin.
+    ``logged_weeks`` says how far the log reaches back from there.
     """
-    first = start_of_day(cutoff - timedelta(weeks=TRAINING_WEEKS + HISTORY_WEEKS))
     last = end_of_day(cutoff + timedelta(days=6))
     weeks_ago = floor_div(F.datediff(F.lit(cutoff), "usage_date") - 1, 7)
-    weekly = (
-        daily_costs(between(usage, first, last), prices)
-        .repartition("requester")
+    weekly = checkpointed(
+        daily_costs(usage.where(F.col("event_time") <= last), prices)
         .groupBy("requester", weeks_ago.alias("weeks_ago"))
         .agg(F.sum("dollar_cost").alias("cost"), F.count("*").alias("days"))
     )
@@ -52,8 +50,11 @@ def weekly_histories(usage: DataFrame, prices: DataFrame, cutoff: date) -> DataF
     def in_last(weeks: int, column: str) -> Column:
         return F.when(age.between(0, weeks - 1), F.col(column))
 
+    origins = F.sequence(F.col("weeks_ago") - HISTORY_WEEKS + 1, F.col("weeks_ago") + 1)
+    first_week = weekly.agg(F.max("weeks_ago")).scalar()
     histories = (
-        weekly.withColumn("origin", F.explode(F.lit(list(range(TRAINING_WEEKS + 1)))))
+        weekly.withColumn("origin", F.explode(origins))
+        .where(F.col("origin") >= 0)
         .groupBy("requester", "origin")
         .agg(
             sum_dollars(in_last(1, "cost")).alias("last_week_cost"),
@@ -64,21 +65,21 @@ def weekly_histories(usage: DataFrame, prices: DataFrame, cutoff: date) -> DataF
             sum_or_zero(in_last(HISTORY_WEEKS, "days")).alias("history_days"),
             (F.min(in_last(RECENT_WEEKS, "weeks_ago")) - F.col("origin")).alias("idle_weeks"),
         )
+        .withColumn("logged_weeks", first_week - F.col("origin") + 1)
     )
     return checkpointed(histories.where(F.col("recent_days") > 0))
 
 
-def spend_forecast(histories: DataFrame) -> DataFrame:
+def spend_forecast(histories: DataFrame, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Each user's ``forecast_cost`` for the week from the cutoff, beside what it really was.
 
     It is a linear blend of their past spend. Heavy spenders vary more, so they are weighted down
     instead of being allowed to decide the fit. Without examples it is the recent weekly mean.
     """
-    recent_mean = _dollars("recent_cost") / RECENT_WEEKS
-    history_mean = _dollars("history_cost") / HISTORY_WEEKS
+    recent_mean, history_mean = _weekly_means()
     features = [_dollars("last_week_cost"), recent_mean, history_mean, F.col("idle_weeks")]
-    weighted = histories.withColumn("weight", 1 / (1 + recent_mean + history_mean))
-    past, present = _examples(weighted, features, label=_dollars("actual_cost"))
+    weight = _recency(half_life_weeks) / (1 + recent_mean + history_mean)
+    past, present = _examples(histories, features, _dollars("actual_cost"), weight)
     if past.isEmpty():
         predicted = present.withColumn("prediction", recent_mean)
     else:
@@ -88,7 +89,12 @@ def spend_forecast(histories: DataFrame) -> DataFrame:
     return predicted.select("requester", "last_week_cost", "actual_cost", forecast)
 
 
-def budget_breach_risk(histories: DataFrame, configs: DataFrame, defaults: DataFrame) -> DataFrame:
+def budget_breach_risk(
+    histories: DataFrame,
+    configs: DataFrame,
+    defaults: DataFrame,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+) -> DataFrame:
     """The probability that a user with a positive weekly limit exceeds it in the coming week.
 
     A logistic regression weighs how large past spend was next to the limit, and how regular.
@@ -107,30 +113,41 @@ def budget_breach_risk(histories: DataFrame, configs: DataFrame, defaults: DataF
 
     features = [
         against_limit(_dollars("last_week_cost")),
-        against_limit(_dollars("recent_cost") / RECENT_WEEKS),
-        against_limit(_dollars("history_cost") / HISTORY_WEEKS),
+        *map(against_limit, _weekly_means()),
         against_limit(_dollars("history_cost") / F.col("history_days")),
         F.log("recent_days"),
         F.col("idle_weeks"),
     ]
-    past, present = _examples(checkpointed(limited), features, label=F.col("breached"))
+    weight = _recency(half_life_weeks)
+    past, present = _examples(checkpointed(limited), features, F.col("breached"), weight)
     if past.isEmpty():
         scored = present.withColumn("risk", (F.col("last_week_cost") > limit).cast("double"))
     else:
-        model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(past)
+        logit = LogisticRegression(family="binomial", weightCol="weight", regParam=_RIDGE, tol=1e-4)
+        model = logit.fit(past)
         scored = model.transform(present).withColumn("risk", vector_to_array("probability")[1])
     return scored.select("requester", "dollar_limit", "breached", "risk")
 
 
 def _examples(
-    histories: DataFrame, features: Sequence[Column], label: Column
+    histories: DataFrame, features: Sequence[Column], label: Column, weight: Column
 ) -> tuple[DataFrame, DataFrame]:
     """The labelled rows of past origins, and the unlabelled rows of the cutoff."""
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    rows = histories.withColumn("features", vector)
+    rows = histories.withColumns({"features": vector, "weight": weight})
     past = rows.where(F.col("origin") > 0).withColumn("label", label.cast("double"))
     return past, rows.where(F.col("origin") == 0)
 
 
+def _recency(half_life_weeks: float) -> Column:
+    return F.pow(F.lit(0.5), F.col("origin") / half_life_weeks)
+
+
+def _weekly_means() -> list[Column]:
+    """The recent and the longer mean, over the weeks that the log covers."""
+    spans = {"recent_cost": RECENT_WEEKS, "history_cost": HISTORY_WEEKS}
+    return [_dollars(name) / F.least("logged_weeks", F.lit(weeks)) for name, weeks in spans.items()]
+
+
 def _dollars(column: str) -> Column:
     return F.greatest(F.col(column).cast("double"), F.lit(0.0))

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from random import Random
 
 from tests.builders import FLAT_PRICE, NOW, request, usd, warning
 from tests.compare import rows_of
@@ -38,6 +39,24 @@ def test_a_peak_spans_the_full_hour_but_not_a_full_five_minutes(frame):
     assert rows_of(peak_token_rate(usage)) == [("ann", 110, start + 5 * MINUTE, 2)]
 
 
+def test_peaks_of_a_crowded_hour_and_of_quiet_ones_equal_adding_up_each_span(frame):
+    random = Random(1)
+    users = [*["hot"] * 600, *(f"user{number % 300}" for number in range(1200))]
+    times = [NOW + random.randrange(-12, 24) * MINUTE for _ in users]
+    sent = [(user, random.randint(-50, 100), time) for user, time in zip(users, times)]
+    expected = []
+    for user in sorted(set(users)):
+        own = [row for row in sent if row[0] == user]
+        spans = {
+            end: [tokens for _, tokens, time in own if end - 5 * MINUTE < time <= end]
+            for end in sorted(time for _, _, time in own)
+        }
+        peak = max(spans, key=lambda end: sum(spans[end]))
+        expected.append((user, sum(spans[peak]), peak, max(map(len, spans.values()))))
+    usage = frame(GATEWAY_USAGE, *(request(*row) for row in sent))
+    assert rows_of(peak_token_rate(usage)) == expected
+
+
 def test_a_session_takes_requests_from_its_start_for_twelve_hours(frame):
     mappings = frame(
         SESSION_MAPPINGS,

@@ -14,6 +14,7 @@ from tokenmeter.functions.arithmetic import floor_div, sum_or_zero
 from tokenmeter.functions.periods import LOOKBACK_DAYS, WEEKLY
 from tokenmeter.functions.text import is_named
 from tokenmeter.functions.utc import SLICE_WIDTH, as_utc, micros, time_slice, utc_date
+from tokenmeter.operators.skew import HOT_SHARE, may_be_frequent, ordered_scan
 from tokenmeter.operators.usage import dated, with_requester
 
 # The longest pause between two requests of the same burst.
@@ -51,26 +52,33 @@ def peak_token_rate(usage: DataFrame, span: timedelta = timedelta(minutes=5)) ->
 
     Requests are scanned per slice of time, and those near the end of a slice also lead into the
     next. A span's total is the difference of two running sums, which takes linear time where a
-    sliding frame would add up every span anew.
+    sliding frame would add up every span anew. The log is shuffled once; only the few slices that
+    hold a large share of it take a longer way, on which they are spread over many tasks.
     """
     length, width = micros(span), micros(max(SLICE_WIDTH, span))
-    instants = (
+    key, instant = ["requester", "slice"], F.col("instant")
+    own_slice, last_slice = floor_div(instant, width), floor_div(instant + length - 1, width)
+    sliced = (
         dated(with_requester(usage))
-        .groupBy("requester", F.unix_micros("event_time").alias("instant"))
-        .agg(sum_or_zero("total_tokens").alias("tokens"), F.count("*").alias("requests"))
+        .select(
+            "requester",
+            F.unix_micros("event_time").alias("instant"),
+            F.zeroifnull("total_tokens").alias("tokens"),
+        )
+        .withColumn("slice", F.explode(F.sequence(own_slice, last_slice)))
     )
-    own_slice = floor_div(F.col("instant"), width)
-    last_slice = floor_div(F.col("instant") + length - 1, width)
-    in_order = Window.partitionBy("requester", "slice").orderBy("instant")
+    in_order = Window.partitionBy(*key).orderBy("instant")
 
-    def in_span(amount: str) -> Column:
+    def in_span(amount: Column) -> Column:
         through = F.sum(amount).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
         before = F.sum(amount).over(in_order.rangeBetween(Window.unboundedPreceding, -length))
         return through - F.coalesce(before, F.lit(0))
 
+    is_hot = may_be_frequent(sliced, key, HOT_SHARE)
     spans = (
-        instants.withColumn("slice", F.explode(F.sequence(own_slice, last_slice)))
-        .withColumns({"tokens": in_span("tokens"), "requests": in_span("requests")})
+        sliced.where(~is_hot)
+        .withColumns({"tokens": in_span(F.col("tokens")), "requests": in_span(F.lit(1))})
+        .unionByName(_spans_of_large_slices(sliced.where(is_hot), key, length))
         .where(F.col("slice") == own_slice)
     )
     earliest_peak = F.max_by("instant", F.struct("tokens", -F.col("instant")))
@@ -136,3 +144,20 @@ def activity_bursts(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
         )
         .drop("burst")
     )
+
+
+def _spans_of_large_slices(requests: DataFrame, key: list[str], length: int) -> DataFrame:
+    """Span totals as one running sum, in which a request counts from its instant for ``length``."""
+    sign = F.col("sign")
+    changes = (
+        requests.withColumn("sign", F.explode(F.lit([1, -1])))
+        .groupBy(*key, (F.col("instant") + (sign < 0).cast("long") * length).alias("instant"))
+        .agg(
+            F.sum(sign * F.col("tokens")).alias("more_tokens"),
+            F.sum(sign).alias("more_requests"),
+            F.max(sign).alias("sign"),
+        )
+    )
+    running = {"tokens": F.col("more_tokens"), "requests": F.col("more_requests")}
+    scanned = ordered_scan(changes, key, ["instant"], running)
+    return scanned.where(sign > 0).select(*key, "instant", *running)

@@ -14,13 +14,12 @@ from tokenmeter.operators.costs import spend_by
 from tokenmeter.operators.requests import REGISTER_SESSION, of_operation
 from tokenmeter.operators.skew import salted_join
 from tokenmeter.operators.upserts import incoming, upsert
-from tokenmeter.operators.usage import usage_totals
 
 # Requests are not charged to a session that was registered longer ago than this.
 SESSION_LIFETIME = timedelta(hours=12)
 
 
-def merge_sessions(mappings: DataFrame, registrations: DataFrame) -> DataFrame:
+def merge_sessions(mappings: DataFrame, registrations: DataFrame, ids_above: int = 0) -> DataFrame:
     """Upsert registrations: the last caller owns a session, and its first time stays.
 
     Each row remembers the ``first_seq`` and ``last_seq`` behind its time and owner, so the result
@@ -41,32 +40,26 @@ def merge_sessions(mappings: DataFrame, registrations: DataFrame) -> DataFrame:
         "user_email": is_newer,
         "last_seq": is_newer,
     }
-    return upsert(mappings, claims, ["session_id"], keep_stored)
+    return upsert(mappings, claims, ["session_id"], keep_stored, ids_above)
 
 
 def assign_sessions(
     usage: DataFrame, mappings: DataFrame, lifetime: timedelta = SESSION_LIFETIME
 ) -> DataFrame:
-    """``usage_totals`` per requester, endpoint and instant, with the ``session_id`` then open.
+    """Add to each request the ``session_id`` that was open at its time.
 
-    That is the requester's latest session at or before the instant, at most ``lifetime`` old; of
-    equal times the highest id wins. Requests and session starts are merged into one timeline per
-    requester and slice of time, so no request is ever paired with more than one session.
+    That is the requester's latest session at or before the request, at most ``lifetime`` old; of
+    equal times the highest id wins. A request meets one row, which lists the sessions that matter
+    in its requester's slice of time, so the log is shuffled once at most. A busy slice is salted.
     """
-    instants = usage_totals(usage, "requester", "endpoint_name", "event_time")
-    requests = instants.withColumn("slice", time_slice("event_time"))
-    timeline = requests.unionByName(_session_starts(mappings, lifetime), allowMissingColumns=True)
-    starts_first = (
-        Window.partitionBy("requester", "slice")
-        .orderBy("event_time", F.isnull("session"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    is_open = F.unix_micros("event_time") <= F.col("session.open_until")
-    return (
-        timeline.withColumn("session", F.last("session", ignorenulls=True).over(starts_first))
-        .where(F.col("request_count").isNotNull())
-        .select(*instants.columns, F.when(is_open, F.col("session.session_id")).alias("session_id"))
+    sliced = usage.withColumn("slice", time_slice("event_time"))
+    sessions = _sessions_by_slice(mappings, lifetime)
+    met = salted_join(sliced, sessions, ["requester", "slice"], "left")
+    instant = F.unix_micros("event_time")
+    still_open = F.filter(
+        "sessions", lambda session: (instant - session["start"]).between(0, micros(lifetime))
     )
+    return met.select(*usage.columns, F.array_max(still_open)["session_id"].alias("session_id"))
 
 
 def session_costs(
@@ -113,25 +106,19 @@ def linked_accounts(claims: DataFrame) -> DataFrame:
     )
 
 
-def _session_starts(mappings: DataFrame, lifetime: timedelta) -> DataFrame:
-    """Each session's start, in its own slice and in the later ones that it is still open in."""
-    starts = mappings.groupBy(
-        F.col("user_email").alias("requester"), F.col("created_at").alias("event_time")
-    ).agg(F.max_by("session_id", "id").alias("session_id"))
-    open_until = (F.unix_micros("event_time") + micros(lifetime)).alias("open_until")
-    own = starts.select(
-        "requester",
-        "event_time",
-        time_slice("event_time").alias("slice"),
-        F.struct(open_until, "session_id").alias("session"),
-    )
-    next_start = F.lead("slice").over(Window.partitionBy("requester").orderBy("slice"))
-    last_slice = F.least(floor_div(F.col("session.open_until"), micros(SLICE_WIDTH)), next_start)
-    carried = (
-        own.groupBy("requester", "slice")
-        .agg(F.max("event_time").alias("event_time"), F.max("session").alias("session"))
-        .withColumn("last_slice", last_slice)
-        .where(F.col("last_slice") > F.col("slice"))
-        .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "last_slice")))
+def _sessions_by_slice(mappings: DataFrame, lifetime: timedelta) -> DataFrame:
+    """Per requester and slice, the sessions that start in it and the one still open from before."""
+    session = F.struct(F.unix_micros("created_at").alias("start"), "id", "session_id")
+    own = mappings.groupBy(
+        F.col("user_email").alias("requester"), time_slice("created_at").alias("own_slice")
+    ).agg(F.collect_list(session).alias("sessions"), F.max(session).alias("last"))
+    next_start = F.lead("own_slice").over(Window.partitionBy("requester").orderBy("own_slice"))
+    expiry = floor_div(F.col("last.start") + micros(lifetime), micros(SLICE_WIDTH))
+    is_own = F.col("slice") == F.col("own_slice")
+    present = F.when(is_own, F.col("sessions")).otherwise(F.array("last"))
+    return (
+        own.withColumn("last_slice", F.least(expiry, next_start))
+        .withColumn("slice", F.explode(F.sequence("own_slice", "last_slice")))
+        .groupBy("requester", "slice")
+        .agg(F.flatten(F.collect_list(present)).alias("sessions"))
     )
-    return own.unionByName(carried.drop("last_slice"))

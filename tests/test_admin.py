@@ -4,9 +4,20 @@ import json
 
 import pytest
 
-from tests.builders import NOW, budget, change, default, received, reopened, warning
+from tests.builders import (
+    NOW,
+    budget,
+    change,
+    default,
+    received,
+    reopened,
+    snapshot,
+    warning,
+    write_tables,
+)
 from tests.compare import rows_of
 from tokenmeter.plans import admin
+from tokenmeter.plans.decisions import BUDGET_DECISIONS
 from tokenmeter.sources.schemas import (
     AUDIT_LOG,
     BUDGET_CONFIGS,
@@ -15,6 +26,7 @@ from tokenmeter.sources.schemas import (
     SESSION_MAPPINGS,
 )
 from tokenmeter.sources.state import StateStore
+from tokenmeter.sources.tables import Tables
 
 
 @pytest.fixture
@@ -33,6 +45,23 @@ def run(store_of, stop_before_step):
     return run_job
 
 
+@pytest.fixture
+def run_in_turn(spark, store_of, tmp_path):
+    """Runs each job on a table of requests that has grown by the request beside it."""
+
+    def run_jobs(*turns: tuple, **tables: list[dict]) -> StateStore:
+        store, requests = store_of(**tables), []
+        for job, request in turns:
+            requests.append(request)
+            grown = write_tables(tmp_path / str(len(requests)), {"change_requests": requests})
+            location = {"change_requests": f"{grown}/change_requests.parquet"}
+            store = StateStore(Tables(spark, store.inputs.locations | location), store.folder)
+            job(store)
+        return store
+
+    return run_jobs
+
+
 def audit_trail(store: StateStore) -> list[tuple]:
     entries = rows_of(store.read(AUDIT_LOG), "created_at", "action", "user_id", "details")
     return [(action, user, text and json.loads(text)) for _, action, user, text in entries[::-1]]
@@ -121,3 +150,36 @@ def test_the_last_caller_owns_a_session_from_its_first_registration(run):
         ("bob", received(0))
     ]
     assert rejects(store) == [(2, "missing_caller"), (3, "missing_session_id")]
+
+
+def save(seq: int, limit: int) -> tuple:
+    return admin.apply_budget_saves, change(seq, "save_budget", limit, entity_id="ann")
+
+
+def delete(seq: int) -> tuple:
+    return admin.apply_budget_deletions, change(seq, "delete_budget", budget_id=1)
+
+
+@pytest.mark.parametrize(
+    ("turns", "limits"),
+    [
+        ((save(9, 0), save(2, 500)), [(0,)]),
+        ((delete(9), save(2, 0)), []),
+        ((save(9, 0), delete(2)), [(0,)]),
+    ],
+    ids=["late save", "late save after a deletion", "late deletion"],
+)
+def test_a_late_edit_never_undoes_a_newer_one_and_decisions_keep_up(run_in_turn, turns, limits):
+    tables = {"budget_configs": [budget(1, "ann", 1)], "usage_snapshots": [snapshot(1, "ann", 7)]}
+    store = run_in_turn(*turns, **tables)
+    assert rows_of(store.read(BUDGET_CONFIGS), "daily_dollar_limit") == limits
+    assert rows_of(store.read(BUDGET_DECISIONS), "allowed") == [(not limits,)]
+    assert len(audit_trail(store)) == 2
+
+
+def test_a_late_resolution_is_audited_but_leaves_the_newer_time(run_in_turn):
+    job = admin.apply_warning_resolutions
+    turns = [(job, change(seq, "resolve_warning", warning_id=1)) for seq in (9, 2)]
+    store = run_in_turn(*turns, budget_warnings=[warning(1, "ann", NOW)])
+    assert rows_of(store.read(BUDGET_WARNINGS), "resolved_at") == [(received(9),)]
+    assert len(audit_trail(store)) == 2

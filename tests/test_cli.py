@@ -26,9 +26,27 @@ def test_a_report_is_printed(run, tmp_path, capsys):
     assert "50.00" in capsys.readouterr().out
 
 
-def test_a_report_can_be_narrowed_to_one_user(run, tmp_path, capsys):
-    run(f"report distinct_users --data-dir {tmp_path} --where requester='bob'")
-    assert "ann" not in capsys.readouterr().out
+@pytest.mark.parametrize("option", ["--where user_email='{}'", "--users {} cy"])
+@pytest.mark.parametrize("user", ["ann", "bob"])
+def test_a_report_can_be_narrowed_to_some_users(run, tmp_path, capsys, option, user):
+    run(f"report daily_usage --data-dir {tmp_path} {option.format(user)}")
+    printed = capsys.readouterr().out
+    assert "user_email" in printed and ("|ann" in printed) == (user == "ann")
+
+
+def test_example_dates_are_never_taken_for_granted(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(f"report cost_window_backfill --data-dir {tmp_path}".split())
+    assert "required: --first-date, --last-date" in capsys.readouterr().err
+
+
+def test_tidying_lists_the_versions_that_nothing_uses(run, spark, tmp_path, capsys):
+    for _ in range(2):
+        run(f"job refresh-snapshots --data-dir {tmp_path} --state {tmp_path}/state")
+    cli.main(f"tidy --state {tmp_path}/state".split())
+    listed = capsys.readouterr().out.split()
+    assert len(listed) == 3 and all("/000000001" in path for path in listed)
+    assert stored(spark, tmp_path, USAGE_SNAPSHOTS).count() == 1
 
 
 def test_a_report_is_written(run, spark, tmp_path):

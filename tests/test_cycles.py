@@ -22,7 +22,9 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, rows_of
 from tokenmeter.plans import cycles
-from tokenmeter.queries import maintenance
+from tokenmeter.plans.decisions import BUDGET_DECISIONS
+from tokenmeter.queries import limits, maintenance
+from tokenmeter.queries.examples import FIRST_TICK
 from tokenmeter.sources.schemas import AUDIT_LOG, BUDGET_CONFIGS, BUDGET_WARNINGS, USAGE_SNAPSHOTS
 from tokenmeter.sources.state import StateStore
 from tokenmeter.sources.tables import Tables
@@ -108,7 +110,7 @@ def test_the_schedule_matches_ticks_worked_through_one_by_one(spark, store_of, t
     store_of(**tables)
     warnings = {(row["user_id"], row["reason"]): row for row in tables["budget_warnings"]}
     for number in range(4):
-        sequential.evaluate(tables, warnings, maintenance.FIRST_TICK + number * TICK)
+        sequential.evaluate(tables, warnings, FIRST_TICK + number * TICK)
     expected = arrow_table(BUDGET_WARNINGS, warnings.values()).drop_columns("id")
     assert_same_rows(maintenance.scheduled_cycles(spark, f"{tmp_path}/tables").drop("id"), expected)
 
@@ -136,3 +138,25 @@ def test_a_stopped_schedule_resumes_at_the_first_incomplete_tick(store_of, stop_
 def test_a_schedule_must_move_forward(store_of, last_tick, interval):
     with pytest.raises(ValueError, match="interval must be positive"):
         cycles.run_schedule(store_of(), NOW, last_tick, interval)
+
+
+def test_an_earlier_time_is_refused_until_the_clock_is_rewound(store_of):
+    store = store_of(**OVER_BUDGET)
+    cycles.run_evaluation(store, at("2042-01-25"))
+    with pytest.raises(ValueError, match="before the last evaluation at 2042"):
+        cycles.run_evaluation(store, NOW)
+    with pytest.raises(ValueError, match="before the last evaluation at 2042"):
+        cycles.run_schedule(store, NOW, NOW + TICK)
+    cycles.run_evaluation(store, NOW, rewind=True)
+    assert rows_of(store.read(BUDGET_WARNINGS), "user_id") == [("ann",)]
+    assert store.time_reached(cycles.EVALUATION) == NOW
+
+
+def test_a_cycle_publishes_decisions_for_users_in_and_outside_the_directory(spark, store_of):
+    store = store_of(**OVER_BUDGET, identities=[{"email": "idle"}])
+    cycles.run_evaluation(store, NOW)
+    published = rows_of(store.read(BUDGET_DECISIONS), "email", "allowed")
+    assert published == [("ann", False), ("idle", True)]
+    assert rows_of(limits.check_budget(spark, store.folder), "email") == [("idle",)]
+    asked_for = limits.check_budget(spark, store.folder, ["ann", "stranger"])
+    assert rows_of(asked_for, "email", "allowed") == [("ann", False), ("stranger", True)]

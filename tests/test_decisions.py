@@ -26,8 +26,8 @@ from tokenmeter.operators.decisions import (
     budget_status,
     budget_utilization,
     check_budget,
-    default_budget_impact,
 )
+from tokenmeter.operators.default_impact import default_budget_impact
 from tokenmeter.operators.groups import fair_share_limits, member_costs, parse_group_list
 from tokenmeter.operators.overspend import daily_limit_overspend
 from tokenmeter.operators.warnings import active_warnings

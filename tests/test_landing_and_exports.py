@@ -3,14 +3,18 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import FLAT_PRICE, NOW, at, reopened, request
+from tests.builders import FLAT_PRICE, NOW, arrow_table, at, reopened, request
 from tests.compare import rows_of
 from tokenmeter.operators.costs import user_costs
 from tokenmeter.plans import exports, landing, rollups
-from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE
-from tokenmeter.sources.tables import read_table
+from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, USAGE_SNAPSHOTS
+from tokenmeter.sources.state import StateStore
+from tokenmeter.sources.streams import read_stream
+from tokenmeter.sources.tables import Tables, read_table
+from tokenmeter.streaming import clocks, enforcement
 
 LOG = [
     request("ann"),
@@ -29,6 +33,13 @@ def partitions(folder: Path) -> dict[str, Path]:
     return {file.parent.name: file for file in folder.glob("*=*/*.parquet")}
 
 
+def deliver(inputs: Tables, file: Path, *rows: dict) -> Tables:
+    """Write one more file of requests, and return ``inputs`` with its folder as the log."""
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(GATEWAY_USAGE, rows), file)
+    return Tables(inputs.spark, {**inputs.locations, GATEWAY_USAGE.name: str(file.parent)})
+
+
 def test_ingesting_twice_stores_or_quarantines_each_row_once(spark, inputs, tmp_path):
     for _ in range(2):
         landed = landing.ingest_usage_log(inputs, f"{tmp_path}/log", f"{tmp_path}/quarantine")
@@ -37,6 +48,19 @@ def test_ingesting_twice_stores_or_quarantines_each_row_once(spark, inputs, tmp_
     assert set(partitions(tmp_path / "log")) == {"usage_date=2023-11-01", "usage_date=2024-01-25"}
 
 
+def test_later_deliveries_add_to_the_landed_log_and_are_charged_once(spark, inputs, tmp_path):
+    store, costs, files = StateStore(inputs, f"{tmp_path}/state"), [], []
+    late = deliver(inputs, tmp_path / "new files" / "0.parquet", request("ann"))
+    for delivery in (inputs, late, late):
+        landing.ingest_usage_log(delivery, f"{tmp_path}/log", f"{tmp_path}/quarantine")
+        usage = read_stream(spark, GATEWAY_USAGE, f"{tmp_path}/log")
+        enforcement.enforce_budgets(usage, store, clocks.held_clock(NOW)).awaitTermination()
+        costs += rows_of(store.read(USAGE_SNAPSHOTS), "dollar_cost_1d")
+        files.append(set((tmp_path / "log").glob("*=*/*.parquet")))
+    assert costs == [(14,), (21,), (21,)]
+    assert files[0] < files[1] == files[2]
+
+
 def test_costs_from_the_landed_log_never_open_older_days(spark, inputs, tmp_path):
     landing.ingest_usage_log(inputs, f"{tmp_path}/log", f"{tmp_path}/quarantine")
     usage = read_table(spark, GATEWAY_USAGE, f"{tmp_path}/log")
@@ -56,33 +80,46 @@ def test_metric_rows_without_a_point_are_set_aside(spark, store_of, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/aside"), "name") == [("hollow",)]
 
 
-def test_statements_are_replaced_month_by_month(inputs, tmp_path):
+def test_statements_are_replaced_month_by_month_even_by_nothing(inputs, tmp_path):
+    store, november = StateStore(inputs, f"{tmp_path}/state"), date(2023, 11, 15)
     for _ in range(2):
-        statements = exports.publish_statements(inputs, f"{tmp_path}/out")
+        statements = exports.publish_statements(store)
     assert rows_of(statements, "requester", "dollar_cost") == [("ann", 14), ("bob", 7)]
-    assert set(partitions(tmp_path / "out")) == {"month_start=2023-11-01", "month_start=2024-01-01"}
+    assert list(store.folders(exports.MONTHLY_STATEMENTS).values()) == ["2023-11-01", "2024-01-01"]
+    store = StateStore(deliver(inputs, tmp_path / "emptied" / "0.parquet"), store.folder)
+    assert rows_of(exports.publish_statements(store, november, november)) == []
+    assert rows_of(store.read(exports.MONTHLY_STATEMENTS), "requester") == [("ann",)]
+
 
+def test_one_months_statement_still_compares_with_the_month_before(store_of):
+    months = [request("ann", n * 100, at(f"2023-{n + 9}-01")) for n in (1, 2, 3)]
+    store = store_of(gateway_usage=months, endpoint_prices=[FLAT_PRICE])
+    statements = exports.publish_statements(store, date(2023, 11, 1), date(2023, 11, 30))
+    assert rows_of(statements, "dollar_cost", "cost_change") == [(14, 7)]
 
-def test_a_backfill_rewrites_only_the_dates_asked_for(inputs, tmp_path):
+
+def test_a_backfill_replaces_only_the_dates_asked_for_even_by_nothing(inputs, tmp_path):
     first, second = date(2023, 11, 1), date(2023, 11, 2)
-    exports.backfill_costs(inputs, f"{tmp_path}/out", first, second)
-    before = partitions(tmp_path / "out")
-    redone = exports.backfill_costs(inputs, f"{tmp_path}/out", second, second)
-    after = partitions(tmp_path / "out")
+    store = StateStore(inputs, f"{tmp_path}/state")
+    exports.backfill_costs(store, first, second)
+    untouched = next(iter(store.folders(exports.COST_HISTORY)))
+    redone = exports.backfill_costs(store, second, second)
     assert rows_of(redone, "snapshot_date", "dollar_cost_1d", "dollar_cost_7d") == [(second, 0, 7)]
-    assert [name for name in before if before[name] != after[name]] == ["snapshot_date=2023-11-02"]
+    store = StateStore(deliver(inputs, tmp_path / "emptied" / "0.parquet"), store.folder)
+    assert rows_of(exports.backfill_costs(store, second, second)) == []
+    assert store.folders(exports.COST_HISTORY) == {untouched: "2023-11-01"}
 
 
-def test_a_backfill_needs_its_dates_in_order(inputs, tmp_path):
+def test_a_backfill_needs_its_dates_in_order(store_of):
     with pytest.raises(ValueError, match="is after the last date"):
-        exports.backfill_costs(inputs, str(tmp_path), date(2024, 1, 2), date(2024, 1, 1))
+        exports.backfill_costs(store_of(), date(2024, 1, 2), date(2024, 1, 1))
 
 
 def test_a_late_row_changes_only_its_own_date_and_only_once(store_of, stop_before_step):
     days = [request("ann", time=at(day)) for day in ("2024-01-01", "2024-01-02")]
     store = store_of(gateway_usage=[*days, days[0] | {"ingested_at": NOW}])
     rollups.load_daily_rollup(store, until=NOW)
-    untouched = store.parts(rollups.DAILY_ROLLUP)["2024-01-02"]
+    untouched = list(store.folders(rollups.DAILY_ROLLUP))[-1]
     stop_before_step(1)
     with pytest.raises(InterruptedError):
         rollups.load_daily_rollup(store)
@@ -94,4 +131,15 @@ def test_a_late_row_changes_only_its_own_date_and_only_once(store_of, stop_befor
         (date(2024, 1, 1), 2, 2),
         (date(2024, 1, 2), 1, 1),
     ]
-    assert store.parts(rollups.DAILY_ROLLUP)["2024-01-02"] == untouched
+    assert store.folders(rollups.DAILY_ROLLUP)[untouched] == "2024-01-02"
+
+
+def test_the_file_of_a_lagging_writer_reaches_the_rollup_once(inputs, tmp_path):
+    log = deliver(inputs, tmp_path / "the log" / "0.parquet", request("ann"))
+    store = StateStore(log, f"{tmp_path}/state")
+    rollups.load_daily_rollup(store)
+    deliver(inputs, tmp_path / "the log" / "1.parquet", request("bob", time=at("2024-01-20")))
+    for _ in range(2):
+        rollups.load_daily_rollup(store)
+    rollup = rows_of(store.read(rollups.DAILY_ROLLUP), "requester", "request_count", "last_load")
+    assert rollup == [("ann", 1, 1), ("bob", 1, 2)]

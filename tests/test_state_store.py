@@ -1,12 +1,17 @@
 """A step's tables and progress appear together or not at all."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import budget, reopened
 from tests.compare import rows_of
+from tokenmeter.plans.parts import compact
 from tokenmeter.sources.schemas import BUDGET_CONFIGS, Table
+from tokenmeter.sources.state import StateStore
 
 NUMBERS = Table("numbers", "id bigint")
 
@@ -34,16 +39,35 @@ def test_appending_keeps_the_input_and_replacing_does_not(store, frame):
     assert rows_of(store.inputs.read(BUDGET_CONFIGS), "id") == [(1,)]
 
 
-def test_many_appends_are_merged_into_few_parts_and_empty_ones_leave_none(
-    store, spark, monkeypatch
-):
-    monkeypatch.setattr("tokenmeter.sources.state._PARTS_PER_TIER", 2)
-    for rows in [*(spark.range(number, number + 1) for number in range(6)), spark.range(0)]:
+def test_an_append_writes_only_its_own_rows_and_an_empty_one_leaves_nothing(store, spark):
+    for rows in [*(spark.range(number, number + 1) for number in range(17)), spark.range(0)]:
+        before = store.folders(NUMBERS)
         with store.step() as step:
             step.append(NUMBERS, rows)
-    assert len(store.parts(NUMBERS)) == 2
-    assert rows_of(store.read(NUMBERS)) == [(number,) for number in range(6)]
-    assert rows_of(reopened(store).read_last_part(NUMBERS)) == [(4,), (5,)]
+        assert before.items() <= store.folders(NUMBERS).items()
+    assert len(store.folders(NUMBERS)) == 17
+    assert rows_of(store.read(NUMBERS)) == [(number,) for number in range(17)]
+    assert rows_of(reopened(store).read_newest(NUMBERS)) == [(16,)]
+
+
+def test_after_compacting_all_unused_paths_can_go_without_loss(store, spark):
+    for rows in (spark.range(2), spark.range(2, 3)):
+        with store.step() as step:
+            step.append(NUMBERS, rows, F.col("id") % 2)
+    compact(store, NUMBERS)
+    assert sorted(store.folders(NUMBERS).values()) == ["0", "1"]
+    unused = [Path(path) for path in store.unused_paths()]
+    assert len(unused) == 4
+    for path in unused:
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert rows_of(reopened(store).read(NUMBERS)) == [(0,), (1,), (2,)]
+    assert reopened(store).unused_paths() == []
+
+
+def test_the_first_step_fixes_the_number_of_buckets(store):
+    with StateStore(store.inputs, store.folder, buckets=3).step() as step:
+        step.record("job", "done")
+    assert reopened(store).buckets == 3
 
 
 def test_replacing_parts_leaves_the_others_and_drops_emptied_ones(store, spark):

@@ -1,4 +1,4 @@
-"""The command line: ``tokenmeter report``, ``job``, ``stream`` and ``table``.
+"""The command line: ``tokenmeter report``, ``job``, ``stream``, ``table`` and ``tidy``.
 
 A command's options and help text are the parameters and docstring of the function that it runs.
 """
@@ -10,11 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
 from functools import cache
-from typing import get_args
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenmeter.plans import admin, cycles, exports, landing, rollups
+from tokenmeter.plans import admin, cycles, decisions, exports, landing, parts, rollups
 from tokenmeter.queries import (
     audit,
     estimates,
@@ -29,7 +30,7 @@ from tokenmeter.queries import (
 from tokenmeter.session import build_session
 from tokenmeter.sources.schemas import CHANGE_REQUESTS, GATEWAY_USAGE, OTEL_METRICS, STATE_TABLES
 from tokenmeter.sources.sinks import write_new
-from tokenmeter.sources.state import StateStore
+from tokenmeter.sources.state import DEFAULT_BUCKETS, StateStore
 from tokenmeter.sources.streams import read_stream
 from tokenmeter.sources.tables import Tables
 from tokenmeter.streaming import changes, enforcement, request_log, telemetry, totals
@@ -46,7 +47,7 @@ JOBS = {
     "sync-users": cycles.run_user_sync,
     "schedule": cycles.run_schedule,
     "refresh-snapshots": cycles.refresh_snapshots,
-    "publish-decisions": exports.publish_decisions,
+    "publish-decisions": decisions.publish_decisions,
     "save-budgets": admin.apply_budget_saves,
     "delete-budgets": admin.apply_budget_deletions,
     "set-defaults": admin.apply_default_budgets,
@@ -76,7 +77,9 @@ PUBLISHED_TABLES = {
     table.name: table
     for table in (
         *STATE_TABLES,
-        exports.BUDGET_DECISIONS,
+        decisions.BUDGET_DECISIONS,
+        exports.COST_HISTORY,
+        exports.MONTHLY_STATEMENTS,
         admin.APPLIED_REQUESTS,
         admin.REJECTED_REQUESTS,
         rollups.DAILY_ROLLUP,
@@ -106,12 +109,25 @@ def _run_report(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _run_table(spark: SparkSession, arguments: Namespace) -> None:
-    store, table = StateStore.open(spark, arguments.state), PUBLISHED_TABLES[arguments.name]
-    if store.is_new:
-        raise SystemExit(f"no job has published anything in {arguments.state}")
+    store, table = _published(spark, arguments.state), PUBLISHED_TABLES[arguments.name]
     _deliver(store.read(table).select(*table.required.names), arguments)
 
 
+def _run_tidy(spark: SparkSession, arguments: Namespace) -> None:
+    store = _published(spark, arguments.state)
+    for table in (*PUBLISHED_TABLES.values(), telemetry.COUNTED_READINGS, rollups.LOADED_FILES):
+        parts.compact(store, table)
+    for path in store.unused_paths():
+        print(path)
+
+
+def _published(spark: SparkSession, folder: str) -> StateStore:
+    store = StateStore.open(spark, folder)
+    if store.is_new:
+        raise SystemExit(f"no job has published anything in {folder}")
+    return store
+
+
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.where:
         rows = rows.where(arguments.where)
@@ -136,7 +152,7 @@ def _call(spark: SparkSession, arguments: Namespace) -> object:
 
     @cache
     def store() -> StateStore:
-        return StateStore(inputs(), arguments.state)
+        return StateStore(inputs(), arguments.state, arguments.buckets)
 
     def value(name: str) -> object:
         if name == "spark":
@@ -188,6 +204,10 @@ def _parser() -> ArgumentParser:
     table.add_argument("name", choices=PUBLISHED_TABLES)
     table.add_argument("--state", required=True, help="the folder of the state tables")
     table.set_defaults(run=_run_table)
+
+    tidy = kinds.add_parser("tidy", help="merge small appends, and list what can be deleted")
+    tidy.add_argument("--state", required=True, help="the folder of the state tables")
+    tidy.set_defaults(run=_run_tidy)
     return parser
 
 
@@ -207,22 +227,25 @@ def _add_commands(
 
 
 def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
-    kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    default = parameter.default
-    if parameter.name == "as_of" and default is not None:
-        default = datetime.now(UTC)
+    """A parameter's example date is never used: ``as_of`` becomes now, and others are required."""
+    flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+    if isinstance(kind, UnionType):
+        kind = get_args(kind)[0]
+    count = "+" if get_origin(kind) is Sequence else None
+    kind, default = get_args(kind)[0] if count else kind, parameter.default
+    if kind in (date, datetime) and default is not None:
+        default = datetime.now(UTC) if parameter.name == "as_of" else parameter.empty
     if kind is StateStore:
         command.add_argument("--state", required=True, help="the folder of the state tables")
+        hint = "the parts into which a new state folder splits keyed tables"
+        command.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help=hint)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in _OPTION_TYPES:
         metavar, parse = _OPTION_TYPES[kind]
-        if default is parameter.empty:
-            command.add_argument(flag, type=parse, metavar=metavar, required=True)
-        else:
-            hint = f"default: {default}"
-            command.add_argument(flag, type=parse, metavar=metavar, default=default, help=hint)
+        given = {"default": default, "help": f"default: {default}"}
+        presence = {"required": True} if default is parameter.empty else given
+        command.add_argument(flag, type=parse, metavar=metavar, nargs=count, **presence)
 
 
 def _amount(text: str) -> Decimal:

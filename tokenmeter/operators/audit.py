@@ -62,10 +62,9 @@ def deletion_entries(deletions: DataFrame) -> DataFrame:
     return _entries(deletions, DELETE_BUDGET, F.col("entity_id"), None, F.col("received_at"))
 
 
-def default_entries(requests: DataFrame, configs: DataFrame) -> DataFrame:
-    """One entry per saved default, with the number of budgets that follow the default."""
-    followers = configs.agg(F.count_if(~F.col("is_custom"))).scalar()
-    details = json_object(**_limits(), propagated_count=followers)
+def default_entries(requests: DataFrame) -> DataFrame:
+    """One entry per row of ``counted_defaults``."""
+    details = json_object(**_limits(), propagated_count=F.col("propagated_count"))
     return _entries(requests, SAVE_DEFAULT_BUDGET, None, details, F.col("received_at"))
 
 

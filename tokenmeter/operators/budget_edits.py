@@ -6,13 +6,18 @@ ids of deleted budgets from being given out again.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.periods import LIMIT_COLUMNS
 from tokenmeter.functions.utc import as_utc
 from tokenmeter.operators.budgets import BUDGET_KEY, USER, current_default, unbudgeted_users
-from tokenmeter.operators.requests import DELETE_BUDGET, SAVE_BUDGET, of_operation
+from tokenmeter.operators.requests import (
+    DELETE_BUDGET,
+    SAVE_BUDGET,
+    SAVE_DEFAULT_BUDGET,
+    of_operation,
+)
 from tokenmeter.operators.skew import ordered_scan, salted_join
 from tokenmeter.operators.upserts import highest_id, upsert, with_new_ids
 
@@ -40,25 +45,28 @@ def default_copies(
 
 
 def merge_budgets(
-    configs: DataFrame, saves: DataFrame, ids_above: int = 0, creator: str | None = None
+    configs: DataFrame,
+    saves: DataFrame,
+    ids_above: int = 0,
+    creator: str | None = None,
+    made_by_saves: Column | None = None,
 ) -> DataFrame:
     """Give each saved user the limits of their last save, nulls included, as a custom budget.
 
     A new row dates from the user's first save and is ``created_by`` the ``creator``. A stored row
-    keeps its id and origin, except that one made by the same named creator is dated anew, since an
-    earlier save may have arrived late.
+    keeps its id and origin, except that one that meets the condition ``made_by_saves`` is dated
+    anew, since an earlier save may have arrived late.
     """
-    author = F.lit(creator).cast("string")
     edits = saves.groupBy("entity_id").agg(
         F.lit(USER).alias("entity_type"),
         *(F.max_by(name, "seq").alias(name) for name in LIMIT_COLUMNS),
         F.lit(True).alias("is_custom"),
         F.min_by("received_at", "seq").alias("created_at"),
         F.max_by("received_at", "seq").alias("updated_at"),
-        author.alias("created_by"),
+        F.lit(creator).cast("string").alias("created_by"),
     )
-    is_foreign = F.coalesce(F.col("created_by") != author, F.lit(True))
-    keep_stored = {"created_at": is_foreign, "created_by": is_foreign}
+    keeps_date = F.lit(True) if made_by_saves is None else ~made_by_saves
+    keep_stored = {"created_at": keeps_date, "created_by": F.lit(True)}
     return upsert(configs, edits, BUDGET_KEY, keep_stored, ids_above)
 
 
@@ -131,6 +139,28 @@ def append_defaults(defaults: DataFrame, requests: DataFrame) -> DataFrame:
     return defaults.where(~overtook).unionByName(appended)
 
 
+def counted_defaults(requests: DataFrame, configs: DataFrame) -> DataFrame:
+    """The new defaults among applied ``requests``, each with its ``propagated_count``.
+
+    That counts the budgets of ``configs`` that follow the default at the request's ``seq``: the
+    copies that no earlier request has saved over or deleted.
+    """
+    copies = configs.where(~F.col("is_custom"))
+    saved = of_operation(requests, SAVE_BUDGET).withColumn("entity_type", F.lit(USER))
+    departures = (
+        saved.unionByName(of_operation(requests, DELETE_BUDGET), allowMissingColumns=True)
+        .groupBy(*BUDGET_KEY)
+        .agg(F.min("seq").alias("seq"))
+        .join(copies, list(BUDGET_KEY), "left_semi")
+        .select("seq")
+    )
+    defaults = of_operation(requests, SAVE_DEFAULT_BUDGET)
+    timeline = defaults.unionByName(departures, allowMissingColumns=True)
+    counted = ordered_scan(timeline, [], ["seq"], {"departed": F.isnull("operation").cast("long")})
+    followers = copies.agg(F.count("*")).scalar() - F.col("departed")
+    return of_operation(counted, SAVE_DEFAULT_BUDGET).withColumn("propagated_count", followers)
+
+
 def propagate_default(configs: DataFrame, defaults: DataFrame) -> DataFrame:
     """Copy the limits and time of the current default into every budget that is not custom."""
     default = current_default(defaults)

@@ -1,25 +1,17 @@
-"""Holding spend against limits: who may go on, who is close, and who would be stopped."""
+"""Holding spend against limits: who may go on, and who is close to being stopped."""
 
-from functools import reduce
-from itertools import batched
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.limits import first_violation, standing, violations
-from tokenmeter.functions.literals import struct_literal
 from tokenmeter.functions.money import MONEY, to_cents
 from tokenmeter.functions.periods import COST_COLUMNS, DAILY, LIMIT_COLUMNS, MONTHLY, PERIODS
-from tokenmeter.operators.budgets import unbudgeted_users, with_budget, with_limits
+from tokenmeter.operators.budgets import with_budget, with_limits
 from tokenmeter.operators.usage import with_requester
-from tokenmeter.sources.folders import checkpointed
 
 # The share of a limit, in percent, from which the dashboard warns and from which it is used up.
 WARNING_PERCENT, EXHAUSTED_PERCENT = 75, 100
 
-# How many candidate defaults are written into one pass over the users.
-_DEFAULTS_PER_PASS = 100
-
 
 def budget_status(budgets: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The limits of ``effective_budgets`` beside the stored costs, null without a snapshot."""
@@ -31,7 +23,11 @@ def check_budget(
     users: DataFrame, snapshots: DataFrame, configs: DataFrame, defaults: DataFrame
 ) -> DataFrame:
     """``snapshot_decisions`` for each ``email`` of ``users``; without a snapshot one is allowed."""
-    decisions = snapshot_decisions(snapshots, configs, defaults)
+    return decisions_for(users, snapshot_decisions(snapshots, configs, defaults))
+
+
+def decisions_for(users: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Look each ``email`` of ``users`` up in ``decisions``; whoever has no row is allowed."""
     return users.select("email").join(decisions, "email", "left").fillna(True, ["allowed"])
 
 
@@ -147,40 +143,3 @@ def snapshot_drift(
         "fresh_reason",
         verdict.alias("verdict"),
     )
-
-
-def default_budget_impact(costs: DataFrame, configs: DataFrame, defaults: DataFrame) -> DataFrame:
-    """Per row of ``defaults``, how many users without a custom budget it would stop, and why.
-
-    Users with equal costs are counted together. The candidates become constants in a scan of those
-    counts, a fixed number per scan, so nothing is joined and no task holds all the defaults.
-    """
-    followers = checkpointed(
-        unbudgeted_users(with_requester(costs), configs.where("is_custom"))
-        .groupBy(*COST_COLUMNS)
-        .agg(F.count("*").alias("followers"))
-    )
-    candidates = defaults.select(F.col("id").alias("default_id"), *LIMIT_COLUMNS)
-
-    def outcomes(page: tuple[Row, ...]) -> DataFrame:
-        literals = (struct_literal(row, candidates.schema) for row in page)
-        tried = followers.select("*", F.inline(F.array(*literals)))
-        return tried.select("default_id", "followers", first_violation()["period"].alias("denied"))
-
-    def count(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("followers")).otherwise(0))
-
-    nobody = candidates.select(
-        "default_id", F.lit(0).alias("followers"), F.lit(None).cast("string").alias("denied")
-    )
-    pages = batched(candidates.toLocalIterator(), _DEFAULTS_PER_PASS)
-    denied = F.col("denied")
-    return (
-        reduce(DataFrame.unionByName, map(outcomes, pages), nobody)
-        .groupBy("default_id")
-        .agg(
-            F.sum("followers").alias("follower_count"),
-            *(count(denied == period.name).alias(f"denied_{period.name}") for period in PERIODS),
-            count(denied.isNull()).alias("allowed_count"),
-        )
-    )

@@ -60,7 +60,7 @@ def otel_points(metrics: DataFrame, session_attribute: str = SESSION_ATTRIBUTE)
         "unit",
         F.coalesce(*(F.when(F.isnotnull(kind), kind) for kind in KINDS)).alias("kind"),
         from_epoch_nanos(_field("start_time_unix_nano")).alias("start_time"),
-        from_epoch_nanos(_field("time_unix_nano")).alias("point_time"),
+        point_time().alias("point_time"),
         F.when(is_finite(value), value).alias("point_value"),
         _field("count", _DISTRIBUTIONS).alias("observation_count"),
         temporality.alias("temporality"),
@@ -90,6 +90,11 @@ def otel_points(metrics: DataFrame, session_attribute: str = SESSION_ATTRIBUTE)
     )
 
 
+def point_time() -> Column:
+    """The time of a metric row's point, whatever its kind."""
+    return from_epoch_nanos(_field("time_unix_nano"))
+
+
 def rows_without_point(metrics: DataFrame) -> DataFrame:
     """The metric rows that ``otel_points`` leaves out."""
     return metrics.where(~_has_point())

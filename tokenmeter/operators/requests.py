@@ -45,3 +45,11 @@ def applied(requests: DataFrame) -> DataFrame:
 def rejected(requests: DataFrame) -> DataFrame:
     """The checked requests that change nothing."""
     return requests.where(F.col("cause").isNotNull())
+
+
+def without_overtaken(requests: DataFrame, filed: DataFrame, target: str) -> DataFrame:
+    """The last request per ``target``, unless a filed one for it has a higher ``seq``."""
+    last = requests.groupBy(target).agg(F.max_by(F.struct("*"), "seq").alias("request"))
+    reached = filed.groupBy(target).agg(F.max("seq").alias("filed_seq"))
+    is_news = F.isnull("filed_seq") | (F.col("request.seq") > F.col("filed_seq"))
+    return last.join(reached, target, "left").where(is_news).select("request.*")

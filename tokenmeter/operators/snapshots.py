@@ -17,12 +17,16 @@ def lookup_snapshots(snapshots: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def merge_snapshots(
-    snapshots: DataFrame, costs: DataFrame, as_of: datetime, reset_absent: bool = False
+    snapshots: DataFrame,
+    costs: DataFrame,
+    as_of: datetime,
+    reset_absent: bool = False,
+    ids_above: int = 0,
 ) -> DataFrame:
     """The next snapshot table after storing ``user_costs``; the null requester is dropped.
 
     A user who has left the lookback keeps their last snapshot, and so can stay blocked. With
-    ``reset_absent`` their measures become 0 instead.
+    ``reset_absent`` their measures become 0 instead. New ids also lie above ``ids_above``.
     """
     now = F.lit(as_utc(as_of))
     if reset_absent:
@@ -31,4 +35,4 @@ def merge_snapshots(
     fresh = with_requester(costs).select(
         F.col("requester").alias("user_id"), *COST_MEASURES, now.alias("updated_at")
     )
-    return upsert(snapshots, fresh, ["user_id"])
+    return upsert(snapshots, fresh, ["user_id"], ids_above=ids_above)

@@ -79,31 +79,31 @@ def series_totals(once: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_owner(series: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Add ``series_totals`` up per user and metric.
+def session_totals(series: DataFrame) -> DataFrame:
+    """Add ``series_totals`` up per session and metric.
 
     A delta series contributes its sum. Any other reports running or momentary values, which must
     not be added, so it contributes its latest.
     """
     is_delta = F.col("temporality") == DELTA
     contribution = F.when(is_delta, F.col("value_sum")).otherwise(F.col("latest_value"))
-    per_session = series.groupBy("session_id", "name").agg(
+    return series.groupBy("session_id", "name").agg(
         F.sum("point_count").alias("point_count"), F.sum(contribution).alias("total")
     )
-    return (
-        with_owner(per_session, mappings)
-        .groupBy("user_email", "name")
-        .agg(
-            F.count("session_id").alias("session_count"),
-            F.sum("point_count").alias("point_count"),
-            F.sum("total").alias("total"),
-        )
+
+
+def totals_by_owner(sessions: DataFrame) -> DataFrame:
+    """Add ``session_totals`` that have their ``user_email`` up per user and metric."""
+    return sessions.groupBy("user_email", "name").agg(
+        F.count("session_id").alias("session_count"),
+        F.sum("point_count").alias("point_count"),
+        F.sum("total").alias("total"),
     )
 
 
 def user_metric_totals(points: DataFrame, mappings: DataFrame) -> DataFrame:
     """Sessions, points and the total per user and metric. Resending a point changes nothing."""
-    return totals_by_owner(series_totals(readings(points)), mappings)
+    return totals_by_owner(with_owner(session_totals(series_totals(readings(points))), mappings))
 
 
 def counter_increases(points: DataFrame) -> DataFrame:

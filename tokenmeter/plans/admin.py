@@ -2,13 +2,12 @@
 
 A job files every request that it decides, as applied or rejected, in the same step as its effects.
 Later runs pass over filed requests, so a job can be restarted, or run again on a table of requests
-that has grown, without applying or auditing anything twice.
-
-``seq`` orders the requests within one run. Where a budget change can arrive after later ones have
-been applied, use ``streaming.changes``, which weighs the filed requests again.
+that has grown, without applying or auditing anything twice. A request that arrives late is weighed
+against the filed ones, so it never undoes one with a higher ``seq``.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tokenmeter.operators import audit, budget_edits
 from tokenmeter.operators.requests import (
@@ -20,11 +19,14 @@ from tokenmeter.operators.requests import (
     applied,
     checked_requests,
     rejected,
+    without_overtaken,
 )
 from tokenmeter.operators.sessions import merge_sessions
 from tokenmeter.operators.warnings import resolve_warnings
-from tokenmeter.plans.budget_ids import last_reserved_id, reserve_ids
 from tokenmeter.plans.cycles import append_audit
+from tokenmeter.plans.decisions import stage_decisions
+from tokenmeter.plans.ids import highest_stored_id, last_reserved_id, reserve_ids
+from tokenmeter.plans.parts import bucket, merge_parts
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,
     BUDGET_WARNINGS,
@@ -35,7 +37,8 @@ from tokenmeter.sources.schemas import (
 )
 from tokenmeter.sources.state import StateStore, Step
 
-# An applied deletion also holds the ``entity_type`` and ``entity_id`` of the budget it removed.
+# Both tables have one part per operation. An applied deletion also holds the ``entity_type`` and
+# ``entity_id`` of the budget that it removed.
 APPLIED_REQUESTS = Table("applied_requests", CHANGE_REQUESTS.ddl, bookkeeping="entity_type string")
 REJECTED_REQUESTS = Table("rejected_requests", f"{CHANGE_REQUESTS.ddl}, cause string")
 
@@ -44,22 +47,32 @@ def apply_budget_saves(store: StateStore) -> None:
     """Upsert the budgets of ``save_budget`` requests, and audit each request."""
     with store.step() as step:
         requests = new_requests(step, store.inputs.read(CHANGE_REQUESTS), SAVE_BUDGET)
-        saves = applied(requests)
-        stage_saves(step, saves, step.read(BUDGET_CONFIGS))
-        append_audit(step, audit.save_entries(saves))
+        append_audit(step, audit.save_entries(applied(requests)))
         file_requests(step, requests)
+        saves, configs = saves_in_force(step, requests), step.read(BUDGET_CONFIGS)
+        merged = budget_edits.merge_budgets(configs, saves, last_reserved_id(step))
+        step.replace(BUDGET_CONFIGS, merged)
+        stage_decisions(step)
 
 
 def apply_budget_deletions(store: StateStore) -> None:
-    """Remove the budgets that ``delete_budget`` requests name, and audit each removal."""
+    """Remove the budgets that ``delete_budget`` requests name, and audit each removal.
+
+    If a save with a higher ``seq`` has been applied already, its user gets a new budget from it.
+    """
     with store.step() as step:
         configs = step.read(BUDGET_CONFIGS)
         undecided = new_requests(step, store.inputs.read(CHANGE_REQUESTS), DELETE_BUDGET)
         requests = step.keep(budget_edits.checked_deletions(undecided, configs))
-        reserve_ids(step)
-        step.replace(BUDGET_CONFIGS, budget_edits.delete_budgets(configs, applied(requests)))
         append_audit(step, audit.deletion_entries(applied(requests)))
         file_requests(step, requests)
+        reserve_ids(step)
+        remaining = budget_edits.delete_budgets(configs, applied(requests))
+        if store.folders(APPLIED_REQUESTS):
+            saves = saves_in_force(step, requests)
+            remaining = budget_edits.merge_budgets(remaining, saves, last_reserved_id(step))
+        step.replace(BUDGET_CONFIGS, remaining)
+        stage_decisions(step)
 
 
 def apply_default_budgets(store: StateStore) -> None:
@@ -67,18 +80,20 @@ def apply_default_budgets(store: StateStore) -> None:
     with store.step() as step:
         configs = step.read(BUDGET_CONFIGS)
         requests = new_requests(step, store.inputs.read(CHANGE_REQUESTS), SAVE_DEFAULT_BUDGET)
-        step.replace(BUDGET_CONFIGS, stage_defaults(step, requests, configs))
-        append_audit(step, audit.default_entries(requests, configs))
         file_requests(step, requests)
+        step.replace(BUDGET_CONFIGS, stage_defaults(step, requests, configs))
+        append_audit(step, audit.default_entries(budget_edits.counted_defaults(requests, configs)))
+        stage_decisions(step)
 
 
 def apply_warning_resolutions(store: StateStore) -> None:
     """Resolve the warnings that ``resolve_warning`` requests name, and audit each request."""
     with store.step() as step:
         requests = new_requests(step, store.inputs.read(CHANGE_REQUESTS), RESOLVE_WARNING)
-        resolutions = applied(requests)
-        step.replace(BUDGET_WARNINGS, resolve_warnings(step.read(BUDGET_WARNINGS), resolutions))
-        append_audit(step, audit.resolution_entries(resolutions))
+        filed = filed_requests(step, RESOLVE_WARNING)
+        latest = without_overtaken(applied(requests), applied(filed), "warning_id")
+        step.replace(BUDGET_WARNINGS, resolve_warnings(step.read(BUDGET_WARNINGS), latest))
+        append_audit(step, audit.resolution_entries(applied(requests)))
         file_requests(step, requests)
 
 
@@ -88,22 +103,27 @@ def apply_session_registrations(store: StateStore) -> None:
         stage_registrations(step, store.inputs.read(CHANGE_REQUESTS))
 
 
-def stage_registrations(step: Step, changes: DataFrame) -> None:
-    """Stage the next session table.
+def stage_registrations(step: Step, changes: DataFrame) -> DataFrame:
+    """Stage the buckets of the session table that ``changes`` touch; return those applied.
 
     Registering again is harmless and leaves no audit entry, so only the rejects are filed.
     """
     requests = new_requests(step, changes, REGISTER_SESSION)
-    step.replace(SESSION_MAPPINGS, merge_sessions(step.read(SESSION_MAPPINGS), applied(requests)))
-    step.append(REJECTED_REQUESTS, rejected(requests))
+    registrations = applied(requests)
+
+    def register(stored: DataFrame) -> DataFrame:
+        return merge_sessions(stored, registrations, highest_stored_id(step, SESSION_MAPPINGS))
+
+    step.append(REJECTED_REQUESTS, rejected(requests), F.col("operation"))
+    merge_parts(step, SESSION_MAPPINGS, registrations, bucket(step, "session_id"), register)
+    return registrations
 
 
-def stage_saves(
-    step: Step, saves: DataFrame, configs: DataFrame, creator: str | None = None
-) -> None:
-    """Stage ``configs``, with ``saves`` merged in, as the next budget table."""
-    merged = budget_edits.merge_budgets(configs, saves, last_reserved_id(step), creator)
-    step.replace(BUDGET_CONFIGS, merged)
+def saves_in_force(step: Step, requests: DataFrame) -> DataFrame:
+    """The saves, filed or new, that make up the budgets of the users whom ``requests`` concern."""
+    history = filed_requests(step, SAVE_BUDGET, DELETE_BUDGET)
+    history = history.unionByName(requests, allowMissingColumns=True)
+    return step.keep(budget_edits.surviving_saves(history, requests))
 
 
 def stage_defaults(step: Step, requests: DataFrame, configs: DataFrame) -> DataFrame:
@@ -117,17 +137,17 @@ def stage_defaults(step: Step, requests: DataFrame, configs: DataFrame) -> DataF
 
 def new_requests(step: Step, changes: DataFrame, *operations: str) -> DataFrame:
     """The checked requests for ``operations`` that no earlier step has filed."""
-    filed = filed_requests(step).select("seq")
+    filed = filed_requests(step, *operations).select("seq")
     return step.keep(checked_requests(changes, *operations).join(filed, "seq", "left_anti"))
 
 
-def filed_requests(step: Step) -> DataFrame:
-    """All requests that earlier steps have decided, with their ``cause`` if they were rejected."""
-    done = step.read(APPLIED_REQUESTS)
-    return done.unionByName(step.read(REJECTED_REQUESTS), allowMissingColumns=True)
+def filed_requests(step: Step, *operations: str) -> DataFrame:
+    """The requests for ``operations`` that earlier steps have decided, with any ``cause``."""
+    done = step.read(APPLIED_REQUESTS, operations)
+    return done.unionByName(step.read(REJECTED_REQUESTS, operations), allowMissingColumns=True)
 
 
 def file_requests(step: Step, requests: DataFrame) -> None:
     """Stage decided requests as applied or rejected."""
-    step.append(APPLIED_REQUESTS, applied(requests))
-    step.append(REJECTED_REQUESTS, rejected(requests))
+    step.append(APPLIED_REQUESTS, applied(requests), F.col("operation"))
+    step.append(REJECTED_REQUESTS, rejected(requests), F.col("operation"))

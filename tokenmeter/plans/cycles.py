@@ -28,7 +28,8 @@ from tokenmeter.operators.warnings import (
     merge_warnings,
     new_warnings,
 )
-from tokenmeter.plans.budget_ids import last_reserved_id
+from tokenmeter.plans.decisions import stage_decisions
+from tokenmeter.plans.ids import last_reserved_id
 from tokenmeter.sources.folders import scratch_space
 from tokenmeter.sources.schemas import (
     AUDIT_LOG,
@@ -55,10 +56,11 @@ def refresh_snapshots(
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
     reset_absent: bool = False,
 ) -> None:
-    """Store each user's costs at ``as_of`` in the snapshot table, without warning anyone."""
+    """Store each user's costs and decision at ``as_of``, without warning anyone."""
     with store.step() as step:
         costs = fresh_costs(step, store.inputs.read(GATEWAY_USAGE), as_of, dollar_rate)
         stage_snapshots(step, costs, as_of, reset_absent)
+        stage_decisions(step)
 
 
 def run_user_sync(store: StateStore, as_of: datetime) -> None:
@@ -73,13 +75,17 @@ def run_evaluation(
     as_of: datetime,
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
     sync_users: bool = False,
+    rewind: bool = False,
 ) -> None:
-    """Store snapshots, raise and expire warnings, and audit; optionally sync users as well.
+    """Store snapshots and decisions, raise and expire warnings, and audit; optionally sync users.
 
-    A time that has been evaluated already is skipped. Evaluating it again would warn the users
-    whose warnings have just expired, and so a restart would not end with the same tables.
+    The time of the last evaluation is skipped. Evaluating it again would warn the users whose
+    warnings have just expired, and so a restart would not end with the same tables. An earlier
+    time raises ``ValueError`` unless ``rewind`` is set, as it must be after a mistyped future time.
     """
     with store.step() as step:
+        if not rewind:
+            _refuse_the_past(store, as_of)
         _stage_cycles(step, store.inputs.read(GATEWAY_USAGE), as_of, dollar_rate, sync_users)
 
 
@@ -92,13 +98,15 @@ def run_schedule(
 ) -> None:
     """Sync users and evaluate at each tick not yet completed, on the rows that had arrived by then.
 
-    The log is scanned once for all the ticks.
+    The log is scanned once for all the ticks. It is an error if all of them lie in the past.
     """
     first_tick, last_tick = as_utc(first_tick), as_utc(last_tick)
     if interval <= timedelta(0) or last_tick < first_tick:
         raise ValueError("the interval must be positive and the last tick not before the first")
     ticks = (first_tick + interval * n for n in range((last_tick - first_tick) // interval + 1))
-    pending = [tick for tick in ticks if not _is_evaluated(store, tick)]
+    _refuse_the_past(store, last_tick)
+    reached = store.time_reached(EVALUATION)
+    pending = [tick for tick in ticks if reached is None or tick > reached]
     if not pending:
         return
     with scratch_space(store.spark) as scratch:
@@ -131,40 +139,48 @@ def stage_snapshots(
     step.replace(USAGE_SNAPSHOTS, snapshots)
 
 
-def stage_warnings(step: Step, costs: DataFrame, as_of: datetime) -> DataFrame:
-    """Stage the raised and expired warnings, and return the audit entries due."""
+def stage_warnings(step: Step, costs: DataFrame, as_of: datetime) -> list[DataFrame]:
+    """Stage the raised and expired warnings, if any, and return the audit entries due."""
     warnings = step.read(BUDGET_WARNINGS)
     configs, defaults = step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS)
     raised = step.keep(new_warnings(costs, configs, defaults, warnings, as_of))
+    expired = expired_warnings(warnings, as_of)
+    if raised.isEmpty() and expired.isEmpty():
+        return []
     step.replace(BUDGET_WARNINGS, merge_warnings(expire_warnings(warnings, as_of), raised))
-    expiries = audit.expiry_entries(expired_warnings(warnings, as_of), as_of)
-    return audit.warning_entries(raised).unionByName(expiries)
+    return [audit.warning_entries(raised), audit.expiry_entries(expired, as_of)]
 
 
 def append_audit(step: Step, *entries: DataFrame) -> None:
-    """Stage all the audit entries of a step. Ids only rise, so the last part holds the highest."""
-    step.append(AUDIT_LOG, audit.numbered_entries(step.store.read_last_part(AUDIT_LOG), *entries))
+    """Stage all the audit entries of a step. Ids only rise, so the newest hold the highest."""
+    if entries:
+        step.append(AUDIT_LOG, audit.numbered_entries(step.store.read_newest(AUDIT_LOG), *entries))
 
 
 def _stage_cycles(
     step: Step, usage: DataFrame, as_of: datetime, dollar_rate: Decimal, sync_users: bool
 ) -> None:
     """A synced user gets the limits that they followed anyway, so the cycles are independent."""
-    if _is_evaluated(step.store, as_of):
-        _log.info("Skipping %s, which is not after the last evaluation", as_of)
+    if step.store.time_reached(EVALUATION) == as_utc(as_of):
+        _log.info("Skipping %s, which has just been evaluated", as_of)
         return
     costs = fresh_costs(step, usage, as_of, dollar_rate)
     stage_snapshots(step, costs, as_of)
-    entries = [stage_warnings(step, costs, as_of)]
+    entries = stage_warnings(step, costs, as_of)
     if sync_users:
         entries.append(stage_user_sync(step, costs.where(is_named(F.col("requester"))), as_of))
     append_audit(step, *entries)
+    stage_decisions(step)
     step.record_time(EVALUATION, as_of)
 
 
-def _is_evaluated(store: StateStore, moment: datetime) -> bool:
+def _refuse_the_past(store: StateStore, moment: datetime) -> None:
     reached = store.time_reached(EVALUATION)
-    return reached is not None and as_utc(moment) <= reached
+    if reached is not None and as_utc(moment) < reached:
+        raise ValueError(
+            f"{moment} is before the last evaluation at {reached}; "
+            "if that was a mistake, evaluate once with rewind"
+        )
 
 
 def _totals_by_tick(usage: DataFrame, ticks: Sequence[datetime], interval: timedelta) -> DataFrame:

@@ -1,69 +1,73 @@
-"""Jobs that publish results for other systems: decisions, statements and cost history."""
+"""Jobs that publish results for other systems: statements and cost history."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY
+from tokenmeter.functions.utc import start_of_day
 from tokenmeter.operators.chargeback import monthly_chargeback
 from tokenmeter.operators.cost_history import cost_history
-from tokenmeter.operators.decisions import check_budget
-from tokenmeter.sources.schemas import (
-    BUDGET_CONFIGS,
-    DEFAULT_BUDGETS,
-    ENDPOINT_PRICES,
-    GATEWAY_USAGE,
-    IDENTITIES,
-    USAGE_SNAPSHOTS,
-    Table,
-)
-from tokenmeter.sources.sinks import write_partitions
-from tokenmeter.sources.state import StateStore, Step
-from tokenmeter.sources.tables import Tables
+from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, MEASURES_DDL, Table
+from tokenmeter.sources.state import StateStore
 
-BUDGET_DECISIONS = Table(
-    "budget_decisions",
+MONTHLY_STATEMENTS = Table(
+    "monthly_statements",
     f"""
-    email string, allowed boolean, reason string, dollar_usage {MONEY}, dollar_limit {MONEY},
-    period string
+    requester string, month_start date, request_count bigint, total_tokens bigint,
+    dollar_cost {MONEY}, cost_change {MONEY}
     """,
 )
 
-
-def publish_decisions(store: StateStore) -> None:
-    """Store whether each directory user may go on, for a gateway to look up before each prompt."""
-    with store.step() as step:
-        state = map(step.read, (USAGE_SNAPSHOTS, BUDGET_CONFIGS, DEFAULT_BUDGETS))
-        stage_decisions(step, check_budget(store.inputs.read(IDENTITIES), *state))
-
-
-def stage_decisions(step: Step, decisions: DataFrame) -> None:
-    """Stage the decision table, sorted so that a lookup by email reads a single row group."""
-    step.replace(BUDGET_DECISIONS, decisions.orderBy("email"))
+COST_HISTORY = Table("cost_history", f"snapshot_date date, requester string, {MEASURES_DDL}")
 
 
 def publish_statements(
-    inputs: Tables, target: str, dollar_rate: Decimal = DOLLARS_PER_UNIT
+    store: StateStore,
+    first_month: date | None = None,
+    last_month: date | None = None,
+    dollar_rate: Decimal = DOLLARS_PER_UNIT,
 ) -> DataFrame:
-    """Write the monthly statements to one folder per month, replacing it, and return the table."""
-    usage, prices = inputs.read(GATEWAY_USAGE), inputs.read(ENDPOINT_PRICES)
-    return write_partitions(monthly_chargeback(usage, prices, dollar_rate), target, "month_start")
+    """Replace the statements of the given months, by default of all, and return them as read back.
+
+    A month is named by any of its dates and has one folder. One without requests ends up empty.
+    """
+    usage, prices = store.inputs.read(GATEWAY_USAGE), store.inputs.read(ENDPOINT_PRICES)
+    first = (first_month or date.min).replace(day=1)
+    if first_month:
+        month_before = (first - timedelta(days=1)).replace(day=1)
+        usage = usage.where(F.col("event_time") >= start_of_day(month_before))
+    if last_month:
+        month_after = (last_month.replace(day=1) + timedelta(days=31)).replace(day=1)
+        usage = usage.where(F.col("event_time") < start_of_day(month_after))
+    statements = monthly_chargeback(usage, prices, dollar_rate)
+    last = last_month or date.max
+    return _replace_dates(store, MONTHLY_STATEMENTS, statements, "month_start", first, last)
 
 
 def backfill_costs(
-    inputs: Tables,
-    target: str,
-    first_date: date,
-    last_date: date,
-    dollar_rate: Decimal = DOLLARS_PER_UNIT,
+    store: StateStore, first_date: date, last_date: date, dollar_rate: Decimal = DOLLARS_PER_UNIT
 ) -> DataFrame:
-    """Write the window costs at the end of each given date, and return those dates as read back.
+    """Replace the window costs at the end of each given date, and return them as read back.
 
-    ``target`` has one folder per ``snapshot_date``; those of other dates stay as they are.
+    Each ``snapshot_date`` has one folder. A given date that has no rows now ends up empty, and
+    other dates stay as they are.
     """
-    usage, prices = inputs.read(GATEWAY_USAGE), inputs.read(ENDPOINT_PRICES)
+    usage, prices = store.inputs.read(GATEWAY_USAGE), store.inputs.read(ENDPOINT_PRICES)
     history = cost_history(usage, prices, first_date, last_date, dollar_rate)
-    stored = write_partitions(history, target, "snapshot_date")
-    return stored.where(F.col("snapshot_date").between(first_date, last_date))
+    return _replace_dates(store, COST_HISTORY, history, "snapshot_date", first_date, last_date)
+
+
+def _replace_dates(
+    store: StateStore, table: Table, rows: DataFrame, column: str, first: date, last: date
+) -> DataFrame:
+    def stored_dates() -> list[str]:
+        parts = store.folders(table).values()
+        return [part for part in parts if first.isoformat() <= part <= last.isoformat()]
+
+    with store.step() as step:
+        asked_for = rows.where(F.col(column).between(first.isoformat(), last.isoformat()))
+        step.replace_parts(table, asked_for, F.col(column), stored_dates())
+    return store.read(table, stored_dates())

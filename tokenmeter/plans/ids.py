@@ -1,16 +1,21 @@
-"""Keeps the ids of deleted budgets out of use, so that a stale request cannot hit a new budget."""
+"""Where new ids begin. A deleted budget's id stays out of use, lest a stale request hit it."""
 
 from pyspark.sql import functions as F
 
-from tokenmeter.sources.schemas import BUDGET_CONFIGS
+from tokenmeter.sources.schemas import BUDGET_CONFIGS, Table
 from tokenmeter.sources.state import Step
 
 _RESERVED = "budget_configs.reserved_ids"
 
 
+def highest_stored_id(step: Step, table: Table) -> int:
+    """The greatest ``id`` in any part of ``table`` before this step, or 0."""
+    return step.read(table).agg(F.max("id")).first()[0] or 0
+
+
 def reserve_ids(step: Step) -> None:
     """Reserve all ids given out so far. Call this in every step that deletes budgets."""
-    highest = step.read(BUDGET_CONFIGS).agg(F.max("id")).first()[0] or 0
+    highest = highest_stored_id(step, BUDGET_CONFIGS)
     step.record(_RESERVED, str(max(highest, last_reserved_id(step))))
 
 

@@ -7,22 +7,23 @@ from tokenmeter.functions.utc import utc_date
 from tokenmeter.operators.points import SESSION_ATTRIBUTE, otel_points, rows_without_point
 from tokenmeter.operators.usage import dated
 from tokenmeter.sources.schemas import GATEWAY_USAGE, OTEL_METRICS
-from tokenmeter.sources.sinks import write_new, write_partitions
+from tokenmeter.sources.sinks import append_unseen, write_new
+from tokenmeter.sources.streams import read_stream
 from tokenmeter.sources.tables import Tables
 
 
 def ingest_usage_log(inputs: Tables, target: str, quarantine: str) -> DataFrame:
-    """Lay the whole request log out by ``usage_date`` in ``target``, and return that table.
+    """Append the request log's unseen files to ``target`` by ``usage_date``; return that table.
 
-    Rows without an event time go to ``quarantine``, by arrival date. Nothing is mended or dropped,
-    and a rerun replaces the days instead of adding to them. ``target`` can then be given as the
-    location of ``gateway_usage``, and jobs read only the days that they need.
+    Rows without an event time go to ``quarantine``, by arrival date. Nothing is mended or dropped.
+    Each file is landed once, however often the job runs or stops, and landed files never change.
+    ``target`` can then be given as the location of ``gateway_usage``, to jobs and to streams.
     """
-    usage = inputs.read(GATEWAY_USAGE)
+    usage = read_stream(inputs.spark, GATEWAY_USAGE, inputs.location(GATEWAY_USAGE))
     ingest_date = utc_date("ingested_at")
     timeless = usage.where(F.isnull("event_time")).withColumn("ingest_date", ingest_date)
-    write_partitions(timeless, quarantine, "ingest_date")
-    return write_partitions(dated(usage), target, "usage_date")
+    append_unseen(timeless, quarantine, "ingest_date")
+    return append_unseen(dated(usage), target, "usage_date")
 
 
 def read_points(

@@ -1,69 +1,68 @@
-"""State tables with one part per date, of which a step rewrites only the dates that it touches."""
+"""The daily rollup of the request log, to which each load adds only what it has not seen."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.utc import as_utc
 from tokenmeter.operators.usage import daily_rollup, usage_totals
+from tokenmeter.plans.parts import merge_parts
 from tokenmeter.sources.schemas import GATEWAY_USAGE, TOTALS_DDL, Table
 from tokenmeter.sources.state import StateStore, Step
+from tokenmeter.sources.tables import read_files
 
 ROLLUP_KEY = ("usage_date", "requester", "endpoint_name")
 
 DAILY_ROLLUP = Table("daily_rollup", f"usage_date date, {TOTALS_DDL}, last_load int")
 
+# The files of the log whose rows are loaded as far as ``LOADED_UNTIL``.
+LOADED_FILES = Table("daily_rollup_files", "file string")
+
 # The names under which the rollup records how far the log is loaded, and in how many loads.
 LOADED_UNTIL = "daily_rollup.loaded_until"
 LOAD_COUNT = "daily_rollup.load_count"
 
 
 def load_daily_rollup(store: StateStore, until: datetime | None = None) -> None:
-    """Add to the rollup the log rows that arrived since the last load and before ``until``.
+    """Add to the rollup the log rows that it lacks and that arrived before ``until``.
 
     Without ``until`` everything that has arrived is loaded. A late row is added to the day of its
-    event. Repeating a load does nothing. A row that turns up with an ``ingested_at`` before the
-    last load's end is missed, so pass an earlier ``until`` if the log's writers can lag.
+    event, and repeating a load does nothing. A lagging writer's file is loaded even if its rows
+    are stamped before the last load's end. So files may be added to the log, but not rewritten.
     """
     with store.step() as step:
-        usage = store.inputs.read(GATEWAY_USAGE)
-        loaded_until = store.time_reached(LOADED_UNTIL)
-        if loaded_until:
-            usage = usage.where(F.col("ingested_at") >= loaded_until)
-        until = as_utc(until) if until else _just_after_last_arrival(usage)
-        if until is None or (loaded_until and until <= loaded_until):
+        usage, arrival = store.inputs.read(GATEWAY_USAGE), F.col("ingested_at")
+        loaded_until, new_files = store.time_reached(LOADED_UNTIL), _stage_new_files(step, usage)
+        pending = usage.where(arrival >= loaded_until) if loaded_until else usage
+        until = as_utc(until) if until else _just_after_last_arrival(pending)
+        until = max(filter(None, [until, loaded_until]), default=None)
+        if until is None or (until == loaded_until and not new_files):
             return
+        if loaded_until and new_files:
+            location = store.inputs.location(GATEWAY_USAGE)
+            lagging = read_files(store.spark, GATEWAY_USAGE, location, new_files)
+            pending = pending.drop("usage_date").unionByName(lagging.where(arrival < loaded_until))
 
         load = int(store.progress(LOAD_COUNT) or 0) + 1
-        increment = daily_rollup(usage.where(F.col("ingested_at") < until))
-        increment = step.keep(increment.withColumn("last_load", F.lit(load)))
-        merge_by_date(step, DAILY_ROLLUP, increment, F.col("usage_date"), _add_increment)
-        step.record_time(LOADED_UNTIL, until)
-        step.record(LOAD_COUNT, str(load))
-
+        totals = daily_rollup(pending.where(arrival < until))
+        increment = step.keep(totals.withColumn("last_load", F.lit(load)))
 
-def merge_by_date(
-    step: Step,
-    table: Table,
-    changes: DataFrame,
-    day: Column,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> set[str]:
-    """Stage ``merge(stored, changes)`` for the values of ``day`` that ``changes`` has.
+        def add_increment(stored: DataFrame) -> DataFrame:
+            last_load = F.max("last_load").alias("last_load")
+            return usage_totals(stored.unionByName(increment), *ROLLUP_KEY, also=[last_load])
 
-    Only those dates are collected, and they are returned as the names of their parts.
-    """
-    part = day.cast("string")
-    dates = {row[0] for row in changes.select(part).distinct().collect()}
-    step.replace_parts(table, merge(step.read(table, dates), changes), part, dates)
-    return dates
+        merge_parts(step, DAILY_ROLLUP, increment, F.col("usage_date"), add_increment)
+        step.record_time(LOADED_UNTIL, until)
+        step.record(LOAD_COUNT, str(load))
 
 
-def _add_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    last_load = F.max("last_load").alias("last_load")
-    return usage_totals(stored.unionByName(increment), *ROLLUP_KEY, also=[last_load])
+def _stage_new_files(step: Step, usage: DataFrame) -> list[str]:
+    """Record and return the files that no load has seen, out of those that Spark has listed."""
+    present = step.store.spark.createDataFrame(zip(usage.inputFiles()), LOADED_FILES.schema)
+    unseen = step.keep(present.join(step.read(LOADED_FILES), "file", "left_anti"))
+    step.append(LOADED_FILES, unseen)
+    return [row.file for row in unseen.collect()]
 
 
 def _just_after_last_arrival(usage: DataFrame) -> datetime | None:

@@ -1,26 +1,35 @@
-"""What the ready-made queries share: their default dates, and access to a folder of tables."""
+"""What the ready-made queries share: access to a folder of tables."""
 
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenmeter.operators import costs
 from tokenmeter.sources.folders import new_run_folder
-from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, Table
+from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, IDENTITIES, Table
 from tokenmeter.sources.state import StateStore, open_tables
 
-# The moment that queries report on unless given another. It is fixed so that runs are repeatable.
-AS_OF = datetime(2024, 1, 25, 18, tzinfo=UTC)
-
-# Models learn from before this date and are judged from it on: the last full week before AS_OF.
-MODEL_CUTOFF = date(2024, 1, 15)
-
 
 def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """The given tables of ``data_dir``, checked against their declared schemas."""
     return list(map(open_tables(spark, data_dir).read, tables))
 
 
+def of_users(rows: DataFrame, column: str, users: Sequence[str] | None) -> DataFrame:
+    """The rows whose ``column`` is one of ``users``, or all rows. The filter reaches the scan."""
+    return rows if users is None else rows.where(F.col(column).isin(list(users)))
+
+
+def read_users(spark: SparkSession, data_dir: str, users: Sequence[str] | None) -> DataFrame:
+    """One ``email`` for each of ``users``, listed or not; without any, the whole directory."""
+    if users is None:
+        return read(spark, data_dir, IDENTITIES)[0]
+    names = F.lit(sorted(set(users))).cast("array<string>")
+    return spark.range(1).select(F.explode(names).alias("email"))
+
+
 def new_store(spark: SparkSession, data_dir: str) -> StateStore:
     """A state store in a new folder, which starts from the tables of ``data_dir``."""
     return StateStore(open_tables(spark, data_dir), new_run_folder(spark))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenmeter.functions.utc import start_of_day
 from tokenmeter.models import misuse, segments, token_counts, weekly_spend
 from tokenmeter.operators import sketches
-from tokenmeter.queries.common import AS_OF, MODEL_CUTOFF, read
+from tokenmeter.queries.common import read
+from tokenmeter.queries.examples import AS_OF, MODEL_CUTOFF
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,
     DEFAULT_BUDGETS,

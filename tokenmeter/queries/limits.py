@@ -1,5 +1,6 @@
 """Budgets, and how users and groups stand against them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tokenmeter.operators import (
     blocks,
     budgets,
     decisions,
+    default_impact,
     groups,
     overspend,
     snapshots,
@@ -16,8 +18,9 @@ from tokenmeter.operators import (
     warnings,
 )
 from tokenmeter.operators.requests import SAVE_BUDGET, of_operation
-from tokenmeter.plans import exports
-from tokenmeter.queries.common import AS_OF, new_store, read, read_user_costs
+from tokenmeter.plans.decisions import BUDGET_DECISIONS, publish_decisions
+from tokenmeter.queries.common import new_store, of_users, read, read_user_costs, read_users
+from tokenmeter.queries.examples import AS_OF
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,
     BUDGET_WARNINGS,
@@ -29,33 +32,45 @@ from tokenmeter.sources.schemas import (
     USAGE_SNAPSHOTS,
 )
 
-# The comma-separated setting that names administrator groups unless another is given.
-ADMIN_GROUPS = " finops, ,platform-ops ,"
-
 _BUDGETS = (BUDGET_CONFIGS, DEFAULT_BUDGETS)
 
 
-def check_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write, for every directory user, whether their next prompt is allowed and why."""
+def check_budget(
+    spark: SparkSession, data_dir: str, users: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the decision table; return whether the directory's or the given users may go on."""
     store = new_store(spark, data_dir)
-    exports.publish_decisions(store)
-    return store.read(exports.BUDGET_DECISIONS)
+    publish_decisions(store)
+    return decisions.decisions_for(read_users(spark, data_dir, users), store.read(BUDGET_DECISIONS))
+
+
+def latest_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current default budget, if one has been saved."""
+    current = budgets.latest_default(*read(spark, data_dir, DEFAULT_BUDGETS))
+    return current.select(*DEFAULT_BUDGETS.required.names)
 
 
-def effective_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The budget in force for each directory user: their own, or else the current default."""
-    return budgets.effective_budgets(*read(spark, data_dir, IDENTITIES, *_BUDGETS))
+def effective_budgets(
+    spark: SparkSession, data_dir: str, users: Sequence[str] | None = None
+) -> DataFrame:
+    """The budget in force for the directory's or the given users: their own, or the default."""
+    asked_for = read_users(spark, data_dir, users)
+    return budgets.effective_budgets(asked_for, *read(spark, data_dir, *_BUDGETS))
 
 
-def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each directory user's three limits beside their three stored costs."""
-    in_force = effective_budgets(spark, data_dir)
+def budget_status(
+    spark: SparkSession, data_dir: str, users: Sequence[str] | None = None
+) -> DataFrame:
+    """The three limits of the directory's or the given users beside their three stored costs."""
+    in_force = effective_budgets(spark, data_dir, users)
     return decisions.budget_status(in_force, *read(spark, data_dir, USAGE_SNAPSHOTS))
 
 
-def budget_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percent of each limit that each directory user has used, with its dashboard band."""
-    return decisions.budget_utilization(budget_status(spark, data_dir))
+def budget_utilization(
+    spark: SparkSession, data_dir: str, users: Sequence[str] | None = None
+) -> DataFrame:
+    """The percent of each limit that the directory's or the given users have used, and its band."""
+    return decisions.budget_utilization(budget_status(spark, data_dir, users))
 
 
 def budget_violations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -81,11 +96,16 @@ def dormant_budgets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return budgets.dormant_budgets(*tables, as_of)
 
 
-def lookup_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored snapshots of the users whose budgets are about to be edited."""
-    stored, changes = read(spark, data_dir, USAGE_SNAPSHOTS, CHANGE_REQUESTS)
-    edited = of_operation(changes, SAVE_BUDGET).select(F.col("entity_id").alias("email"))
-    return snapshots.lookup_snapshots(stored, edited)
+def lookup_snapshots(
+    spark: SparkSession, data_dir: str, users: Sequence[str] | None = None
+) -> DataFrame:
+    """The stored snapshots of the given users, or of those whose budgets are about to be edited."""
+    if users is None:
+        saves = of_operation(*read(spark, data_dir, CHANGE_REQUESTS), SAVE_BUDGET)
+        asked_for = saves.select(F.col("entity_id").alias("email"))
+    else:
+        asked_for = read_users(spark, data_dir, users)
+    return snapshots.lookup_snapshots(*read(spark, data_dir, USAGE_SNAPSHOTS), asked_for)
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -98,7 +118,7 @@ def snapshot_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def default_budget_impact(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many users each default ever saved would stop at today's spend."""
     costs = read_user_costs(spark, data_dir, as_of)
-    return decisions.default_budget_impact(costs, *read(spark, data_dir, *_BUDGETS))
+    return default_impact.default_budget_impact(costs, *read(spark, data_dir, *_BUDGETS))
 
 
 def daily_limit_overspend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +139,12 @@ def duplicate_charges(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return blocks.duplicate_charges(*tables, as_of)
 
 
-def active_warnings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The active warnings, with those past their expiry marked."""
-    return warnings.active_warnings(*read(spark, data_dir, BUDGET_WARNINGS), as_of)
+def active_warnings(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, users: Sequence[str] | None = None
+) -> DataFrame:
+    """The active warnings of everyone or of the given users, with those past expiry marked."""
+    stored = of_users(*read(spark, data_dir, BUDGET_WARNINGS), "user_id", users)
+    return warnings.active_warnings(stored, as_of)
 
 
 def expired_warnings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -135,8 +158,8 @@ def new_warnings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return warnings.new_warnings(read_user_costs(spark, data_dir, as_of), *state, as_of)
 
 
-def flag_admins(spark: SparkSession, data_dir: str, admin_groups: str = ADMIN_GROUPS) -> DataFrame:
-    """Who in the directory is an administrator."""
+def flag_admins(spark: SparkSession, data_dir: str, admin_groups: str = "") -> DataFrame:
+    """Who in the directory is in the group ``admins`` or one of the comma-separated others."""
     names = groups.parse_group_list(admin_groups)
     return groups.flag_admins(*read(spark, data_dir, IDENTITIES), names)
 

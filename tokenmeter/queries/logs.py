@@ -1,20 +1,19 @@
 """Landing, combining and checking the two request logs."""
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenmeter.operators import fallback, quality
 from tokenmeter.operators.usage import in_lookback
 from tokenmeter.plans import landing, rollups
-from tokenmeter.queries.common import AS_OF, new_store, read
+from tokenmeter.queries.common import new_store, read
+from tokenmeter.queries.examples import AS_OF, LOAD_BOUNDARIES
 from tokenmeter.sources.folders import new_run_folder
 from tokenmeter.sources.schemas import GATEWAY_USAGE, SERVING_USAGE
 from tokenmeter.sources.state import open_tables
 
-# The arrival times at which one load of the rollup ends and the next begins.
-LOAD_BOUNDARIES = (datetime(2024, 1, 20, tzinfo=UTC), datetime(2024, 1, 25, tzinfo=UTC))
-
 
 def usage_log_ingest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the request log laid out by day, and read the lookback back from it."""
@@ -23,10 +22,12 @@ def usage_log_ingest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return in_lookback(landed, as_of)
 
 
-def daily_rollup_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rollup_increment(
+    spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = LOAD_BOUNDARIES
+) -> DataFrame:
     """Build the daily rollup load by load, each merging only newly arrived rows."""
     store = new_store(spark, data_dir)
-    for until in (*LOAD_BOUNDARIES, None):
+    for until in (*boundaries, None):
         rollups.load_daily_rollup(store, until)
     return store.read(rollups.DAILY_ROLLUP)
 

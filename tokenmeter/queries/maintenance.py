@@ -1,12 +1,13 @@
 """Jobs that change the state tables. Each returns its main table as read back after the run."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenmeter.operators.history import cycle_entry_details
 from tokenmeter.plans import admin, cycles
-from tokenmeter.queries.common import AS_OF, new_store
+from tokenmeter.queries.common import new_store
+from tokenmeter.queries.examples import AS_OF, FIRST_TICK, LAST_TICK
 from tokenmeter.sources.schemas import (
     AUDIT_LOG,
     BUDGET_CONFIGS,
@@ -15,10 +16,6 @@ from tokenmeter.sources.schemas import (
     USAGE_SNAPSHOTS,
 )
 
-# Unless given other ticks, the schedule runs across the midnight after AS_OF.
-FIRST_TICK = datetime(2024, 1, 25, 23, 50, tzinfo=UTC)
-LAST_TICK = datetime(2024, 1, 26, 0, 5, tzinfo=UTC)
-
 
 def usage_snapshot_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF

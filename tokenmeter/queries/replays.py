@@ -1,15 +1,22 @@
-"""The streaming jobs, fed with stored tables in several batches. Each returns its final table."""
+"""The streaming jobs, fed with stored tables in several batches. Each returns its final table.
 
-from datetime import datetime, timedelta
+A table is cut into ``batches`` by arrival time. The job catches up after each delivery and then
+stops, so every replay also restarts it from its checkpoint.
+"""
+
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenmeter.functions.utc import as_utc, start_of_day
+from tokenmeter.functions.utc import as_utc
 from tokenmeter.operators.costs import COST_MEASURES
-from tokenmeter.plans.cycles import CYCLE_INTERVAL
-from tokenmeter.plans.exports import BUDGET_DECISIONS
-from tokenmeter.queries.common import AS_OF, new_store
+from tokenmeter.operators.points import point_time
+from tokenmeter.plans.decisions import BUDGET_DECISIONS
+from tokenmeter.queries.common import new_store
+from tokenmeter.queries.examples import AS_OF, LIVE_TICKS
+from tokenmeter.sources.folders import Folder
 from tokenmeter.sources.schemas import (
     AUDIT_LOG,
     BUDGET_CONFIGS,
@@ -22,109 +29,138 @@ from tokenmeter.sources.schemas import (
     Table,
 )
 from tokenmeter.sources.state import StateStore
-from tokenmeter.sources.streams import replay
+from tokenmeter.sources.streams import arrival_batches, replay
 from tokenmeter.streaming import changes, clocks, enforcement, request_log, telemetry, totals
 
+BATCHES = 3
+
 
 def stream_budget_enforcement(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, batches: int = BATCHES
 ) -> DataFrame:
     """Enforce budgets batch by batch; return each user's final snapshot and decision."""
     store = new_store(spark, data_dir)
-    usage = _replayed(store, GATEWAY_USAGE)
-    enforcement.enforce_budgets(usage, store, clocks.held_clock(as_of)).awaitTermination()
+    for usage in _replayed(store, GATEWAY_USAGE, batches):
+        enforcement.enforce_budgets(usage, store, clocks.held_clock(as_of)).awaitTermination()
     decisions = store.read(BUDGET_DECISIONS).withColumnRenamed("email", "user_id")
     standings = store.read(USAGE_SNAPSHOTS).join(decisions, "user_id")
     return standings.select("user_id", *COST_MEASURES, "allowed", "reason")
 
 
-def stream_live_warnings(spark: SparkSession, data_dir: str, start: datetime = AS_OF) -> DataFrame:
-    """Enforce budgets on a moving clock and on through an idle midnight; return the warnings.
+def stream_live_warnings(
+    spark: SparkSession, data_dir: str, ticks: Sequence[datetime] = LIVE_TICKS
+) -> DataFrame:
+    """Enforce budgets on a clock that moves through ``ticks``; return the warnings.
 
-    While requests come in, the clock moves one cycle per batch from ``start``. When the log is used
-    up it moves on to midnight, where a heartbeat alone rolls the windows over and expires the daily
-    warnings. The command line runs the same job on the real clock.
+    Each tick delivers the requests that had arrived by then. One without any is run by the
+    heartbeat alone, and still rolls the windows over and expires warnings. The command line runs
+    the same job on the real clock.
     """
-    store = new_store(spark, data_dir)
-    usage = clocks.with_heartbeat(_replayed(store, GATEWAY_USAGE))
-    midnight = start_of_day(as_utc(start).date() + timedelta(days=1))
-    for moment in (start, midnight):
-        clock = clocks.ticking_clock(moment, CYCLE_INTERVAL)
-        enforcement.enforce_budgets(usage, store, clock).awaitTermination()
+    store, ticks = new_store(spark, data_dir), sorted(map(as_utc, ticks))
+    waiting, deliveries = store.inputs.read(GATEWAY_USAGE), []
+    for tick in ticks:
+        deliveries.append(waiting.where(F.col("ingested_at") <= tick))
+        waiting = waiting.where(F.col("ingested_at") > tick)
+    for tick, usage in zip(ticks, _delivered(store, GATEWAY_USAGE, deliveries)):
+        enforcement.enforce_budgets(usage, store, clocks.held_clock(tick)).awaitTermination()
     return store.read(BUDGET_WARNINGS)
 
 
-def stream_user_sync(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_user_sync(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, batches: int = BATCHES
+) -> DataFrame:
     """Give users the default as they appear; return the added budgets and their audit counts."""
     store = new_store(spark, data_dir)
-    enforcement.sync_users(_replayed(store, GATEWAY_USAGE), store, as_of).awaitTermination()
+    for usage in _replayed(store, GATEWAY_USAGE, batches):
+        enforcement.sync_users(usage, store, as_of).awaitTermination()
     entries = store.read_written(AUDIT_LOG).groupBy(F.col("user_id").alias("entity_id")).count()
     added = store.read_written(BUDGET_CONFIGS).drop("id", "updated_at", "created_by")
     audited = added.join(entries.withColumnRenamed("count", "audit_entries"), "entity_id", "left")
     return audited.fillna(0, ["audit_entries"])
 
 
-def stream_daily_usage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_daily_usage(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, batches: int = BATCHES
+) -> DataFrame:
     """Keep totals per day, user and endpoint, late rows included."""
     store = new_store(spark, data_dir)
-    totals.track_daily_usage(_replayed(store, GATEWAY_USAGE), store, as_of).awaitTermination()
+    for usage in _replayed(store, GATEWAY_USAGE, batches):
+        totals.track_daily_usage(usage, store, as_of).awaitTermination()
     return store.read(totals.DAILY_USAGE)
 
 
-def stream_endpoint_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_endpoint_load(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, batches: int = BATCHES
+) -> DataFrame:
     """Keep each endpoint's load per hour, in windows that start every fifteen minutes."""
     store = new_store(spark, data_dir)
-    totals.track_endpoint_load(_replayed(store, GATEWAY_USAGE), store, as_of).awaitTermination()
+    for usage in _replayed(store, GATEWAY_USAGE, batches):
+        totals.track_endpoint_load(usage, store, as_of).awaitTermination()
     return store.read(totals.ENDPOINT_LOAD)
 
 
 def stream_threshold_alerts(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, batches: int = BATCHES
 ) -> DataFrame:
     """Alert once at 75 and once at 100 percent of a user's daily limit."""
     store = new_store(spark, data_dir)
-    totals.alert_on_thresholds(_replayed(store, GATEWAY_USAGE), store, as_of).awaitTermination()
+    for usage in _replayed(store, GATEWAY_USAGE, batches):
+        totals.alert_on_thresholds(usage, store, as_of).awaitTermination()
     return store.read(totals.THRESHOLD_ALERTS)
 
 
-def stream_usage_dedup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_usage_dedup(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, batches: int = BATCHES
+) -> DataFrame:
     """Write a clean log that holds each request once, however often it was delivered."""
     store = new_store(spark, data_dir)
-    request_log.drop_redeliveries(_replayed(store, GATEWAY_USAGE), store, as_of).awaitTermination()
+    for usage in _replayed(store, GATEWAY_USAGE, batches):
+        request_log.drop_redeliveries(usage, store, as_of).awaitTermination()
     return store.read(request_log.CLEAN_USAGE)
 
 
 def stream_activity_bursts(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, batches: int = BATCHES
 ) -> DataFrame:
     """Infer working sessions from the pauses between each user's requests."""
     store = new_store(spark, data_dir)
-    usage = _replayed(store, GATEWAY_USAGE)
-    request_log.track_activity_bursts(usage, store, as_of).awaitTermination()
+    for usage in _replayed(store, GATEWAY_USAGE, batches):
+        request_log.track_activity_bursts(usage, store, as_of).awaitTermination()
     return store.read(request_log.ACTIVITY_BURSTS)
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the session table current from registrations that arrive out of order."""
     store = new_store(spark, data_dir)
-    changes.follow_registrations(_replayed(store, CHANGE_REQUESTS), store).awaitTermination()
+    for requests in _replayed(store, CHANGE_REQUESTS, batches):
+        changes.follow_registrations(requests, store).awaitTermination()
     return store.read(SESSION_MAPPINGS).select("session_id", "user_email", "created_at")
 
 
-def stream_budget_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_budget_changes(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the budget table current from a mixed feed of edits, deletions and new defaults."""
     store = new_store(spark, data_dir)
-    changes.follow_budget_changes(_replayed(store, CHANGE_REQUESTS), store).awaitTermination()
+    for requests in _replayed(store, CHANGE_REQUESTS, batches):
+        changes.follow_budget_changes(requests, store).awaitTermination()
     return store.read(BUDGET_CONFIGS).drop("id", "created_by")
 
 
-def stream_metric_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metric_attribution(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Keep per-user telemetry totals current while points and registrations both stream in."""
     store = new_store(spark, data_dir)
-    metrics, requests = _replayed(store, OTEL_METRICS), _replayed(store, CHANGE_REQUESTS)
-    telemetry.attribute_metrics(metrics, requests, store).awaitTermination()
+    replays = (_replayed(store, table, batches) for table in (OTEL_METRICS, CHANGE_REQUESTS))
+    for metrics, requests in zip(*replays):
+        telemetry.attribute_metrics(metrics, requests, store).awaitTermination()
     return store.read(telemetry.USER_METRIC_TOTALS)
 
 
-def _replayed(store: StateStore, table: Table) -> DataFrame:
-    return replay(store.inputs, table, f"{store.folder}/replay")
+def _replayed(store: StateStore, table: Table, batches: int) -> Iterator[DataFrame]:
+    arrival = {GATEWAY_USAGE: F.col("ingested_at"), CHANGE_REQUESTS: F.col("received_at")}
+    order = point_time() if table == OTEL_METRICS else arrival[table]
+    return _delivered(store, table, arrival_batches(store.inputs.read(table), order, batches))
+
+
+def _delivered(store: StateStore, table: Table, batches: list[DataFrame]) -> Iterator[DataFrame]:
+    return replay(batches, table, Folder(store.spark, f"{store.folder}/replay/{table.name}"))

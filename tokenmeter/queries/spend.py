@@ -1,6 +1,6 @@
 """What users, endpoints and groups spend."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenmeter.functions.money import DOLLARS_PER_UNIT
 from tokenmeter.operators import activity, chargeback, costs, prices, sessions
 from tokenmeter.plans import exports
-from tokenmeter.queries.common import AS_OF, read, read_daily_costs, read_user_costs
-from tokenmeter.sources.folders import new_run_folder
+from tokenmeter.queries.common import new_store, read, read_daily_costs, read_user_costs
+from tokenmeter.queries.examples import AS_OF, BACKFILL_FROM, BACKFILL_THROUGH
 from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, IDENTITIES, SESSION_MAPPINGS
 from tokenmeter.sources.state import open_tables
 from tokenmeter.sources.tables import read_table
 
-# The dates that the backfill covers unless given others.
-BACKFILL_FROM, BACKFILL_THROUGH = date(2023, 10, 1), AS_OF.date() - timedelta(days=1)
-
 
 def user_costs(
     spark: SparkSession,
@@ -62,13 +59,12 @@ def cost_window_backfill(
     last_date: date = BACKFILL_THROUGH,
 ) -> DataFrame:
     """Write each user's window costs as they stood at the end of every past day."""
-    inputs = open_tables(spark, data_dir)
-    return exports.backfill_costs(inputs, new_run_folder(spark), first_date, last_date)
+    return exports.backfill_costs(new_store(spark, data_dir), first_date, last_date)
 
 
 def monthly_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each user's monthly statement, with the change from the month before."""
-    return exports.publish_statements(open_tables(spark, data_dir), new_run_folder(spark))
+    return exports.publish_statements(new_store(spark, data_dir))
 
 
 def group_chargeback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -1,5 +1,2 @@
-SELECT email, display_name,
-       email IN (
-           SELECT email FROM {memberships} WHERE group_name IN ('admins', 'finops', 'platform-ops')
-       ) AS is_admin
+SELECT email, display_name, coalesce(list_contains(groups, 'admins'), false) AS is_admin
 FROM identities

@@ -4,6 +4,10 @@ WITH itemized AS (
     FROM {rated_usage}
     WHERE usage_date >= DATE '2023-12-26' AND event_time <= {as_of}
       AND coalesce(input_tokens, 0) >= 0 AND coalesce(output_tokens, 0) >= 0
+      AND endpoint_name NOT IN (
+          SELECT endpoint_name FROM endpoint_prices
+          WHERE dbu_per_input_token < 0 OR dbu_per_output_token < 0
+      )
     GROUP BY requester, usage_date, endpoint_name
 )
 SELECT requester, usage_date, threshold_percent, daily_dollar_limit AS dollar_limit

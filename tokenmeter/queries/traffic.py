@@ -1,13 +1,15 @@
 """Tokens and requests: who sends how much, where and when."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenmeter.functions.periods import LOOKBACK_DAYS
 from tokenmeter.operators import activity, usage
-from tokenmeter.queries.common import AS_OF, read
-from tokenmeter.sources.schemas import GATEWAY_USAGE, IDENTITIES
+from tokenmeter.queries.common import of_users, read, read_users
+from tokenmeter.queries.examples import AS_OF
+from tokenmeter.sources.schemas import GATEWAY_USAGE
 
 
 def top_users(
@@ -28,18 +30,27 @@ def distinct_users(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def daily_usage(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    days: int = LOOKBACK_DAYS,
+    users: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Each user's tokens and requests per active day."""
-    return usage.daily_usage(*read(spark, data_dir, GATEWAY_USAGE), as_of, days)
+    """Tokens and requests per active day, of everyone or of the given users."""
+    log = of_users(*read(spark, data_dir, GATEWAY_USAGE), "requester", users)
+    return usage.daily_usage(log, as_of, days)
 
 
 def usage_history(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    days: int = LOOKBACK_DAYS,
+    users: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each user's days, newest first, with their total and daily average; idle users included."""
-    log, identities = read(spark, data_dir, GATEWAY_USAGE, IDENTITIES)
-    return usage.usage_history(usage.daily_usage(log, as_of, days), identities)
+    daily = daily_usage(spark, data_dir, as_of, days, users)
+    return usage.usage_history(daily, read_users(spark, data_dir, users))
 
 
 def period_usage(spark: SparkSession, data_dir: str) -> DataFrame:

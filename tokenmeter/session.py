@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that shows times in UTC and cleans up after long runs.
+    """A session that shows times in UTC, keeps stream state on disk and cleans up after itself.
 
     Results are the same in any session; sizing is left to ``spark-submit`` and ``settings``.
     """
@@ -19,6 +21,9 @@ def build_session(
             "spark.sql.adaptive.skewJoin.enabled": "true",
             # Unlike the default encoding, this one has statistics that let time filters skip data.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Deduplication remembers every request of the lookback, which no heap could hold.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every column makes plans much slower to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -24,13 +24,21 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is anything at the folder's path."""
+        return self._file_system.exists(self._root)
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file and not a folder."""
+        return self._file_system.isFile(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry called ``name``."""
         return self._file_system.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._file_system.exists(self._root):
+        if not self.exists():
             return []
         entries = self._file_system.listStatus(self._root)
         return sorted(entry.getPath().getName() for entry in entries)

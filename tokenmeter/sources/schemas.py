@@ -54,6 +54,13 @@ TOTALS_DDL = """
     total_tokens bigint, request_count bigint
 """
 
+# A user's dollars, tokens and requests in the three cost windows.
+MEASURES_DDL = f"""
+    dollar_cost_1d {MONEY}, dollar_cost_7d {MONEY}, dollar_cost_30d {MONEY},
+    total_tokens_1d bigint, total_tokens_7d bigint, total_tokens_30d bigint,
+    request_count_1d bigint, request_count_7d bigint, request_count_30d bigint
+"""
+
 GATEWAY_USAGE = Table(
     "gateway_usage", f"{REQUEST_DDL}, ingested_at timestamp", date_partition="usage_date"
 )
@@ -86,14 +93,7 @@ BUDGET_CONFIGS = Table(
 )
 
 USAGE_SNAPSHOTS = Table(
-    "usage_snapshots",
-    f"""
-    id bigint, user_id string,
-    dollar_cost_1d {MONEY}, dollar_cost_7d {MONEY}, dollar_cost_30d {MONEY},
-    total_tokens_1d bigint, total_tokens_7d bigint, total_tokens_30d bigint,
-    request_count_1d bigint, request_count_7d bigint, request_count_30d bigint,
-    updated_at timestamp
-    """,
+    "usage_snapshots", f"id bigint, user_id string, {MEASURES_DDL}, updated_at timestamp"
 )
 
 BUDGET_WARNINGS = Table(

@@ -19,17 +19,13 @@ def write_new(rows: DataFrame, location: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def write_partitions(rows: DataFrame, folder: str, partition: str) -> DataFrame:
-    """Write one Parquet subfolder per value of ``partition`` and return the whole table.
+def append_unseen(stream: DataFrame, folder: str, partition: str) -> DataFrame:
+    """Append what ``stream`` has gained since the last call to a partitioned table; return that.
 
-    Only the partitions that occur in ``rows`` are replaced, so a rerun doubles nothing and loses
-    nothing. Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Spark's file sink records in ``folder`` what it has read and written, so each row lands once.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    (
-        rows.hint("rebalance", partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(folder)
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    writer = stream.hint("rebalance", partition).writeStream.partitionBy(partition)
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{folder}/_checkpoint")
+    writer.start(folder, "parquet").awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(folder).select(*stream.columns)

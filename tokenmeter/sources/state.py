@@ -1,20 +1,19 @@
 """The state folder: the tables that jobs maintain, published together one step at a time.
 
 A cycle changes several tables, and a warning must never exist without its audit entry. So a step
-writes all its output to new Parquet folders and then publishes one small manifest, which names
-the current folders of every table and records how far each job has come::
+has Spark write all its output to new Parquet folders and then publishes one small manifest, which
+names the current folders of every table and records how far each job has come::
 
     manifests/000000007.json
     budget_warnings/000000007-5f0c19aa/part-*.parquet
-    audit_log/000000007-9d41e7b2/part-*.parquet
+    daily_usage/000000007-9d41e7b2/part=2024-01-25/part-*.parquet
 
-Nothing is overwritten. If a step stops before its manifest appears, readers still see the
-previous tables, and the step is simply run again.
+Nothing is overwritten or deleted. If a step stops before its manifest appears, readers still see
+the previous tables, and the step is simply run again.
 """
 
 import json
 import logging
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,23 +34,26 @@ from tokenmeter.sources.tables import Tables, declared_columns, empty_table
 
 _log = logging.getLogger(__name__)
 
-# A table is the union of its parts. This maps the name of each to its folder in the state folder.
-Parts = dict[str, str]
+# The folders of a table, oldest first, each with the name of the part that it belongs to.
+Folders = dict[str, str]
 
-# The part that stands for the input table from which a state table started.
-_SEED = "seed"
-_PART_COLUMN = "part"
+# The part of the rows that were not written by date or bucket.
+UNPARTITIONED = "all"
+
+DEFAULT_BUCKETS = 16
 
-# This many appended parts of one tier are merged into one part of the next tier.
-_PARTS_PER_TIER = 16
+# The folder name that stands for the input table from which a state table started.
+_INPUT = ""
+_PART_COLUMN = "part"
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    tables: dict[str, Parts] = field(default_factory=dict)
+    folders: dict[str, Folders] = field(default_factory=dict)
     progress: dict[str, str] = field(default_factory=dict)
     inputs: dict[str, str] = field(default_factory=dict)
+    buckets: int = 0
 
 
 class StateStore:
@@ -59,19 +61,21 @@ class StateStore:
 
     A table that no step has written yet is read from ``inputs``, which are never modified, or is
     empty if it has no location there. The folder remembers those locations, so later runs need
-    name only the ones that change. Jobs that share a store object take turns; only one application
+    name only the ones that change. Streams split keyed tables into ``buckets`` parts, a number that
+    the folder's first step fixes. Jobs that share a store object take turns; only one application
     should write to a folder at a time.
     """
 
-    def __init__(self, inputs: Tables, folder: str) -> None:
+    def __init__(self, inputs: Tables, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = inputs.spark
         self.folder = folder
         self._manifests = Folder(self.spark, f"{folder}/manifests")
-        self._manifest = _Manifest()
+        published = [name for name in self._manifests.names() if name[0].isdigit()]
+        self._manifest = self._read_manifest(published[-1]) if published else _Manifest()
         self._turn = RLock()
-        self.refresh()
+        self.buckets = self._manifest.buckets or buckets
         self.inputs = replace(inputs, locations={**self._manifest.inputs, **inputs.locations})
-        self._read_seed = cache(self.inputs.read)
+        self._read_input = cache(self.inputs.read)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
@@ -86,38 +90,44 @@ class StateStore:
     def refresh(self) -> None:
         """Catch up with steps that another application has published."""
         with self._turn:
-            version = self._latest_version()
-            if version > self._manifest.version:
-                text = self._manifests.read_text(_manifest_name(version))
-                self._manifest = _Manifest(**json.loads(text))
+            while self._manifests.has(name := _manifest_name(self._manifest.version + 1)):
+                self._manifest = self._read_manifest(name)
 
     def read(self, table: Table, only_parts: Collection[str] | None = None) -> DataFrame:
         """The published rows of ``table``, or of some of its parts."""
-        return self.read_parts(table, self.parts(table), only_parts)
-
-    def read_parts(
-        self, table: Table, parts: Parts, only_parts: Collection[str] | None = None
-    ) -> DataFrame:
-        """The rows of ``table`` if it consisted of ``parts``, or of some of them."""
-        names = [name for name in parts if only_parts is None or name in only_parts]
-        folders = [f"{self.folder}/{parts[name]}" for name in names if name != _SEED]
-        if not folders:
-            return self._read_seed(table) if names else empty_table(self.spark, table)
-        written = self.spark.read.schema(table.schema).parquet(*folders)
-        return self._read_seed(table).unionByName(written) if _SEED in names else written
+        return self.read_folders(table, _within(self.folders(table), only_parts))
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in the given folders of ``table``."""
+        paths = [f"{self.folder}/{name}" for name in folders if name != _INPUT]
+        if not paths:
+            return self._read_input(table) if folders else empty_table(self.spark, table)
+        written = self.spark.read.schema(table.schema).parquet(*paths)
+        return self._read_input(table).unionByName(written) if _INPUT in folders else written
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows of ``table`` that steps wrote, without those still read from the input."""
-        return self.read(table, self.parts(table).keys() - {_SEED})
-
-    def read_last_part(self, table: Table) -> DataFrame:
-        """The part of ``table`` that holds the rows appended last."""
-        return self.read(table, list(self.parts(table))[-1:])
-
-    def parts(self, table: Table) -> Parts:
-        """The parts that ``table`` consists of now, in the order in which they were written."""
-        initial = {_SEED: ""} if table.name in self.inputs.locations else {}
-        return self._manifest.tables.get(table.name, initial)
+        return self.read_folders(table, self.folders(table).keys() - {_INPUT})
+
+    def read_newest(self, table: Table) -> DataFrame:
+        """The rows in the folder of ``table`` that was written last."""
+        return self.read_folders(table, list(self.folders(table))[-1:])
+
+    def folders(self, table: Table) -> Folders:
+        """The folders that ``table`` consists of now."""
+        initial = {_INPUT: UNPARTITIONED} if table.name in self.inputs.locations else {}
+        return self._manifest.folders.get(table.name, initial)
+
+    def unused_paths(self) -> list[str]:
+        """The old manifests and table folders, which may be deleted while no job is running."""
+        latest = _manifest_name(self._manifest.version)
+        unused = [f"manifests/{name}" for name in self._manifests.names() if name != latest]
+        for table, used in self._manifest.folders.items():
+            partly_used = {path.rpartition("/")[0] for path in used}
+            for write in self._subfolders(table):
+                paths = self._subfolders(write) if write in partly_used else [write]
+                unused += [path for path in paths if path not in used]
+        return [f"{self.folder}/{path}" for path in unused]
 
     def progress(self, job: str) -> str | None:
         """What ``job`` last recorded with ``Step.record``."""
@@ -136,25 +146,22 @@ class StateStore:
             before = self._manifest
             step = Step(self, before.version + 1, scratch, writers)
             yield step
-            tables, progress = before.tables | step.written(), before.progress | step.progress
-            if (tables, progress) != (before.tables, before.progress):
-                self._publish(_Manifest(step.version, tables, progress, self.inputs.locations))
+            folders, progress = before.folders | step.written(), before.progress | step.progress
+            if (folders, progress) != (before.folders, before.progress):
+                locations = dict(self.inputs.locations)
+                self._publish(_Manifest(step.version, folders, progress, locations, self.buckets))
 
     def _publish(self, manifest: _Manifest) -> None:
         self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
         self._manifest = manifest
         _log.info("Published step %d in %s: %s", manifest.version, self.folder, manifest.progress)
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so bisection finds the last without listing them all."""
-
-        def is_unpublished(version: int) -> bool:
-            return not self._manifests.has(_manifest_name(version))
+    def _read_manifest(self, name: str) -> _Manifest:
+        return _Manifest(**json.loads(self._manifests.read_text(name)))
 
-        known, stride = self._manifest.version, 1
-        while not is_unpublished(known + stride):
-            known, stride = known + stride, stride * 2
-        return known + bisect_left(range(known + 1, known + stride), True, key=is_unpublished)
+    def _subfolders(self, path: str) -> list[str]:
+        names = Folder(self.spark, f"{self.folder}/{path}").names()
+        return [f"{path}/{name}" for name in names if not name.startswith(("_", "."))]
 
 
 class Step:
@@ -171,15 +178,20 @@ class Step:
         self.progress: dict[str, str] = {}
         self._scratch = scratch
         self._writers = writers
-        self._writes: dict[str, Future[Parts]] = {}
+        self._writes: dict[str, Future[Folders]] = {}
 
     def read(self, table: Table, only_parts: Collection[str] | None = None) -> DataFrame:
         """The rows of ``table``, or of some of its parts, before this step."""
         return self.store.read(table, only_parts)
 
     def read_staged(self, table: Table, only_parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table that this step changes, as soon as they have been written."""
-        return self.store.read_parts(table, self._writes[table.name].result(), only_parts)
+        """The rows of ``table``, or of some of its parts, with what this step has staged so far."""
+        return self.store.read_folders(table, _within(self.staged_folders(table), only_parts))
+
+    def staged_folders(self, table: Table) -> Folders:
+        """The folders that ``table`` will consist of, as soon as they have been written."""
+        write = self._writes.get(table.name)
+        return write.result() if write else self.store.folders(table)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, on shared storage, for use until the step ends."""
@@ -187,28 +199,29 @@ class Step:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._stage(table, self.store.parts(table), lambda: {"all": self._write(table, rows)})
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table as a new part.
+        self._stage(table, self.store.folders(table).values(), lambda: self._write(table, rows))
 
-        Recent parts are merged as they pile up, like the carry of a counter, so that n appends
-        leave about log n parts to list and have rewritten each row about log n times.
-        """
-        tier, merged = _parts_to_merge(self.store.parts(table))
-        rows = self.read(table, merged).unionByName(_conformed(rows, table))
+    def append(self, table: Table, rows: DataFrame, part: Column | None = None) -> None:
+        """Add ``rows``, under the values of ``part`` if given, without rewriting any others."""
 
-        def write() -> Parts:
-            added = {f"tier{tier}-{self.version}": self._write(table, rows)}
-            return {} if self.store.read_parts(table, added).isEmpty() else added
+        def write() -> Folders:
+            if part is not None:
+                return self._write_parts(table, rows, part, ())
+            added = self._write(table, rows)
+            return {} if self.store.read_folders(table, added).isEmpty() else added
 
-        self._stage(table, merged, write)
+        self._stage(table, (), write)
 
     def replace_parts(
-        self, table: Table, rows: DataFrame, part: Column, replaced: Collection[str]
+        self,
+        table: Table,
+        rows: DataFrame,
+        part: Column,
+        replaced: Collection[str],
+        sorted_by: Collection[str] = (),
     ) -> None:
-        """Swap the parts named in ``replaced`` for ``rows``, one part per value of ``part``."""
-        self._stage(table, replaced, lambda: self._write_parts(table, rows, part))
+        """Drop the parts named in ``replaced``, and add ``rows`` under the values of ``part``."""
+        self._stage(table, replaced, lambda: self._write_parts(table, rows, part, sorted_by))
 
     def record(self, job: str, progress: str) -> None:
         """Record how far ``job`` has come once this step is published."""
@@ -218,32 +231,35 @@ class Step:
         """Record that ``job`` has reached ``moment`` once this step is published."""
         self.record(job, as_utc(moment).isoformat())
 
-    def written(self) -> dict[str, Parts]:
-        """Wait for the staged writes, and return the next parts of each changed table."""
+    def written(self) -> dict[str, Folders]:
+        """Wait for the staged writes, and return the next folders of each changed table."""
         return {name: write.result() for name, write in self._writes.items()}
 
-    def _stage(self, table: Table, replaced: Collection[str], write: Callable[[], Parts]) -> None:
+    def _stage(self, table: Table, replaced: Collection[str], write: Callable[[], Folders]) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} can be changed only once in a step")
-        parts = self.store.parts(table)
-        kept = {name: path for name, path in parts.items() if name not in replaced}
+        stored, dropped = self.store.folders(table), set(replaced)
+        kept = {path: part for path, part in stored.items() if part not in dropped}
         in_same_job_group = inheritable_thread_target(self.store.spark)
         self._writes[table.name] = self._writers.submit(in_same_job_group(lambda: kept | write()))
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> Folders:
         path = self._new_path(table)
         _conformed(rows, table).write.parquet(f"{self.store.folder}/{path}")
-        return path
+        return {path: UNPARTITIONED}
 
-    def _write_parts(self, table: Table, rows: DataFrame, part: Column) -> Parts:
+    def _write_parts(
+        self, table: Table, rows: DataFrame, part: Column, sorted_by: Collection[str]
+    ) -> Folders:
         path = self._new_path(table)
         target = Folder(self.store.spark, f"{self.store.folder}/{path}")
         labelled = _conformed(rows, table).withColumn(_PART_COLUMN, part)
         balanced = labelled.hint("rebalance", _PART_COLUMN)
-        balanced.write.parquet(target.path, partitionBy=_PART_COLUMN)
+        ordered = balanced.sortWithinPartitions(_PART_COLUMN, *sorted_by)
+        ordered.write.parquet(target.path, partitionBy=_PART_COLUMN)
         prefix = f"{_PART_COLUMN}="
         written = (name for name in target.names() if name.startswith(prefix))
-        return {name.removeprefix(prefix): f"{path}/{name}" for name in written}
+        return {f"{path}/{name}": name.removeprefix(prefix) for name in written}
 
     def _new_path(self, table: Table) -> str:
         return f"{table.name}/{self.version:09d}-{uuid4().hex[:8]}"
@@ -266,14 +282,8 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return _CurrentTables(spark, {**store.inputs.locations, **in_state}, store)
 
 
-def _parts_to_merge(parts: Parts) -> tuple[int, list[str]]:
-    """The tier of the next appended part, and the parts of the full tiers below it."""
-    tier, merged = 0, []
-    while True:
-        members = [name for name in parts if name.startswith(f"tier{tier}-")]
-        if len(members) + 1 < _PARTS_PER_TIER:
-            return tier, merged
-        tier, merged = tier + 1, merged + members
+def _within(folders: Folders, parts: Collection[str] | None) -> list[str]:
+    return [path for path, part in folders.items() if parts is None or part in parts]
 
 
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:

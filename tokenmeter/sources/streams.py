@@ -1,54 +1,81 @@
-"""Input tables as streams of Parquet files."""
+"""Input tables as streams: followed as files appear, or replayed from their history."""
 
-from math import ceil
+from collections.abc import Iterator, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenmeter.sources.folders import Folder
 from tokenmeter.sources.schemas import Table
-from tokenmeter.sources.tables import Tables, check_schema
-
-REPLAY_BATCHES = 3
+from tokenmeter.sources.tables import (
+    CATALOG_PREFIX,
+    CSV_OPTIONS,
+    check_schema,
+    csv_schema,
+    file_format,
+    read_table,
+)
 
 # Small row groups let many tasks share the few files of a replayed batch.
 _ROW_GROUP_ROWS = 100_000
 
+# By default Spark ignores a file that is dated over a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_stream(
-    spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that are in ``folder`` or appear there later, with the declared schema.
+    """The rows at a location of ``read_table``, and those of files that appear there later.
 
-    If the folder holds files already, their schema is checked first.
+    If there are files already, their schema is checked first.
     """
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.options(maxFilesPerTrigger=files_per_batch)
+    if location.startswith(CATALOG_PREFIX):
+        check_schema(table, spark.table(location.removeprefix(CATALOG_PREFIX)).schema, location)
+        return reader.table(location.removeprefix(CATALOG_PREFIX)).select(*table.schema.names)
+    schema = table.schema
     try:
-        check_schema(table, spark.read.parquet(folder, recursiveFileLookup=True).schema, folder)
+        read_table(spark, table, location)
+        if file_format(location) == "csv":
+            reader, schema = reader.options(**CSV_OPTIONS), csv_schema(spark, table, location)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if Folder(spark, location).is_file():
+        # A file stream takes a folder or a pattern, but not the name of one file.
+        parent, slash, name = location.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    else:
+        path = location
+    stream = reader.load(path, file_format(location), schema, recursiveFileLookup=True)
+    return stream.select(*table.schema.names)
+
+
+def arrival_batches(rows: DataFrame, arrival: Column, batches: int) -> list[DataFrame]:
+    """Cut a table at full hours of ``arrival`` into about equal batches, whatever its files.
+
+    Finding the cuts takes one count per hour. Rows without an arrival come first.
+    """
+    hour = F.coalesce(F.floor(F.unix_seconds(arrival) / 3600), F.lit(0))
+    shares = [number / batches for number in range(1, batches + 1)]
+    cuts = rows.agg(F.percentile(hour, shares)).first()[0] or [0] * batches
+    number = sum(((hour > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    return [rows.where(number == own) for own in range(batches)]
 
 
-def replay(inputs: Tables, table: Table, staging: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of up to ``batches`` batches, to build state from history.
+def replay(batches: Sequence[DataFrame], table: Table, staging: Folder) -> Iterator[DataFrame]:
+    """Deliver ``batches`` into ``staging`` one by one, and yield its stream after each.
 
-    A file is never split between batches. So a table with too few files is first copied, in one
-    pass, into smaller ones in the folder ``staging``. A restart reuses a finished copy.
+    The caller lets its job catch up every time, so that a delivery is exactly one micro-batch. A
+    restart skips the deliveries that were completed.
     """
-    rows, folder = inputs.read(table), inputs.location(table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = _split_copy(rows, Folder(inputs.spark, staging), table.name, 2 * batches)
-        rows = inputs.spark.read.schema(table.schema).parquet(folder)
-    return read_stream(inputs.spark, table, folder, ceil(len(rows.inputFiles()) / batches))
-
-
-def _split_copy(rows: DataFrame, staging: Folder, name: str, files: int) -> str:
-    if not staging.has(name):
-        with staging.publishing_subfolder(name) as draft:
-            writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / files))
-            writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(draft)
-    return f"{staging.path}/{name}"
+    for number, batch in enumerate(batches):
+        if not staging.has(name := f"delivery={number}"):
+            with staging.publishing_subfolder(name) as draft:
+                writer = batch.select(*table.schema.names).write
+                writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(draft)
+        yield read_stream(batch.sparkSession, table, staging.path)

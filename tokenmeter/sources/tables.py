@@ -4,18 +4,22 @@ Given a declared schema, Spark fills a missing column with nulls. Here that woul
 request at zero and let everyone through, so a source is checked before it is read.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from tokenmeter.sources.folders import Folder
 from tokenmeter.sources.schemas import INPUT_TABLES, Table
 
 CATALOG_PREFIX = "table:"
 
+CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or holds it with another type."""
@@ -45,6 +49,13 @@ class Tables:
             raise ValueError(f"no location was given for the table {table.name}")
         return self.locations[table.name]
 
+    def has(self, table: Table) -> bool:
+        """Whether ``table`` has a location, and that is a catalog table or a path that exists."""
+        location = self.locations.get(table.name)
+        if location is None or location.startswith(CATALOG_PREFIX):
+            return location is not None
+        return Folder(self.spark, location).exists()
+
     def read(self, table: Table) -> DataFrame:
         """Read ``table`` from its location."""
         return read_table(self.spark, table, self.location(table))
@@ -56,16 +67,22 @@ def read_table(spark: SparkSession, table: Table, location: str) -> DataFrame:
     ``location`` is ``table:<name>`` for a table of any catalog that the session knows, or a path.
     A path that ends in ``.orc`` or ``.csv`` is read in that format, any other as Parquet.
     """
-    if location.endswith(".csv"):
-        source = _read_csv(spark, table, location)
-    elif location.startswith(CATALOG_PREFIX):
+    if location.startswith(CATALOG_PREFIX):
         source = spark.table(location.removeprefix(CATALOG_PREFIX))
         check_schema(table, source.schema, location)
-    else:
-        file_format = "orc" if location.endswith(".orc") else "parquet"
-        check_schema(table, spark.read.load(location, file_format).schema, location)
-        source = spark.read.load(location, file_format, table.schema)
-    return declared_columns(source, table)
+        return declared_columns(source, table)
+    return _read_paths(spark, table, [location], file_format(location))
+
+
+def read_files(spark: SparkSession, table: Table, location: str, files: Sequence[str]) -> DataFrame:
+    """Read only some of the ``inputFiles()`` of the table at ``location``."""
+    kind = file_format(files[0] if location.startswith(CATALOG_PREFIX) else location)
+    return _read_paths(spark, table, list(map(unquote, files)), kind)
+
+
+def file_format(path: str) -> str:
+    """The format that a path's suffix stands for; Parquet unless it says otherwise."""
+    return next((kind for kind in ("csv", "orc") if path.endswith(f".{kind}")), "parquet")
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -73,14 +90,22 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).select(*map(_null_column, table.schema)).limit(0)
 
 
-def _read_csv(spark: SparkSession, table: Table, location: str) -> DataFrame:
-    """CSV has no types, so the header is checked now and each value when it is read."""
-    options = {"header": True, "escape": '"', "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(location).schema
+def csv_schema(spark: SparkSession, table: Table, path: str) -> StructType:
+    """The declared types in the order of a checked header. Values are checked as they are read."""
+    header = spark.read.options(**CSV_OPTIONS).csv(path).schema
     declared = {field.name: field for field in table.schema}
     schema = StructType([declared.get(field.name, field) for field in header])
-    check_schema(table, schema, location)
-    return spark.read.options(**options).csv(location, schema, enforceSchema=False)
+    check_schema(table, schema, path)
+    return schema
+
+
+def _read_paths(spark: SparkSession, table: Table, paths: list[str], kind: str) -> DataFrame:
+    if kind == "csv":
+        source = spark.read.options(**CSV_OPTIONS).csv(paths, csv_schema(spark, table, paths[0]))
+    else:
+        check_schema(table, spark.read.load(paths, kind).schema, paths[0])
+        source = spark.read.load(paths, kind, table.schema)
+    return declared_columns(source, table)
 
 
 def declared_columns(source: DataFrame, table: Table) -> DataFrame:

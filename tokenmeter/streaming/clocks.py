@@ -1,4 +1,4 @@
-"""What "now" and "the lookback" mean for a stream, live or when history is replayed."""
+"""What "now" means for a stream, and how requests that are dated after it wait for their time."""
 
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
@@ -6,18 +6,16 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenmeter.functions.periods import LOOKBACK_DAYS
-from tokenmeter.functions.utc import as_utc, utc_date, utc_midnight
+from tokenmeter.functions.utc import as_utc, utc_date
 from tokenmeter.operators.usage import in_lookback
+from tokenmeter.sources.schemas import REQUEST_COLUMNS, REQUEST_DDL, Table
+from tokenmeter.sources.state import Step
 
 # Gives the time of a batch from that of the batch before, which is None at first.
 Clock = Callable[[datetime | None], datetime]
 
-# Live, a request may be dated this many days ahead by a wrong client clock and still count.
-_TOLERATED_DAYS_AHEAD = 1
-
-# The lookback, the current day and the tolerance: no row in the lookback is ever this late.
-_WATERMARK_DELAY = f"{LOOKBACK_DAYS + 1 + _TOLERATED_DAYS_AHEAD} days"
+# Requests that are dated further ahead than this share one part, which is looked at again then.
+_FAR_AHEAD = timedelta(days=7)
 
 
 def wall_clock(previous: datetime | None) -> datetime:
@@ -26,9 +24,9 @@ def wall_clock(previous: datetime | None) -> datetime:
     return max(now, previous or now)
 
 
-def held_clock(moment: datetime) -> Clock:
-    """A clock that stands still at ``moment``."""
-    return ticking_clock(moment, timedelta(0))
+def held_clock(moment: datetime | None) -> Clock:
+    """A clock that stands still at ``moment``; without one, the ``wall_clock``."""
+    return ticking_clock(moment, timedelta(0)) if moment else wall_clock
 
 
 def ticking_clock(start: datetime, interval: timedelta) -> Clock:
@@ -37,20 +35,18 @@ def ticking_clock(start: datetime, interval: timedelta) -> Clock:
     return lambda previous: max(start, previous + interval) if previous else start
 
 
-def recent_requests(usage: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The requests in the lookback of ``as_of``, or of each batch's real time if that is None.
+def due_requests(step: Step, job: str, batch: DataFrame, now: datetime) -> DataFrame:
+    """The requests of the lookback that ``job`` is to count now, each exactly once.
 
-    Future-dated rows are dropped before the watermark is taken, so they cannot push it forward.
-    The watermark therefore discards no row; it only frees the state of days that have passed out.
+    A request with a future time is parked in a table of the job's own, by date, and comes out in
+    the first batch at or after that time.
     """
-    if as_of:
-        recent = in_lookback(usage, as_of)
-    else:
-        now = F.current_timestamp()
-        first = utc_midnight(F.date_sub(utc_date(now), LOOKBACK_DAYS))
-        last = now + timedelta(days=_TOLERATED_DAYS_AHEAD)
-        recent = usage.where(F.col("event_time").between(first, last))
-    return recent.withWatermark("event_time", _WATERMARK_DELAY)
+    parked, today = Table(f"{job}_parked", REQUEST_DDL), now.date()
+    reached = [part for part in step.store.folders(parked).values() if part <= today.isoformat()]
+    requests = batch.select(*REQUEST_COLUMNS).unionByName(step.read(parked, reached))
+    part = F.least(utc_date("event_time"), F.lit(today + _FAR_AHEAD))
+    step.replace_parts(parked, requests.where(F.col("event_time") > now), part, reached)
+    return in_lookback(requests, now)
 
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:

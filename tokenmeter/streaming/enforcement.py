@@ -8,30 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tokenmeter.functions.money import DOLLARS_PER_UNIT
-from tokenmeter.functions.periods import lookback_start
-from tokenmeter.functions.text import is_named
 from tokenmeter.functions.utc import utc_date, utc_midnight
-from tokenmeter.operators.decisions import snapshot_decisions
-from tokenmeter.operators.usage import usage_totals
+from tokenmeter.operators.snapshots import merge_snapshots
+from tokenmeter.operators.usage import distinct_users, in_lookback, usage_totals, with_requester
 from tokenmeter.plans import cycles
-from tokenmeter.plans.exports import stage_decisions
-from tokenmeter.sources.schemas import (
-    BUDGET_CONFIGS,
-    DEFAULT_BUDGETS,
-    TOTALS_DDL,
-    USAGE_SNAPSHOTS,
-    Table,
-)
+from tokenmeter.plans.decisions import stage_changed_decisions, stage_decisions
+from tokenmeter.plans.ids import highest_stored_id
+from tokenmeter.plans.parts import bucket, merge_parts
+from tokenmeter.sources.schemas import ENDPOINT_PRICES, TOTALS_DDL, USAGE_SNAPSHOTS, Table
 from tokenmeter.sources.state import StateStore, Step
-from tokenmeter.streaming.clocks import Clock, recent_requests, wall_clock, with_heartbeat
-from tokenmeter.streaming.runner import start_stream
+from tokenmeter.streaming.clocks import Clock, held_clock, wall_clock, with_heartbeat
+from tokenmeter.streaming.runner import start_request_stream
 
-# Token totals that stand in for the request log. They are priced afresh for every evaluation,
-# because rounded costs of batches do not add up to the cost of the whole.
+# Daily token totals that stand in for the request log. A user's totals are priced afresh whenever
+# they change, because rounded costs of batches do not add up to the cost of the whole.
 USAGE_LEDGER = Table("usage_ledger", f"event_time timestamp, {TOTALS_DDL}")
 
-# The name under which the time of the last enforced batch is recorded.
-ENFORCED_UNTIL = "budget_enforcement.time"
+# The names under which the last pricing of the whole ledger is recorded: when, and on what terms.
+_PRICED_AT, _PRICED_ON = "budget_enforcement.priced_at", "budget_enforcement.priced_on"
 
 
 def enforce_budgets(
@@ -41,18 +35,32 @@ def enforce_budgets(
     every: timedelta | None = None,
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
 ) -> StreamingQuery:
-    """After each batch of requests, update snapshots, decisions, warnings and the audit log."""
+    """After each batch of requests, update snapshots, decisions, warnings and the audit log.
 
-    def stage_batch(step: Step, batch: DataFrame) -> None:
-        now = clock(store.time_reached(ENFORCED_UNTIL))
-        costs = cycles.fresh_costs(step, _stage_ledger(step, batch, now), now, dollar_rate)
-        cycles.stage_snapshots(step, costs, now)
-        cycles.append_audit(step, cycles.stage_warnings(step, costs, now))
-        budgets = step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS)
-        stage_decisions(step, snapshot_decisions(step.read_staged(USAGE_SNAPSHOTS), *budgets))
-        step.record_time(ENFORCED_UNTIL, now)
+    Everyone is repriced when the date or the prices change; otherwise only the batch's users are.
+    Warnings are always checked against all stored costs, so expiries and budget edits take effect
+    even while no request comes in.
+    """
 
-    return start_stream("budget_enforcement", usage, store, stage_batch, every)
+    def stage_batch(step: Step, requests: DataFrame, now: datetime) -> None:
+        arrived = step.keep(_daily_totals(with_requester(requests)))
+        prices = store.inputs.read(ENDPOINT_PRICES)
+        checksum = prices.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+        terms = f"{now.date()} {dollar_rate} {checksum}"
+        if terms != store.progress(_PRICED_ON):
+            _reprice_everyone(step, arrived, now, dollar_rate)
+            step.record(_PRICED_ON, terms)
+            step.record_time(_PRICED_AT, priced_at := now)
+        else:
+            _reprice_users(step, arrived, now, dollar_rate)
+            priced_at = store.time_reached(_PRICED_AT)
+        # Older snapshots belong to users who have left the lookback.
+        current = step.read_staged(USAGE_SNAPSHOTS).where(F.col("updated_at") >= priced_at)
+        costs = current.withColumnRenamed("user_id", "requester")
+        cycles.append_audit(step, *cycles.stage_warnings(step, costs, now))
+
+    stream = with_heartbeat(usage)
+    return start_request_stream("budget_enforcement", stream, store, clock, stage_batch, every)
 
 
 def enforce_live(
@@ -62,7 +70,7 @@ def enforce_live(
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
 ) -> StreamingQuery:
     """Enforce budgets on the real clock, rolling over at midnight even if no request comes in."""
-    return enforce_budgets(with_heartbeat(usage), store, wall_clock, every, dollar_rate)
+    return enforce_budgets(usage, store, wall_clock, every, dollar_rate)
 
 
 def sync_users(
@@ -71,35 +79,45 @@ def sync_users(
     as_of: datetime | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Give each user a copy of the default in the first batch that has a request of theirs.
+    """Give each user a copy of the default in the first batch that counts a request of theirs.
 
     The budget table is the only memory, so a user whose budget was deleted gets a new one with
     their next request. ``as_of`` holds the clock still; without it the real time is used.
     """
 
-    def stage_batch(step: Step, batch: DataFrame) -> None:
-        entries = cycles.stage_user_sync(step, batch.distinct(), as_of or wall_clock(None))
-        cycles.append_audit(step, entries)
+    def stage_batch(step: Step, requests: DataFrame, now: datetime) -> None:
+        users = step.keep(distinct_users(requests, now))
+        cycles.append_audit(step, cycles.stage_user_sync(step, users, now))
 
-    users = recent_requests(usage, as_of).where(is_named(F.col("requester"))).select("requester")
-    return start_stream("user_sync", users, store, stage_batch, every)
+    stream, clock = with_heartbeat(usage), held_clock(as_of)
+    return start_request_stream("user_sync", stream, store, clock, stage_batch, every)
 
 
-def _stage_ledger(step: Step, batch: DataFrame, now: datetime) -> DataFrame:
-    """Stage and return the ledger with a batch added. A day's first batch drops the oldest day."""
-    arrived = step.keep(_condensed(batch, now))
+def _reprice_everyone(step: Step, arrived: DataFrame, now: datetime, dollar_rate: Decimal) -> None:
+    """Also condenses the ledger's appends, and drops the days that have left the lookback."""
     ledger = step.read(USAGE_LEDGER).unionByName(arrived)
-    previous = step.store.time_reached(ENFORCED_UNTIL)
-    if previous and previous.date() == now.date():
-        step.append(USAGE_LEDGER, arrived)
-    else:
-        step.replace(USAGE_LEDGER, _condensed(ledger, now))
-    return ledger
-
-
-def _condensed(usage: DataFrame, now: datetime) -> DataFrame:
-    """Totals per day of the lookback. Future-dated rows keep their time and count once it comes."""
-    time = F.col("event_time")
-    counts_from = F.when(time <= now, utc_midnight(utc_date(time))).otherwise(time)
-    current = usage.where(time >= lookback_start(now))
-    return usage_totals(current, counts_from.alias("event_time"), "requester", "endpoint_name")
+    step.replace(USAGE_LEDGER, _daily_totals(in_lookback(ledger, now)))
+    cycles.stage_snapshots(step, cycles.fresh_costs(step, ledger, now, dollar_rate), now)
+    stage_decisions(step)
+
+
+def _reprice_users(step: Step, arrived: DataFrame, now: datetime, dollar_rate: Decimal) -> None:
+    if arrived.isEmpty():
+        return
+    step.append(USAGE_LEDGER, arrived)
+    users = arrived.select("requester").distinct()
+    theirs = step.read(USAGE_LEDGER).join(users, "requester", "left_semi").unionByName(arrived)
+    costs = cycles.fresh_costs(step, theirs, now, dollar_rate)
+
+    def store_costs(stored: DataFrame) -> DataFrame:
+        highest = highest_stored_id(step, USAGE_SNAPSHOTS)
+        return merge_snapshots(stored, costs, now, ids_above=highest)
+
+    changed = costs.withColumnRenamed("requester", "user_id")
+    merge_parts(step, USAGE_SNAPSHOTS, changed, bucket(step, "user_id"), store_costs)
+    stage_changed_decisions(step, changed)
+
+
+def _daily_totals(usage: DataFrame) -> DataFrame:
+    day = utc_midnight(utc_date("event_time")).alias("event_time")
+    return usage_totals(usage, day, "requester", "endpoint_name")

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tokenmeter.functions.periods import lookback_start
+from tokenmeter.functions.periods import LOOKBACK_DAYS
+from tokenmeter.functions.utc import as_utc, micros, utc_date, utc_midnight
 from tokenmeter.operators.activity import BURST_GAP, activity_bursts, activity_spans
+from tokenmeter.plans.parts import merge_parts
 from tokenmeter.sources.schemas import REQUEST_COLUMNS, REQUEST_DDL, Table
 from tokenmeter.sources.state import StateStore, Step
-from tokenmeter.streaming.clocks import recent_requests, wall_clock
-from tokenmeter.streaming.runner import start_stream
+from tokenmeter.streaming.clocks import held_clock, with_heartbeat
+from tokenmeter.streaming.runner import start_request_stream
 
 CLEAN_USAGE = Table("clean_usage", REQUEST_DDL)
 
@@ -26,8 +28,8 @@ ACTIVITY_BURSTS = Table(
     """,
 )
 
-# The part of the burst table that a late request can still change.
-_OPEN_PART = "open"
+# The lookback, the current day and one to spare: no row in the lookback is ever this late.
+_WATERMARK_DELAY = f"{LOOKBACK_DAYS + 2} days"
 
 
 def drop_redeliveries(
@@ -36,24 +38,27 @@ def drop_redeliveries(
     as_of: datetime | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append each request to ``CLEAN_USAGE`` in the first batch that delivers it.
+    """Append each request to its date of ``CLEAN_USAGE`` once, when it is delivered and due.
 
     ``dropDuplicates`` would send every copy of a request to the same task. An aggregate folds
     copies before the shuffle: it notes the first and last batch of each request, and the request is
     new while they are the same.
     """
     first_deliveries = (
-        recent_requests(usage, as_of)
+        _with_safe_watermark(with_heartbeat(usage), as_of)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*REQUEST_COLUMNS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
 
-    def stage_batch(step: Step, batch: DataFrame) -> None:
-        step.append(CLEAN_USAGE, batch)
+    def stage_batch(step: Step, requests: DataFrame, _: datetime) -> None:
+        step.append(CLEAN_USAGE, requests, utc_date("event_time"))
 
-    return start_stream(CLEAN_USAGE.name, first_deliveries, store, stage_batch, every)
+    name, clock = CLEAN_USAGE.name, held_clock(as_of)
+    return start_request_stream(
+        name, first_deliveries, store, clock, stage_batch, every, stateful=True
+    )
 
 
 def track_activity_bursts(
@@ -67,18 +72,43 @@ def track_activity_bursts(
 
     A session window would show a burst only once the whole lookback had passed. So each batch is
     instead merged with the stored bursts of its users, and a late request can join two of them.
-    Bursts that have left the lookback move to parts that no later batch reads.
+    Bursts are stored by the date on which they end, and only dates with a change are rewritten.
     """
-
-    def stage_batch(step: Step, batch: DataFrame) -> None:
-        spans = step.keep(activity_spans(batch, gap))
-        stored = step.read(ACTIVITY_BURSTS, [_OPEN_PART])
-        affected = stored.join(spans, "requester", "left_semi")
-        merged = activity_bursts(affected.unionByName(spans), gap)
-        bursts = stored.join(spans, "requester", "left_anti").unionByName(merged)
-        is_open = F.col("last_request") >= lookback_start(as_of or wall_clock(None)) - gap
-        part = F.when(is_open, _OPEN_PART).otherwise(f"closed-{step.version}")
-        step.replace_parts(ACTIVITY_BURSTS, bursts, part, [_OPEN_PART])
-
-    requests = recent_requests(usage, as_of).select("requester", "event_time", "total_tokens")
-    return start_stream(ACTIVITY_BURSTS.name, requests, store, stage_batch, every)
+    end_date, key = utc_date("last_request"), ["requester", "first_request"]
+
+    def stage_batch(step: Step, requests: DataFrame, _: datetime) -> None:
+        spans = step.keep(activity_spans(requests, gap))
+        earliest = F.unix_micros(F.min("first_request")) - micros(gap)
+        reach = F.timestamp_micros(earliest).alias("reach")
+        first_date = spans.agg(utc_date(reach).cast("string")).first()[0]
+        if first_date is None:
+            return
+        dates = [part for part in store.folders(ACTIVITY_BURSTS).values() if part >= first_date]
+        reachable = step.keep(
+            step.read(ACTIVITY_BURSTS, dates)
+            .join(spans.groupBy("requester").agg(reach), "requester")
+            .where(F.col("last_request") >= F.col("reach"))
+            .drop("reach")
+        )
+        merged = step.keep(activity_bursts(reachable.unionByName(spans), gap))
+        versions = merged.unionByName(reachable).groupBy(*merged.columns).count()
+        changed = step.keep(versions.where(F.col("count") == 1))
+
+        def swap_in(stored: DataFrame) -> DataFrame:
+            untouched = stored.join(changed, key, "left_anti")
+            return untouched.unionByName(merged.join(changed, key, "left_semi"))
+
+        merge_parts(step, ACTIVITY_BURSTS, changed, end_date, swap_in)
+
+    stream, clock = with_heartbeat(usage), held_clock(as_of)
+    return start_request_stream(ACTIVITY_BURSTS.name, stream, store, clock, stage_batch, every)
+
+
+def _with_safe_watermark(usage: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The requests from the start of the lookback on, with a watermark that only past ones move.
+
+    So the watermark never discards a row; it only frees the state of days that have passed out.
+    """
+    now, time = F.lit(as_utc(as_of)) if as_of else F.current_timestamp(), F.col("event_time")
+    past = usage.where(time.between(utc_midnight(F.date_sub(utc_date(now), LOOKBACK_DAYS)), now))
+    return past.withWatermark("event_time", _WATERMARK_DELAY).unionByName(usage.where(time > now))

@@ -1,16 +1,13 @@
 """Runs a stream so that each micro-batch becomes exactly one step of the state store."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tokenmeter.session import is_local
 from tokenmeter.sources.state import StateStore, Step
-
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+from tokenmeter.streaming.clocks import Clock, due_requests
 
 
 def start_stream(
@@ -47,24 +44,30 @@ def start_stream(
         .option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
         .foreachBatch(run_batch)
     )
-    with _state_sized_for_one_machine(stream.sparkSession):
-        if every is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+    if every is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
 
-@contextmanager
-def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts in an untuned local session one state partition per core.
+def start_request_stream(
+    name: str,
+    requests: DataFrame,
+    store: StateStore,
+    clock: Clock,
+    stage_batch: Callable[[Step, DataFrame, datetime], object],
+    every: timedelta | None,
+    stateful: bool = False,
+) -> StreamingQuery:
+    """``start_stream`` for a job that gets each batch's ``due_requests`` and its time.
 
-    Adaptive execution cannot shrink stream state, so Spark's default would write hundreds of tiny
-    state files in every batch.
+    A batch is read twice. If ``requests`` come out of a ``stateful`` operator, it is stored first.
     """
-    if not is_local(spark) or spark.conf.get(_PARTITIONS_SETTING, None):
-        yield
-        return
-    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS_SETTING)
+    time_reached = f"{name}.time"
+
+    def stage_due(step: Step, batch: DataFrame) -> None:
+        now = clock(store.time_reached(time_reached))
+        arrived = step.keep(batch) if stateful else batch
+        stage_batch(step, due_requests(step, name, arrived, now), now)
+        step.record_time(time_reached, now)
+
+    return start_stream(name, requests, store, stage_due, every)

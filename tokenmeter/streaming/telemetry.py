@@ -1,7 +1,8 @@
 """Per-user telemetry totals from two streams: data points and session registrations.
 
-Totals are kept per series, without a user. Owners are attached anew after every batch, so points
-that came before their registration, and sessions that change hands, need no correction.
+Totals are kept per series, per session and per user, and a batch works its way up through them.
+Only the series and sessions that it touches, and their old and new owners, are added up again. So
+points that came before their registration, and sessions that change hands, need no correction.
 """
 
 from datetime import timedelta
@@ -10,9 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tokenmeter.functions.utc import utc_date
+from tokenmeter.operators.joins import join_nulls_equal
 from tokenmeter.operators.points import SESSION_ATTRIBUTE, otel_points
-from tokenmeter.operators.telemetry import SERIES_COLUMNS, readings, totals_by_owner
+from tokenmeter.operators.telemetry import (
+    SERIES_COLUMNS,
+    readings,
+    session_totals,
+    totals_by_owner,
+    with_owner,
+)
 from tokenmeter.plans.admin import stage_registrations
+from tokenmeter.plans.parts import bucket, merge_parts, touched_parts
 from tokenmeter.sources.schemas import SESSION_MAPPINGS, Table
 from tokenmeter.sources.state import StateStore, Step
 from tokenmeter.streaming.runner import start_stream
@@ -22,6 +32,13 @@ USER_METRIC_TOTALS = Table(
     "user_email string, name string, session_count bigint, point_count bigint, total double",
 )
 
+# Stored by the bucket of the owner, like the table above.
+SESSION_TOTALS = Table(
+    "session_totals",
+    "user_email string, session_id string, name string, point_count bigint, total double",
+)
+
+# Stored by the bucket of the session.
 SERIES_TOTALS = Table(
     "series_totals",
     """
@@ -30,11 +47,14 @@ SERIES_TOTALS = Table(
     """,
 )
 
-# Every value that has been counted, by which a resent point is recognised however late it comes.
+# Every counted value, stored by date, by which a resent point is recognised however late it comes.
 COUNTED_READINGS = Table(
     "counted_readings", "series_id binary, point_time timestamp, point_value double"
 )
 
+# The name under which the newest folder of the session table that the totals reflect is recorded.
+_OWNERS_AS_OF = "user_metric_totals.owners_as_of"
+
 
 def attribute_metrics(
     metrics: DataFrame,
@@ -53,21 +73,65 @@ def attribute_metrics(
 
 def _stage_batch(step: Step, batch: DataFrame) -> None:
     rows = step.keep(batch)
-    stage_registrations(step, rows.select("change.*"))
-    arrived = step.keep(readings(rows.select("point.*")))
-    news = step.keep(_uncounted(arrived, step.read(COUNTED_READINGS)))
-    step.append(COUNTED_READINGS, news)
-    step.replace(SERIES_TOTALS, _with_readings_added(step.read(SERIES_TOTALS), news))
-    series, mappings = step.read_staged(SERIES_TOTALS), step.read_staged(SESSION_MAPPINGS)
-    step.replace(USER_METRIC_TOTALS, totals_by_owner(series, mappings))
+    registered = stage_registrations(step, rows.select("change.*"))
+    news = _stage_series(step, step.keep(readings(rows.select("point.*"))))
+    sessions = registered.select("session_id").union(news.select("session_id"))
+    if step.store.progress(_OWNERS_AS_OF) != max(step.store.folders(SESSION_MAPPINGS), default=""):
+        sessions = sessions.union(_registered_by_other_jobs(step))
+    _stage_owners(step, step.keep(sessions.distinct()))
+    step.record(_OWNERS_AS_OF, max(step.staged_folders(SESSION_MAPPINGS), default=""))
+
+
+def _stage_series(step: Step, arrived: DataFrame) -> DataFrame:
+    """Count the readings that have not been counted yet, and return them."""
+    day = utc_date("point_time")
+    news = step.keep(_uncounted(arrived, step.read(COUNTED_READINGS, touched_parts(arrived, day))))
+    step.append(COUNTED_READINGS, news, day)
+
+    def add_news(stored: DataFrame) -> DataFrame:
+        series = news.select("series_id").distinct()
+        changed = _with_readings_added(stored.join(series, "series_id", "left_semi"), news)
+        return stored.join(series, "series_id", "left_anti").unionByName(changed)
+
+    merge_parts(step, SERIES_TOTALS, news, bucket(step, "session_id"), add_news)
+    return news
+
+
+def _stage_owners(step: Step, sessions: DataFrame) -> None:
+    """Add up the given sessions again, and then whoever owns them or did so before."""
+
+    def having(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_nulls_equal(rows, keys, keys.columns, how)
+
+    buckets = touched_parts(sessions, bucket(step, "session_id"))
+    series = having(step.read_staged(SERIES_TOTALS, buckets), sessions)
+    mappings = step.read_staged(SESSION_MAPPINGS, buckets)
+    recounted = step.keep(with_owner(session_totals(series), mappings))
+    before = having(step.read(SESSION_TOTALS), sessions)
+    owners = step.keep(recounted.unionByName(before).select("user_email").distinct())
+
+    def move_sessions(stored: DataFrame) -> DataFrame:
+        return having(stored, sessions, "left_anti").unionByName(recounted)
+
+    by_owner = bucket(step, "user_email")
+    if parts := merge_parts(step, SESSION_TOTALS, owners, by_owner, move_sessions):
+        totals = totals_by_owner(having(step.read_staged(SESSION_TOTALS, parts), owners))
+        others = having(step.read(USER_METRIC_TOTALS, parts), owners, "left_anti")
+        step.replace_parts(USER_METRIC_TOTALS, others.unionByName(totals), by_owner, parts)
+
+
+def _registered_by_other_jobs(step: Step) -> DataFrame:
+    """The sessions whose totals are held under somebody who no longer owns them."""
+    held = step.read(SESSION_TOTALS).select("session_id", F.col("user_email").alias("holder"))
+    owned = with_owner(held, step.read(SESSION_MAPPINGS))
+    return owned.where(~F.col("holder").eqNullSafe(F.col("user_email"))).select("session_id")
 
 
 def _uncounted(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     """The readings that are new, or greater than the ``counted_value`` at the same time."""
     reading = ["series_id", "point_time"]
     earlier = (
-        counted.where(F.col("point_time") >= arrived.agg(F.min("point_time")).scalar())
-        .join(arrived, reading, "left_semi")
+        counted.join(arrived, reading, "left_semi")
         .groupBy(*reading)
         .agg(F.max("point_value").alias("counted_value"))
     )

@@ -1,14 +1,13 @@
 """Running totals of the request stream, and the alerts that follow from them.
 
-Spark keeps the sums as stream state and hands over the groups that changed, which then replace
-their rows in a stored table. ``as_of`` holds the clock still; without it the real time is used.
+A batch is summed up and added to the stored totals of the dates that it touches. Those tables are
+the only state. ``as_of`` holds the clock still; without it the real time is used.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +16,9 @@ from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY
 from tokenmeter.functions.utc import utc_date
 from tokenmeter.operators.costs import spend_by
 from tokenmeter.operators.decisions import reached_thresholds
-from tokenmeter.operators.joins import join_nulls_equal
-from tokenmeter.operators.usage import usage_totals, with_requester
-from tokenmeter.plans.rollups import ROLLUP_KEY, merge_by_date
+from tokenmeter.operators.usage import daily_rollup, usage_totals, with_requester
+from tokenmeter.plans.parts import merge_parts
+from tokenmeter.plans.rollups import ROLLUP_KEY
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,
     DEFAULT_BUDGETS,
@@ -28,8 +27,8 @@ from tokenmeter.sources.schemas import (
     Table,
 )
 from tokenmeter.sources.state import StateStore, Step
-from tokenmeter.streaming.clocks import recent_requests
-from tokenmeter.streaming.runner import start_stream
+from tokenmeter.streaming.clocks import held_clock, with_heartbeat
+from tokenmeter.streaming.runner import start_request_stream
 
 DAILY_USAGE = Table("daily_usage", f"usage_date date, {TOTALS_DDL}")
 
@@ -58,10 +57,11 @@ def track_daily_usage(
 ) -> StreamingQuery:
     """Keep ``DAILY_USAGE`` current, counting late rows for the whole lookback."""
 
-    def stage_batch(step: Step, changed: DataFrame) -> None:
-        _stage_changed(step, DAILY_USAGE, step.keep(changed), ROLLUP_KEY, F.col("usage_date"))
+    def stage_batch(step: Step, requests: DataFrame, _: datetime) -> None:
+        _add_totals(step, DAILY_USAGE, step.keep(daily_rollup(requests)))
 
-    return start_stream(DAILY_USAGE.name, _daily_totals(usage, as_of), store, stage_batch, every)
+    stream, clock = with_heartbeat(usage), held_clock(as_of)
+    return start_request_stream(DAILY_USAGE.name, stream, store, clock, stage_batch, every)
 
 
 def track_endpoint_load(
@@ -71,23 +71,27 @@ def track_endpoint_load(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep ``ENDPOINT_LOAD`` current: one-hour windows that start at every quarter hour."""
-    load = (
-        recent_requests(usage, as_of)
-        .groupBy(F.window("event_time", "1 hour", "15 minutes"), "endpoint_name")
-        .agg(
-            F.count("*").alias("request_count"),
+
+    def combined(loads: DataFrame) -> DataFrame:
+        return loads.groupBy("window_start", "endpoint_name").agg(
+            F.sum("request_count").alias("request_count"),
             sum_or_zero("total_tokens").alias("total_tokens"),
-            F.max("total_tokens").alias("max_tokens"),
+            F.max("max_tokens").alias("max_tokens"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
 
-    def stage_batch(step: Step, changed: DataFrame) -> None:
-        key = ["window_start", "endpoint_name"]
-        _stage_changed(step, ENDPOINT_LOAD, step.keep(changed), key, utc_date("window_start"))
+    def stage_batch(step: Step, requests: DataFrame, _: datetime) -> None:
+        loads = requests.select(
+            F.window("event_time", "1 hour", "15 minutes")["start"].alias("window_start"),
+            "endpoint_name",
+            F.lit(1).alias("request_count"),
+            "total_tokens",
+            F.col("total_tokens").alias("max_tokens"),
+        )
+        added, day = step.keep(combined(loads)), utc_date("window_start")
+        merge_parts(step, ENDPOINT_LOAD, added, day, lambda old: combined(old.unionByName(added)))
 
-    return start_stream(ENDPOINT_LOAD.name, load, store, stage_batch, every)
+    stream, clock = with_heartbeat(usage), held_clock(as_of)
+    return start_request_stream(ENDPOINT_LOAD.name, stream, store, clock, stage_batch, every)
 
 
 def alert_on_thresholds(
@@ -97,37 +101,37 @@ def alert_on_thresholds(
     every: timedelta | None = None,
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
 ) -> StreamingQuery:
-    """Append to ``THRESHOLD_ALERTS`` once as a day's spend nears the limit, and once at it."""
-    day = ["requester", "usage_date"]
-    is_negative = (F.zeroifnull("input_tokens") < 0) | (F.zeroifnull("output_tokens") < 0)
-    charges = with_requester(usage).where(~is_negative)
-
-    def stage_batch(step: Step, batch: DataFrame) -> None:
-        changed = step.keep(batch)
-        dates = _stage_changed(step, ALERTING_USAGE, changed, ROLLUP_KEY, F.col("usage_date"))
-        affected = step.read_staged(ALERTING_USAGE, dates).join(changed, day, "left_semi")
-        costs = spend_by(affected, store.inputs.read(ENDPOINT_PRICES), day, dollar_rate)
-        reached = reached_thresholds(costs, step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS))
-        first_date = changed.agg(F.min("usage_date")).scalar()
-        sent = step.read(THRESHOLD_ALERTS).where(F.col("usage_date") >= first_date)
-        step.append(THRESHOLD_ALERTS, reached.join(sent, [*day, "threshold_percent"], "left_anti"))
+    """Append to ``THRESHOLD_ALERTS`` once as a day's spend nears the limit, and once at it.
 
-    totals = _daily_totals(charges, as_of)
-    return start_stream(THRESHOLD_ALERTS.name, totals, store, stage_batch, every)
+    Negative counts and negative rates are left out, so that no alert depends on the order of rows.
+    """
+    day = ["requester", "usage_date"]
 
+    def without_negative(rows: DataFrame, *amounts: str) -> DataFrame:
+        return rows.where(F.least(*amounts, F.lit(0)) == 0)
+
+    def stage_batch(step: Step, requests: DataFrame, _: datetime) -> None:
+        charges = without_negative(with_requester(requests), "input_tokens", "output_tokens")
+        added = step.keep(daily_rollup(charges))
+        if not (dates := _add_totals(step, ALERTING_USAGE, added)):
+            return
+        prices = store.inputs.read(ENDPOINT_PRICES)
+        prices = without_negative(prices, "dbu_per_input_token", "dbu_per_output_token")
+        affected = step.read_staged(ALERTING_USAGE, dates).join(added, day, "left_semi")
+        costs = spend_by(affected, prices, day, dollar_rate)
+        reached = reached_thresholds(costs, step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS))
+        sent = step.read(THRESHOLD_ALERTS, dates)
+        unsent = reached.join(sent, [*day, "threshold_percent"], "left_anti")
+        step.append(THRESHOLD_ALERTS, unsent, F.col("usage_date"))
 
-def _daily_totals(usage: DataFrame, as_of: datetime | None) -> DataFrame:
-    day = F.window("event_time", "1 day")
-    totals = usage_totals(recent_requests(usage, as_of), day, "requester", "endpoint_name")
-    return totals.withColumn("usage_date", utc_date("window.start")).drop("window")
+    stream, clock = with_heartbeat(usage), held_clock(as_of)
+    return start_request_stream(THRESHOLD_ALERTS.name, stream, store, clock, stage_batch, every)
 
 
-def _stage_changed(
-    step: Step, table: Table, changed: DataFrame, key: Sequence[str], day: Column
-) -> set[str]:
-    """Stage ``table`` with the ``changed`` rows put in, and return the dates that they touch."""
+def _add_totals(step: Step, table: Table, added: DataFrame) -> set[str]:
+    """Stage ``table`` with a ``daily_rollup`` added, and return the parts that this touches."""
 
-    def swap_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return join_nulls_equal(stored, rows, key, "left_anti").unionByName(rows)
+    def add(stored: DataFrame) -> DataFrame:
+        return usage_totals(stored.unionByName(added), *ROLLUP_KEY)
 
-    return merge_by_date(step, table, changed, day, swap_in)
+    return merge_parts(step, table, added, F.col("usage_date"), add)

@@ -53,7 +53,8 @@ def planted(seed: int, count: int) -> list[tuple[str, str]]:
 
 def test_the_longest_fitting_site_rule_decides(pages):
     rows = pages(CASES).withColumns({name: F.lit(7) for name in ("host", "rule", "verdict")})
-    found = rows_of(apply_site_rules(rows, SITE_RULES), "page_id", "host", "path", "rule", "verdict")
+    listed = apply_site_rules(rows, SITE_RULES)
+    found = rows_of(listed, "page_id", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found] == list(CASES.values())
 
 
@@ -71,9 +72,9 @@ def test_planted_combinations_are_mined_and_judge_unseen_urls(pages, labelled):
 
 
 def test_rules_need_their_support_and_their_confidence(labelled):
-    counts = {("rare", "block"): 4, ("even", "block"): 8, ("even", "allow"): 2, ("sure", "block"): 5}
-    rows = [(f"x://{host}/", verdict) for (host, verdict), n in counts.items() for _ in range(n)]
-    assert mine_token_rules(labelled(rows)) == [TokenRule(["host:sure"], "block", 1.0, 5)]
+    counts = [("rare", "block", 4), ("torn", "block", 8), ("torn", "allow", 2), ("bad", "block", 5)]
+    rows = [(f"x://{host}/", verdict) for host, verdict, n in counts for _ in range(n)]
+    assert mine_token_rules(labelled(rows)) == [TokenRule(["host:bad"], "block", 1.0, 5)]
 
 
 def test_a_repeated_url_of_many_tokens_does_not_explode(pages, labelled):

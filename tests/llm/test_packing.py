@@ -8,6 +8,7 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,7 +55,7 @@ def sequence_count(places: list[tuple], capacity: int) -> int:
 @settings(deadline=None, max_examples=1000)
 @given(TRICKY_TEXTS)
 def test_encoding_word_by_word_equals_encoding_the_whole_text(tokenizer, encode, text):
-    ids = np.frombuffer(encode(text.encode()), "<u4").tolist()
+    ids = np.frombuffer(encode(pa.array([text]))[0].as_py(), "<u4").tolist()
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 

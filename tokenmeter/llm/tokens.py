@@ -1,21 +1,25 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-import re
-import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tokenmeter.llm.words import as_bytes, chunks
 
-_ID_BYTES = 4
-_CACHED_WORDS = 600_000
+_ID = np.dtype("<u4")
+
+# Large chunks of text have the fewest distinct words for their size. One takes some 200 MB.
+_CHUNK_BYTES, _CHUNK_ROWS = 36 << 20, 1 << 16
 
 _PIECE = pa.struct(
     {
@@ -28,10 +32,10 @@ _PIECE = pa.struct(
 )
 
 # Latin letters, and any punctuation after them that cannot begin a contraction or a special token.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
 
 # A text on which encoding word by word must agree with the tokenizer, if it is to be used.
-_TRIAL_TEXT = "The  QUICK fox's,\tÉlan... x9y z-z über!!\n(a) 12 Straße$$$ . done?".encode()
+_TRIAL_TEXT = "The  QUICK fox's,\tÉlan... x9y z-z über!!\n(a) 12 Straße$$$ . done?"
 
 
 def default_tokenizer() -> str:
@@ -51,64 +55,85 @@ def token_pieces(
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    step, end = capacity * _ID_BYTES, _packed([end_id])
+    step, end = capacity * _ID.itemsize, np.array([end_id], _ID).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
-            encode, pieces = encode or _encoder(definition.value), []
-            for doc_id, text in zip(rows["doc_id"].to_pylist(), as_bytes(rows["text"])):
-                ids = encode(text) + end
-                for number, start in enumerate(range(0, len(ids), step)):
-                    own = ids[start : start + step]
-                    pieces.append((doc_id, number, number * capacity, len(own) // _ID_BYTES, own))
-            yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
+        for batch in batches:
+            encode = encode or _encoder(definition.value)
+            for rows in map(batch.__getitem__, chunks(batch["text"], _CHUNK_BYTES, _CHUNK_ROWS)):
+                encoded = rows.drop_columns("text").append_column("ids", encode(rows["text"]))
+                for chunk in chunks(encoded["ids"]):
+                    yield pa.RecordBatch.from_struct_array(pa.array(pieces(encoded[chunk]), _PIECE))
+
+    def pieces(encoded: pa.RecordBatch) -> list[tuple]:
+        found = []
+        for doc_id, ids in zip(encoded["doc_id"].to_pylist(), as_bytes(encoded["ids"])):
+            ids += end
+            for number, start in enumerate(range(0, len(ids), step)):
+                own = ids[start : start + step]
+                found.append((doc_id, number, number * capacity, len(own) // _ID.itemsize, own))
+        return found
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, from_arrow_schema(pa.schema(_PIECE)))
 
 
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """From a text to its packed ids; word by word if the vocabulary marks the ends of words."""
+def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """From texts to their packed ids; word by word if the tokenizer allows it."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    whole = partial(_encode_each, tokenizer)
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return whole
+    by_word, trial = _WordEncoder(tokenizer), pa.array([_TRIAL_TEXT])
+    return by_word if by_word(trial) == whole(trial) else whole
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    packed = [_ids(tokenizer, text.decode()).tobytes() for text in as_bytes(texts)]
+    return pa.array(packed, pa.binary())
 
-    def whole(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
-    by_word = _WordCache(tokenizer).encode
-    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    return by_word if marks_word_ends and by_word(_TRIAL_TEXT) == whole(_TRIAL_TEXT) else whole
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, _ID)
 
 
-class _WordCache(dict):
-    """The packed ids of recent words, for a tokenizer that ignores case and white space.
+class _WordEncoder:
+    """Encodes each distinct word once, for a tokenizer that ignores case and white space.
 
-    Most words of a corpus repeat, and looking one up is some fifty times faster than encoding it.
+    Plain words need no normalizing or splitting, so they go straight to the tokenizer's model,
+    many at a time. Its end-of-word marks tell which ids belong to which.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a text."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, key: bytes) -> bytes:
-        word = key.decode()
-        if key.isalpha() and key.islower():
-            ids = _packed([token.id for token in self._model.tokenize(word)])
-        elif (plain := _PLAIN_WORD.fullmatch(word)) and (stem := plain[1].lower()) != word:
-            ids = self[stem.encode()] + self[plain[2].encode()]
-        else:
-            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[key] = ids
-        return ids
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+        self._tokenizer, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        as_bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes_only]
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        vocabulary, mark = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[own for token, own in vocabulary.items() if token.endswith(mark)]] = True
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        offsets, words = split.offsets, split.flatten().dictionary_encode()
+        del split
+        plain = pc.extract_regex(words.dictionary, _PLAIN_WORD)
+        letters = pc.utf8_lower(pc.struct_field(plain, "letters")).dictionary_encode()
+        rest = pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary).dictionary_encode()
+        per_word = pc.binary_join_element_wise(
+            self._encode_plain(letters.dictionary).take(letters.indices).fill_null(b""),
+            _encode_each(self._tokenizer, rest.dictionary).take(rest.indices),
+            b"",
+        )
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, per_word.take(words.indices)), b"")
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        runs = batched(words.to_numpy(zero_copy_only=False), 256)
+        ids = np.concatenate([np.empty(0, _ID), *(_ids(self._bare, " ".join(run)) for run in runs)])
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1) * _ID.itemsize
+        buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)

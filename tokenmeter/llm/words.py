@@ -11,8 +11,6 @@ import xxhash
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_CHUNK_BYTES, _CHUNK_ROWS = 2 << 20, 1024
-
 
 @dataclass(frozen=True)
 class Words:
@@ -39,13 +37,13 @@ class Words:
         return self.total(per_entry.to_numpy(zero_copy_only=False)[self.codes])
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about two megabytes or of one longer text."""
+def chunks(texts: pa.Array, max_bytes: int = 2 << 20, max_rows: int = 1024) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each within the limits or of one longer text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + _CHUNK_BYTES, "right")
-        stop = min(max(int(fitting), start + 1), start + _CHUNK_ROWS)
+        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")
+        stop = min(max(int(fitting), start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
 

@@ -27,6 +27,7 @@ ONE, TWO, OTHER = f"{prose(1, 60)}.", f"{prose(2, 70)}.", f"{prose(3, 14)}."
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Yes</p><p>{TWO}</p>"
 ARTICLE = f"Title {ONE} Yes {TWO}"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
+REPLIES = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 80)}.</p></div>" for n in range(5, 8))
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav>
@@ -39,6 +40,11 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>© 2024 Site</table>",
     "long comments": f"""<article>{BODY}</article><section id="comments"><h2>Replies</h2>
         <article><p>{prose(4, 900)}</p></article></section>""",
+    "unmarked comments": f"<div><div class=x1>{BODY}</div><div class=x2>{REPLIES}</div></div>",
+    "comments under a heading": f"<main>{BODY}<div><h3>3 Comments</h3>{REPLIES}</div></main>",
+    "nested replies": f"<article>{BODY}<article><p>{prose(4, 900)}</p></article></article>",
+    "split article": f"""<div>{OTHER}</div><div><h1>Title</h1><section><p>{ONE}<p>Yes</section>
+        <section><p>{TWO}</section></div>""",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By Someone</p></header><p>{ONE}</p>
         <div class="ad">{OTHER}</div><p>Yes</p><form><p>{OTHER}</p><button>Go</button></form>
         <p>{TWO}</p><div class="share"><a href="/s">Share</a></div></article>""",

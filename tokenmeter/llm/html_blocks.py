@@ -59,7 +59,7 @@ class Element:
         box: The nearest element, this one included, that is not inline.
         hint: What its markup claims: "furniture", "likely furniture", "article" or nothing.
         prose: The characters outside links in all blocks below it.
-        has_title: Whether a top-level heading is below it.
+        has_core: Whether a top-level heading or the ``main`` element is below it.
     """
 
     tag: str
@@ -70,7 +70,7 @@ class Element:
     unseen: bool = False
     in_link: bool = False
     prose: int = 0
-    has_title: bool = False
+    has_core: bool = False
 
 
 @dataclass(slots=True)
@@ -99,7 +99,7 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     parser.end_block()
     for element in reversed(parser.elements[1:]):
         element.parent.prose += element.prose
-        element.parent.has_title |= element.has_title or element.tag == "h1"
+        element.parent.has_core |= element.has_core or element.tag in ("h1", "main")
     return parser.blocks, parser.elements
 
 
@@ -119,7 +119,8 @@ class _BlockParser(HTMLParser):
                 self.handle_data(" ")
             return
         attributes = {name: value or "" for name, value in attrs}
-        hint = _hint(tag, attributes)
+        # In a code listing, a class such as "comment" only sets a colour.
+        hint = "" if self._open["pre"] or self._open["code"] else _hint(tag, attributes)
         unseen = tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)
         inline = unseen or tag in _INLINE and "furniture" not in hint
         if not inline:
@@ -173,7 +174,7 @@ def _hint(tag: str, attributes: dict[str, str]) -> str:
         return "article"
     words = set()
     if attributes and tag not in ("html", "body"):
-        # Ids of headings and sections are often made from their text, and claim nothing.
+        # The ids of headings are often made from their text, and claim nothing.
         named_by = ("class",) if tag in _HEADINGS else ("class", "id", "itemprop")
         names = _DESCRIPTIVE.sub("", " ".join(attributes.get(key, "") for key in named_by))
         words = {word.lower() for word in _NAME_WORD.findall(names)}

@@ -9,7 +9,6 @@ while a stray sentence among the menus goes. Each page is one row, and nothing i
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from math import sumprod
 
 import numpy as np
@@ -17,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenmeter.llm.html_blocks import Block, Element, parse_blocks
+from tokenmeter.llm.html_blocks import Block, Element
 from tokenmeter.llm.min_cut import source_side
+from tokenmeter.llm.page_zones import zoned_blocks
 from tokenmeter.llm.weak_labels import fit_logistic
 from tokenmeter.llm.words import as_bytes, chunks
 
@@ -55,7 +55,7 @@ def fit_block_classifier(pages: DataFrame, sample_size: int = 2000) -> BlockClas
         found = [
             [
                 (_looks(block), zone == "article")
-                for block, zone in _zoned_blocks(html)
+                for block, zone in zoned_blocks(html)
                 if zone in ("article", "furniture")
             ]
             for html in _decoded(documents)
@@ -63,7 +63,7 @@ def fit_block_classifier(pages: DataFrame, sample_size: int = 2000) -> BlockClas
         example = pa.struct({"looks": pa.list_(pa.float64()), "is_content": pa.bool_()})
         return pa.array(found, pa.list_(example))
 
-    ids = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(sample_size)
+    ids = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(sample_size)
     sample = pages.join(F.broadcast(ids), "page_id", "left_semi")
     # Looks are rounded, so this table has a few hundred rows at most.
     counted = sample.select(F.inline_outer(examples("html"))).groupBy("looks", "is_content").count()
@@ -97,7 +97,7 @@ def _decoded(documents: pa.Array) -> Iterator[str]:
 
 
 def _main_text(html: str, weights: Sequence[float]) -> str:
-    zoned = _zoned_blocks(html)
+    zoned = zoned_blocks(html)
     blocks = [block for block, _ in zoned]
     odds = (sumprod(weights, _looks(block)) + ZONE_ODDS[zone] for block, zone in zoned)
     is_content = source_side([round(own * _RESOLUTION) for own in odds], _ties(blocks))
@@ -110,74 +110,6 @@ def _looks(block: Block) -> tuple[float, ...]:
     return 1.0, float(doublings), round(block.link_share * 10) / 10, float(is_sentence)
 
 
-def _zoned_blocks(html: str) -> list[tuple[Block, str]]:
-    """Each block with its zone: furniture, the article, beside it, or open if there is none."""
-    blocks, elements = parse_blocks(html)
-    furniture = _furniture(elements)
-    inside = {_article(blocks, elements, furniture)}
-    inside.update(element for element in elements[1:] if element.parent in inside)
-
-    def zone(block: Block) -> str:
-        outermost = furniture.get(block.element)
-        if outermost is None:
-            return "open" if None in inside else "article" if block.element in inside else "beside"
-        is_title = block.element.tag == "h1" or block.is_heading and outermost.tag == "header"
-        return "article" if is_title and outermost.parent.hint == "article" else "furniture"
-
-    return [(block, zone(block)) for block in blocks]
-
-
-def _furniture(elements: list[Element]) -> dict[Element, Element]:
-    """For each element in page furniture, the outermost element that makes it so.
-
-    A class name or a form around the title and most of the text is layout, not furniture.
-    """
-    outermost = {}
-    for element in elements:
-        is_layout = element.has_title and 2 * element.prose > elements[0].prose
-        if element.parent in outermost:
-            outermost[element] = outermost[element.parent]
-        elif element.hint == "furniture" or element.hint == "likely furniture" and not is_layout:
-            outermost[element] = element
-    return outermost
-
-
-def _article(
-    blocks: list[Block], elements: list[Element], furniture: dict[Element, Element]
-) -> Element | None:
-    """The element that holds the article, if any stands out.
-
-    It holds most of the prose outside furniture. Of such elements, it is the innermost ``article``
-    or ``main``, or else the innermost with the title, or else with nearly all of that prose.
-    """
-    prose, count = dict.fromkeys(elements, 0.0), dict.fromkeys(elements, 0)
-    titled = set()
-    for block in blocks:
-        if block.element not in furniture:
-            prose[block.element] += len(block.text) * (1.01 - block.link_share)
-            count[block.element] += 1
-            if block.element.tag == "h1" and block.link_share < 1:
-                titled.add(block.element)
-    for element in reversed(elements[1:]):
-        prose[element.parent] += prose[element]
-        count[element.parent] += count[element]
-        if element in titled:
-            titled.add(element.parent)
-    total = prose[elements[0]]
-    innermost_first = [
-        element
-        for element in reversed(elements[1:])
-        if 2 * prose[element] > total and element.tag not in ("html", "body")
-    ]
-    choices = chain(
-        (element for element in innermost_first if element.tag in ("article", "main")),
-        (element for element in innermost_first if element in titled and count[element] > 1),
-        (element for element in innermost_first if element.hint == "article"),
-        (each for each in innermost_first if count[each] > 1 and prose[each] > 0.8 * total),
-    )
-    return next(choices, None)
-
-
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Edges from each block to the one before, and to the last before it under the same parent."""
     last_child: dict[Element | None, int] = {}

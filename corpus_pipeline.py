@@ -4,14 +4,20 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of their input.
 Null and empty texts, repeated rows and further columns fare as each operator describes, and an
 empty table passes through every stage.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenmeter.llm import jaccard_join, mixing, personal_data, quality_votes, queries
+from tokenmeter.llm import jaccard_join, mixing, packing, personal_data, quality_votes, queries
 from tokenmeter.llm.frames import read
+from tokenmeter.session import build_session
 from tokenmeter.sources.folders import new_run_folder
+from tokenmeter.sources.sinks import write_new
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +47,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces in sequences of at most 4,096 tokens."""
-    return queries.packing_layout(docs)
+    """Tokenize every row and place its pieces, with their ``ids``, in sequences of 4,096 tokens.
+
+    ``packing.assemble_sequences`` turns the result into one row per sequence.
+    """
+    packed = packing.pack_pieces(queries.checksummed_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -61,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder or table:<name>")
+    arguments = parser.parse_args()
+    packed = run(build_session(), arguments.tables)
+    write_new(packing.assemble_sequences(packed), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -25,7 +25,7 @@ from tokenmeter.llm.tokens import _encoder, default_tokenizer, token_pieces
 
 PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
 
-FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "É", "e\u0301", "ß", "Σ", "İ", "\u00a0"]
+FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "e\u0301", *"ÉßΣİ\u00a0"]
 TRICKY_TEXTS = st.lists(
     st.sampled_from([*FRAGMENTS, *"aB .,!-'=<7\n"]) | st.characters(codec="utf-8")
 ).map("".join)
@@ -92,7 +92,8 @@ def test_the_sample_is_tokenized_exactly_and_packed_nearly_perfectly(spark, samp
 def test_odd_exactly_full_and_repeated_documents_each_get_their_pieces(documents, tokenizer):
     rows = [*enumerate([*ODD_TEXTS, "a " * 4095, "a " * 4096]), (99, "same"), (99, "same")]
     clashing = {"piece": F.lit("x"), "length": F.lit(-1), "offset": F.lit("y")}
-    packed = queries.packing_layout(documents([(None, ""), *rows]).withColumns(clashing))
+    corpus = documents([(None, ""), *rows]).withColumns(clashing)
+    packed = pack_pieces(queries.checksummed_pieces(corpus).withColumn("offset", F.lit("z")))
     expected = [(n, *piece) for n, text in rows for piece in brute_force.pieces(tokenizer, text)]
     assert rows_of(packed, *PIECE) == [(None, *expected[0][1:]), *expected]
     assert sequence_count(rows_of(packed, "sequence_id", "offset", "length"), 4096)
@@ -119,6 +120,6 @@ def test_each_pool_wastes_less_than_one_sequence(spark):
 
 
 def test_no_pieces_give_no_sequences_and_an_overlong_piece_fails(spark, documents):
-    assert rows_of(queries.packing_layout(documents([]))) == []
+    assert rows_of(pack_pieces(queries.checksummed_pieces(documents([])))) == []
     with pytest.raises(PythonException, match="from 0 to 10"):
         pack_pieces(spark.createDataFrame([(None,), (11,)], "length int"), 10).collect()

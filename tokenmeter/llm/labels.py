@@ -19,7 +19,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
+        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(size)
     )

@@ -58,13 +58,14 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return packing_layout(read(spark, data_dir, "documents"), tokenizer_file)
+    pieces = checksummed_pieces(read(spark, data_dir, "documents"), tokenizer_file)
+    return packing.pack_pieces(pieces.drop("ids"))
 
 
-def packing_layout(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenize and pack ``documents``, with a checksum in place of each piece's ids."""
+def checksummed_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The ``token_pieces`` of ``documents``, each with the checksum ``ids_crc32`` of its ids."""
     pieces = tokens.token_pieces(documents, tokenizer_file or tokens.default_tokenizer())
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,4 +11,4 @@ Each layer uses only those listed before it:
 - ``queries``: one ready-made function per report or job, over a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

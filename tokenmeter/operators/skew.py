@@ -16,12 +16,14 @@ from tokenmeter.sources.folders import checkpointed
 # A key with more than this share of the rows is salted. Adaptive execution splits milder skew.
 HOT_SHARE = 0.01
 
-# A group is aggregated in at most this many pieces.
-_PIECES = 4096
-
 _SALT, _PIECE, _SLICE, _ROW, _RUN = "_salt", "_piece", "_slice", "_row", "_run"
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks over which the session of ``rows`` spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def may_be_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column:
     """A condition that holds for every ``key`` with over ``share`` of the rows, and for few others.
 
@@ -40,8 +42,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
     separates even exact copies and is the same when a lost task runs again.
     """
     is_hot = may_be_frequent(facts, key, HOT_SHARE)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, tasks).otherwise(1)
+    salts = F.when(is_hot, shuffle_tasks(facts)).otherwise(1)
     salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*key, _SALT], how).drop(_SALT)
@@ -52,10 +53,10 @@ def with_group_minimum(
 ) -> DataFrame:
     """Add ``name``, the least ``value`` in the row's group of ``keys``. Null keys form groups too.
 
-    A group is cut into pieces by ``spread_by``, and only the pieces' minimums meet in one task.
+    A group is cut by ``spread_by`` into one piece per task, and only the pieces' minimums meet.
     ``rows`` is read twice, so it should be cheap.
     """
-    pieces = rows.withColumn(_PIECE, F.pmod(F.xxhash64(*spread_by), F.lit(_PIECES)))
+    pieces = rows.withColumn(_PIECE, F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_tasks(rows))))
     minimums = (
         pieces.groupBy(*keys, _PIECE)
         .agg(F.min(value).alias(name))

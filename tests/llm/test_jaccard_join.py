@@ -70,6 +70,14 @@ def test_many_shards_and_spread_shingles_lose_no_link(scattered, monkeypatch, pe
     assert rows_of(groups) == brute_force.groups(texts, percent, width)
 
 
+def test_a_bare_passage_connects_the_many_documents_that_it_makes_up_most_of(documents):
+    passage = numbers(0, 88)
+    texts = {n: f"{passage} {prose(n, 12 + n % 12)}" for n in range(300)} | {999: passage}
+    groups = rows_of(near_duplicate_groups(documents(texts.items()), Similarity(**SMALL_TASKS)))
+    assert groups == brute_force.groups(texts)
+    assert Counter(component for _, _, component in groups).most_common(1) == [(0, 251)]
+
+
 def test_all_pairs_between_different_sets_are_found(documents):
     texts = tangled_corpus()
     sets = {doc_id: brute_force.shingle_set(text) for doc_id, text in sorted(texts.items())}

@@ -76,8 +76,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Keep one row of each group of near duplicates, the one with the least ``doc_id``."""
     groups = near_duplicate_groups(documents, similarity)
     copies = checkpointed(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    kept = look_up(one_row_per_id(documents), copies, ["doc_id"], "left_anti")
-    return kept.to(documents.schema.toNullable())
+    rows = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row"))
+    return look_up(rows, copies, ["doc_id"], "left_anti").select("row.*")
 
 
 def similar_pairs(
@@ -156,10 +156,17 @@ def _profiles(postings: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
 
 
 def _blocks(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The profiles in each ``block`` of two or more, with its ``members`` and ``shards``."""
+    """The profiles in each ``block`` of two or more, with its ``members`` and ``shards``.
+
+    ``is_host`` marks those that can be the smaller document of a link in that block.
+    """
     prefixes = profiles.select("doc_id", F.size("lists").alias("postings"), F.inline("prefix"))
     hosted = with_group_minimum(prefixes, ["list_id"], "host", ["doc_id"], "block")
-    members = checkpointed(hosted.select("block", "doc_id", "postings").dropna().distinct())
+    members = checkpointed(
+        hosted.where(F.isnotnull("block"))
+        .groupBy("block", "doc_id", "postings")
+        .agg(F.bool_or(F.isnotnull("host")).alias("is_host"))
+    )
     sizes = members.groupBy("block").agg(
         F.count("*").alias("members"), _tasks_for(F.col("postings"), similarity).alias("shards")
     )
@@ -186,7 +193,8 @@ def _spanning_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough ``(node, peer)`` links to connect whatever all links would connect.
 
     Every shard indexes the anchors first, and so finds the same largest group among them. The
-    documents that connect to this core are settled: no search between two of them is needed.
+    documents that connect to this core are settled. A link that is still missing has an unsettled
+    end and a host at one end, so whichever of these two kinds is rarer searches all the shards.
     """
 
     def connect(rows: pa.Table) -> pa.Table:
@@ -218,10 +226,17 @@ def _spanning_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     connected = checkpointed(dealt.groupBy(*_SHARD).applyInArrow(connect, schema))
     links = connected.select(F.col("doc_id").alias("node"), "peer")
     split = connected.where((F.col("shards") > 1) & (F.col("shard") == _own_shard()))
-    strays = split.where(~F.col("settled"))
-    if strays.count() == 0:
+    is_stray, is_host = ~F.col("settled"), F.col("is_host")
+    unfinished = checkpointed(
+        split.groupBy("block")
+        .agg(F.count_if(is_stray).alias("strays"), F.count_if(is_host).alias("hosts"))
+        .where(F.col("strays") > 0)
+    )
+    if unfinished.isEmpty():
         return links
-    further = _probe_shards(strays, split, similarity).applyInArrow(search, "node long, peer long")
+    is_probe = F.when(F.col("strays") <= F.col("hosts"), is_stray).otherwise(is_host)
+    probes = look_up(split, unfinished, ["block"], "inner").where(is_probe)
+    further = _probe_shards(probes, split, similarity).applyInArrow(search, "node long, peer long")
     return links.union(further)
 
 

@@ -86,4 +86,4 @@ def test_nothing_is_learned_from_no_examples_or_one_class(documents, labels):
 
 def test_texts_are_counted_once_and_never_shuffled(documents, plan_of):
     plan = plan_of(apply_rules(documents([(1, "a")]), [Rule((Threshold("words", True, 1),))]))
-    assert plan.count("count(text") == 1 and "Exchange" not in plan
+    assert plan.count("count(") == 1 and "Exchange" not in plan

@@ -9,6 +9,7 @@
 - ``queries`` applies each of these to a folder of tables.
 
 An operator that adds columns keeps the input's other columns and replaces any of the same name.
+Bytes of a text that are not UTF-8 count as replacement characters.
 """
 
 import sys

@@ -17,6 +17,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text column in which bytes that are not UTF-8 have become replacement characters."""
+    return F.make_valid_utf8(column).alias(column)
+
+
 def look_up(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join ``facts`` to a stored, narrow ``lookup`` that has one row per ``key``.
 

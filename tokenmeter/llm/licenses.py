@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tokenmeter.llm.frames import valid_text
 from tokenmeter.llm.words import as_bytes, chunks
 
 
@@ -91,7 +92,7 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES) -> D
         found = [scanner.scan(text) for chunk in chunks(texts) for text in as_bytes(texts[chunk])]
         return pa.array(found, _SCAN)
 
-    scanned = documents.withColumn("notices", scan("text"))
+    scanned = documents.withColumn("notices", scan(valid_text()))
     return scanned.withColumns({name: F.col("notices")[name] for name in _SCAN.names})
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenmeter.llm.frames import valid_text
 from tokenmeter.llm.html_blocks import Block, Element
 from tokenmeter.llm.min_cut import source_side
 from tokenmeter.llm.page_zones import zoned_blocks
@@ -65,8 +66,9 @@ def fit_block_classifier(pages: DataFrame, sample_size: int = 2000) -> BlockClas
 
     ids = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(sample_size)
     sample = pages.join(F.broadcast(ids), "page_id", "left_semi")
+    blocks = sample.select(F.inline_outer(examples(valid_text("html"))))
     # Looks are rounded, so this table has a few hundred rows at most.
-    counted = sample.select(F.inline_outer(examples("html"))).groupBy("looks", "is_content").count()
+    counted = blocks.groupBy("looks", "is_content").count()
     table = sorted(row for row in counted.collect() if row.looks)
     if len({row.is_content for row in table}) < 2:
         return BlockClassifier()
@@ -89,7 +91,7 @@ def extract_main_text(pages: DataFrame, model: BlockClassifier = BlockClassifier
         texts = (_main_text(html, model.weights) for html in _decoded(documents))
         return pa.array(texts, pa.string(), size=len(documents))
 
-    return pages.withColumn("text", extract("html"))
+    return pages.withColumn("text", extract(valid_text("html")))
 
 
 def _decoded(documents: pa.Array) -> Iterator[str]:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenmeter.llm.frames import constant
+from tokenmeter.llm.frames import constant, let, valid_text
 from tokenmeter.llm.personal_data_labelers import FINDERS, KINDS, LABELERS, Finder
 from tokenmeter.llm.spans import matches, replace_spans
 from tokenmeter.llm.weak_labels import estimate_reliabilities, fit_logistic, log_odds, logistic
@@ -43,7 +43,7 @@ def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
 
     At most one row is collected per combination of votes and shapes, which is 7,776 rows.
     """
-    candidates = documents.select(F.explode_outer(_candidates(F.col("text"))["features"]))
+    candidates = documents.select(F.explode_outer(let(valid_text(), _candidates)["features"]))
     table = sorted(candidates.dropna().groupBy("col").count().collect())
     names = [*LABELERS, *SHAPES]
     features = np.array([row[0] for row in table], float).reshape(-1, len(names))
@@ -66,16 +66,16 @@ def find_personal_data(documents: DataFrame, model: SpanClassifier) -> DataFrame
     address, card number or international phone number is certain and always reported. Any other
     candidate needs a vote in its favour and a probability above one half. Spans may overlap.
     """
-    return documents.withColumn("spans", _spans(F.col("text"), model))
+    return documents.withColumn("spans", let(valid_text(), lambda text: _spans(text, model)))
 
 
 def mask_personal_data(documents: DataFrame, model: SpanClassifier) -> DataFrame:
     """Replace each span in ``text`` by its kind, such as ``[EMAIL]``, and change nothing else."""
-    masked = replace_spans(
-        F.col("text"),
-        _spans(F.col("text"), model),
-        lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")),
-    )
+
+    def placeholder(span: Column) -> Column:
+        return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+
+    masked = let(valid_text(), lambda text: replace_spans(text, _spans(text, model), placeholder))
     return documents.withColumn("text", masked)
 
 

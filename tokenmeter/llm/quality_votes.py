@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokenmeter.llm.frames import valid_text
 from tokenmeter.llm.labels import labelled_sample
 from tokenmeter.llm.words import chunks, hashes, split_words
 
@@ -64,7 +65,7 @@ def fit_neighbours(
         return pa.array([row.tobytes() for rows in vectors for row in rows], pa.binary())
 
     sample = labelled_sample(documents, labels, sample_size)
-    rows = sorted(sample.select("doc_id", "quality", terms("text")).collect())
+    rows = sorted(sample.select("doc_id", "quality", terms(valid_text())).collect())
     if not rows:
         return Neighbours(np.zeros((_TERMS, 1)), np.zeros((1, 1)), np.ones(1), prior=1.0)
     _, quality, packed = zip(*rows)
@@ -102,7 +103,7 @@ def _score(documents: DataFrame, model: Neighbours, voters: int) -> Column:
                 scores.append(_weighted_vote(latent[start : start + _BLOCK_ROWS], labelled, voters))
         return pa.array(np.concatenate(scores))
 
-    return vote("text")
+    return vote(valid_text())
 
 
 def _weighted_vote(block: np.ndarray, model: Neighbours, voters: int) -> np.ndarray:

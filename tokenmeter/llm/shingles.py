@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenmeter.llm.frames import valid_text
 from tokenmeter.llm.words import chunks, hashes, split_words
 
 # One document in this many is looked at to find the most common shingles, of which at most this
@@ -33,7 +34,7 @@ def summarize_sets(documents: DataFrame, width: int) -> DataFrame:
     shingles are looked for, and null for the others.
     """
     is_scout = F.pmod(F.xxhash64("doc_id"), F.lit(_SCOUTED_ONE_IN)) == 0
-    return documents.select("doc_id", "text", is_scout.alias("is_scout")).mapInArrow(
+    return documents.select("doc_id", valid_text(), is_scout.alias("is_scout")).mapInArrow(
         partial(_summaries, width=width),
         "doc_id long, n_shingles long, fingerprint binary, scouted array<long>",
     )
@@ -55,7 +56,7 @@ def shared_postings(
     tasks = max(partitions, ceil(postings / postings_per_task))
     common = spark.sparkContext.broadcast(_common_shingles(sets))
     return (
-        documents.select("doc_id", "text")
+        documents.select("doc_id", valid_text())
         .mapInArrow(
             partial(_deal_postings, width=width, tasks=tasks, common=common),
             "task int, shingles binary, doc_ids binary",

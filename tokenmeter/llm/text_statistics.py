@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tokenmeter.llm.frames import valid_text
 from tokenmeter.llm.words import Words, as_bytes, chunks, split_words
 
 SYMBOLS = b"#*$%&|<>"
@@ -22,7 +23,7 @@ COUNTS = (
 )
 
 
-def text_counts(text: Column | str) -> Column:
+def text_counts(column: str) -> Column:
     """A struct of the ``COUNTS`` of a text, all zero for a null or blank one.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the ``SYMBOLS``. ``n_lines``
@@ -39,7 +40,7 @@ def text_counts(text: Column | str) -> Column:
             counts[:, chunk] = [found[name] for name in COUNTS]
         return pa.StructArray.from_arrays(list(counts), COUNTS)
 
-    return count(text)
+    return count(valid_text(column))
 
 
 def _counts(texts: pa.Array) -> dict[str, np.ndarray | list[int]]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer, pre_tokenizers
 
+from tokenmeter.llm.frames import valid_text
 from tokenmeter.llm.words import as_bytes, chunks
 
 _ID = np.dtype("<u4")
@@ -75,7 +76,7 @@ def token_pieces(
                 found.append((doc_id, number, number * capacity, len(own) // _ID.itemsize, own))
         return found
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(cut, from_arrow_schema(pa.schema(_PIECE)))
 
 

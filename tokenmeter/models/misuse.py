@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenmeter.functions.text import is_named
 from tokenmeter.functions.utc import utc_date, utc_hour
+from tokenmeter.operators.skew import salted_join
 from tokenmeter.operators.usage import dated
 from tokenmeter.sources.folders import checkpointed
 
@@ -80,7 +81,7 @@ def _habit_surprises(usage: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("habit") == habit, divergence)).alias(f"{habit}_surprise")
         for habit in _HABITS
     ]
-    compared = mixes.join(common, ["habit", "value"])
+    compared = salted_join(mixes, common, ["habit", "value"], "inner")
     return compared.groupBy(*_DAY, "request_count", "history_days").agg(*surprises)
 
 

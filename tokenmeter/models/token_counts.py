@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tokenmeter.functions.text import rule_of_thumb_tokens
 from tokenmeter.functions.utc import as_utc
 from tokenmeter.operators.fallback import PAYLOAD_COLUMNS
-from tokenmeter.operators.joins import join_nulls_equal
 from tokenmeter.operators.skew import salted_join
 from tokenmeter.sources.folders import checkpointed
 
@@ -102,8 +101,10 @@ def _habits(requests: DataFrame, is_past: Column) -> DataFrame:
     slope = F.zeroifnull(F.sum("covariation") / (F.sum("variation") + 1))
     overall = totals.withField("slope", slope).withField("largest", F.max("largest"))
     user = Window.partitionBy("requester")
-    endpoints = pairs.groupBy("endpoint_name").agg(totals.alias("endpoint"))
-    levels = join_nulls_equal(pairs, endpoints, ["endpoint_name"], "inner").withColumns(
+    # In a struct, the null endpoint is a key like any other.
+    keyed = pairs.withColumn("endpoint_key", F.struct("endpoint_name"))
+    endpoints = keyed.groupBy("endpoint_key").agg(totals.alias("endpoint"))
+    levels = salted_join(keyed, endpoints, ["endpoint_key"], "inner").withColumns(
         {
             "overall": pairs.agg(overall).scalar(),
             "user": F.struct(*(F.sum(name).over(user).alias(name) for name in _SUMS)),

@@ -13,7 +13,7 @@ REASONS = ("daily_limit", "weekly_limit", "monthly_limit")
 
 def window_costs(requests: list[dict], prices: list[dict], now: datetime) -> dict[str, list]:
     """Each non-null requester's three costs."""
-    today = now.replace(hour=0, minute=0, second=0, microsecond=0)
+    today = _midnight(now)
     starts = [today - timedelta(days=days) for days in (0, today.weekday(), 30)]
     rates = {row["endpoint_name"]: row for row in prices}
     pairs = defaultdict(list)
@@ -74,6 +74,41 @@ def apply_budget_changes(stored: list[dict], changes: Iterable[dict]) -> list[di
     return list(table.values())
 
 
+def replay_enforcement(tables: dict[str, list[dict]], interval: timedelta) -> list[tuple]:
+    """Admit or refuse each request in turn, and sum that up per user and day."""
+    prices, admitted, days = tables["endpoint_prices"], defaultdict(list), defaultdict(list)
+
+    def snapshot(user: str, tick: datetime) -> list | None:
+        earlier = [row for row in admitted[user] if row["event_time"] < tick]
+        while earlier and user not in (costs := window_costs(earlier, prices, tick)):
+            tick = _midnight(tick) - timedelta(microseconds=1)
+        return costs[user] if earlier else None
+
+    def day_cost(user: str, rows: list[dict]) -> Decimal:
+        return window_costs(rows, prices, rows[-1]["event_time"])[user][0] if rows else 0
+
+    usable = (row for row in tables["gateway_usage"] if row["requester"] is not None)
+    for row in sorted(filter(itemgetter("event_time"), usable), key=itemgetter("event_time")):
+        user, time = row["requester"], row["event_time"]
+        costs = snapshot(user, time - (time - _midnight(time)) % interval)
+        broken = violations(tables, user, costs) if costs else []
+        days[user, time.date()].append((row, broken[0][0] if broken else None))
+        if not broken:
+            admitted[user].append(row)
+    result = []
+    for (user, day), outcomes in sorted(days.items()):
+        passed = [row for row, reason in outcomes if not reason]
+        refused = [(row["event_time"], reason) for row, reason in outcomes if reason]
+        spent, asked = day_cost(user, passed), day_cost(user, [row for row, _ in outcomes])
+        first = min(refused, default=(None, None))
+        result.append((user, day, len(passed), len(refused), *first, spent, asked - spent))
+    return result
+
+
+def _midnight(moment: datetime) -> datetime:
+    return moment.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
 def _pair_cost(rows: list[dict], rates: dict, start: datetime) -> Decimal:
     units = Decimal(0)
     for side in ("input", "output"):
@@ -86,7 +121,7 @@ def _pair_cost(rows: list[dict], rates: dict, start: datetime) -> Decimal:
 
 
 def _period_ends(now: datetime) -> list[datetime]:
-    today = now.replace(hour=0, minute=0, second=0, microsecond=0)
+    today = _midnight(now)
     coming = [today + timedelta(days=days) for days in range(1, 32)]
     return [
         coming[0],

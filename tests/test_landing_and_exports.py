@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import FLAT_PRICE, NOW, arrow_table, at, reopened, request
+from tests.builders import FLAT_PRICE, NOW, arrow_table, at, price, reopened, request, usd
 from tests.compare import rows_of
 from tokenmeter.operators.costs import user_costs
-from tokenmeter.plans import exports, landing, rollups
+from tokenmeter.plans import billing, exports, landing, rollups
 from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, USAGE_SNAPSHOTS
 from tokenmeter.sources.state import StateStore
 from tokenmeter.sources.streams import read_stream
@@ -110,6 +110,28 @@ def test_a_backfill_replaces_only_the_dates_asked_for_even_by_nothing(inputs, tm
     assert store.folders(exports.COST_HISTORY) == {untouched: "2023-11-01"}
 
 
+def test_a_late_request_is_booked_once_as_the_change_of_its_whole_month(store_of, stop_before_step):
+    def sent(arrival: str) -> dict:
+        return request("ann", 5, at("2023-11-30"), ingested_at=at(arrival))
+
+    usage = [sent("2023-11-30"), sent("2023-12-01"), request(None, None), request("cy", time=None)]
+    store = store_of(gateway_usage=usage, endpoint_prices=[price("flat", "0.3", 0)])
+    november, december, january = date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1)
+    stop_before_step(2)
+    with pytest.raises(InterruptedError):
+        billing.close_books(store, january, first_close=december)
+    closed = store.folders(billing.BILLING_LEDGER)
+    for _ in range(2):
+        billing.close_books(store := reopened(store), date(2024, 2, 20))
+    assert rows_of(store.read(billing.BILLING_LEDGER)) == [
+        (december, "ann", november, "statement", 1, 5, usd("0.11")),
+        (january, "ann", november, "adjustment", 1, 5, usd("0.10")),
+        (date(2024, 2, 1), None, january, "statement", 1, 0, 0),
+    ]
+    assert closed and closed.items() < store.folders(billing.BILLING_LEDGER).items()
+    assert rows_of(store.read(billing.UNBILLABLE_USAGE), "requester") == [("cy",)]
+
+
 def test_a_backfill_needs_its_dates_in_order(store_of):
     with pytest.raises(ValueError, match="is after the last date"):
         exports.backfill_costs(store_of(), date(2024, 1, 2), date(2024, 1, 1))

@@ -112,6 +112,24 @@ def test_lookup_snapshots_finds_each_named_user_once(report, users, found):
     assert rows == [(*found, *[None] * 8, EARLIER)]
 
 
+def test_user_details_know_even_the_unknown(report):
+    reasons = {"weekly_limit": True, "daily_limit": True, "monthly_limit": None}
+    tables = {
+        "gateway_usage": [request("", -5), request("", None, NOW - DAY), request("", 9, EARLIER)],
+        "budget_configs": [budget(1, "", None, 2)],
+        "default_budgets": [default(1, 5)],
+        "usage_snapshots": [snapshot(1, "", 1, None, 3)],
+        "budget_warnings": [
+            warning(n, "", EARLIER, reason=reason, is_active=reasons[reason])
+            for n, reason in enumerate(reasons)
+        ],
+    }
+    assert report("user_details", {"users": ["", "x", "x"], "days": 7}, **tables) == [
+        ("", "user", None, 2, None, 1, None, 3, 2, -5, -3, "daily_limit,weekly_limit"),
+        ("x", "default", 5, *[None] * 5, 0, 0, 0, ""),
+    ]
+
+
 def test_usage_history_of_given_users_includes_idle_ones(report):
     usage = [request("ann", 5), request("ann", 2, NOW - DAY), request("bob")]
     assert report("usage_history", {"users": ["ann", "idle"]}, gateway_usage=usage) == [

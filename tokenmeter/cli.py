@@ -15,7 +15,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenmeter.plans import admin, cycles, decisions, exports, landing, parts, rollups
+from tokenmeter.plans import admin, billing, cycles, decisions, exports, landing, parts, rollups
 from tokenmeter.queries import (
     audit,
     estimates,
@@ -43,6 +43,7 @@ REPORTS = {
 }
 
 JOBS = {
+    "cycle": admin.run_decision_cycle,
     "evaluate": cycles.run_evaluation,
     "sync-users": cycles.run_user_sync,
     "schedule": cycles.run_schedule,
@@ -57,6 +58,7 @@ JOBS = {
     "load-rollup": rollups.load_daily_rollup,
     "backfill": exports.backfill_costs,
     "statements": exports.publish_statements,
+    "close-books": billing.close_books,
 }
 
 STREAMS = {
@@ -78,6 +80,8 @@ PUBLISHED_TABLES = {
     for table in (
         *STATE_TABLES,
         decisions.BUDGET_DECISIONS,
+        billing.BILLING_LEDGER,
+        billing.UNBILLABLE_USAGE,
         exports.COST_HISTORY,
         exports.MONTHLY_STATEMENTS,
         admin.APPLIED_REQUESTS,

@@ -5,7 +5,7 @@ thirty days ago. So ``7d`` is the week to date, and ``30d`` spans 31 dates whate
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,3 +87,8 @@ def lookback_start(as_of: datetime, days: int = LOOKBACK_DAYS) -> datetime:
 def month_start(as_of: datetime) -> datetime:
     """UTC midnight on the first of the month of ``as_of``."""
     return start_of_day(as_utc(as_of).date().replace(day=1))
+
+
+def next_month(day: date) -> date:
+    """The first date of the month after that of ``day``."""
+    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)

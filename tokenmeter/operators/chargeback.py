@@ -1,11 +1,12 @@
 """Statements of who spent what, for finance."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenmeter.functions.arithmetic import floor_div
+from tokenmeter.functions.arithmetic import floor_div, sum_or_zero
 from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY, from_cents, sum_dollars, to_cents
 from tokenmeter.functions.periods import MONTHLY
 from tokenmeter.functions.text import is_named
@@ -25,6 +26,24 @@ def monthly_chargeback(
     return statements.withColumn("cost_change", (F.col("dollar_cost") - cost_before).cast(MONEY))
 
 
+def unbooked_entries(owed: DataFrame, ledger: DataFrame, closed_on: date) -> DataFrame:
+    """What a close must book so that ``ledger`` adds up to the totals per requester and month.
+
+    Only months with further requests get an entry, so a change of prices alone books nothing.
+    """
+    key, measures = ["requester", "month_start"], ["request_count", "total_tokens", "dollar_cost"]
+    booked = ledger.select(*key, *((-F.col(name)).alias(name) for name in measures))
+    is_current = MONTHLY.end(F.col("month_start")) == closed_on
+    return (
+        owed.unionByName(booked)
+        .groupBy(*key)
+        .agg(*(sum_or_zero(name).alias(name) for name in measures))
+        .where(F.col("request_count") > 0)
+        .withColumn("closed_on", F.lit(closed_on))
+        .withColumn("entry_type", F.when(is_current, "statement").otherwise("adjustment"))
+    )
+
+
 def group_chargeback(costs: DataFrame, identities: DataFrame) -> DataFrame:
     """Split each 30-day cost of ``user_costs`` evenly over the user's groups, to the cent.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenmeter.functions.limits import first_violation, standing, violations
 from tokenmeter.functions.money import MONEY, to_cents
 from tokenmeter.functions.periods import COST_COLUMNS, DAILY, LIMIT_COLUMNS, MONTHLY, PERIODS
-from tokenmeter.operators.budgets import with_budget, with_limits
+from tokenmeter.operators.budgets import DEFAULT, USER, with_budget, with_limits
 from tokenmeter.operators.usage import with_requester
 
 # The share of a limit, in percent, from which the dashboard warns and from which it is used up.
@@ -31,6 +31,27 @@ def decisions_for(users: DataFrame, decisions: DataFrame) -> DataFrame:
     return users.select("email").join(decisions, "email", "left").fillna(True, ["allowed"])
 
 
+def explained_decisions(
+    decisions: DataFrame, configs: DataFrame, defaults: DataFrame, warnings: DataFrame
+) -> DataFrame:
+    """Add to each decision the ``budget_source`` and the user's active ``warning_count``."""
+    budget, email = F.col("budget"), F.col("user_id").alias("email")
+    source = (
+        F.when(budget["entity_type"] == DEFAULT, DEFAULT)
+        .when(budget["is_custom"], "custom")
+        .when(budget["entity_type"] == USER, "copy")
+    )
+    return (
+        with_budget(decisions, "email", configs, defaults)
+        .join(warnings.where("is_active").groupBy(email).count(), "email", "left")
+        .select(
+            *decisions.columns,
+            source.alias("budget_source"),
+            F.zeroifnull("count").alias("warning_count"),
+        )
+    )
+
+
 def snapshot_decisions(snapshots: DataFrame, configs: DataFrame, defaults: DataFrame) -> DataFrame:
     """Whether the user of each snapshot may send the next prompt.
 

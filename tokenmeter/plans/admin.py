@@ -6,9 +6,13 @@ that has grown, without applying or auditing anything twice. A request that arri
 against the filed ones, so it never undoes one with a higher ``seq``.
 """
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenmeter.functions.money import DOLLARS_PER_UNIT
 from tokenmeter.operators import audit, budget_edits
 from tokenmeter.operators.requests import (
     DELETE_BUDGET,
@@ -18,13 +22,14 @@ from tokenmeter.operators.requests import (
     SAVE_DEFAULT_BUDGET,
     applied,
     checked_requests,
+    of_operation,
     rejected,
     without_overtaken,
 )
 from tokenmeter.operators.sessions import merge_sessions
 from tokenmeter.operators.warnings import resolve_warnings
-from tokenmeter.plans.cycles import append_audit
-from tokenmeter.plans.decisions import stage_decisions
+from tokenmeter.plans.cycles import append_audit, run_evaluation
+from tokenmeter.plans.decisions import BUDGET_DECISIONS, publish_decisions, stage_decisions
 from tokenmeter.plans.ids import highest_stored_id, last_reserved_id, reserve_ids
 from tokenmeter.plans.parts import bucket, merge_parts
 from tokenmeter.sources.schemas import (
@@ -42,6 +47,27 @@ from tokenmeter.sources.state import StateStore, Step
 APPLIED_REQUESTS = Table("applied_requests", CHANGE_REQUESTS.ddl, bookkeeping="entity_type string")
 REJECTED_REQUESTS = Table("rejected_requests", f"{CHANGE_REQUESTS.ddl}, cause string")
 
+# The ``created_by`` of the budgets that a mixed feed of changes creates.
+BUDGET_FEED = "budget_feed"
+
+_BUDGET_OPERATIONS = (SAVE_BUDGET, DELETE_BUDGET, SAVE_DEFAULT_BUDGET)
+
+
+def run_decision_cycle(
+    store: StateStore, as_of: datetime, dollar_rate: Decimal = DOLLARS_PER_UNIT
+) -> None:
+    """Apply budget changes and resolutions, sync users, evaluate, and publish it all together."""
+    with store.steps_as_one():
+        published = store.folders(BUDGET_DECISIONS)
+        with store.step() as step:
+            changes = store.inputs.read(CHANGE_REQUESTS)
+            stage_budget_changes(step, changes, highest_stored_id(step, BUDGET_CONFIGS))
+        apply_warning_resolutions(store)
+        run_evaluation(store, as_of, dollar_rate, sync_users=True)
+        # A repeated time is not evaluated again, but further changes must still show.
+        if store.folders(BUDGET_DECISIONS) == published:
+            publish_decisions(store)
+
 
 def apply_budget_saves(store: StateStore) -> None:
     """Upsert the budgets of ``save_budget`` requests, and audit each request."""
@@ -119,6 +145,38 @@ def stage_registrations(step: Step, changes: DataFrame) -> DataFrame:
     return registrations
 
 
+def stage_budget_changes(step: Step, changes: DataFrame, last_original_id: int) -> None:
+    """Stage budgets, defaults and audit entries for a mix of saves, deletions and new defaults.
+
+    The budgets that the feed has created lie above ``last_original_id``, and it cannot delete them.
+    """
+    configs = step.read(BUDGET_CONFIGS)
+    is_own = (F.col("id") > last_original_id) & F.col("created_by").eqNullSafe(BUDGET_FEED)
+    undecided = new_requests(step, changes, *_BUDGET_OPERATIONS)
+    others = of_operation(undecided, SAVE_BUDGET, SAVE_DEFAULT_BUDGET)
+    asked_to_delete = of_operation(undecided, DELETE_BUDGET)
+    decided = budget_edits.checked_deletions(asked_to_delete, configs.where(~is_own))
+    requests = step.keep(decided.unionByName(others, allowMissingColumns=True))
+    saves, deletions, defaults = (of_operation(applied(requests), op) for op in _BUDGET_OPERATIONS)
+    file_requests(step, requests)
+
+    reserve_ids(step)
+    merged = budget_edits.merge_budgets(
+        budget_edits.delete_budgets(stage_defaults(step, defaults, configs), deletions),
+        saves_in_force(step, requests),
+        last_reserved_id(step),
+        creator=BUDGET_FEED,
+        made_by_saves=is_own,
+    )
+    step.replace(BUDGET_CONFIGS, merged)
+    append_audit(
+        step,
+        audit.save_entries(saves),
+        audit.deletion_entries(deletions),
+        audit.default_entries(budget_edits.counted_defaults(applied(requests), configs)),
+    )
+
+
 def saves_in_force(step: Step, requests: DataFrame) -> DataFrame:
     """The saves, filed or new, that make up the budgets of the users whom ``requests`` concern."""
     history = filed_requests(step, SAVE_BUDGET, DELETE_BUDGET)

@@ -7,6 +7,7 @@ table is never behind. A user who has no row in it is allowed.
 from pyspark.sql import DataFrame
 
 from tokenmeter.functions.money import MONEY
+from tokenmeter.operators.budgets import USER, budgets_of
 from tokenmeter.operators.decisions import snapshot_decisions
 from tokenmeter.plans.parts import bucket, put_rows
 from tokenmeter.sources.schemas import (
@@ -28,7 +29,7 @@ BUDGET_DECISIONS = Table(
 
 
 def publish_decisions(store: StateStore) -> None:
-    """Store whether each user with a snapshot, and each user of the directory, may go on."""
+    """Store whether each user who has a snapshot, a budget or a directory entry may go on."""
     with store.step() as step:
         stage_decisions(step)
 
@@ -36,10 +37,11 @@ def publish_decisions(store: StateStore) -> None:
 def stage_decisions(step: Step) -> None:
     """Stage the whole table, sorted so that a lookup by email reads a single row group."""
     decisions, inputs = _decided(step, step.read_staged(USAGE_SNAPSHOTS)), step.store.inputs
+    known = budgets_of(step.read_staged(BUDGET_CONFIGS), USER).select("entity_id").toDF("email")
     if inputs.has(IDENTITIES):
-        everyone = decisions.join(inputs.read(IDENTITIES).select("email"), "email", "full")
-        decisions = everyone.fillna(True, ["allowed"])
-    step.replace(BUDGET_DECISIONS, decisions.orderBy("email"))
+        known = known.union(inputs.read(IDENTITIES).select("email"))
+    everyone = decisions.join(known.distinct(), "email", "full").fillna(True, ["allowed"])
+    step.replace(BUDGET_DECISIONS, everyone.orderBy("email"))
 
 
 def stage_changed_decisions(step: Step, snapshots: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY
+from tokenmeter.functions.periods import next_month
 from tokenmeter.functions.utc import start_of_day
 from tokenmeter.operators.chargeback import monthly_chargeback
 from tokenmeter.operators.cost_history import cost_history
@@ -40,8 +41,7 @@ def publish_statements(
         month_before = (first - timedelta(days=1)).replace(day=1)
         usage = usage.where(F.col("event_time") >= start_of_day(month_before))
     if last_month:
-        month_after = (last_month.replace(day=1) + timedelta(days=31)).replace(day=1)
-        usage = usage.where(F.col("event_time") < start_of_day(month_after))
+        usage = usage.where(F.col("event_time") < start_of_day(next_month(last_month)))
     statements = monthly_chargeback(usage, prices, dollar_rate)
     last = last_month or date.max
     return _replace_dates(store, MONTHLY_STATEMENTS, statements, "month_start", first, last)

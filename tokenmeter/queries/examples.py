@@ -21,3 +21,6 @@ LOAD_BOUNDARIES = (datetime(2024, 1, 20, tzinfo=UTC), datetime(2024, 1, 25, tzin
 _MIDNIGHT = datetime(2024, 1, 26, tzinfo=UTC)
 FIRST_TICK, LAST_TICK = _MIDNIGHT - timedelta(minutes=10), _MIDNIGHT + timedelta(minutes=5)
 LIVE_TICKS = (AS_OF, AS_OF + timedelta(minutes=5), _MIDNIGHT)
+
+# The first and the last date on which the books are closed.
+FIRST_CLOSE, LAST_CLOSE = date(2023, 11, 1), date(2024, 3, 1)

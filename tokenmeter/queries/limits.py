@@ -1,12 +1,14 @@
 """Budgets, and how users and groups stand against them."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenmeter.functions.periods import LOOKBACK_DAYS
 from tokenmeter.operators import (
+    admission,
     blocks,
     budgets,
     decisions,
@@ -15,9 +17,11 @@ from tokenmeter.operators import (
     overspend,
     snapshots,
     usage,
+    user_pages,
     warnings,
 )
 from tokenmeter.operators.requests import SAVE_BUDGET, of_operation
+from tokenmeter.plans.cycles import CYCLE_INTERVAL
 from tokenmeter.plans.decisions import BUDGET_DECISIONS, publish_decisions
 from tokenmeter.queries.common import new_store, of_users, read, read_user_costs, read_users
 from tokenmeter.queries.examples import AS_OF
@@ -31,6 +35,7 @@ from tokenmeter.sources.schemas import (
     IDENTITIES,
     USAGE_SNAPSHOTS,
 )
+from tokenmeter.sources.tables import read_table
 
 _BUDGETS = (BUDGET_CONFIGS, DEFAULT_BUDGETS)
 
@@ -100,14 +105,42 @@ def lookup_snapshots(
     spark: SparkSession, data_dir: str, users: Sequence[str] | None = None
 ) -> DataFrame:
     """The stored snapshots of the given users, or of those whose budgets are about to be edited."""
-    if users is None:
-        saves = of_operation(*read(spark, data_dir, CHANGE_REQUESTS), SAVE_BUDGET)
-        asked_for = saves.select(F.col("entity_id").alias("email"))
-    else:
-        asked_for = read_users(spark, data_dir, users)
+    asked_for = _given_or_edited(spark, data_dir, users)
     return snapshots.lookup_snapshots(*read(spark, data_dir, USAGE_SNAPSHOTS), asked_for)
 
 
+def user_details(
+    spark: SparkSession,
+    data_dir: str,
+    users: Sequence[str] | None = None,
+    as_of: datetime = AS_OF,
+    days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Budget, spend, activity and warnings of the given users, or of those about to be edited."""
+    log, *state = read(spark, data_dir, GATEWAY_USAGE, *_BUDGETS, USAGE_SNAPSHOTS, BUDGET_WARNINGS)
+    activity = user_pages.recent_activity(of_users(log, "requester", users), as_of, days)
+    return user_pages.user_details(_given_or_edited(spark, data_dir, users), activity, *state)
+
+
+def enforcement_replay(
+    spark: SparkSession,
+    data_dir: str,
+    interval: timedelta = CYCLE_INTERVAL,
+    budget_table: str | None = None,
+    default_table: str | None = None,
+) -> DataFrame:
+    """Whom checks every ``interval`` would have refused, day by day, and what that saves.
+
+    ``budget_table`` and ``default_table`` locate budgets to try instead of those in ``data_dir``.
+    """
+    tried = (
+        read_table(spark, table, location) if location else read(spark, data_dir, table)[0]
+        for table, location in zip(_BUDGETS, (budget_table, default_table))
+    )
+    log, prices = read(spark, data_dir, GATEWAY_USAGE, ENDPOINT_PRICES)
+    return admission.enforcement_replay(log, prices, *tried, interval)
+
+
 def snapshot_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each user's stored snapshot still gives the decision that fresh costs would."""
     stored, configs, defaults = read(spark, data_dir, USAGE_SNAPSHOTS, *_BUDGETS)
@@ -176,6 +209,13 @@ def fair_share_limits(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return groups.fair_share_limits(members, *read(spark, data_dir, BUDGET_CONFIGS))
 
 
+def _given_or_edited(spark: SparkSession, data_dir: str, users: Sequence[str] | None) -> DataFrame:
+    if users is not None:
+        return read_users(spark, data_dir, users)
+    saves = of_operation(*read(spark, data_dir, CHANGE_REQUESTS), SAVE_BUDGET)
+    return saves.select(F.col("entity_id").alias("email"))
+
+
 def _member_costs(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     costs = read_user_costs(spark, data_dir, as_of)
     return groups.member_costs(*read(spark, data_dir, IDENTITIES), costs)

@@ -4,14 +4,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenmeter.operators.decisions import explained_decisions
 from tokenmeter.operators.history import cycle_entry_details
 from tokenmeter.plans import admin, cycles
+from tokenmeter.plans.decisions import BUDGET_DECISIONS
 from tokenmeter.queries.common import new_store
 from tokenmeter.queries.examples import AS_OF, FIRST_TICK, LAST_TICK
 from tokenmeter.sources.schemas import (
     AUDIT_LOG,
     BUDGET_CONFIGS,
     BUDGET_WARNINGS,
+    DEFAULT_BUDGETS,
     SESSION_MAPPINGS,
     USAGE_SNAPSHOTS,
 )
@@ -33,6 +36,14 @@ def evaluation_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return store.read(BUDGET_WARNINGS)
 
 
+def decision_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Apply all pending changes, sync users and evaluate; return the published decisions."""
+    store = new_store(spark, data_dir)
+    admin.run_decision_cycle(store, as_of)
+    published = (BUDGET_DECISIONS, BUDGET_CONFIGS, DEFAULT_BUDGETS, BUDGET_WARNINGS)
+    return explained_decisions(*map(store.read, published))
+
+
 def user_sync_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give the default budget to recent users who have none; return the budgets."""
     store = new_store(spark, data_dir)

@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenmeter.functions.money import DOLLARS_PER_UNIT
 from tokenmeter.operators import activity, chargeback, costs, prices, sessions
-from tokenmeter.plans import exports
+from tokenmeter.plans import billing, exports
 from tokenmeter.queries.common import new_store, read, read_daily_costs, read_user_costs
-from tokenmeter.queries.examples import AS_OF, BACKFILL_FROM, BACKFILL_THROUGH
+from tokenmeter.queries.examples import (
+    AS_OF,
+    BACKFILL_FROM,
+    BACKFILL_THROUGH,
+    FIRST_CLOSE,
+    LAST_CLOSE,
+)
 from tokenmeter.sources.schemas import ENDPOINT_PRICES, GATEWAY_USAGE, IDENTITIES, SESSION_MAPPINGS
 from tokenmeter.sources.state import open_tables
 from tokenmeter.sources.tables import read_table
@@ -67,6 +73,15 @@ def monthly_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.publish_statements(new_store(spark, data_dir))
 
 
+def billing_close(
+    spark: SparkSession, data_dir: str, first_close: date = FIRST_CLOSE, through: date = LAST_CLOSE
+) -> DataFrame:
+    """Close the books each month, with late requests as adjustments; return the ledger."""
+    store = new_store(spark, data_dir)
+    billing.close_books(store, through, first_close)
+    return store.read(billing.BILLING_LEDGER)
+
+
 def group_chargeback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 30-day spend divided among directory groups, adding up to the cent."""
     spend = read_user_costs(spark, data_dir, as_of)

@@ -72,7 +72,7 @@ class StateStore:
         self._manifests = Folder(self.spark, f"{folder}/manifests")
         published = [name for name in self._manifests.names() if name[0].isdigit()]
         self._manifest = self._read_manifest(published[-1]) if published else _Manifest()
-        self._turn = RLock()
+        self._turn, self._is_gathering = RLock(), False
         self.buckets = self._manifest.buckets or buckets
         self.inputs = replace(inputs, locations={**self._manifest.inputs, **inputs.locations})
         self._read_input = cache(self.inputs.read)
@@ -90,6 +90,8 @@ class StateStore:
     def refresh(self) -> None:
         """Catch up with steps that another application has published."""
         with self._turn:
+            if self._is_gathering:
+                return
             while self._manifests.has(name := _manifest_name(self._manifest.version + 1)):
                 self._manifest = self._read_manifest(name)
 
@@ -151,7 +153,24 @@ class StateStore:
                 locations = dict(self.inputs.locations)
                 self._publish(_Manifest(step.version, folders, progress, locations, self.buckets))
 
+    @contextmanager
+    def steps_as_one(self) -> Iterator[None]:
+        """Let the steps in a block build on each other, but publish them together or not at all."""
+        with self._turn:
+            self.refresh()
+            before, self._is_gathering = self._manifest, True
+            try:
+                yield
+                gathered = self._manifest
+            finally:
+                self._manifest, self._is_gathering = before, False
+            if gathered != before:
+                self._publish(replace(gathered, version=before.version + 1))
+
     def _publish(self, manifest: _Manifest) -> None:
+        if self._is_gathering:
+            self._manifest = replace(manifest, version=self._manifest.version)
+            return
         self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
         self._manifest = manifest
         _log.info("Published step %d in %s: %s", manifest.version, self.folder, manifest.progress)

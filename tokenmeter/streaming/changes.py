@@ -2,34 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tokenmeter.operators import audit, budget_edits
-from tokenmeter.operators.requests import (
-    DELETE_BUDGET,
-    SAVE_BUDGET,
-    SAVE_DEFAULT_BUDGET,
-    applied,
-    of_operation,
-)
 from tokenmeter.plans import admin
-from tokenmeter.plans.cycles import append_audit
 from tokenmeter.plans.decisions import stage_decisions
-from tokenmeter.plans.ids import last_reserved_id, reserve_ids
+from tokenmeter.plans.ids import highest_stored_id
 from tokenmeter.sources.schemas import BUDGET_CONFIGS
 from tokenmeter.sources.state import StateStore, Step
 from tokenmeter.streaming.runner import start_stream
 
-# The name of the job, and the ``created_by`` of the budgets that it creates.
-BUDGET_FEED = "budget_feed"
-
 # The name under which the highest budget id at the start of the feed is recorded.
 _LAST_ORIGINAL_ID = "budget_feed.last_original_id"
 
-_BUDGET_OPERATIONS = (SAVE_BUDGET, DELETE_BUDGET, SAVE_DEFAULT_BUDGET)
-
 
 def follow_registrations(
     changes: DataFrame, store: StateStore, every: timedelta | None = None
@@ -46,42 +31,11 @@ def follow_budget_changes(
     Deletions never apply to the budgets that this feed creates, whose ids were not known when its
     requests were made. Budgets of an earlier feed are like any others.
     """
-    return start_stream(BUDGET_FEED, changes, store, _stage_budget_changes, every)
-
-
-def _stage_budget_changes(step: Step, changes: DataFrame) -> None:
-    reserve_ids(step)
-    configs, is_own = step.read(BUDGET_CONFIGS), _made_by_this_feed(step)
-    undecided = admin.new_requests(step, changes, *_BUDGET_OPERATIONS)
-    requests = _decided(step, undecided, configs.where(~is_own))
-    saves, deletions, defaults = (of_operation(applied(requests), op) for op in _BUDGET_OPERATIONS)
-    admin.file_requests(step, requests)
-
-    following_default = admin.stage_defaults(step, defaults, configs)
-    merged = budget_edits.merge_budgets(
-        budget_edits.delete_budgets(following_default, deletions),
-        admin.saves_in_force(step, requests),
-        last_reserved_id(step),
-        creator=BUDGET_FEED,
-        made_by_saves=is_own,
-    )
-    step.replace(BUDGET_CONFIGS, merged)
-    append_audit(
-        step,
-        audit.save_entries(saves),
-        audit.deletion_entries(deletions),
-        audit.default_entries(budget_edits.counted_defaults(applied(requests), configs)),
-    )
-    stage_decisions(step)
-
-
-def _made_by_this_feed(step: Step) -> Column:
-    last_original = step.store.progress(_LAST_ORIGINAL_ID) or str(last_reserved_id(step))
-    step.record(_LAST_ORIGINAL_ID, last_original)
-    return (F.col("id") > int(last_original)) & F.col("created_by").eqNullSafe(BUDGET_FEED)
 
+    def stage_batch(step: Step, batch: DataFrame) -> None:
+        original = store.progress(_LAST_ORIGINAL_ID) or highest_stored_id(step, BUDGET_CONFIGS)
+        step.record(_LAST_ORIGINAL_ID, str(original))
+        admin.stage_budget_changes(step, batch, int(original))
+        stage_decisions(step)
 
-def _decided(step: Step, requests: DataFrame, deletable: DataFrame) -> DataFrame:
-    deletions = budget_edits.checked_deletions(of_operation(requests, DELETE_BUDGET), deletable)
-    others = of_operation(requests, SAVE_BUDGET, SAVE_DEFAULT_BUDGET)
-    return step.keep(deletions.unionByName(others, allowMissingColumns=True))
+    return start_stream(admin.BUDGET_FEED, changes, store, stage_batch, every)

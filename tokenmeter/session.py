@@ -27,6 +27,8 @@ def build_session(
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every column makes plans much slower to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A micro-batch generates several hundred classes, which the next one needs again.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             **(settings or {}),
         }

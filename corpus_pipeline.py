@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenmeter.llm import jaccard_join, mixing, packing, personal_data, quality_votes, queries
-from tokenmeter.llm.frames import read
+from tokenmeter.llm.frames import bound_python_batches, read
 from tokenmeter.session import build_session
 from tokenmeter.sources.folders import new_run_folder
 from tokenmeter.sources.sinks import write_new
@@ -22,12 +22,14 @@ from tokenmeter.sources.sinks import write_new
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their labelled neighbours vote to be of low quality."""
+    bound_python_batches(spark)
     model = quality_votes.fit_neighbours(docs, queries.training_labels(spark, sf_dir))
     return quality_votes.keep_good_documents(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
+    bound_python_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -51,6 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     ``packing.assemble_sequences`` turns the result into one row per sequence.
     """
+    bound_python_batches(spark)
     packed = packing.pack_pieces(queries.checksummed_pieces(docs))
     return packed.select(*packed.drop("ids").columns, "ids")
 

@@ -11,6 +11,7 @@ import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import LABELS, document_table, edited, graded, prose, table, write_corpus
+from tokenmeter.llm.frames import bound_python_batches
 from tokenmeter.llm.tokens import default_tokenizer
 
 TEXTS, GRADES = graded(240)
@@ -97,3 +98,12 @@ def test_all_stages_but_the_last_keep_the_columns(spark, data_dir, after):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     empty = write_corpus(tmp_path, documents=document_table([]), labels=table(LABELS, []))
     assert rows_of(corpus_pipeline.run(spark, empty)) == []
+
+
+def test_a_batch_size_that_the_sessions_owner_chose_stays(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    bound_python_batches(session)
+    assert session.conf.get(setting) == "12m"
+    session.conf.set(setting, "1g")
+    bound_python_batches(session)
+    assert session.conf.get(setting) == "1g"

@@ -11,12 +11,24 @@ from tokenmeter.operators.skew import salted_join
 # A lookup of a few fixed-width columns is broadcast up to this many rows, some 10 MB.
 BROADCAST_ROWS = 200_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the corpus tables: documents, labels, pages or embeddings."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def bound_python_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches, unless its owner has chosen a size.
+
+    Spark's default of 64 MB suits short values. With whole documents, every task holds several
+    copies of such a batch outside the heap, where no spilling can make room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "12m")
+
+
 def valid_text(column: str = "text") -> Column:
     """A text column in which bytes that are not UTF-8 have become replacement characters."""
     return F.make_valid_utf8(column).alias(column)

@@ -10,7 +10,6 @@ pool has the corpus's mix of lengths, so pooling wastes less than one sequence p
 from bisect import bisect_left, bisect_right, insort
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

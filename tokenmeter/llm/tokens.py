@@ -19,8 +19,8 @@ from tokenmeter.llm.words import as_bytes, chunks
 
 _ID = np.dtype("<u4")
 
-# Large chunks of text have the fewest distinct words for their size. One takes some 200 MB.
-_CHUNK_BYTES, _CHUNK_ROWS = 36 << 20, 1 << 16
+# Larger chunks of text have fewer distinct words for their size, but need more memory.
+_CHUNK_BYTES, _CHUNK_ROWS = 13 << 20, 1 << 16
 
 _PIECE = pa.struct(
     {
@@ -82,6 +82,8 @@ def token_pieces(
 
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """From texts to their packed ids; word by word if the tokenizer allows it."""
+    # A task has one core, and each further thread would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -110,13 +112,15 @@ class _WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        # No word comes twice, and the model's cache would outlive the task by some megabytes.
+        tokenizer.model._resize_cache(0)
         self._tokenizer, self._bare = tokenizer, Tokenizer(tokenizer.model)
         as_bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         steps = [pre_tokenizers.WhitespaceSplit(), as_bytes_only]
         self._bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
-        vocabulary, mark = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[own for token, own in vocabulary.items() if token.endswith(mark)]] = True
+        mark = tokenizer.model.end_of_word_suffix
+        vocabulary = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size(False)))
+        self._ends_word = np.array([token.endswith(mark) for token in vocabulary])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.fill_null(""))

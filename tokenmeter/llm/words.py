@@ -38,7 +38,10 @@ class Words:
 
 
 def chunks(texts: pa.Array, max_bytes: int = 2 << 20, max_rows: int = 1024) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each within the limits or of one longer text."""
+    """Consecutive ranges of whole texts, each within the limits or of one longer text.
+
+    After the last, freed memory is handed back, since a worker lives on to run other tasks.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
@@ -46,6 +49,13 @@ def chunks(texts: pa.Array, max_bytes: int = 2 << 20, max_rows: int = 1024) -> I
         stop = min(max(int(fitting), start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return to the system what Arrow's allocator and the C library's have kept for reuse."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,14 @@ from tokenmeter.plans import cycles
 from tokenmeter.plans.decisions import stage_changed_decisions, stage_decisions
 from tokenmeter.plans.ids import highest_stored_id
 from tokenmeter.plans.parts import bucket, merge_parts
-from tokenmeter.sources.schemas import ENDPOINT_PRICES, TOTALS_DDL, USAGE_SNAPSHOTS, Table
+from tokenmeter.sources.schemas import (
+    BUDGET_CONFIGS,
+    DEFAULT_BUDGETS,
+    ENDPOINT_PRICES,
+    TOTALS_DDL,
+    USAGE_SNAPSHOTS,
+    Table,
+)
 from tokenmeter.sources.state import StateStore, Step
 from tokenmeter.streaming.clocks import Clock, held_clock, wall_clock, with_heartbeat
 from tokenmeter.streaming.runner import start_request_stream
@@ -27,6 +35,9 @@ USAGE_LEDGER = Table("usage_ledger", f"event_time timestamp, {TOTALS_DDL}")
 # The names under which the last pricing of the whole ledger is recorded: when, and on what terms.
 _PRICED_AT, _PRICED_ON = "budget_enforcement.priced_at", "budget_enforcement.priced_on"
 
+# The name under which the terms and budgets behind the last whole decision table are recorded.
+_DECIDED_ON = "budget_enforcement.decided_on"
+
 
 def enforce_budgets(
     usage: DataFrame,
@@ -38,22 +49,26 @@ def enforce_budgets(
     """After each batch of requests, update snapshots, decisions, warnings and the audit log.
 
     Everyone is repriced when the date or the prices change; otherwise only the batch's users are.
-    Warnings are always checked against all stored costs, so expiries and budget edits take effect
-    even while no request comes in.
+    Stored costs are still held against the budgets every time, so expiries and budget edits take
+    effect even while no request comes in.
     """
 
     def stage_batch(step: Step, requests: DataFrame, now: datetime) -> None:
         arrived = step.keep(_daily_totals(with_requester(requests)))
-        prices = store.inputs.read(ENDPOINT_PRICES)
-        checksum = prices.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
-        terms = f"{now.date()} {dollar_rate} {checksum}"
-        if terms != store.progress(_PRICED_ON):
+        terms = f"{now.date()} {dollar_rate} {_checksum(store.inputs.read(ENDPOINT_PRICES))}"
+        changed, priced_at = None, store.time_reached(_PRICED_AT)
+        if terms == store.progress(_PRICED_ON):
+            changed = _reprice_users(step, arrived, now, dollar_rate)
+        else:
             _reprice_everyone(step, arrived, now, dollar_rate)
             step.record(_PRICED_ON, terms)
             step.record_time(_PRICED_AT, priced_at := now)
-        else:
-            _reprice_users(step, arrived, now, dollar_rate)
-            priced_at = store.time_reached(_PRICED_AT)
+        grounds = f"{terms} {_checksum(step.read(BUDGET_CONFIGS), step.read(DEFAULT_BUDGETS))}"
+        if grounds != store.progress(_DECIDED_ON):
+            stage_decisions(step)
+            step.record(_DECIDED_ON, grounds)
+        elif changed is not None:
+            stage_changed_decisions(step, changed)
         # Older snapshots belong to users who have left the lookback.
         current = step.read_staged(USAGE_SNAPSHOTS).where(F.col("updated_at") >= priced_at)
         costs = current.withColumnRenamed("user_id", "requester")
@@ -98,12 +113,14 @@ def _reprice_everyone(step: Step, arrived: DataFrame, now: datetime, dollar_rate
     ledger = step.read(USAGE_LEDGER).unionByName(arrived)
     step.replace(USAGE_LEDGER, _daily_totals(in_lookback(ledger, now)))
     cycles.stage_snapshots(step, cycles.fresh_costs(step, ledger, now, dollar_rate), now)
-    stage_decisions(step)
 
 
-def _reprice_users(step: Step, arrived: DataFrame, now: datetime, dollar_rate: Decimal) -> None:
+def _reprice_users(
+    step: Step, arrived: DataFrame, now: datetime, dollar_rate: Decimal
+) -> DataFrame | None:
+    """Stage and return the new snapshots of the users of ``arrived``, if there are any."""
     if arrived.isEmpty():
-        return
+        return None
     step.append(USAGE_LEDGER, arrived)
     users = arrived.select("requester").distinct()
     theirs = step.read(USAGE_LEDGER).join(users, "requester", "left_semi").unionByName(arrived)
@@ -115,7 +132,12 @@ def _reprice_users(step: Step, arrived: DataFrame, now: datetime, dollar_rate: D
 
     changed = costs.withColumnRenamed("requester", "user_id")
     merge_parts(step, USAGE_SNAPSHOTS, changed, bucket(step, "user_id"), store_costs)
-    stage_changed_decisions(step, changed)
+    return changed
+
+
+def _checksum(*tables: DataFrame) -> int | None:
+    hashes = (table.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for table in tables)
+    return reduce(DataFrame.union, hashes).agg(F.bit_xor("hash")).first()[0]
 
 
 def _daily_totals(usage: DataFrame) -> DataFrame:

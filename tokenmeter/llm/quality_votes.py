@@ -55,13 +55,13 @@ def fit_neighbours(
 ) -> Neighbours:
     """Learn the latent space and its labelled points from at most ``sample_size`` documents.
 
-    The sample bounds what is collected, 8 KB a document, and what is later broadcast. Without any
+    The sample bounds what is collected, 4 KB a document, and what is later broadcast. Without any
     usable label the prior is 1, so that nothing is rejected for lack of evidence.
     """
 
     @F.arrow_udf("binary")
     def terms(texts: pa.Array) -> pa.Array:
-        vectors = (_term_vectors(texts[chunk]).astype(np.float32) for chunk in chunks(texts))
+        vectors = (_term_vectors(texts[chunk]).astype(np.float16) for chunk in chunks(texts))
         return pa.array([row.tobytes() for rows in vectors for row in rows], pa.binary())
 
     sample = labelled_sample(documents, labels, sample_size)
@@ -69,7 +69,7 @@ def fit_neighbours(
     if not rows:
         return Neighbours(np.zeros((_TERMS, 1)), np.zeros((1, 1)), np.ones(1), prior=1.0)
     _, quality, packed = zip(*rows)
-    vectors = np.frombuffer(b"".join(packed), np.float32).reshape(-1, _TERMS)
+    vectors = np.stack([np.frombuffer(row, np.float16) for row in packed], dtype=np.float32)
     basis = _leading_directions(vectors, dimensions)
     points = _unit_rows((vectors @ basis).astype(float))
     return Neighbours(basis.astype(float), points, np.array(quality), float(np.mean(quality)))

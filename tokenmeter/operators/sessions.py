@@ -55,11 +55,15 @@ def assign_sessions(
     sliced = usage.withColumn("slice", time_slice("event_time"))
     sessions = _sessions_by_slice(mappings, lifetime)
     met = salted_join(sliced, sessions, ["requester", "slice"], "left")
-    instant = F.unix_micros("event_time")
-    still_open = F.filter(
-        "sessions", lambda session: (instant - session["start"]).between(0, micros(lifetime))
-    )
-    return met.select(*usage.columns, F.array_max(still_open)["session_id"].alias("session_id"))
+    instant, started = F.unix_micros("event_time"), F.col("started")
+    # A binary search for how many have started. Written out, it runs in the join's generated code.
+    met = met.withColumn("started", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(31))):
+        has_started = F.get("sessions", started + (step - 1))["start"] <= instant
+        met = met.withColumn("started", F.when(has_started, started + step).otherwise(started))
+    latest = F.get("sessions", started - 1)
+    session = F.when(instant - latest["start"] <= micros(lifetime), latest["session_id"])
+    return met.select(*usage.columns, session.alias("session_id"))
 
 
 def session_costs(
@@ -107,7 +111,7 @@ def linked_accounts(claims: DataFrame) -> DataFrame:
 
 
 def _sessions_by_slice(mappings: DataFrame, lifetime: timedelta) -> DataFrame:
-    """Per requester and slice, the sessions that start in it and the one still open from before."""
+    """Per requester and slice, the session still open from before and then those that start."""
     session = F.struct(F.unix_micros("created_at").alias("start"), "id", "session_id")
     own = mappings.groupBy(
         F.col("user_email").alias("requester"), time_slice("created_at").alias("own_slice")
@@ -120,5 +124,5 @@ def _sessions_by_slice(mappings: DataFrame, lifetime: timedelta) -> DataFrame:
         own.withColumn("last_slice", F.least(expiry, next_start))
         .withColumn("slice", F.explode(F.sequence("own_slice", "last_slice")))
         .groupBy("requester", "slice")
-        .agg(F.flatten(F.collect_list(present)).alias("sessions"))
+        .agg(F.sort_array(F.flatten(F.collect_list(present))).alias("sessions"))
     )

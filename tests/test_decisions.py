@@ -135,6 +135,19 @@ def test_a_crossing_counts_even_if_a_credit_undoes_it_within_the_hour(frame, cre
     assert rows_of(crossings, *columns) == [(times[1], 14, 1, -14)]
 
 
+@pytest.mark.parametrize("pause", [timedelta(microseconds=100), timedelta(milliseconds=300)])
+def test_a_crossing_is_found_inside_a_crowded_hour_or_second(frame, pause):
+    times = [NOW + number * pause for number in range(3000)]
+    crossings = daily_limit_overspend(
+        frame(GATEWAY_USAGE, *(request("ann", time=time) for time in times)),
+        frame(ENDPOINT_PRICES, FLAT_PRICE),
+        frame(BUDGET_CONFIGS),
+        frame(DEFAULT_BUDGETS, default(1, 7 * 1234)),
+    )
+    columns = ("crossed_at", "cost_at_crossing", "later_requests", "later_cost")
+    assert rows_of(crossings, *columns) == [(times[1234], 7 * 1235, 1765, 7 * 1765)]
+
+
 def test_a_block_ends_on_the_first_day_without_a_violation(spark, tmp_path):
     tables = awkward_tables(5)
     sent = [

@@ -1,5 +1,7 @@
 """The helpers for hot keys give the plain results, and really do spread a hot key over tasks."""
 
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -10,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tokenmeter.operators.components import connected_components
-from tokenmeter.operators.skew import ordered_scan, salted_join, with_group_minimum
+from tokenmeter.operators.skew import (
+    balanced_slice,
+    may_be_heavy,
+    ordered_scan,
+    salted_join,
+    with_group_minimum,
+)
 from tokenmeter.operators.upserts import upsert, with_new_ids
 
 ROWS = 6000
@@ -55,6 +63,26 @@ def test_a_salted_join_spreads_the_hot_key(scattered, skewed):
     assert busiest_task_share(salted_join(skewed.select("key"), lookup, ["key"], "inner")) <= 0.5
 
 
+def test_hot_keys_taken_from_totals_are_spread_too(scattered, skewed):
+    is_hot = may_be_heavy(skewed.groupBy("key", "value").count(), ["key"], "count", 0.25)
+    lookup = scattered.range(500).toDF("key")
+    salted = salted_join(skewed, lookup, ["key"], "inner", is_hot)
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key"))
+    assert busiest_task_share(salted) <= 0.5
+
+
+@pytest.mark.parametrize("micros_apart", [100, 500_000])
+def test_a_crowded_hour_or_second_is_cut_into_small_slices_in_order(skewed, micros_apart):
+    instant = (F.col("id") - ROWS // 3) * micros_apart
+    timed = skewed.select("key", instant.alias("micros"), F.timestamp_micros(instant).alias("time"))
+    sliced = timed.withColumn("slice", balanced_slice(timed, ["key"], "time"))
+    rows = rows_of(sliced, "key", "micros", "slice")
+    assert all(0 <= micros - start < 3_600_000_000 for _, micros, start in rows)
+    for (key, micros, start), (next_key, _, next_start) in pairwise(rows):
+        assert key != next_key or start == next_start or micros < next_start
+    assert max(Counter((key, start) for key, _, start in rows).values()) <= ROWS / 100
+
+
 def test_group_minimums_equal_a_window_and_spread_the_hot_key(skewed):
     found = with_group_minimum(skewed, ["key"], "value", spread_by=["id"], name="least")
     expected = skewed.withColumn("least", F.min("value").over(Window.partitionBy("key")))

@@ -68,6 +68,16 @@ def test_a_series_is_its_attributes_in_any_order(analyze, first, second, series)
     assert rows_of(analyze(user_metric_totals, *rows), "total") == [(series,)]
 
 
+@pytest.mark.parametrize("nanos_apart", [100_000, 300_000_000])
+def test_a_counter_is_followed_through_a_crowded_hour_or_second(analyze, nanos_apart):
+    times = [int(NOW.timestamp()) * 10**9 + number * nanos_apart for number in range(7 * 300)]
+    rows = [
+        metric("sum", 0, "CUMULATIVE", value=1.0 + number % 7, time_unix_nano=time)
+        for number, time in enumerate(times)
+    ]
+    assert rows_of(analyze(counter_increments, *rows), "increase", "reset_count") == [(2100, 299)]
+
+
 def test_a_counter_is_followed_across_hours_days_and_restarts(analyze):
     readings = {0: 10.0, 1: 4.0, 90: 9.0, 180: 2.0, 400: 3.0}
     rows = [metric("sum", minute, "CUMULATIVE", value=value) for minute, value in readings.items()]

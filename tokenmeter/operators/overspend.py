@@ -2,7 +2,8 @@
 
 A running cost over a user's whole day would put all of a heavy user's requests into one task.
 Instead the day is first priced slice by slice from aggregates. That narrows the crossing down to
-one slice as a rule, and only such slices are replayed request by request.
+one slice as a rule, and only such slices are replayed request by request. A slice is an hour, or
+less where a user crowds much of the log into one.
 
 Costs are rounded per endpoint, so both passes track each endpoint's own running cost and add up
 how much it moves at each step.
@@ -17,10 +18,9 @@ from tokenmeter.functions.arithmetic import add_skipping_nulls, sum_or_zero
 from tokenmeter.functions.limits import is_broken
 from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY, token_cost
 from tokenmeter.functions.periods import DAILY
-from tokenmeter.functions.utc import time_slice
 from tokenmeter.operators.budgets import with_limits
 from tokenmeter.operators.joins import join_nulls_equal
-from tokenmeter.operators.skew import salted_join
+from tokenmeter.operators.skew import HOT_SHARE, balanced_slice, may_be_heavy, salted_join
 from tokenmeter.operators.usage import dated, usage_totals, with_requester
 from tokenmeter.sources.folders import checkpointed
 
@@ -40,7 +40,8 @@ def daily_limit_overspend(
 
     ``later_requests`` and ``later_cost`` show what instant enforcement would have stopped.
     """
-    requests = dated(with_requester(usage)).withColumn("slice", time_slice("event_time"))
+    timed = dated(with_requester(usage))
+    requests = timed.withColumn("slice", balanced_slice(timed, ["requester"], "event_time"))
     priced = _priced_slices(requests, prices, dollar_rate)
     slices = with_limits(priced, "requester", configs, defaults)
     limit = F.col(DAILY.limit_column)
@@ -96,6 +97,7 @@ def _priced_slices(requests: DataFrame, prices: DataFrame, dollar_rate: Decimal)
     return per_endpoint.select(
         *_SLICE,
         "endpoint_name",
+        "requests",
         *(f"dbu_per_{side}_token" for side in _SIDES),
         *(f"opening_{side}" for side in _SIDES),
         F.coalesce(_sum_before("cost_rise", day), F.lit(0)).alias("opening_cost"),
@@ -109,7 +111,8 @@ def _priced_slices(requests: DataFrame, prices: DataFrame, dollar_rate: Decimal)
 def _replayed(requests: DataFrame, slices: DataFrame, dollar_rate: Decimal) -> DataFrame:
     """Each instant of the given slices with the day's ``running_cost`` and ``running_requests``."""
     wanted = slices.select("requester", "slice").distinct()
-    inside = salted_join(requests, wanted, wanted.columns, "left_semi")
+    is_hot = may_be_heavy(slices, wanted.columns, "requests", HOT_SHARE)
+    inside = salted_join(requests, wanted, wanted.columns, "left_semi", is_hot)
     instants = usage_totals(inside, *_SLICE, "endpoint_name", "event_time")
     endpoint = Window.partitionBy(*_SLICE, "endpoint_name").orderBy("event_time")
     in_slice = Window.partitionBy(*_SLICE).orderBy("event_time")

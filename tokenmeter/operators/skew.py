@@ -5,17 +5,22 @@ Joins and windows send all of a key's rows to one task, so the helpers here spli
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.arithmetic import add_skipping_nulls
+from tokenmeter.functions.utc import SLICE_WIDTH, micros, time_slice
 from tokenmeter.operators.joins import join_nulls_equal
 from tokenmeter.sources.folders import checkpointed
 
 # A key with more than this share of the rows is salted. Adaptive execution splits milder skew.
 HOT_SHARE = 0.01
 
+# A crowded slice of time is cut into slices of the next width.
+_SLICE_WIDTHS = (SLICE_WIDTH, timedelta(seconds=1), timedelta(milliseconds=1))
+
 _SALT, _PIECE, _SLICE, _ROW, _RUN = "_salt", "_piece", "_slice", "_row", "_run"
 
 
@@ -29,19 +34,38 @@ def may_be_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column
 
     One pass without a shuffle fills a frequent-items summary of at most ``1 / share`` hashes.
     """
+    return _frequent_hashes(rows, [F.xxhash64(*key)], share)[0]
+
+
+def may_be_heavy(totals: DataFrame, key: Sequence[str], count: str, share: float) -> Column:
+    """``may_be_frequent`` without a pass over the rows, from ``totals`` that ``count`` them."""
     fingerprint = F.xxhash64(*key)
-    summary = rows.select(fingerprint.alias("fingerprint")).freqItems(["fingerprint"], share)
-    return fingerprint.isin(summary.first()[0])
+    sizes = totals.groupBy(fingerprint).agg(F.sum(count).alias("size"))
+    return fingerprint.isin([row[0] for row in sizes.orderBy(F.desc("size")).take(int(1 / share))])
+
+
+def balanced_slice(rows: DataFrame, key: Sequence[str], instant: str) -> Column:
+    """Cut each ``key``'s time into slices, and give the start of a row's own in epoch microseconds.
+
+    A slice is an hour. One that may be hot is cut into seconds, and such a second into
+    milliseconds, which have a thousand instants at most. One pass without a shuffle finds them.
+    """
+    *starts, finest = (time_slice(instant, width) * micros(width) for width in _SLICE_WIDTHS)
+    crowded = _frequent_hashes(rows, [F.xxhash64(*key, start) for start in starts], HOT_SHARE)
+    return F.coalesce(*(F.when(~is_hot, start) for is_hot, start in zip(crowded, starts)), finest)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, is_hot: Column | None = None
+) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has one row per ``key``, spreading hot keys over tasks.
 
-    ``how`` is an inner, left, semi or anti join. ``facts`` is read twice, so it should be cheap.
-    Only the lookup rows of hot keys are copied. A row's salt is its input partition, which
-    separates even exact copies and is the same when a lost task runs again.
+    ``how`` is an inner, left, semi or anti join. Unless ``is_hot`` tells the hot keys, ``facts`` is
+    read once more to find them. Only the lookup rows of hot keys are copied. A row's salt is its
+    input partition, which separates even exact copies and is the same when a lost task runs again.
     """
-    is_hot = may_be_frequent(facts, key, HOT_SHARE)
+    if is_hot is None:
+        is_hot = may_be_frequent(facts, key, HOT_SHARE)
     salts = F.when(is_hot, shuffle_tasks(facts)).otherwise(1)
     salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -114,6 +138,13 @@ def ordered_scan(
     )
 
 
+def _frequent_hashes(rows: DataFrame, hashes: Sequence[Column], share: float) -> list[Column]:
+    """For each of ``hashes``, whether it is in that hash's frequent-items summary of ``rows``."""
+    names = [f"hash_{number}" for number in range(len(hashes))]
+    summaries = rows.select(*hashes).toDF(*names).freqItems(names, share).first()
+    return [own.isin(summary) for own, summary in zip(hashes, summaries)]
+
+
 def _carried_between_runs(
     sliced: DataFrame,
     keys: Sequence[str],

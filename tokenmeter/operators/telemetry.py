@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.arithmetic import is_finite, sum_or_zero
-from tokenmeter.functions.utc import from_epoch_nanos, time_slice, utc_date, utc_midnight
+from tokenmeter.functions.utc import from_epoch_nanos, utc_date, utc_midnight
 from tokenmeter.operators.points import CUMULATIVE, DELTA
-from tokenmeter.operators.skew import salted_join
+from tokenmeter.operators.skew import balanced_slice, salted_join
 from tokenmeter.operators.usage import dated, with_requester
 from tokenmeter.sources.folders import checkpointed
 
@@ -110,9 +110,10 @@ def counter_increases(points: DataFrame) -> DataFrame:
     """How much each monotonic counter series rose, and how often it restarted, per slice of time.
 
     A point is compared with its predecessor within its slice. Only each slice's first point needs
-    more, and gets it from a second window that holds one row per slice.
+    more, and gets it from a second window that holds one row per slice. Slices are shorter where
+    a session crowds many points together, so that even its single hour spreads over tasks.
     """
-    is_counter = F.col("is_monotonic") & F.isnotnull("temporality")
+    counters = points.where(F.col("is_monotonic") & F.isnotnull("temporality"))
     token_type = F.try_element_at("attributes", F.lit("type")).alias("token_type")
     value, previous = F.col("point_value"), F.col("previous")
     continues = (F.col("temporality") == CUMULATIVE) & previous.isNotNull()
@@ -121,8 +122,8 @@ def counter_increases(points: DataFrame) -> DataFrame:
 
     in_slice = Window.partitionBy("series_id", "slice").orderBy("point_time")
     slices = (
-        readings(points.where(is_counter), token_type)
-        .withColumn("slice", time_slice("point_time"))
+        readings(counters, token_type)
+        .withColumn("slice", balanced_slice(counters, ["session_id"], "point_time"))
         .withColumn("previous", F.lag(value).over(in_slice))
         .groupBy(*SERIES_COLUMNS, "token_type", "slice")
         .agg(

@@ -4,6 +4,8 @@ import json
 from datetime import timedelta
 from random import Random
 
+import pytest
+
 from tests.builders import FLAT_PRICE, NOW, request, usd, warning
 from tests.compare import rows_of
 from tokenmeter.operators.activity import peak_token_rate, spend_spikes
@@ -69,6 +71,24 @@ def test_a_session_takes_requests_from_its_start_for_twelve_hours(frame):
     assert assigned == list(zip(times, [None, "newer", "newer", None]))
 
 
+@pytest.mark.parametrize("crowd", [61, 1100])
+def test_sessions_of_crowded_and_of_quiet_hours_equal_searching_them_all(frame, crowd):
+    random = Random(2)
+    minutes = [*(random.randrange(120) / 2 for _ in range(crowd)), -400, 60, 300, 2000]
+    stored = [
+        {"id": n, "session_id": f"s{n}", "user_email": "ann", "created_at": NOW + minute * MINUTE}
+        for n, minute in enumerate(minutes)
+    ]
+    times, expected = [NOW + minute * MINUTE for minute in range(-420, 2800)], []
+    for time in times:
+        started = [row for row in stored if time - 12 * HOUR <= row["created_at"] <= time]
+        latest = max(started, key=lambda row: (row["created_at"], row["id"]), default={})
+        expected.append((time, latest.get("session_id")))
+    usage = frame(GATEWAY_USAGE, *(request("ann", time=time) for time in times))
+    assigned = assign_sessions(usage, frame(SESSION_MAPPINGS, *stored))
+    assert rows_of(assigned, "event_time", "session_id") == expected
+
+
 def test_a_spike_is_over_five_times_the_lower_median_of_active_days(frame):
     tokens_by_age = {31: 9000, 30: 100, 9: 100, 8: 100, 3: 200, 2: 200, 1: 500, 0: 501}
     sent = [request("ann", tokens, NOW - timedelta(age)) for age, tokens in tokens_by_age.items()]

@@ -3,21 +3,25 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.arithmetic import floor_div
 from tokenmeter.functions.money import DOLLARS_PER_UNIT
-from tokenmeter.functions.utc import SLICE_WIDTH, micros, time_slice
+from tokenmeter.functions.utc import SLICE_WIDTH, micros
 from tokenmeter.operators.components import connected_components
 from tokenmeter.operators.costs import spend_by
 from tokenmeter.operators.requests import REGISTER_SESSION, of_operation
-from tokenmeter.operators.skew import salted_join
+from tokenmeter.operators.skew import HOT_SHARE, may_be_heavy, salted_join
 from tokenmeter.operators.upserts import incoming, upsert
+from tokenmeter.sources.folders import checkpointed
 
 # Requests are not charged to a session that was registered longer ago than this.
 SESSION_LIFETIME = timedelta(hours=12)
 
+# The sessions of a user with at most this many are few enough to share one row.
+_FEW_SESSIONS = 1000
+
 
 def merge_sessions(mappings: DataFrame, registrations: DataFrame, ids_above: int = 0) -> DataFrame:
     """Upsert registrations: the last caller owns a session, and its first time stays.
@@ -52,13 +56,18 @@ def assign_sessions(
     equal times the highest id wins. A request meets one row, which lists the sessions that matter
     in its requester's slice of time, so the log is shuffled once at most. A busy slice is salted.
     """
-    sliced = usage.withColumn("slice", time_slice("event_time"))
-    sessions = _sessions_by_slice(mappings, lifetime)
-    met = salted_join(sliced, sessions, ["requester", "slice"], "left")
+    owned = mappings.withColumnRenamed("user_email", "requester")
     instant, started = F.unix_micros("event_time"), F.col("started")
+    width = _slice_width(owned, lifetime)
+    starts = checkpointed(_starts_by_slice(owned, width))
+    longest = 1 + (starts.agg(F.max(F.size("sessions"))).first()[0] or 0)
+    sliced = usage.withColumn("slice", floor_div(instant, width))
+    sessions = _open_sessions(starts, width, lifetime)
+    met = salted_join(sliced, sessions, ["requester", "slice"], "left")
     # A binary search for how many have started. Written out, it runs in the join's generated code.
+    # It has no more steps than it needs, since the JVM does not compile a method that is too long.
     met = met.withColumn("started", F.lit(0))
-    for step in (1 << bit for bit in reversed(range(31))):
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
         has_started = F.get("sessions", started + (step - 1))["start"] <= instant
         met = met.withColumn("started", F.when(has_started, started + step).otherwise(started))
     latest = F.get("sessions", started - 1)
@@ -110,19 +119,42 @@ def linked_accounts(claims: DataFrame) -> DataFrame:
     )
 
 
-def _sessions_by_slice(mappings: DataFrame, lifetime: timedelta) -> DataFrame:
-    """Per requester and slice, the session still open from before and then those that start."""
-    session = F.struct(F.unix_micros("created_at").alias("start"), "id", "session_id")
-    own = mappings.groupBy(
-        F.col("user_email").alias("requester"), time_slice("created_at").alias("own_slice")
-    ).agg(F.collect_list(session).alias("sessions"), F.max(session).alias("last"))
-    next_start = F.lead("own_slice").over(Window.partitionBy("requester").orderBy("own_slice"))
-    expiry = floor_div(F.col("last.start") + micros(lifetime), micros(SLICE_WIDTH))
-    is_own = F.col("slice") == F.col("own_slice")
-    present = F.when(is_own, F.col("sessions")).otherwise(F.array("last"))
+def _slice_width(owned: DataFrame, lifetime: timedelta) -> Column:
+    """The microseconds in a slice of the row's requester.
+
+    As a rule a slice lasts a lifetime, so that a session is listed in two at most. Those who own
+    the most sessions get slices of a minute, which keeps their lists short.
+    """
+    owners = owned.groupBy("requester").count().where(F.col("count") > _FEW_SESSIONS)
+    owns_many = may_be_heavy(owners, ["requester"], "count", HOT_SHARE)
+    narrow, wide = timedelta(minutes=1), max(lifetime, SLICE_WIDTH)
+    return F.when(owns_many, micros(narrow)).otherwise(micros(wide))
+
+
+def _starts_by_slice(owned: DataFrame, width: Column) -> DataFrame:
+    """Per requester and slice, the ``sessions`` that start there, in order."""
+    start = F.unix_micros("created_at")
+    sessions = F.sort_array(F.collect_list(F.struct(start.alias("start"), "id", "session_id")))
+    own_slice = floor_div(start, width).alias("own_slice")
+    return owned.groupBy("requester", own_slice).agg(sessions.alias("sessions"))
+
+
+def _open_sessions(starts: DataFrame, width: Column, lifetime: timedelta) -> DataFrame:
+    """Per requester and slice, the last session from before and then those that start there."""
+    in_order = Window.partitionBy("requester").orderBy("own_slice")
+    expiry = floor_div(F.col("last.start") + micros(lifetime), width)
+    own = F.when(F.isnull("earlier"), F.col("sessions")).otherwise(
+        F.concat(F.array("earlier"), "sessions")
+    )
+    present = F.when(F.col("slice") == F.col("own_slice"), own).otherwise(F.array("last"))
     return (
-        own.withColumn("last_slice", F.least(expiry, next_start))
+        starts.withColumn("last", F.element_at("sessions", -1))
+        .withColumns(
+            {
+                "earlier": F.lag("last").over(in_order),
+                "last_slice": F.least(expiry, F.lead("own_slice").over(in_order) - 1),
+            }
+        )
         .withColumn("slice", F.explode(F.sequence("own_slice", "last_slice")))
-        .groupBy("requester", "slice")
-        .agg(F.sort_array(F.flatten(F.collect_list(present))).alias("sessions"))
+        .select("requester", "slice", present.alias("sessions"))
     )

@@ -55,6 +55,19 @@ def test_reports_shuffle_no_more_than_they_must(plan_of, name, shuffles):
     assert shuffle_count(plan_of(name)) == shuffles
 
 
+def test_duplicate_charges_scan_the_log_once(plan_of):
+    assert len(scans(plan_of("duplicate_charges"), "gateway_usage")) == 1
+
+
+@pytest.mark.parametrize("name", ["user_costs", "session_costs", "daily_limit_overspend"])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir, capsys, name):
+    """The JVM only interprets a method of over 8,000 bytes, which is many times slower."""
+    report = REPORTS[name](spark, sample_dir("sf0.001"))
+    report.collect()
+    report.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 @pytest.mark.parametrize("name", ["user_metric_totals", "attribute_metrics", "counter_increments"])
 def test_unused_parts_of_the_nested_metrics_are_not_read(plan_of, name):
     (scan,) = scans(plan_of(name), "otel_metrics")

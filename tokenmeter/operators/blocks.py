@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.limits import first_violation
@@ -12,9 +12,9 @@ from tokenmeter.functions.periods import LIMIT_COLUMNS, LOOKBACK_DAYS
 from tokenmeter.functions.utc import as_utc
 from tokenmeter.operators.budgets import with_limits
 from tokenmeter.operators.cost_history import cost_history
-from tokenmeter.operators.costs import user_costs
+from tokenmeter.operators.costs import add_up_endpoints, endpoint_costs, windowed_usage
 from tokenmeter.operators.usage import in_lookback, with_requester
-from tokenmeter.sources.schemas import REQUEST_COLUMNS
+from tokenmeter.sources.schemas import REQUEST_COLUMNS, TOKEN_COLUMNS
 
 
 def blocked_until(
@@ -59,21 +59,28 @@ def duplicate_charges(
 ) -> DataFrame:
     """Per user with redelivered log rows, what those add to their 30-day requests and cost.
 
-    ``wrongly_blocked`` marks the users who are over a limit only because of the copies.
+    ``wrongly_blocked`` marks the users who are over a limit only because of the copies. The
+    log is read once: each distinct request counts as billed with its copies, and as owed without.
     """
-    deliveries = with_requester(in_lookback(usage, as_of)).select(*REQUEST_COLUMNS)
+    deliveries = with_requester(in_lookback(usage, as_of)).groupBy(*REQUEST_COLUMNS).count()
+    keys, with_copies = ["requester", "with_copies"], F.col("with_copies")
+    both_ways = (
+        deliveries.withColumn("with_copies", F.explode(F.lit([True, False])))
+        .withColumn("request_count", F.when(with_copies, F.col("count")).otherwise(1))
+        .withColumns({name: F.col(name) * F.col("request_count") for name in TOKEN_COLUMNS})
+    )
+    itemized = endpoint_costs(windowed_usage(both_ways, as_of, keys), prices, dollar_rate)
+    is_blocked = first_violation().isNotNull().alias("is_blocked")
 
-    def standings(log: DataFrame, name: str) -> DataFrame:
-        costs = user_costs(log, prices, as_of, dollar_rate)
-        is_blocked = first_violation().isNotNull().alias("is_blocked")
-        standing = F.struct("request_count_30d", "dollar_cost_30d", is_blocked).alias(name)
-        return with_limits(costs, "requester", configs, defaults).select("requester", standing)
+    def standing(way: Column) -> Column:
+        return F.max(F.when(way, F.struct("request_count_30d", "dollar_cost_30d", is_blocked)))
 
     extra_requests = F.col("billed.request_count_30d") - F.col("owed.request_count_30d")
     overcharge = F.col("billed.dollar_cost_30d") - F.col("owed.dollar_cost_30d")
     return (
-        standings(deliveries, "billed")
-        .join(standings(deliveries.distinct(), "owed"), "requester")
+        with_limits(add_up_endpoints(itemized, keys), "requester", configs, defaults)
+        .groupBy("requester")
+        .agg(standing(with_copies).alias("billed"), standing(~with_copies).alias("owed"))
         .where(extra_requests > 0)
         .select(
             "requester",

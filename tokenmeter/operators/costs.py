@@ -31,8 +31,10 @@ from tokenmeter.sources.schemas import TOKEN_COLUMNS
 COST_MEASURES = tuple(per_window("dollar_cost", "total_tokens", "request_count"))
 
 
-def windowed_usage(usage: DataFrame, as_of: datetime) -> DataFrame:
-    """Tokens and requests per requester and endpoint in the three cost windows, from one scan.
+def windowed_usage(
+    usage: DataFrame, as_of: datetime, keys: Sequence[str] = ("requester",)
+) -> DataFrame:
+    """Tokens and requests per ``keys`` and endpoint in the three cost windows, from one scan.
 
     A request of the lookback that lies outside a shorter window adds 0 there. So a sum is null
     only if all of the pair's requests lie in that window and none of them has the count.
@@ -45,7 +47,7 @@ def windowed_usage(usage: DataFrame, as_of: datetime) -> DataFrame:
         for name, amount in amounts.items()
         for period in PERIODS
     ]
-    return in_lookback(usage, as_of).groupBy("requester", "endpoint_name").agg(*sums)
+    return in_lookback(usage, as_of).groupBy(*keys, "endpoint_name").agg(*sums)
 
 
 def endpoint_costs(

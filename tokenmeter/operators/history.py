@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenmeter.functions.arithmetic import floor_div, sum_or_zero
@@ -75,14 +75,14 @@ def historical_limit_breaches(daily: DataFrame, audit: DataFrame, defaults: Data
     )
     changes_first = Window.partitionBy("requester").orderBy("usage_date", F.isnull("version"))
     is_custom = F.col("version.budget_state") == "custom"
-    saved = F.filter("defaults", lambda default: default["saved_on"] <= F.col("usage_date"))
-    own_limit, default_limit = F.col("version")[DAILY.limit_column], F.array_max(saved)["limit"]
-    limit = F.when(is_custom, own_limit).otherwise(default_limit)
+    limit = F.when(is_custom, F.col("version")[DAILY.limit_column]).otherwise(F.col("default"))
+    last_saved_on = defaults.agg(F.max(utc_date("updated_at"))).scalar()
     breaches = (
         daily.unionByName(closing_versions, allowMissingColumns=True)
         .withColumn("version", F.last("version", ignorenulls=True).over(changes_first))
         .where(F.col("dollar_cost").isNotNull())
-        .withColumn("defaults", _default_timeline(defaults))
+        .withColumn("default_date", F.least("usage_date", last_saved_on))
+        .join(_default_by_date(defaults), "default_date", "left")
         .select(
             "requester",
             "usage_date",
@@ -161,15 +161,20 @@ def _budget_changes(audit: DataFrame) -> DataFrame:
     )
 
 
-def _default_timeline(defaults: DataFrame) -> Column:
-    """An array with the highest id and its daily limit for each date on which defaults were saved.
+def _default_by_date(defaults: DataFrame) -> DataFrame:
+    """The ``default`` daily limit at the end of each date, from the first save through the last.
 
-    Every task gets a copy, whose length is bounded by the calendar.
+    The window sees one row per date, so its size is bounded by the calendar.
     """
     per_date = defaults.groupBy(utc_date("updated_at").alias("saved_on")).agg(
-        F.max("id").alias("id"), F.max_by(DAILY.limit_column, "id").alias("limit")
+        F.max(F.struct("id", DAILY.limit_column)).alias("saved")
     )
-    return per_date.agg(F.collect_list(F.struct("id", "saved_on", "limit"))).scalar()
+    by_date = Window.orderBy("saved_on")
+    last_date = F.coalesce(F.date_sub(F.lead("saved_on").over(by_date), 1), "saved_on")
+    in_force = F.max("saved").over(by_date)[DAILY.limit_column]
+    spans = per_date.withColumns({"last_date": last_date, "default": in_force})
+    dates = F.explode(F.sequence("saved_on", "last_date"))
+    return spans.select(dates.alias("default_date"), "default")
 
 
 def _warning_events(audit: DataFrame, warnings: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Site rules case by case, and mined rules against planted ones. The URLs are made up."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,32 @@ def planted(seed: int, count: int) -> list[tuple[str, str]]:
     return rows
 
 
+def path_url(words) -> str:
+    return "x:///" + "/".join(words)
+
+
+def counted_rules(examples: list[tuple[list[str], str]]) -> list[TokenRule]:
+    """The rules of up to 1,000 paths, from a count of every combination of their words."""
+    seen, borne_out = Counter(), Counter()
+    for words, verdict in examples:
+        for size in range(1, len(words) + 1):
+            for tokens in combinations(sorted(f"path:{word}" for word in words), size):
+                seen[tokens] += 1
+                borne_out[tokens, verdict] += 1
+    confidence = {rule: support / seen[rule[0]] for rule, support in borne_out.items()}
+    rules = [
+        TokenRule(list(tokens), verdict, own, borne_out[tokens, verdict])
+        for (tokens, verdict), own in confidence.items()
+        if borne_out[tokens, verdict] >= 5
+        and own >= 0.9
+        and all(
+            own > confidence.get((shorter, verdict), 0)
+            for shorter in combinations(tokens, len(tokens) - 1)
+        )
+    ]
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+
+
 def test_the_longest_fitting_site_rule_decides(pages):
     rows = pages(CASES).withColumns({name: F.lit(7) for name in ("host", "rule", "verdict")})
     listed = apply_site_rules(rows, SITE_RULES)
@@ -83,6 +111,26 @@ def test_a_repeated_url_of_many_tokens_does_not_explode(pages, labelled):
     assert rows_of(judge_urls(pages([long]), [], rules), "verdict") == [("block",)]
 
 
+def test_every_token_of_deeply_nested_paths_is_counted(labelled):
+    words = [f"w{number}" for number in range(40)]
+    rows = [(path_url(words[:depth]), "block") for depth in range(1, 41)] * 5
+    rules = mine_token_rules(labelled([*rows, (path_url(words), "allow")]))
+    assert rules == [
+        TokenRule([f"path:{word}"], "block", support / (support + 1), support)
+        for word, support in zip(words, range(200, 5, -5))
+    ]
+
+
+def test_rules_of_long_urls_match_a_count_of_every_combination(labelled):
+    chance, examples = random.Random(3), [(list("abcdefghijklm"), "block")] * 30
+    for _ in range(150):
+        words = chance.sample("abcdefghijklm", chance.randint(1, 12))
+        is_bad = {"a", "b"} <= set(words) or chance.random() < 0.1
+        examples.append((words, "block" if is_bad else "allow"))
+    rows = [(path_url(words), verdict) for words, verdict in examples]
+    assert mine_token_rules(labelled(rows)) == counted_rules(examples)
+
+
 def test_site_rules_come_first_then_mined_ones_in_order_then_the_default(pages):
     rules = [
         TokenRule(["host:shop", "query:ok"], "allow", 1.0, 9),

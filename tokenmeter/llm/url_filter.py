@@ -1,29 +1,33 @@
 """Allowing and blocking URLs by listed rules and by mined ones, with built-in functions only.
 
-A URL is a basket of tokens from its host, path and query. Spark's FP-growth finds the combinations
-of tokens that are frequent with one verdict, and those of enough confidence become rules. The rules
-are indexed by token, so a URL is compared only with those that its own tokens point to. The index
-is a constant of the plan, and judging needs no shuffle. Every row is judged on its own.
+A URL is a basket of tokens from its host, path and query. Combinations of tokens that are frequent
+with one verdict are grown a token at a time, for as long as they can gain confidence, and those of
+enough confidence become rules. The rules are indexed by token, so a URL is compared only with those
+that its own tokens point to. The index is a constant of the plan, and judging needs no shuffle.
+Every row is judged on its own.
 """
 
 import string
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenmeter.llm.frames import constant, let
-from tokenmeter.sources.folders import checkpointed
+from tokenmeter.llm.frames import BROADCAST_ROWS, constant, let
+from tokenmeter.operators.skew import salted_join
+from tokenmeter.sources.folders import Scratch, checkpointed, scratch_space
 
 VERDICTS = ("allow", "block")
 
 # Host, path and query: what follows the first "://", up to the next "/", "?" and "#".
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+_RULE = ["tokens", "verdict"]
+
 
 @dataclass(frozen=True)
 class SiteRule:
@@ -67,50 +71,29 @@ def mine_token_rules(
     min_support: float = 0.005,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    basket_tokens: int = 10,
     max_rules: int = 2000,
 ) -> list[TokenRule]:
     """The rules that all rows with a ``url`` and a ``verdict`` bear out, most confident first.
 
-    A rule is dropped if it is no more confident than the same rule with one token less.
+    Support and confidence are counted on all tokens of every example. A rule is dropped if it is no
+    more confident than the same rule with one token less.
 
     Args:
         labelled: The examples. Rows whose verdict is not one of ``VERDICTS`` are ignored.
         min_support: The share of the examples that must have a rule's tokens and its verdict.
         min_count: The least number of such examples, however few there are in all.
         min_confidence: The share of the examples with a rule's tokens that must have its verdict.
-        basket_tokens: An example is mined with at most this many frequent tokens, those that say
-            most about the verdict. A repeated URL with n of them has 2**n frequent combinations.
         max_rules: The size of the model, which is collected and sent to every task.
     """
     known = labelled.where(F.col("verdict").isin(*VERDICTS))
-    examples = checkpointed(known.select(_tokens().alias("tokens"), "verdict"))
-    blocked = F.avg((F.col("verdict") == "block").cast("int"))
-    total, blocked_share = examples.agg(F.count("*"), blocked).first()
-    least = max(min_count, ceil(min_support * total))
-    if total < least:
-        return []
-    # At most (tokens per URL) / min_support tokens can be frequent.
-    frequent = (
-        examples.select(F.explode("tokens").alias("token"), "verdict")
-        .groupBy("token")
-        .agg(F.count("*").alias("count"), (-F.abs(blocked - blocked_share)).alias("order"))
-        .where(F.col("count") >= least)
-    )
-    telling = [token for _, token in sorted(frequent.select("order", "token").collect())]
-    own = F.array_intersect(constant(telling, "array<string>"), "tokens")
-    items = F.array_append(F.slice(own, 1, basket_tokens), F.col("verdict"))
-    growth = FPGrowth(minSupport=(least - 0.5) / total, minConfidence=min_confidence)
-    mined = growth.fit(examples.select(items.alias("items"))).associationRules
-    rules = checkpointed(
-        mined.where(F.col("consequent")[0].isin(*VERDICTS)).select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            "confidence",
-            F.round(F.col("support") * total).cast("long").alias("support"),
-        )
-    )
-    best = _without_needless(rules).orderBy(F.desc("confidence"), F.desc("support"), "tokens")
+    with scratch_space(labelled.sparkSession) as scratch:
+        examples = scratch.keep(known.select(_tokens(), "verdict").toDF("basket", "label"))
+        least = max(min_count, ceil(min_support * examples.count()))
+        candidates = reduce(DataFrame.unionByName, _candidates(examples, least, scratch))
+        confidence = F.col("confidence")
+        kept = candidates.where((confidence >= min_confidence) & (confidence > F.col("to_beat")))
+        rules = checkpointed(kept.select(*_RULE, "confidence", "support"))
+    best = rules.orderBy(F.desc("confidence"), F.desc("support"), "tokens")
     return [TokenRule(**row.asDict()) for row in best.limit(max_rules).collect()]
 
 
@@ -153,15 +136,82 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(marked(1, "host"), marked(2, "path"), marked(3, "query")))
 
 
-def _without_needless(rules: DataFrame) -> DataFrame:
+def _candidates(examples: DataFrame, least: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """The frequent rules of one token, of two, and so on, each with the confidence ``to_beat``.
+
+    A token that rules out no counterexample cannot raise the confidence of a rule, nor of any
+    longer one. Such rules are not grown, which spares a repeated URL its 2**n combinations.
+
+    A row of ``bases`` stands for the examples that have a rule's ``tokens`` and the same ``rest``
+    to grow it by. Of these, ``support`` have the rule's verdict and ``against`` have the other.
+    """
+    agrees = F.col("label") == F.col("verdict")
+    bases = examples.withColumn("verdict", F.explode(F.lit(list(VERDICTS)))).select(
+        F.array().cast("array<string>").alias("tokens"),
+        "verdict",
+        F.col("basket").alias("rest"),
+        agrees.cast("long").alias("support"),
+        (~agrees).cast("long").alias("against"),
+    )
+    rules = scratch.keep(_one_token_longer(bases, least).withColumn("to_beat", F.lit(-1.0)))
+    while True:
+        yield rules
+        growing = rules.where(F.col("against") > 0)
+        token_count = growing.agg(F.sum(F.size("tokens"))).first()[0]
+        if not token_count:
+            return
+        bases = scratch.keep(_bases_of(growing, bases, token_count <= BROADCAST_ROWS))
+        rules = scratch.keep(_without_needless(_one_token_longer(bases, least), growing))
+
+
+def _totals(bases: DataFrame, *key: str) -> DataFrame:
+    return bases.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("support", "against")))
+
+
+def _one_token_longer(bases: DataFrame, least: int) -> DataFrame:
+    longer = bases.withColumn("token", F.explode("rest")).withColumn(
+        "tokens", F.array_append("tokens", F.col("token"))
+    )
+    support = F.col("support")
+    frequent = _totals(longer, *_RULE).where(support >= least)
+    return frequent.withColumn("confidence", support / (support + F.col("against")))
+
+
+def _bases_of(rules: DataFrame, shorter_bases: DataFrame, are_few: bool) -> DataFrame:
+    """Tokens are added in sorted order, so that each combination is reached once."""
+    stem = F.slice("tokens", 1, F.size("tokens") - 1).alias("tokens")
+    endings = rules.groupBy(stem, "verdict").agg(
+        F.collect_list(F.element_at("tokens", -1)).alias("endings")
+    )
+    if are_few:
+        joined = shorter_bases.join(F.broadcast(endings), _RULE)
+    else:
+        joined = salted_join(shorter_bases, endings, _RULE, "inner")
+    narrowed = joined.withColumn("rest", F.sort_array(F.array_intersect("rest", "endings")))
+    grown = narrowed.select("*", F.posexplode("rest").alias("place", "token")).withColumns(
+        {
+            "tokens": F.array_append("tokens", F.col("token")),
+            "rest": F.slice("rest", F.col("place") + 2, F.size("rest")),
+        }
+    )
+    return _totals(grown.where(F.size("rest") > 0), *_RULE, "rest")
+
+
+def _without_needless(rules: DataFrame, shorter_rules: DataFrame) -> DataFrame:
+    """The rules in which every token rules out a counterexample that the others let through."""
     shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    parents = rules.select("tokens", "verdict", "confidence").toDF("shorter", "verdict", "to_beat")
-    needless = (
+    parents = shorter_rules.select(*_RULE, "against", "confidence").toDF(
+        "shorter", "verdict", "let_through", "to_beat"
+    )
+    return (
         rules.withColumn("shorter", shorter)
         .join(parents, ["shorter", "verdict"])
-        .where(F.col("confidence") <= F.col("to_beat"))
+        .where(F.col("against") < F.col("let_through"))
+        .groupBy(*rules.columns)
+        .agg(F.max("to_beat").alias("to_beat"), F.count("*").alias("needed"))
+        .where(F.col("needed") == F.size("tokens"))
+        .drop("needed")
     )
-    return rules.join(needless.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
 
 
 def _first_token_rule(rules: Sequence[TokenRule]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import stored_rows
-from tokenmeter.llm import queries
+from tokenmeter.llm import queries, url_filter
 from tokenmeter.llm.queries import SITE_RULES
 from tokenmeter.llm.url_filter import TokenRule, apply_site_rules, judge_urls, mine_token_rules
 
@@ -147,6 +147,39 @@ def test_site_rules_come_first_then_mined_ones_in_order_then_the_default(pages):
     ]
 
 
+def test_the_last_of_thousands_of_rules_still_blocks(spark, pages, tmp_path):
+    paths = [[f"w{page}x{word}" for word in range(21)] for page in range(100)]
+    listed = [f"x://com/de/{'/'.join(words)}" for words in paths] * 5
+    words = [word for own in paths for word in own]
+    unlisted = [path_url([word]) for word in words]
+    pages([*unlisted, *listed]).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = queries.url_verdicts(spark, str(tmp_path)).where(F.col("rule").isNull())
+    assert rows_of(judged, "page_id", "verdict", "mined_rule") == [
+        (page_id, "block", f"path:{word}") for page_id, word in enumerate(words)
+    ]
+
+
+def test_a_joined_table_of_rules_judges_like_their_list(scattered):
+    chance, words = random.Random(4), "abcdefghijklmnopqrstuvwxyz"
+    rows = [
+        (list(tokens), chance.choice(["allow", "block"]), chance.choice([0.9, 1.0]), 5 + number % 3)
+        for number, tokens in enumerate(combinations([f"path:{word}" for word in words], 3))
+    ]
+    assert len(rows) > url_filter.INLINE_RULES
+    table = scattered.createDataFrame(rows, ["tokens", "verdict", "confidence", "support"])
+    rules = [TokenRule(*row) for row in sorted(rows, key=lambda row: (-row[2], -row[3], row[0]))]
+    urls = [path_url(chance.sample(words[:-1], chance.randint(0, 8))) for _ in range(200)]
+    urls += [None, "", "x://org/a/b/c", *["x:///a/b/c/d"] * 100]
+    unjudged = scattered.createDataFrame(
+        [(page_id, url, 7) for page_id, url in enumerate(urls)] * 2,
+        "page_id long, url string, mined_rule int",
+    )
+    expected = judge_urls(unjudged, SITE_RULES, rules)
+    joined = judge_urls(unjudged, SITE_RULES, table)
+    assert sorted(joined.columns) == sorted(expected.columns)
+    assert rows_of(joined, *expected.columns) == rows_of(expected, *expected.columns)
+
+
 def test_an_empty_table_has_no_rules_and_no_verdicts(pages, labelled):
     assert mine_token_rules(labelled([])) == []
     assert rows_of(judge_urls(pages([]), SITE_RULES, [])) == []

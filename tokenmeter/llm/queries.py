@@ -147,7 +147,7 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block each page. The pages that site rules decide teach rules for the others."""
     pages = read(spark, data_dir, "pages")
-    mined = url_filter.mine_token_rules(url_filter.apply_site_rules(pages, site_rules))
+    mined = url_filter.mine_rule_table(url_filter.apply_site_rules(pages, site_rules))
     judged = url_filter.judge_urls(pages, site_rules, mined)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 

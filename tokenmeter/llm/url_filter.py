@@ -3,8 +3,8 @@
 A URL is a basket of tokens from its host, path and query. Combinations of tokens that are frequent
 with one verdict are grown a token at a time, for as long as they can gain confidence, and those of
 enough confidence become rules. The rules are indexed by token, so a URL is compared only with those
-that its own tokens point to. The index is a constant of the plan, and judging needs no shuffle.
-Every row is judged on its own.
+that its own tokens point to. A small index is a constant of the plan, and judging needs no shuffle;
+a large one is joined. Every row is judged on its own.
 """
 
 import string
@@ -23,6 +23,9 @@ from tokenmeter.sources.folders import Scratch, checkpointed, scratch_space
 
 VERDICTS = ("allow", "block")
 
+# A table of up to this many rules becomes a constant of the plan. A larger one is joined.
+INLINE_RULES = 2000
+
 # Host, path and query: what follows the first "://", up to the next "/", "?" and "#".
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -71,9 +74,18 @@ def mine_token_rules(
     min_support: float = 0.005,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    max_rules: int = 2000,
 ) -> list[TokenRule]:
-    """The rules that all rows with a ``url`` and a ``verdict`` bear out, most confident first.
+    """All rules of ``mine_rule_table``, collected into a list, most confident first."""
+    return _collected(mine_rule_table(labelled, min_support, min_count, min_confidence))
+
+
+def mine_rule_table(
+    labelled: DataFrame,
+    min_support: float = 0.005,
+    min_count: int = 5,
+    min_confidence: float = 0.9,
+) -> DataFrame:
+    """The rules that all rows with a ``url`` and a ``verdict`` bear out, as ``TokenRule`` rows.
 
     Support and confidence are counted on all tokens of every example. A rule is dropped if it is no
     more confident than the same rule with one token less.
@@ -83,7 +95,6 @@ def mine_token_rules(
         min_support: The share of the examples that must have a rule's tokens and its verdict.
         min_count: The least number of such examples, however few there are in all.
         min_confidence: The share of the examples with a rule's tokens that must have its verdict.
-        max_rules: The size of the model, which is collected and sent to every task.
     """
     known = labelled.where(F.col("verdict").isin(*VERDICTS))
     with scratch_space(labelled.sparkSession) as scratch:
@@ -92,25 +103,30 @@ def mine_token_rules(
         candidates = reduce(DataFrame.unionByName, _candidates(examples, least, scratch))
         confidence = F.col("confidence")
         kept = candidates.where((confidence >= min_confidence) & (confidence > F.col("to_beat")))
-        rules = checkpointed(kept.select(*_RULE, "confidence", "support"))
-    best = rules.orderBy(F.desc("confidence"), F.desc("support"), "tokens")
-    return [TokenRule(**row.asDict()) for row in best.limit(max_rules).collect()]
+        return checkpointed(kept.select(*_RULE, "confidence", "support"))
 
 
 def judge_urls(
     pages: DataFrame,
     site_rules: Sequence[SiteRule],
-    token_rules: Sequence[TokenRule],
+    token_rules: Sequence[TokenRule] | DataFrame,
     default: str = "allow",
 ) -> DataFrame:
     """As ``apply_site_rules``, but with a ``verdict`` for every row, and with ``mined_rule``.
 
     Where no site rule fits, the first fitting token rule decides, and ``mined_rule`` lists its
     tokens. Where none of those fits either, as for a null ``url``, the verdict is ``default``.
+    In a table from ``mine_rule_table`` the most confident rule is first, then the best supported.
     """
     listed = apply_site_rules(pages, site_rules)
-    mined = F.when(F.col("rule").isNull(), _first_token_rule(token_rules))
-    return listed.withColumn("mined_rule", mined).withColumns(
+    if isinstance(token_rules, DataFrame) and token_rules.count() <= INLINE_RULES:
+        token_rules = _collected(token_rules)
+    if isinstance(token_rules, DataFrame):
+        matched = _join_first_token_rule(listed, token_rules)
+    else:
+        mined = F.when(F.col("rule").isNull(), _first_token_rule(token_rules))
+        matched = listed.withColumn("mined_rule", mined)
+    return matched.withColumns(
         {
             "verdict": F.coalesce("verdict", "mined_rule.verdict", F.lit(default)),
             "mined_rule": F.array_join("mined_rule.tokens", " "),
@@ -214,6 +230,35 @@ def _without_needless(rules: DataFrame, shorter_rules: DataFrame) -> DataFrame:
     )
 
 
+def _precedence() -> Column:
+    """A rule as a struct that sorts before those of the rules that it overrides."""
+    return F.struct(*((-F.col(name)).alias(name) for name in ("confidence", "support")), *_RULE)
+
+
+def _collected(rules: DataFrame) -> list[TokenRule]:
+    return [TokenRule(**row.asDict()) for row in rules.orderBy(_precedence()).collect()]
+
+
+def _join_first_token_rule(listed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``mined_rule``: each distinct basket meets the rules whose rarest token it has."""
+    pages = listed.withColumn("_basket", F.when(F.col("rule").isNull(), F.sort_array(_tokens())))
+    baskets = checkpointed(pages.select("_basket").distinct())
+    pointers = baskets.withColumn("token", F.explode("_basket"))
+    uses = rules.select(_precedence().alias("mined_rule"), F.explode("tokens").alias("token"))
+    filed = (
+        salted_join(uses, pointers.groupBy("token").count(), ["token"], "left")
+        .groupBy("mined_rule")
+        .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"].alias("token"))
+    )
+    first = (
+        salted_join(pointers, filed, ["token"], "inner")
+        .where(F.size(F.array_except("mined_rule.tokens", "_basket")) == 0)
+        .groupBy("_basket")
+        .agg(F.min("mined_rule").alias("mined_rule"))
+    )
+    return salted_join(pages.drop("mined_rule"), first, ["_basket"], "left").drop("_basket")
+
+
 def _first_token_rule(rules: Sequence[TokenRule]) -> Column:
     """Look the URL's tokens up in an index that files each rule under its least used token."""
     uses, filed = Counter(token for rule in rules for token in rule.tokens), defaultdict(list)

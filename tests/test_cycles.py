@@ -1,6 +1,7 @@
 """User sync and evaluation over several runs, stops and restarts."""
 
 import json
+import re
 from datetime import timedelta
 
 import pytest
@@ -26,7 +27,7 @@ from tokenmeter.plans.decisions import BUDGET_DECISIONS
 from tokenmeter.queries import limits, maintenance
 from tokenmeter.queries.examples import FIRST_TICK
 from tokenmeter.sources.schemas import AUDIT_LOG, BUDGET_CONFIGS, BUDGET_WARNINGS, USAGE_SNAPSHOTS
-from tokenmeter.sources.state import StateStore
+from tokenmeter.sources.state import StateStore, Step
 from tokenmeter.sources.tables import Tables
 
 TICK = timedelta(minutes=5)
@@ -115,6 +116,31 @@ def test_the_schedule_matches_ticks_worked_through_one_by_one(spark, store_of, t
     assert_same_rows(maintenance.scheduled_cycles(spark, f"{tmp_path}/tables").drop("id"), expected)
 
 
+def test_a_tick_broadcasts_only_the_prices(store_of, monkeypatch, capsys):
+    def explained(stage):
+        def run_and_explain(step, *arguments):
+            rows = arguments[-1]
+            rows.collect()
+            rows.explain()
+            return stage(step, *arguments)
+
+        return run_and_explain
+
+    for name in ("keep", "replace", "append"):
+        monkeypatch.setattr(Step, name, explained(getattr(Step, name)))
+    store = store_of(
+        **OVER_BUDGET,
+        budget_configs=[budget(1, "bob", 5)],
+        usage_snapshots=[snapshot(1, "bob", 9)],
+        budget_warnings=[warning(1, "bob", NOW)],
+    )
+    cycles.run_schedule(store, NOW, NOW)
+    broadcast_joins = re.findall(r"Broadcast\w+Join \[?(\w+)", capsys.readouterr().out)
+    assert set(broadcast_joins) == {"endpoint_name"}
+    warned = rows_of(store.read(BUDGET_WARNINGS), "user_id", "is_active")
+    assert warned == [("ann", True), ("bob", False)]
+
+
 def test_a_stopped_schedule_resumes_at_the_first_incomplete_tick(store_of, stop_before_step):
     late = request("bob", ingested_at=NOW + TICK)
     tables = OVER_BUDGET | {"gateway_usage": [request("ann"), late]}

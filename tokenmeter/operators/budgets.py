@@ -13,6 +13,7 @@ from tokenmeter.functions.literals import struct_literal
 from tokenmeter.functions.periods import LIMIT_COLUMNS, lookback_start
 from tokenmeter.functions.text import loose_name
 from tokenmeter.functions.utc import as_utc
+from tokenmeter.operators.joins import never_broadcast
 
 USER, GROUP, DEFAULT = "user", "group", "default"
 
@@ -76,7 +77,7 @@ def effective_budgets(users: DataFrame, configs: DataFrame, defaults: DataFrame)
 def unbudgeted_users(users: DataFrame, configs: DataFrame) -> DataFrame:
     """The rows of ``users`` whose ``requester`` has no budget row of their own."""
     budgeted = budgets_of(configs, USER).select(F.col("entity_id").alias("requester"))
-    return users.join(budgeted, "requester", "left_anti")
+    return users.join(never_broadcast(budgeted), "requester", "left_anti")
 
 
 def list_budgets(configs: DataFrame) -> DataFrame:

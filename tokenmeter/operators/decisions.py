@@ -7,6 +7,7 @@ from tokenmeter.functions.limits import first_violation, standing, violations
 from tokenmeter.functions.money import MONEY, to_cents
 from tokenmeter.functions.periods import COST_COLUMNS, DAILY, LIMIT_COLUMNS, MONTHLY, PERIODS
 from tokenmeter.operators.budgets import DEFAULT, USER, with_budget, with_limits
+from tokenmeter.operators.joins import never_broadcast
 from tokenmeter.operators.usage import with_requester
 
 # The share of a limit, in percent, from which the dashboard warns and from which it is used up.
@@ -60,7 +61,7 @@ def snapshot_decisions(snapshots: DataFrame, configs: DataFrame, defaults: DataF
     """
     spend = snapshots.select(F.col("user_id").alias("email"), *COST_COLUMNS)
     limits = (f"budget.{name}" for name in LIMIT_COLUMNS)
-    status = with_budget(spend, "email", configs, defaults).select("*", *limits)
+    status = with_budget(spend, "email", never_broadcast(configs), defaults).select("*", *limits)
     approval = F.coalesce(
         *(F.when(F.isnotnull(period.limit_column), standing(period)) for period in PERIODS[::-1]),
         standing(MONTHLY).withField("dollar_limit", F.lit(0).cast(MONEY)),

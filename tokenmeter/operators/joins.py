@@ -1,4 +1,4 @@
-"""A join for keys in which null is a value like any other."""
+"""Joins on keys that can be null, and joins that must stay on the executors."""
 
 from collections.abc import Sequence
 
@@ -11,3 +11,12 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     renamed = {name: f"_right_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` a sort-merge join, so that neither side passes the driver.
+
+    This is for two tables that both grow with the users. Spark judges one by its compressed and
+    pruned size, and would collect hundreds of thousands of rows anew for each join of each cycle.
+    """
+    return rows.hint("merge")

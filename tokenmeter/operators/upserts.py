@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenmeter.operators.joins import never_broadcast
+
 # New rows are numbered in this many independent lanes.
 _ID_LANES = 4096
 
@@ -48,7 +50,7 @@ def update_rows(
     """
     keep_stored = keep_stored or {}
     changed = [name for name in changes.columns if name not in key]
-    packed = changes.select(*key, F.struct(*changed).alias(_CHANGE))
+    packed = never_broadcast(changes.select(*key, F.struct(*changed).alias(_CHANGE)))
 
     def next_value(name: str) -> Column:
         if name not in changed:
@@ -67,6 +69,7 @@ def upsert(
     ids_above: int = 0,
 ) -> DataFrame:
     """Apply ``update_rows`` and insert the changes that match no row ``with_new_ids``."""
-    inserted = with_new_ids(changes.join(table, list(key), "left_anti"), table, key, ids_above)
+    unmatched = changes.join(never_broadcast(table), list(key), "left_anti")
+    inserted = with_new_ids(unmatched, table, key, ids_above)
     updated = update_rows(table, changes, key, keep_stored)
     return updated.unionByName(inserted, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from tokenmeter.functions.limits import first_violation
 from tokenmeter.functions.periods import PERIODS
 from tokenmeter.functions.utc import as_utc, utc_midnight
 from tokenmeter.operators.budgets import with_limits
+from tokenmeter.operators.joins import never_broadcast
 from tokenmeter.operators.upserts import update_rows, upsert
 from tokenmeter.operators.usage import only_users, with_requester
 
@@ -36,8 +37,8 @@ def new_warnings(
     """
     warned = warnings.where("is_active").select("user_id")
     spenders = with_requester(costs).withColumnRenamed("requester", "user_id")
-    unwarned = spenders.join(warned, "user_id", "left_anti")
-    status = with_limits(unwarned, "user_id", configs, defaults)
+    unwarned = spenders.join(never_broadcast(warned), "user_id", "left_anti")
+    status = with_limits(unwarned, "user_id", never_broadcast(configs), defaults)
     today = F.lit(as_utc(as_of).date())
     period_end = F.coalesce(
         *(F.when(F.col("violation.period") == period.name, period.end(today)) for period in PERIODS)

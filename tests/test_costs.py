@@ -10,6 +10,7 @@ from tests.builders import FLAT_PRICE, NOW, at, price, request, usd
 from tests.compare import rows_of
 from tokenmeter.functions.periods import COST_COLUMNS
 from tokenmeter.operators.chargeback import group_chargeback
+from tokenmeter.operators.cost_history import cost_history
 from tokenmeter.operators.costs import overview_metrics, user_costs
 from tokenmeter.operators.prices import Price, price_override_impact, price_table
 from tokenmeter.operators.usage import daily_usage, period_bounds, usage_history
@@ -152,3 +153,13 @@ def test_history_of_given_users_averages_over_their_active_days(frame):
         ("ann", 2, 7, 3),
         ("idle", None, 0, 0),
     ]
+
+
+def test_the_cost_history_of_many_users_is_built_in_small_tasks(spark, frame):
+    users = spark.range(400_000).select(F.col("id").cast("string").alias("requester"))
+    usage = users.crossJoin(frame(GATEWAY_USAGE, request(None)).drop("requester"))
+    history = cost_history(usage, frame(ENDPOINT_PRICES, FLAT_PRICE), NOW.date(), NOW.date())
+    tasks = history.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("dollar_cost_30d"))
+    _, rows, dollars = zip(*tasks.collect())
+    assert (sum(rows), sum(dollars)) == (400_000, 7 * 400_000)
+    assert max(rows) < 30_000

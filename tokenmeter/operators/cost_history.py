@@ -7,6 +7,7 @@ those dates are priced, and the result is then repeated for the quiet dates in b
 
 from datetime import date
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +25,14 @@ from tokenmeter.functions.periods import (
 from tokenmeter.functions.utc import end_of_day
 from tokenmeter.operators.costs import add_up_endpoints, endpoint_costs
 from tokenmeter.operators.usage import between, daily_rollup, with_requester
+from tokenmeter.sources.folders import checkpointed
 from tokenmeter.sources.schemas import TOKEN_COLUMNS
 
 _PAIR = ("requester", "endpoint_name")
 
+# A daily total shows on at most 31 dates, so a task adds up under a million rows of history.
+_TOTALS_PER_TASK = 25_000
+
 
 def cost_history(
     usage: DataFrame,
@@ -36,11 +41,14 @@ def cost_history(
     last_date: date,
     dollar_rate: Decimal = DOLLARS_PER_UNIT,
 ) -> DataFrame:
-    """``user_costs`` as at the end of each ``snapshot_date``, without the null requester."""
+    """``user_costs`` as at the end of each ``snapshot_date``, without the null requester.
+
+    The log is read at once, and its daily totals are checkpointed.
+    """
     if first_date > last_date:
         raise ValueError(f"the first date {first_date} is after the last date {last_date}")
     relevant = between(usage, lookback_start(end_of_day(first_date)), end_of_day(last_date))
-    daily = daily_rollup(with_requester(relevant)).repartition("requester")
+    daily = _spread_by_requester(daily_rollup(with_requester(relevant)))
 
     start = F.unix_date(F.greatest("valid_from", F.lit(first_date)))
     end = F.unix_date(F.least("valid_through", F.lit(last_date)))
@@ -53,6 +61,17 @@ def cost_history(
     return add_up_endpoints(itemized, ["snapshot_date", "requester"])
 
 
+def _spread_by_requester(daily: DataFrame) -> DataFrame:
+    """Deal the daily totals over more tasks as they grow, keeping each requester's together.
+
+    Adaptive execution would size the tasks by the bytes of these totals, and so leave each to hold
+    far more history than it expects. It does not merge partitions whose number is given.
+    """
+    totals = checkpointed(daily)
+    cores = daily.sparkSession.sparkContext.defaultParallelism
+    return totals.repartition(max(cores, ceil(totals.count() / _TOTALS_PER_TASK)), "requester")
+
+
 def _steady_stretches(daily: DataFrame) -> DataFrame:
     """Per requester and endpoint, the window sums for each run of dates on which they are equal.
 

@@ -31,7 +31,7 @@ from tokenmeter.operators.warnings import resolve_warnings
 from tokenmeter.plans.cycles import append_audit, run_evaluation
 from tokenmeter.plans.decisions import BUDGET_DECISIONS, publish_decisions, stage_decisions
 from tokenmeter.plans.ids import highest_stored_id, last_reserved_id, reserve_ids
-from tokenmeter.plans.parts import bucket, merge_parts
+from tokenmeter.plans.parts import bucket, merge_parts, untouched_parts
 from tokenmeter.sources.schemas import (
     BUDGET_CONFIGS,
     BUDGET_WARNINGS,
@@ -135,13 +135,16 @@ def stage_registrations(step: Step, changes: DataFrame) -> DataFrame:
     Registering again is harmless and leaves no audit entry, so only the rejects are filed.
     """
     requests = new_requests(step, changes, REGISTER_SESSION)
-    registrations = applied(requests)
+    registrations, by_session = applied(requests), bucket(step, "session_id")
 
     def register(stored: DataFrame) -> DataFrame:
-        return merge_sessions(stored, registrations, highest_stored_id(step, SESSION_MAPPINGS))
+        # The merge itself keeps new ids above those of ``stored``.
+        others = untouched_parts(step, SESSION_MAPPINGS, registrations, by_session)
+        highest = highest_stored_id(step, SESSION_MAPPINGS, others)
+        return merge_sessions(stored, registrations, highest)
 
     step.append(REJECTED_REQUESTS, rejected(requests), F.col("operation"))
-    merge_parts(step, SESSION_MAPPINGS, registrations, bucket(step, "session_id"), register)
+    merge_parts(step, SESSION_MAPPINGS, registrations, by_session, register)
     return registrations
 
 

@@ -1,5 +1,7 @@
 """Where new ids begin. A deleted budget's id stays out of use, lest a stale request hit it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import functions as F
 
 from tokenmeter.sources.schemas import BUDGET_CONFIGS, Table
@@ -8,9 +10,9 @@ from tokenmeter.sources.state import Step
 _RESERVED = "budget_configs.reserved_ids"
 
 
-def highest_stored_id(step: Step, table: Table) -> int:
-    """The greatest ``id`` in any part of ``table`` before this step, or 0."""
-    return step.read(table).agg(F.max("id")).first()[0] or 0
+def highest_stored_id(step: Step, table: Table, only_parts: Collection[str] | None = None) -> int:
+    """The greatest ``id`` in ``table``, or in some of its parts, before this step, or 0."""
+    return step.read(table, only_parts).agg(F.max("id")).first()[0] or 0
 
 
 def reserve_ids(step: Step) -> None:

@@ -21,6 +21,12 @@ def touched_parts(rows: DataFrame, part: Column) -> set[str]:
     return {name for (name,) in names} | {UNPARTITIONED} if names else set()
 
 
+def untouched_parts(step: Step, table: Table, changes: DataFrame, part: Column) -> set[str]:
+    """The stored dates or buckets of ``table`` in which none of ``changes`` belongs."""
+    split = set(step.store.folders(table).values()) - {UNPARTITIONED}
+    return split - touched_parts(changes, part) if split else set()
+
+
 def merge_parts(
     step: Step,
     table: Table,

@@ -1,8 +1,9 @@
 """Per-user telemetry totals from two streams: data points and session registrations.
 
 Totals are kept per series, per session and per user, and a batch works its way up through them.
-Only the series and sessions that it touches, and their old and new owners, are added up again. So
-points that came before their registration, and sessions that change hands, need no correction.
+The sessions that it touches are added up again, as are the buckets of their series and of their old
+and new owners, each in one pass. So points that came before their registration, and sessions that
+change hands, need no correction.
 """
 
 from datetime import timedelta
@@ -22,7 +23,7 @@ from tokenmeter.operators.telemetry import (
     with_owner,
 )
 from tokenmeter.plans.admin import stage_registrations
-from tokenmeter.plans.parts import bucket, merge_parts, touched_parts
+from tokenmeter.plans.parts import bucket, merge_parts, touched_parts, untouched_parts
 from tokenmeter.sources.schemas import SESSION_MAPPINGS, Table
 from tokenmeter.sources.state import StateStore, Step
 from tokenmeter.streaming.runner import start_stream
@@ -73,32 +74,40 @@ def attribute_metrics(
 
 def _stage_batch(step: Step, batch: DataFrame) -> None:
     rows = step.keep(batch)
-    registered = stage_registrations(step, rows.select("change.*"))
-    news = _stage_series(step, step.keep(readings(rows.select("point.*"))))
-    sessions = registered.select("session_id").union(news.select("session_id"))
+    registered = stage_registrations(step, rows.select("change.*")).select("session_id")
     if step.store.progress(_OWNERS_AS_OF) != max(step.store.folders(SESSION_MAPPINGS), default=""):
-        sessions = sessions.union(_registered_by_other_jobs(step))
-    _stage_owners(step, step.keep(sessions.distinct()))
+        registered = registered.union(_registered_by_other_jobs(step))
+    news = _stage_readings(step, step.keep(readings(rows.select("point.*"))))
+    sessions = step.keep(
+        news.select("session_id", F.lit(True).alias("has_news"))
+        .unionByName(registered.withColumn("has_news", F.lit(False)))
+        .groupBy("session_id")
+        .agg(F.bool_or("has_news").alias("has_news"))
+    )
+    _stage_series(step, news, sessions.where("has_news"))
+    _stage_owners(step, sessions.select("session_id"))
     step.record(_OWNERS_AS_OF, max(step.staged_folders(SESSION_MAPPINGS), default=""))
 
 
-def _stage_series(step: Step, arrived: DataFrame) -> DataFrame:
-    """Count the readings that have not been counted yet, and return them."""
+def _stage_readings(step: Step, arrived: DataFrame) -> DataFrame:
+    """Record the readings that have not been counted yet, and return them."""
     day = utc_date("point_time")
     news = step.keep(_uncounted(arrived, step.read(COUNTED_READINGS, touched_parts(arrived, day))))
     step.append(COUNTED_READINGS, news, day)
+    return news
+
+
+def _stage_series(step: Step, news: DataFrame, sessions: DataFrame) -> None:
+    """Add ``news`` to their series, which lie in the buckets of ``sessions``."""
 
     def add_news(stored: DataFrame) -> DataFrame:
-        series = news.select("series_id").distinct()
-        changed = _with_readings_added(stored.join(series, "series_id", "left_semi"), news)
-        return stored.join(series, "series_id", "left_anti").unionByName(changed)
+        return _with_readings_added(stored, news)
 
-    merge_parts(step, SERIES_TOTALS, news, bucket(step, "session_id"), add_news)
-    return news
+    merge_parts(step, SERIES_TOTALS, sessions, bucket(step, "session_id"), add_news)
 
 
 def _stage_owners(step: Step, sessions: DataFrame) -> None:
-    """Add up the given sessions again, and then whoever owns them or did so before."""
+    """Add up the given sessions again, and then the buckets of their new and former owners."""
 
     def having(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
         return join_nulls_equal(rows, keys, keys.columns, how)
@@ -107,17 +116,19 @@ def _stage_owners(step: Step, sessions: DataFrame) -> None:
     series = having(step.read_staged(SERIES_TOTALS, buckets), sessions)
     mappings = step.read_staged(SESSION_MAPPINGS, buckets)
     recounted = step.keep(with_owner(session_totals(series), mappings))
-    before = having(step.read(SESSION_TOTALS), sessions)
-    owners = step.keep(recounted.unionByName(before).select("user_email").distinct())
+
+    by_owner = bucket(step, "user_email")
+    owners = step.keep(recounted.select("user_email").distinct())
+    # The buckets of these owners are rewritten anyway, so former ones are sought only in the rest.
+    elsewhere = step.read(SESSION_TOTALS, untouched_parts(step, SESSION_TOTALS, owners, by_owner))
+    former = having(elsewhere, sessions).select("user_email")
 
     def move_sessions(stored: DataFrame) -> DataFrame:
         return having(stored, sessions, "left_anti").unionByName(recounted)
 
-    by_owner = bucket(step, "user_email")
-    if parts := merge_parts(step, SESSION_TOTALS, owners, by_owner, move_sessions):
-        totals = totals_by_owner(having(step.read_staged(SESSION_TOTALS, parts), owners))
-        others = having(step.read(USER_METRIC_TOTALS, parts), owners, "left_anti")
-        step.replace_parts(USER_METRIC_TOTALS, others.unionByName(totals), by_owner, parts)
+    if parts := merge_parts(step, SESSION_TOTALS, owners.union(former), by_owner, move_sessions):
+        totals = totals_by_owner(step.read_staged(SESSION_TOTALS, parts))
+        step.replace_parts(USER_METRIC_TOTALS, totals, by_owner, parts)
 
 
 def _registered_by_other_jobs(step: Step) -> DataFrame:

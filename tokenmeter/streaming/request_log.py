@@ -108,7 +108,13 @@ def _with_safe_watermark(usage: DataFrame, as_of: datetime | None) -> DataFrame:
     """The requests from the start of the lookback on, with a watermark that only past ones move.
 
     So the watermark never discards a row; it only frees the state of days that have passed out.
+    It follows a column of its own, so that one scan of the stream serves past and future requests.
     """
     now, time = F.lit(as_utc(as_of)) if as_of else F.current_timestamp(), F.col("event_time")
-    past = usage.where(time.between(utc_midnight(F.date_sub(utc_date(now), LOOKBACK_DAYS)), now))
-    return past.withWatermark("event_time", _WATERMARK_DELAY).unionByName(usage.where(time > now))
+    marked = (
+        usage.where(time >= utc_midnight(F.date_sub(utc_date(now), LOOKBACK_DAYS)))
+        .withColumn("past_time", F.when(time <= now, time).otherwise(F.timestamp_seconds(F.lit(0))))
+        .withWatermark("past_time", _WATERMARK_DELAY)
+    )
+    # Spark frees state by the column that has the watermark's metadata: the request's real time.
+    return marked.withMetadata("event_time", marked.schema["past_time"].metadata).drop("past_time")

@@ -1,5 +1,6 @@
 """Replayed enforcement, against admitting one request at a time."""
 
+import re
 from datetime import timedelta
 from random import Random
 
@@ -9,6 +10,7 @@ from tests import sequential
 from tests.awkward_tables import awkward_tables
 from tests.builders import FLAT_PRICE, NOW, budget, default, price, request, write_tables
 from tests.compare import rows_of
+from tokenmeter.operators import admission
 from tokenmeter.queries.limits import enforcement_replay
 
 MINUTE, DAY = timedelta(minutes=1), timedelta(days=1)
@@ -61,3 +63,35 @@ def test_refused_requests_spend_nothing_and_a_stale_snapshot_blocks_for_good(spa
     ]
     assert rows_of(enforcement_replay(spark, data_dir), "refused_requests") == [(0,), (0,)]
     assert rows_of(enforcement_replay(spark, tried)) == []
+
+
+def test_the_sums_per_interval_are_shuffled_only_twice(spark, tmp_path, monkeypatch, capsys):
+    checkpointed, plans = admission.checkpointed, []
+
+    def noted(rows):
+        plans.append(rows.select("*"))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(admission, "checkpointed", noted)
+    plans.append(enforcement_replay(spark, write_tables(tmp_path, tight_budgets())))
+    for plan in plans:
+        plan.explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", capsys.readouterr().out, re.MULTILINE)
+    assert len([row for row in shuffled if re.search("tick#|_groupingexpression#", row)]) == 2
+
+
+def test_odd_and_repeated_rows_count_alike_across_arrow_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    endpoints = [request("", endpoint_name=name) for name in ("flat", "unpriced", None)]
+    unknown = [request("", None, NOW + 5 * MINUTE), request(None), request("", time=None)]
+    tables = {
+        "gateway_usage": 2 * [*endpoints, *unknown, request("bob")],
+        "endpoint_prices": [FLAT_PRICE],
+        "budget_configs": 2 * [budget(1, "", 10), budget(2, "bob", 50), budget(3, "", 99)],
+    }
+    replayed = enforcement_replay(session, write_tables(tmp_path, tables))
+    assert rows_of(replayed.drop("usage_date")) == [
+        ("", 6, 2, NOW + 5 * MINUTE, "daily_limit", 14, 0),
+        ("bob", 2, 0, None, None, 14, 0),
+    ]

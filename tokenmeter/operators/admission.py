@@ -2,8 +2,9 @@
 
 Whether a request is admitted depends on which earlier ones were, so no window function can tell.
 Spark first sums the log per user, endpoint and interval between two evaluations, which bounds even
-the busiest user by the calendar. It then sets aside the users who cannot reach a limit. Only the
-others' sums are walked through in order, in Python, and Spark prices the outcome.
+the busiest user by the calendar. It brings each user's sums together once, and there sets aside
+the users who cannot reach a limit. Only the others' sums are walked through in order, in Python,
+and Spark prices the outcome.
 """
 
 import sys
@@ -13,7 +14,6 @@ from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
-from itertools import batched, groupby
 from operator import add
 
 import pyarrow as pa
@@ -26,7 +26,7 @@ from tokenmeter.functions.limits import is_broken
 from tokenmeter.functions.money import DOLLARS_PER_UNIT, MONEY, sum_dollars, to_cents, token_cost
 from tokenmeter.functions.periods import LIMIT_COLUMNS, LOOKBACK_DAYS, PERIODS
 from tokenmeter.functions.utc import micros, utc_midnight
-from tokenmeter.operators.budgets import with_limits
+from tokenmeter.operators.budgets import BUDGET_KEY, with_limits
 from tokenmeter.operators.usage import dated, usage_totals, with_requester
 from tokenmeter.sources.folders import checkpointed
 
@@ -35,10 +35,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SIDES = ("input", "output")
 _DAY = ("requester", "usage_date")
+_RATES = tuple(f"dbu_per_{side}_token" for side in _SIDES)
 
 # Rates have nine decimals, so in these units they are whole numbers.
 _RATE_UNITS = 10**9
 
+# The columns that the walk reads. All others pass through it unchanged.
+_WALKED = (
+    "requester",
+    "tick",
+    "day",
+    "limits",
+    "input_tokens",
+    "output_tokens",
+    "endpoint_name",
+    "input_rate",
+    "output_rate",
+)
+
 
 def enforcement_replay(
     usage: DataFrame,
@@ -61,8 +75,10 @@ def enforcement_replay(
     first_request = F.min("event_time").alias("first_request")
     requests = dated(with_requester(usage))
     totals = usage_totals(requests, *_DAY, tick, "endpoint_name", also=[first_request])
-    slots = checkpointed(totals.join(prices, "endpoint_name", "left"))
-    refusals = _refusals(slots, _users_at_risk(slots, configs, defaults, dollar_rate), dollar_rate)
+    by_user = totals.join(prices, "endpoint_name", "left").repartition("requester")
+    slots = checkpointed(_users_at_risk(by_user, configs, defaults, dollar_rate))
+    walked = _refusals(slots.where("at_risk"), dollar_rate)
+    decided = walked.unionByName(slots.where(~F.col("at_risk")), allowMissingColumns=True)
 
     admitted = F.isnull("broken")
     refusal = F.when(~admitted, F.struct("first_request", "broken"))
@@ -73,7 +89,7 @@ def enforcement_replay(
         return token_cost(*tokens, dollar_rate)
 
     return (
-        _per_endpoint_and_day(slots.join(refusals, ["requester", "tick"], "left"))
+        _per_endpoint_and_day(decided)
         .agg(
             sum_or_zero(F.when(admitted, F.col("request_count"))).alias("admitted"),
             sum_or_zero(F.when(~admitted, F.col("request_count"))).alias("refused"),
@@ -94,65 +110,82 @@ def enforcement_replay(
 
 
 def _per_endpoint_and_day(slots: DataFrame) -> GroupedData:
-    return slots.groupBy(*_DAY, "endpoint_name", *(f"dbu_per_{side}_token" for side in _SIDES))
+    return slots.groupBy(*_DAY, "endpoint_name", *_RATES)
 
 
 def _users_at_risk(
     slots: DataFrame, configs: DataFrame, defaults: DataFrame, dollar_rate: Decimal
 ) -> DataFrame:
-    """The users who break a limit if every count is a charge and every amount is rounded up."""
+    """Add to each slot its user's ``limits`` in cents, and whether that user is ``at_risk``.
+
+    They are if they break a limit when every count is a charge and every amount is rounded up.
+    All the windows share one sort and need no shuffle of slots that are partitioned by user.
+    """
+    item = Window.partitionBy("requester", "day", "endpoint_name", *_RATES)
     charges = (
-        F.sum(F.abs(f"{side}_tokens")) * F.signum(f"dbu_per_{side}_token").cast("long")
-        for side in _SIDES
+        F.sum(F.abs(f"{side}_tokens")).over(item) * F.signum(rate).cast("long")
+        for side, rate in zip(_SIDES, _RATES)
     )
     ceiling = token_cost(*map(F.zeroifnull, charges), dollar_rate) + Decimal("0.01")
-    itemized = _per_endpoint_and_day(slots).agg(ceiling.alias("ceiling"))
-    by_date = Window.partitionBy("requester").orderBy(F.unix_date("usage_date"))
-    at_risk = F.lit(False)
-    for limit, days_back in zip(LIMIT_COLUMNS, (0, 6, LOOKBACK_DAYS)):
-        spend = F.sum("ceiling").over(by_date.rangeBetween(-days_back, 0))
-        at_risk |= is_broken(spend, F.col(limit))
-    limited = with_limits(itemized, "requester", configs, defaults).withColumn("at_risk", at_risk)
-    limits = F.array(*(to_cents(F.col(limit)) for limit in LIMIT_COLUMNS)).alias("limits")
-    return limited.where("at_risk").select("requester", limits).distinct()
-
-
-def _refusals(slots: DataFrame, users: DataFrame, dollar_rate: Decimal) -> DataFrame:
-    """Each ``tick`` after which a user's requests are refused, and the number of the limit."""
-    in_order = (
-        slots.join(users, "requester")
-        .repartition("requester")
-        .sortWithinPartitions("requester", "tick")
-        .select(
-            "requester",
-            "tick",
-            F.unix_date("usage_date").alias("day"),
-            "limits",
-            "endpoint_name",
-            *((F.col(f"dbu_per_{side}_token") * _RATE_UNITS).cast("long") for side in _SIDES),
-            *(f"{side}_tokens" for side in _SIDES),
-        )
+    once_per_item = F.when(F.col("tick") == F.min("tick").over(item), to_cents(ceiling))
+    itemized = slots.withColumn("day", F.unix_date("usage_date")).withColumn("cents", once_per_item)
+
+    by_user = Window.partitionBy("requester")
+
+    def spent_until(days_ago: int) -> Column:
+        so_far = by_user.orderBy("day").rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum("cents").over(so_far), F.lit(0))
+
+    may_break = F.lit(False)
+    for limit, days in zip(LIMIT_COLUMNS, (1, 7, LOOKBACK_DAYS + 1)):
+        may_break |= is_broken(spent_until(0) - spent_until(days), F.col(limit))
+    in_cents = {limit: to_cents(F.col(limit)) for limit in LIMIT_COLUMNS}
+    budgets = (table.withColumns(in_cents) for table in (_once_per_holder(configs), defaults))
+    limits = F.array(*LIMIT_COLUMNS).alias("limits")
+    return (
+        with_limits(itemized, "requester", *budgets)
+        .select(*slots.columns, "day", limits, may_break.alias("at_risk"))
+        .withColumn("at_risk", F.bool_or("at_risk").over(by_user))
     )
+
+
+def _once_per_holder(configs: DataFrame) -> DataFrame:
+    """Fold repeated budgets, which would repeat their user's slots. The lowest limits hold."""
+    others = (name for name in configs.columns if name not in BUDGET_KEY)
+    return configs.groupBy(*BUDGET_KEY).agg(*(F.min(name).alias(name) for name in others))
+
+
+def _refusals(slots: DataFrame, dollar_rate: Decimal) -> DataFrame:
+    """Add the number of the ``broken`` limit for which a slot is refused; null if it is admitted.
+
+    All the slots of a user must lie in one partition.
+    """
+    whole_rates = {
+        f"{side}_rate": (F.col(rate) * _RATE_UNITS).cast("long")
+        for side, rate in zip(_SIDES, _RATES)
+    }
+    in_order = slots.sortWithinPartitions("requester", "tick").withColumns(whole_rates)
     cents_per_unit = Fraction(str(dollar_rate)) * 100 / _RATE_UNITS
     walk = partial(_walk, cents_per_unit=cents_per_unit)
-    return in_order.mapInArrow(walk, "requester string, tick long, broken long")
+    schema = in_order.withColumn("broken", F.lit(None).cast("long")).schema
+    return in_order.mapInArrow(walk, schema).drop(*whole_rates)
 
 
 def _walk(batches: Iterator[pa.RecordBatch], cents_per_unit: Fraction) -> Iterator[pa.RecordBatch]:
-    def refused() -> Iterator[dict]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for requester, own in groupby(rows, key=lambda row: row[0]):
-            spend = _AdmittedSpend(cents_per_unit)
-            for (tick, day, limits), slot in groupby(own, key=lambda row: row[1:4]):
-                costs = enumerate(zip(spend.snapshot(day), limits))
+    user = evaluated_at = None
+    for batch in batches:
+        verdicts = []
+        rows = zip(*(batch[name].to_pylist() for name in _WALKED))
+        for requester, tick, day, limits, inputs, outputs, *endpoint in rows:
+            if requester != user:
+                user, evaluated_at, spend = requester, None, _AdmittedSpend(cents_per_unit)
+            if tick != evaluated_at:
+                evaluated_at, costs = tick, enumerate(zip(spend.snapshot(day), limits))
                 broken = [n for n, (cost, limit) in costs if limit == 0 or limit and cost > limit]
-                if broken:
-                    yield {"requester": requester, "tick": tick, "broken": broken[0]}
-                else:
-                    for row in slot:
-                        spend.admit(day, row[4:7], *row[7:])
-
-    return (pa.RecordBatch.from_pylist(rows) for rows in batched(refused(), 10_000))
+            if not broken:
+                spend.admit(day, tuple(endpoint), inputs, outputs)
+            verdicts.append(broken[0] if broken else None)
+        yield batch.append_column("broken", pa.array(verdicts, pa.int64()))
 
 
 class _AdmittedSpend:
